@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from airloom.forecasting.splits import SEED
 from airloom.functions import statistics
+from airloom.functions.measures import NOISE
 from airloom.session import run_together
 from airloom.sources.tables import small_table
 from airloom.storage import cached
@@ -36,7 +37,8 @@ LEAK_FREE_FEATURES = ("pm2_5_lag1", "temperature", "humidity", "hour")
 
 BINS = 32
 TREES_PER_GROVE = 10
-_CELLS_PER_TASK = 200_000
+# Every task sends a histogram for every tree node, so a task should have far more cells than that.
+_CELLS_PER_TASK = 1_000_000
 _HEAP_BYTES_PER_NODE = 2_500
 
 
@@ -55,11 +57,12 @@ class Cells:
 
     rows: DataFrame
     count: int
+    label_range: tuple[float, float]
     bins: Bucketizer
     assembler: VectorAssembler
 
     def groves_at_once(self, max_depth: int) -> int:
-        """How many groves can grow together, given that Spark holds all their nodes in its heap."""
+        """How many groves can grow together, as Spark holds all their nodes in one heap."""
         spark = self.rows.sparkSession
         heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
         nodes = TREES_PER_GROVE * 2 * min(2**max_depth, self.count)
@@ -77,10 +80,11 @@ def _bin_edges(quantiles: Sequence[float]) -> list[float]:
 def _fit_bins(examples: DataFrame, features: Sequence[str], label: str) -> tuple[Bucketizer, int]:
     """The bins of all features and the number of examples, from one checking pass."""
     shares = [step / BINS for step in range(1, BINS)]
+    numbers = (F.col(name).cast("double") for name in features)
     total, counts, quantiles = examples.agg(
         F.count("*"),
         F.struct(*(F.count(name).alias(name) for name in (label, *features))),
-        F.array(*(F.percentile_approx(F.col(name).cast("double"), shares, 1000) for name in features)),
+        F.array(*(F.percentile_approx(number, shares, 1000) for number in numbers)),
     ).first()
     if not total:
         raise NothingToLearn("There are no examples to train on")
@@ -98,7 +102,7 @@ def _fit_bins(examples: DataFrame, features: Sequence[str], label: str) -> tuple
 def aggregate_examples(
     examples: DataFrame, features: Sequence[str], label: str, apart_by: Sequence[str] = ()
 ) -> Iterator[Cells]:
-    """Hold the cells of ``examples`` in the cache, in an order that does not depend on the input."""
+    """Cache the cells of ``examples``, in an order that does not depend on that of the input."""
     bins, total = _fit_bins(examples, features, label)
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
     key = [*bins.getOutputCols(), *apart_by]
@@ -114,8 +118,10 @@ def aggregate_examples(
         .repartition(max(2, math.ceil(at_most / _CELLS_PER_TASK)), *key)
         .sortWithinPartitions(*key)
     )
-    with cached(assembler.transform(summed)) as rows:
-        yield Cells(rows, rows.count(), bins, assembler)
+    # Bins come marked as categories. Without that mark, trees respect their order.
+    with cached(assembler.transform(summed).withMetadata("features", {})) as rows:
+        count, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        yield Cells(rows, count, (lowest, highest), bins, assembler)
 
 
 def grove_size(*num_trees: int) -> int:
@@ -129,6 +135,7 @@ def grow_grove(cells: DataFrame, size: ForestSize, number: int) -> RandomForestR
         numTrees=size.num_trees,
         maxDepth=size.max_depth,
         maxBins=BINS,
+        minInfoGain=NOISE,
         weightCol="weight",
         predictionCol=f"grove_{number}",
         cacheNodeIds=True,
@@ -138,6 +145,15 @@ def grow_grove(cells: DataFrame, size: ForestSize, number: int) -> RandomForestR
     return regressor.fit(cells)
 
 
+def _average(
+    groves: Sequence[RandomForestRegressionModel], lowest: float, highest: float
+) -> SQLTransformer:
+    """The mean of the groves' votes, which rounding must not push out of the labels' range."""
+    votes = " + ".join(grove.getPredictionCol() for grove in groves)
+    prediction = f"greatest({lowest!r}D, least({highest!r}D, ({votes}) / {len(groves)}))"
+    return SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+
+
 def fit_forest(
     examples: DataFrame,
     features: Sequence[str] = ROW_FEATURES,
@@ -150,9 +166,8 @@ def fit_forest(
     with aggregate_examples(examples, features, label) as cells:
         fits = (partial(grow_grove, cells.rows, grove, number) for number in numbers)
         groves = run_together(examples.sparkSession, fits, cells.groves_at_once(size.max_depth))
-    votes = " + ".join(model.getPredictionCol() for model in groves)
-    average = f"SELECT *, ({votes}) / {len(groves)} AS prediction FROM __THIS__"
-    return PipelineModel([cells.bins, cells.assembler, *groves, SQLTransformer(statement=average)])
+    average = _average(groves, *cells.label_range)
+    return PipelineModel([cells.bins, cells.assembler, *groves, average])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
