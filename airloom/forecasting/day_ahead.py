@@ -21,7 +21,8 @@ _WEATHER = ["temperature_bin", "humidity_bin"]
 def forecast_hours(model: PipelineModel, points: DataFrame, hours: int = 24) -> DataFrame:
     """For each region in ``hourly_points``, one prediction per hour after its latest point."""
     newest = F.max(F.struct("hour_start", *FEATURES)).alias("newest")
-    starts = bins_of(model).transform(points.groupBy("region").agg(newest).select("region", "newest.*"))
+    latest = points.groupBy("region").agg(newest).select("region", "newest.*")
+    starts = bins_of(model).transform(latest)
 
     def take_step(path: Column, elapsed: Column) -> Column:
         pm2_5_bin = F.coalesce(F.try_element_at(path, F.lit(-1))["next_bin"], "pm2_5_bin")
@@ -29,11 +30,12 @@ def forecast_hours(model: PipelineModel, points: DataFrame, hours: int = 24) ->
         return F.concat(path, F.slice("steps", position + 1, 1))
 
     path = F.aggregate(F.sequence(F.lit(0), F.lit(hours - 1)), F.slice("steps", 1, 0), take_step)
+    predictions = F.posexplode(path["prediction"]).alias("position", "prediction")
     horizon = F.col("position") + 1
     # The table has at most 32 x 32 kinds of weather, each with 32 x 24 steps.
     return (
         starts.join(F.broadcast(_step_table(model, starts)), _WEATHER)
-        .select("region", "hour_start", F.posexplode(path["prediction"]).alias("position", "prediction"))
+        .select("region", "hour_start", predictions)
         .select(
             "region",
             horizon.alias("horizon"),

@@ -30,7 +30,7 @@ def _coefficient(feature: str) -> Column:
     ab, ac, bc = _correlation(feature, b), _correlation(feature, c), _correlation(b, c)
     ay, by, cy = (_correlation(name, LABEL) for name in (feature, b, c))
     numerator = ay * (1 - bc * bc) + by * (ac * bc - ab) + cy * (ab * bc - ac)
-    return F.try_divide(numerator * F.col(f"sd_{LABEL}"), F.col("determinant") * F.col(f"sd_{feature}"))
+    return F.try_divide(numerator, "determinant") * F.try_divide(f"sd_{LABEL}", f"sd_{feature}")
 
 
 def region_linear_models(readings: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:

@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.forecasting.forest import ForestSize, fit_forest, predict
@@ -26,23 +26,30 @@ _BACKTEST = (
 )
 
 
-def hourly_points(readings: DataFrame) -> DataFrame:
-    """The mean measures of each region and clock hour in which all three were measured."""
+def hourly_points(readings: DataFrame, *extra: Column) -> DataFrame:
+    """The mean measures of each region and clock hour in which all three were measured.
+
+    ``extra`` are further aggregates.
+    """
     return (
         readings.withColumns(finite_measures())
         .groupBy("region", hour_start("ts").alias("hour_start"))
-        .agg(*(statistics.mean(F.col(measure)).alias(measure) for measure in MEASURES))
+        .agg(*(statistics.mean(F.col(measure)).alias(measure) for measure in MEASURES), *extra)
         .dropna(subset=MEASURES)
         .withColumn("hour", utc_hour("hour_start"))
     )
 
 
-def examples(readings: DataFrame) -> DataFrame:
-    """The points whose region has one an hour later, at ``target_ts``, labelled with its PM2.5."""
+def labelled_points(readings: DataFrame, *extra: Column) -> DataFrame:
+    """The points, labelled with the PM2.5 of the point at ``target_ts``, an hour later, if any."""
     target = add_hours("hour_start", 1)
     label = F.when(in_following_row("hour_start") == target, in_following_row("pm2_5"))
-    labelled = hourly_points(readings).withColumns({"target_ts": target, LABEL: label})
-    return labelled.dropna(subset=LABEL)
+    return hourly_points(readings, *extra).withColumns({"target_ts": target, LABEL: label})
+
+
+def examples(readings: DataFrame, *extra: Column) -> DataFrame:
+    """The points that have a label."""
+    return labelled_points(readings, *extra).dropna(subset=LABEL)
 
 
 def stored_examples(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from airloom.functions.clock import utc_date
 from airloom.jobs.archive_fetch import ArchiveLayout, place_order
 from airloom.jobs.command import FileFormat, main
 from airloom.operators.reshape import pivot
-from airloom.sinks.files import write_table, write_tables
 from airloom.sources.tables import read_table
 
 
@@ -27,8 +26,7 @@ def run(
     order = place_order(spark, manifest, archive, manifest_format, archive_layout)
     readings = pivot(order.lines).withColumn("date", utc_date("ts"))
     # Sorted files let Parquet statistics skip dates, without a folder for each day of many years.
-    write_table(readings.sortWithinPartitions("ts"), f"{output}/readings")
-    write_tables(order.reports, output, "csv")
+    order.deliver(readings.sortWithinPartitions("ts"), "readings", output)
     return read_table(spark, f"{output}/readings", schemas.DATED_READINGS)
 
 

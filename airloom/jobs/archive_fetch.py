@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom import schemas
 from airloom.jobs.command import FileFormat, main
+from airloom.session import run_together
 from airloom.sinks.files import write_table, write_tables
 from airloom.sources import archive as archive_source
 from airloom.sources import manifest as manifest_source
@@ -22,6 +23,14 @@ class Order(NamedTuple):
     lines: DataFrame
     reports: dict[str, DataFrame]
 
+    def deliver(self, table: DataFrame, name: str, output: str) -> None:
+        """Replace the Parquet table ``{output}/{name}``, and the CSV reports beside it."""
+        writes = [
+            lambda: write_table(table, f"{output}/{name}"),
+            lambda: write_tables(self.reports, output, "csv"),
+        ]
+        run_together(table.sparkSession, writes)
+
 
 def place_order(
     spark: SparkSession,
@@ -30,6 +39,7 @@ def place_order(
     manifest_format: FileFormat,
     archive_layout: ArchiveLayout,
 ) -> Order:
+    """Match the manifest against the archive. Nothing is unpacked until the order is delivered."""
     listed = read_table(spark, manifest, schemas.LOCATION_MANIFEST, manifest_format)
     requests = manifest_source.requests(listed)
     if archive_layout == "folder":
@@ -59,8 +69,7 @@ def run(
     and do not stop the job. A rerun replaces everything, so no object lands twice.
     """
     order = place_order(spark, manifest, archive, manifest_format, archive_layout)
-    write_table(order.lines, f"{output}/landing")
-    write_tables(order.reports, output, "csv")
+    order.deliver(order.lines, "landing", output)
     return read_table(spark, f"{output}/landing", LANDING)
 
 

@@ -36,7 +36,8 @@ def export(
     }
     write_tables(tables, output, file_format)
     if forecasts is not None:
-        write_table(rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred"), f"{output}/predictions")
+        predictions = rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred")
+        write_table(predictions, f"{output}/predictions")
 
 
 def read_dashboard(spark: SparkSession, output: str, file_format: FileFormat = "csv") -> DataFrame:

@@ -7,10 +7,13 @@ from airloom.forecasting import next_hour
 from airloom.forecasting.day_ahead import forecast_hours
 from airloom.forecasting.forest import NothingToLearn
 from airloom.jobs.command import FileFormat, main
-from airloom.sinks.files import write_table
+from airloom.sinks.files import publish
 from airloom.sources.tables import read_table, small_table
+from airloom.storage import materialize
 
-FORECASTS = "region string, horizon int, target_ts timestamp, prediction double, aqi_category string"
+FORECASTS = (
+    "region string, horizon int, target_ts timestamp, prediction double, aqi_category string"
+)
 
 
 def run(
@@ -20,19 +23,19 @@ def run(
     input_format: FileFormat = "parquet",
     hours: int = 24,
 ) -> DataFrame:
-    """Fit the next-hour forest on all readings, and replace the Parquet table OUTPUT.
+    """Fit the next-hour forest on all readings, and replace the Parquet table OUTPUT/forecasts.
 
     It has one row per region and hour ahead, and is empty if there is nothing to learn from.
     """
     rows = read_table(spark, readings, schemas.READINGS, input_format)
+    points = materialize(next_hour.labelled_points(rows), "points")
     try:
-        model = next_hour.fit(next_hour.stored_examples(rows))
+        model = next_hour.fit(points.dropna(subset=next_hour.LABEL))
     except NothingToLearn:
         forecasts = small_table(spark, [], FORECASTS)
     else:
-        forecasts = forecast_hours(model, next_hour.hourly_points(rows), hours)
-    write_table(forecasts, output)
-    return read_table(spark, output, FORECASTS)
+        forecasts = forecast_hours(model, points, hours)
+    return publish(forecasts, f"{output}/forecasts")
 
 
 if __name__ == "__main__":

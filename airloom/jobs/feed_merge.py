@@ -38,7 +38,7 @@ class ReadingStore:
         self._readings.commit(merging.one_per_key(readings).withColumns(labels), _FIRST_VERSION)
 
     def merge(self, updates: DataFrame) -> None:
-        """Update matched keys and insert new ones. Merging the same rows again changes no measure."""
+        """Update matched keys and insert new ones. The same rows again change no measure."""
         with cached(updates.withColumn("date", utc_date("ts"))) as dated:
             merged = merging.merge(self._readings.read(dates_of(dated)), dated)
             self._readings.commit(merged.withColumn("date", utc_date("ts")))

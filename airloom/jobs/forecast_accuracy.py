@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom import schemas
 from airloom.jobs.command import main
 from airloom.operators.predictions import run_metrics
-from airloom.sinks.files import write_table
+from airloom.sinks.files import publish
 from airloom.sources.tables import read_table
 
 
 def run(spark: SparkSession, readings: str, forecasts: str, output: str) -> DataFrame:
-    """Replace the CSV folder OUTPUT by the RMSE and R2 of each run in FORECASTS."""
+    """Replace the CSV folder OUTPUT/metrics by the RMSE and R2 of each run in FORECASTS."""
     metrics = run_metrics(
         read_table(spark, readings, schemas.READINGS),
         read_table(spark, forecasts, schemas.FORECASTS),
     )
-    write_table(metrics, output, "csv")
-    return read_table(spark, output, metrics.schema, "csv")
+    return publish(metrics, f"{output}/metrics", "csv")
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """Tune, evaluate and save a random forest on the feature rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from airloom.forecasting.tuning import Grid, best_size, cross_validate, grid_rep
 from airloom.jobs.command import FileFormat, main
 from airloom.operators.predictions import error_metrics
 from airloom.schemas import READING_KEY
+from airloom.session import run_together
 from airloom.sinks.files import write_table, write_tables
 from airloom.sources.tables import read_features, read_table
 from airloom.storage import Files
@@ -48,10 +51,13 @@ def run(
     errors = cross_validate(training, inputs, grid=grid)
     size = best_size(errors)
     model = forest.fit_forest(training, inputs, size=size)
-    forest.save_model(model, f"{output}/model", overwrite)
 
-    scored = forest.predict(model, test).select(*labelled, "prediction")
-    write_table(scored, f"{output}/predictions", "csv", overwrite)
+    def write_predictions() -> None:
+        scored = forest.predict(model, test).select(*labelled, "prediction")
+        write_table(scored, f"{output}/predictions", "csv", overwrite)
+
+    save = partial(forest.save_model, model, f"{output}/model", overwrite)
+    run_together(spark, [save, write_predictions])
     predictions = read_table(spark, f"{output}/predictions", PREDICTIONS, "csv")
     reports = {
         "metrics": error_metrics(predictions).select("metric", "value"),
@@ -60,8 +66,8 @@ def run(
     write_tables(reports, output, "csv")
 
     metrics = dict(read_table(spark, f"{output}/metrics", METRICS, "csv").take(2))
-    both = predictions.withColumn("is_test", F.lit(True)).unionByName(training, allowMissingColumns=True)
-    return both.select(
+    tested = predictions.withColumn("is_test", F.lit(True))
+    return tested.unionByName(training, allowMissingColumns=True).select(
         *labelled,
         "is_test",
         "prediction",

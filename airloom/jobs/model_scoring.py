@@ -5,18 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.forecasting.forest import load_model, predict
 from airloom.jobs.command import FileFormat, main
 from airloom.schemas import READING_KEY
-from airloom.sinks.files import write_table
-from airloom.sources.tables import read_features, read_table
+from airloom.sinks.files import publish
+from airloom.sources.tables import read_features
 
 
 def run(
     spark: SparkSession, features: str, model: str, output: str, input_format: FileFormat = "csv"
 ) -> DataFrame:
-    """Replace the Parquet table OUTPUT by each feature row's pm2_5 and pm2_5_pred."""
+    """Replace the Parquet table OUTPUT/predictions by each feature row's pm2_5 and pm2_5_pred."""
     scored = predict(load_model(model), read_features(spark, features, input_format), "pm2_5_pred")
-    predictions = scored.select(*READING_KEY, "pm2_5", "pm2_5_pred")
-    write_table(predictions, output)
-    return read_table(spark, output, predictions.schema)
+    return publish(scored.select(*READING_KEY, "pm2_5", "pm2_5_pred"), f"{output}/predictions")
 
 
 if __name__ == "__main__":

@@ -44,8 +44,9 @@ def run(
     def export_dashboard(folder: str) -> None:
         tested = f"{output}/forecast/predictions"
         predictions = read_table(spark, tested, forecast_training.PREDICTIONS, "csv")
+        forecasts = predictions.withColumn("run_id", F.lit(1))
         rows = read_features(spark, features, file_format)
-        dashboard_export.export(rows, predictions.withColumn("run_id", F.lit(1)), folder, file_format)
+        dashboard_export.export(rows, forecasts, folder, file_format)
 
     stages = {
         "prepare": lambda to: station_prepare.run(spark, exports, to, region, lines_per_file),

@@ -8,7 +8,8 @@ from airloom.forecasting import next_hour
 from airloom.forecasting.forest import NothingToLearn, predict, save_model
 from airloom.jobs.command import FileFormat, main
 from airloom.operators.predictions import error_metrics
-from airloom.sinks.files import write_table
+from airloom.session import run_together
+from airloom.sinks.files import publish, write_table
 from airloom.sources.tables import read_table, small_table
 
 FORECASTS = "region string, target_ts timestamp, last_pm2_5 double, pm2_5 double, prediction double"
@@ -22,13 +23,12 @@ def run(
     OUTPUT gets the model, the forecasts, and their metrics (RMSE, R2). If no region has two
     complete hours in a row, nothing is written and there are no forecasts.
     """
-    examples = next_hour.stored_examples(read_table(spark, readings, schemas.READINGS, input_format))
-    training, test = next_hour.split_in_time(examples)
+    rows = read_table(spark, readings, schemas.READINGS, input_format)
+    training, test = next_hour.split_in_time(next_hour.stored_examples(rows))
     try:
         model = next_hour.fit(training)
     except NothingToLearn:
         return small_table(spark, [], FORECASTS)
-    save_model(model, f"{output}/model")
 
     scored = predict(model, test).select(
         "region",
@@ -37,8 +37,11 @@ def run(
         F.col(next_hour.LABEL).alias("pm2_5"),
         "prediction",
     )
-    write_table(scored, f"{output}/forecasts")
-    forecasts = read_table(spark, f"{output}/forecasts", FORECASTS)
+    writes = [
+        lambda: publish(scored, f"{output}/forecasts"),
+        lambda: save_model(model, f"{output}/model"),
+    ]
+    forecasts, _ = run_together(spark, writes)
     write_table(error_metrics(forecasts).select("metric", "value"), f"{output}/metrics", "csv")
     return forecasts
 

@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom import schemas
 from airloom.jobs.command import main
 from airloom.operators.predictions import predictions_with_actuals
-from airloom.sinks.files import write_table
+from airloom.sinks.files import publish
 from airloom.sources.tables import read_table
 
 
 def run(spark: SparkSession, readings: str, forecasts: str, output: str) -> DataFrame:
-    """Replace the Parquet table OUTPUT by the newest prediction for each time and region."""
+    """Replace the Parquet table OUTPUT/predictions by the newest one of each time and region."""
     exported = predictions_with_actuals(
         read_table(spark, readings, schemas.READINGS),
         read_table(spark, forecasts, schemas.FORECASTS),
     )
-    write_table(exported, output)
-    return read_table(spark, output, exported.schema)
+    return publish(exported, f"{output}/predictions")
 
 
 if __name__ == "__main__":

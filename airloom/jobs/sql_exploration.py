@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.jobs.command import FileFormat, main
 from airloom.operators.rolling import rolling_average
 from airloom.operators.views import register_views
-from airloom.sinks.files import write_table
+from airloom.sinks.files import publish
 from airloom.sources.tables import read_features
 
 
@@ -16,7 +16,7 @@ def run(
     output: str | None = None,
     input_format: FileFormat = "csv",
 ) -> DataFrame:
-    """Return the result of SQL, and write it to OUTPUT as CSV if that is given.
+    """Return the result of SQL, and with OUTPUT also write it to OUTPUT/result as CSV.
 
     The view air_quality has the feature rows. The view avg_pm25_windowed has ts, region, pm2_5,
     and the avg_pm25_24h and value_count of the region's last 24 rows.
@@ -24,9 +24,7 @@ def run(
     rows = read_features(spark, features, input_format)
     register_views(rows, rolling_average(rows))
     result = spark.sql(sql)
-    if output:
-        write_table(result, output, "csv")
-    return result
+    return publish(result, f"{output}/result", "csv") if output else result
 
 
 if __name__ == "__main__":

@@ -1,15 +1,10 @@
 """Ingest the live feed into wide readings."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.jobs.command import FileFormat, main
 from airloom.sources.feed import stream_lines
 from airloom.streaming.ingest import WATERMARK_MINUTES, ingest
-from airloom.streaming.runtime import rows_dropped_as_late
-
-logger = logging.getLogger(__name__)
 
 
 def run(
@@ -28,12 +23,7 @@ def run(
     which they were modified, so set FILES_PER_BATCH only if that is their order in time.
     """
     lines = stream_lines(spark, source, files_per_batch)
-    stream = ingest(lines, output, file_format, watermark_minutes)
-    if every:
-        stream.start(every).awaitTermination()
-    elif dropped := rows_dropped_as_late(stream.catch_up()):
-        logger.warning("%d readings or parts of readings came too late and were dropped", dropped)
-    return stream.result()
+    return ingest(lines, output, file_format, watermark_minutes).run(every)
 
 
 if __name__ == "__main__":

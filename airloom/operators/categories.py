@@ -19,7 +19,8 @@ def category_counts(readings: DataFrame) -> DataFrame:
 
 def category_shares(readings: DataFrame) -> DataFrame:
     """Each category's number and share of all readings."""
-    counts = with_category(readings).groupBy("aqi_category").agg(F.count("*").alias("reading_count"))
+    groups = with_category(readings).groupBy("aqi_category")
+    counts = groups.agg(F.count("*").alias("reading_count"))
     # There are at most four categories.
     together = counts.agg(
         F.collect_list(F.struct(*counts.columns)).alias("categories"),

@@ -26,7 +26,7 @@ def series_overlay(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def envelope(readings: DataFrame, slots: int = CHART_SLOTS) -> DataFrame:
-    """Reduce all PM2.5 values to equal time slots, keeping the extremes so that no spike is lost."""
+    """Reduce all PM2.5 values to equal time slots. The extremes stay, so no spike is lost."""
     values, micros = pm25_values(readings), F.unix_micros("ts")
     first, last = (limit or 0 for limit in values.agg(F.min(micros), F.max(micros)).first())
     span = last - first + 1

@@ -69,6 +69,10 @@ class _Column:
         """The range of the original values that no pass has replaced."""
         return max(step.lower for step in self.passes), min(step.upper for step in self.passes)
 
+    @property
+    def is_settled(self) -> bool:
+        return self.passes[-1].replaced_count == 0
+
     def begin_pass(self) -> None:
         whole = self.untouched
         for pile in self.piles:
@@ -120,12 +124,13 @@ def replace_outliers_repeatedly(
     for _ in range(max_passes):
         if not active:
             break
-        for column in active.values():
+        ranges = {}
+        for measure, column in active.items():
             column.begin_pass()
-        ranges = {name: (*column.interval, column.untouched.mean) for name, column in active.items()}
+            ranges[measure] = (*column.interval, column.untouched.mean)
         for measure, moments in _moments_within(histogram, ranges).items():
             active[measure].end_pass(moments)
-        active = {name: column for name, column in active.items() if column.passes[-1].replaced_count}
+        active = {name: column for name, column in active.items() if not column.is_settled}
 
     report = [
         (measure, number, step.mean, step.stddev, step.replaced_count)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.clock import DAY_MICROS, utc_date, utc_hour
-from airloom.functions.measures import aqi_category
+from airloom.functions.measures import CATEGORIES, aqi_category
 from airloom.operators.series import pm25_values, points
 from airloom.operators.slicing import Slices
 from airloom.storage import materialize
@@ -44,11 +44,12 @@ def rank_regions(rows: DataFrame, period: str, score: Column, name: str) -> Data
     """
     scored = materialize(rows.withColumn("_place", -score), "scores")
     slices = Slices(scored, [period], ["_place", "region"])
-    located = slices.locate(scored)
-    ranked = located.withColumn(name, F.rank().over(slices.partition.orderBy("_place")))
-    ranked = slices.with_outside_sums(ranked, located, [period], {"_ahead": F.lit(1)})
-    ranked = slices.with_outside_sums(ranked, located, [period, "_place"], {"_tied": F.lit(1)})
-    return ranked.select(*rows.columns, (F.col(name) + F.col("_ahead") - F.col("_tied")).alias(name))
+    rank_in_slice = F.rank().over(slices.partition.orderBy("_place"))
+    ranked = slices.distribute(scored).withColumn(name, rank_in_slice)
+    ranked = slices.with_outside_sums(ranked, scored, [period], {"_ahead": F.lit(1)})
+    ranked = slices.with_outside_sums(ranked, scored, [period, "_place"], {"_tied": F.lit(1)})
+    rank = F.col(name) + F.col("_ahead") - F.col("_tied")
+    return ranked.select(*rows.columns, rank.alias(name))
 
 
 def _comparable_mean() -> Column:
@@ -69,10 +70,9 @@ def last_day_ranking(readings: DataFrame) -> DataFrame:
     return rank_regions(means, "since", _comparable_mean(), "pollution_rank").drop("since")
 
 
-def daily_hotspots(readings: DataFrame) -> DataFrame:
-    """Each region's PM2.5 level, coverage and category per day, and its rank on that day."""
+def _region_days(readings: DataFrame) -> DataFrame:
     hour_bit = F.call_function("shiftleft", F.lit(1), utc_hour("ts"))
-    days = (
+    return (
         pm25_values(readings)
         .groupBy(utc_date("ts").alias("date"), "region")
         .agg(
@@ -83,4 +83,27 @@ def daily_hotspots(readings: DataFrame) -> DataFrame:
         )
         .withColumn("aqi_category", aqi_category(_comparable_mean()))
     )
-    return rank_regions(days, "date", _comparable_mean(), "day_rank")
+
+
+def daily_hotspots(readings: DataFrame) -> DataFrame:
+    """Each region's PM2.5 level, coverage and category per day, and its rank on that day."""
+    return rank_regions(_region_days(readings), "date", _comparable_mean(), "day_rank")
+
+
+def monthly_day_counts(readings: DataFrame, min_hours: int = 18) -> DataFrame:
+    """Per region and month, how many days had a mean PM2.5 in each category.
+
+    A day is rated only if ``min_hours`` of its hours have a value, so that a sensor which came
+    back just for the rush hour cannot condemn a whole day. The other days are ``unrated_days``.
+    """
+    is_rated = F.col("hours_covered") >= min_hours
+    rated_days = (
+        F.count_if(is_rated & (F.col("aqi_category") == category)).alias(f"{category.lower()}_days")
+        for category in CATEGORIES[:-1]
+    )
+    months = _region_days(readings).groupBy("region", F.trunc("date", "month").alias("month"))
+    return months.agg(
+        *rated_days,
+        F.count_if(~is_rated).alias("unrated_days"),
+        F.max(F.when(is_rated, F.col("avg_pm2_5"))).alias("worst_day_pm2_5"),
+    )

@@ -74,6 +74,13 @@ def rolling_average_and_trend(readings: DataFrame) -> DataFrame:
     )
 
 
+def _day_entries(amounts: DataFrame) -> DataFrame:
+    """Each row under its own ``day`` and, with ``is_today`` false, under the next."""
+    twice = amounts.withColumn("is_today", F.explode(F.lit([True, False])))
+    day = epoch_day("ts") + (~F.col("is_today")).cast("int")
+    return twice.withColumns({"day": day, "time": micros_of_day("ts")}).drop("ts")
+
+
 def rolling_day_average(readings: DataFrame) -> DataFrame:
     """For each region and time, the mean and number of the values in the 24 hours up to it.
 
@@ -82,31 +89,31 @@ def rolling_day_average(readings: DataFrame) -> DataFrame:
     reading is entered under its own day and under the next, and both parts become running sums.
     Nothing is subtracted, so a huge glitch leaves no trace once it is out of the frame.
     """
-    is_today, value = F.col("age") == 0, F.col("pm2_5")
-    today, yesterday = F.when(is_today, value), F.when(~is_today, value)
-    so_far = {"today_sum": today, "today_count": today.isNotNull().cast("long")}
-    to_come = {"yesterday_sum": yesterday, "yesterday_count": yesterday.isNotNull().cast("long")}
-
-    entries = (
-        pm25_rows(readings)
-        .withColumn("age", F.explode(F.lit([0, 1])))
-        .withColumns({"day": epoch_day("ts") + F.col("age"), "time": micros_of_day("ts")})
-    )
-    moments = entries.groupBy("region", "day", "time").agg(
-        F.bool_or(is_today).alias("is_reported"),
-        *(F.sum(term).alias(name) for name, term in (so_far | to_come).items()),
-    )
-
+    kinds = {"sum": F.col("pm2_5"), "count": F.col("pm2_5").isNotNull().cast("long")}
+    amounts = pm25_rows(readings).withColumns(kinds).drop("pm2_5")
+    entries = _day_entries(amounts)
     slices = Slices(entries, ["region", "day"], ["time"])
-    forward = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    backward = slices.partition.orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
-    within_slices = slices.locate(moments).withColumns(
-        {name: F.sum(name).over(forward) for name in so_far}
-        | {name: F.sum(name).over(backward) for name in to_come}
+    if slices.is_crowded:
+        amounts = amounts.groupBy("ts", "region").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+
+    is_today = F.col("is_today")
+    so_far = {f"today_{kind}": F.when(is_today, F.col(kind)) for kind in kinds}
+    to_come = {f"yesterday_{kind}": F.when(~is_today, F.col(kind)) for kind in kinds}
+    running = slices.partition.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forward = running.orderBy("time", "is_today")
+    backward = running.orderBy(F.desc("time"), F.desc("is_today"))
+    next_time = F.lead("time").over(slices.partition.orderBy("time", "is_today"))
+    within_slices = (
+        slices.distribute(_day_entries(amounts))
+        .withColumns({name: F.sum(term).over(backward) for name, term in to_come.items()})
+        .where(is_today)
+        .withColumns({name: F.sum(term).over(forward) for name, term in so_far.items()})
+        .withColumn("is_last_copy", ~next_time.eqNullSafe(F.col("time")))
+        .where("is_last_copy")
     )
     sums = slices.with_outside_sums(
-        within_slices.where("is_reported"),
-        slices.locate(entries),
+        within_slices,
+        entries,
         ["region", "day"],
         earlier={f"outside_{name}": term for name, term in so_far.items()},
         later={f"outside_{name}": term for name, term in to_come.items()},

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from airloom.functions.clock import hours_between
 from airloom.functions.measures import aqi_category, is_spike
-from airloom.operators.series import pm25_values, points
-from airloom.operators.slicing import IS_OWN, SLICE, Slices
+from airloom.operators.series import sliced_points
+from airloom.operators.slicing import IS_OWN, SLICE
 
 # What a run knows besides its size. Each is the maximum over its points, and so over its pieces.
 _FACTS = ("end_ts", "start_pm2_5", "end_pm2_5", "next_ts", "next_pm2_5", "peak")
@@ -55,11 +55,11 @@ def find_runs(
 
 def _pieces(readings: DataFrame, continues: Link, where: Column) -> DataFrame:
     """Each run's part in each slice. Its start or end is null if that lies in another slice."""
-    slices = Slices(pm25_values(readings), ["region"], ["ts"], before=1, after=1)
+    points, window = sliced_points(readings, before=1, after=1)
     point = Point(*map(F.col, Point._fields))
-    previous = Point(*(F.lag(part).over(slices.window) for part in point))
-    following = Point(*(F.lead(part).over(slices.window) for part in point))
-    marked = slices.overlap(points(readings)).withColumns(
+    previous = Point(*(F.lag(part).over(window) for part in point))
+    following = Point(*(F.lead(part).over(window) for part in point))
+    marked = points.withColumns(
         {
             "starts": previous.ts.isNull() | ~continues(previous, point),
             "ends": following.ts.isNull() | ~continues(point, following),
@@ -68,7 +68,7 @@ def _pieces(readings: DataFrame, continues: Link, where: Column) -> DataFrame:
         }
     )
     starts, ends = F.col("starts"), F.col("ends")
-    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     facts = marked.where(F.col(IS_OWN) & where).withColumns(
         {
             "start_ts": F.max(F.when(starts, point.ts)).over(so_far),
@@ -91,6 +91,13 @@ def rising_streaks(readings: DataFrame, min_points: int = 3) -> DataFrame:
     return streaks.select("region", "start_ts", "end_ts", "point_count", "start_pm2_5", "end_pm2_5")
 
 
+def stuck_values(readings: DataFrame, min_points: int = 6) -> DataFrame:
+    """Runs of one and the same value. Real air varies, so they point to a frozen sensor."""
+    runs = find_runs(readings, lambda earlier, later: earlier.pm2_5 == later.pm2_5, min_points)
+    value = F.col("start_pm2_5").alias("pm2_5")
+    return runs.select("region", "start_ts", "end_ts", "point_count", value)
+
+
 def spike_episodes(readings: DataFrame, max_pause_hours: float = 1.0) -> DataFrame:
     """Runs of spikes. A lower value or a longer pause ends an episode."""
 

@@ -3,7 +3,7 @@
 Readings may repeat a time. A series has one *point* per time, the greatest finite value.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.functions import statistics
@@ -30,20 +30,35 @@ def points(readings: DataFrame) -> DataFrame:
     return pm25_values(readings).groupBy("region", "ts").agg(F.max("pm2_5").alias("pm2_5"))
 
 
+def sliced_points(readings: DataFrame, before: int, after: int = 0) -> tuple[DataFrame, WindowSpec]:
+    """The points in overlapping slices, and the window in which they see their neighbours.
+
+    Repeated times are dropped from the sorted slices, which needs no shuffle of its own, unless
+    there are so many that they must be combined first.
+    """
+    values = pm25_values(readings)
+    slices = Slices(values, ["region"], ["ts"], before, after)
+    if slices.is_crowded:
+        return slices.overlap(points(values)), slices.window
+    next_ts = F.lead("ts").over(slices.partition.orderBy("ts", "pm2_5"))
+    marked = slices.overlap(values).withColumn("is_greatest", ~next_ts.eqNullSafe(F.col("ts")))
+    return marked.where("is_greatest").drop("is_greatest"), slices.window
+
+
 def points_with_previous(readings: DataFrame) -> DataFrame:
     """The points, each with the value of its region's preceding point as ``previous``."""
-    slices = Slices(pm25_values(readings), ["region"], ["ts"], before=1)
-    previous = F.lag("pm2_5").over(slices.window)
-    linked = slices.overlap(points(readings)).withColumn("previous", previous)
+    sliced, window = sliced_points(readings, before=1)
+    linked = sliced.withColumn("previous", F.lag("pm2_5").over(window))
     return linked.where(IS_OWN).drop(SLICE, IS_OWN)
 
 
 def reporting_gaps(readings: DataFrame, longer_than_hours: float = 1.0) -> DataFrame:
     """The pauses between a region's reports. A report needs at least one finite measure."""
-    reports = readings.where(F.coalesce(*finite_measures().values()).isNotNull())
+    is_report = F.coalesce(*finite_measures().values()).isNotNull()
+    reports = readings.where(is_report).select("region", "ts")
     slices = Slices(reports, ["region"], ["ts"], before=1)
     return (
-        slices.overlap(reports.select("region", "ts").distinct())
+        slices.overlap(reports.distinct() if slices.is_crowded else reports)
         .withColumn("gap_start", F.lag("ts").over(slices.window))
         .withColumn("gap_hours", hours_between("gap_start", "ts"))
         .where(F.col(IS_OWN) & (F.col("gap_hours") > longer_than_hours))

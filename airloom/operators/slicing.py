@@ -2,8 +2,8 @@
 
 ``Window.partitionBy("region")`` sends a whole region to one task, and a window without a
 partition sends the whole table there. Here the sort order is cut into slices of about equal
-size, wherever the cuts happen to fall, and windows run per slice and series. What a row needs
-from beyond its slice reaches it in one of two ways:
+size, wherever the cuts happen to fall. Each slice is one task, in which windows run per series.
+What a row needs from beyond its slice reaches it in one of two ways:
 
 * Neighbours (lag, lead, row frames): slices overlap. The cuts come from a sample of real keys,
   so going back 23 sampled keys is sure to cover at least 23 rows. That takes a single shuffle.
@@ -15,6 +15,7 @@ those of the plain window.
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from airloom.operators.joins import join_null_safe
-from airloom.session import shuffle_width
 from airloom.storage import materialize
 
 SLICE = "_slice"
@@ -31,11 +31,15 @@ IS_OWN = "_is_own"
 _HOME = "_home"
 _COPY = "_copy"
 
+# There is a slice for each core, or more where that keeps them at the size of this setting.
+ROWS_PER_SLICE_SETTING = "spark.airloom.rowsPerSlice"
+ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 16_384
 MAX_SAMPLE_KEYS = 1_000_000
-_SLICES_PER_TASK = 4
-_MIN_KEYS_PER_SLICE = 16
-_KEYS_PER_NEIGHBOUR = 6
+_KEYS_PER_SLICE = 400
+# Slices are at least this many times as long as their overlap.
+_OVERLAP_FACTOR = 4
+# A slice is crowded if copies of its keys make it this many times as large.
 _CROWDING_FACTOR = 3
 
 # Times take part in keys as whole numbers, which Python and JSON carry exactly.
@@ -47,6 +51,9 @@ class Slices:
 
     All columns ascend, nulls first. ``before`` and ``after`` are the numbers of neighbours that
     each row must be able to see. The cuts fit any frame that holds the same keys as ``rows``.
+
+    No cut falls between copies of a key. Where ``is_crowded`` says that there are too many of
+    them, they should be combined or numbered before rows are sent to their slices.
     """
 
     def __init__(
@@ -67,12 +74,13 @@ class Slices:
         keys = rows.select(*self._key_parts.values())
         self._key_type = keys.schema
 
-        wanted = min(MAX_SLICES, _SLICES_PER_TASK * shuffle_width(rows.sparkSession))
-        reach = max(before, after)
-        per_slice = max(_MIN_KEYS_PER_SLICE, _KEYS_PER_NEIGHBOUR * reach)
-        sample = _sorted_sample(keys, min(MAX_SAMPLE_KEYS, wanted * per_slice))
+        spark, row_count = rows.sparkSession, rows.count()
+        size = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / size))
+        sample = _sorted_sample(keys, row_count, min(MAX_SAMPLE_KEYS, wanted * _KEYS_PER_SLICE))
         self._sampled = list(sample)
-        stride = max(per_slice, len(sample) // wanted)
+        shortest = _OVERLAP_FACTOR * max(before, after, 1)
+        stride = max(shortest, math.ceil(len(sample) / min(wanted, MAX_SLICES)))
         self._cuts = range(stride, len(sample), stride)
         self._starts = self._literal([self._sampled[cut] for cut in self._cuts])
 
@@ -89,12 +97,12 @@ class Slices:
     def window(self) -> WindowSpec:
         return self.partition.orderBy(*self._order)
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number as SLICE."""
-        return self._assign(rows, F.array(_HOME)).drop(_HOME)
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the task of its slice, whose number is added as SLICE."""
+        return self._send(self._locate(rows))
 
     def overlap(self, rows: DataFrame) -> DataFrame:
-        """Locate rows, and repeat those near a cut in the slice across it, with IS_OWN false."""
+        """Distribute rows, and repeat those near a cut on its other side, with IS_OWN false."""
         home = first = last = F.col(_HOME)
         if self._before:
             lowest = self._literal([self._lowest_neighbour(cut) for cut in self._cuts])
@@ -104,7 +112,7 @@ class Slices:
             is_beyond = F.coalesce(self._key > F.get(highest, home - 1), home == 0)
             first = F.when(is_beyond, home).otherwise(home - 1)
         repeated = self._assign(rows, F.sequence(first, last))
-        return repeated.withColumn(IS_OWN, F.col(SLICE) == home).drop(_HOME)
+        return self._send(repeated.withColumn(IS_OWN, F.col(SLICE) == home).drop(_HOME))
 
     def with_outside_sums(
         self,
@@ -116,12 +124,13 @@ class Slices:
     ) -> DataFrame:
         """Add sums over the ``source`` rows of the same group in earlier and in later slices.
 
-        Both frames must be located, and ``group`` must be the leading columns of the key.
+        ``rows`` must be distributed, and ``group`` must be the leading columns of the key.
         """
         terms = {**earlier, **(later or {})}
         is_cut = self._holds_cut(group, F.col(SLICE) - 1) | self._holds_cut(group, F.col(SLICE))
         totals = (
-            source.where(is_cut)
+            self._locate(source)
+            .where(is_cut)
             .groupBy(SLICE, *group)
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         )
@@ -134,6 +143,12 @@ class Slices:
         joined = join_null_safe(rows, F.broadcast(outside), [SLICE, *group], "left")
         return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in terms})
 
+    def _send(self, located: DataFrame) -> DataFrame:
+        return located.repartitionById(len(self._cuts) + 1, F.col(SLICE))
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        return self._assign(rows, F.array(_HOME)).drop(_HOME)
+
     def _assign(self, rows: DataFrame, slices: Column) -> DataFrame:
         """Find each row's home slice by a binary search in generated code, then emit ``slices``.
 
@@ -171,9 +186,9 @@ class Slices:
         return F.from_json(F.lit(json.dumps(records)), ArrayType(self._key_type))
 
 
-def _sorted_sample(keys: DataFrame, size: int) -> Counter:
+def _sorted_sample(keys: DataFrame, row_count: int, size: int) -> Counter:
     """About ``size`` random keys in Spark's sort order, with how often each was drawn."""
-    drawn = keys.sample(fraction=min(1.0, size / max(keys.count(), 1)), seed=0)
+    drawn = keys.sample(fraction=min(1.0, size / max(row_count, 1)), seed=0)
     return Counter(map(tuple, drawn.orderBy(*keys.columns).limit(2 * size).collect()))
 
 

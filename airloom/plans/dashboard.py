@@ -80,8 +80,7 @@ FROM timed GROUP BY 1
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of newest predictions beside the measured values."""
-    output = f"{scratch_folder(spark, 'export')}/predictions"
-    return prediction_export_job.run(spark, *_locations(data_dir), output)
+    return prediction_export_job.run(spark, *_locations(data_dir), scratch_folder(spark, "export"))
 
 
 EXPORTED_PREDICTIONS_SQL = f"""
@@ -92,8 +91,7 @@ SELECT a.ts, a.region, pm2_5, pm2_5_pred FROM newest a LEFT JOIN points b ON {_S
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written RMSE and R2 of each model run."""
-    output = f"{scratch_folder(spark, 'accuracy')}/metrics"
-    return forecast_accuracy.run(spark, *_locations(data_dir), output)
+    return forecast_accuracy.run(spark, *_locations(data_dir), scratch_folder(spark, "accuracy"))
 
 
 RUN_METRICS_SQL = f"""

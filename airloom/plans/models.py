@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airloom.forecasting import forest, linear, next_hour, tuning
+from airloom.forecasting import forest, leakage, linear, next_hour, tuning
 from airloom.forecasting.splits import split_by_key
 from airloom.functions.measures import finite_measures
 from airloom.jobs import day_ahead_forecast as day_ahead_job
@@ -37,7 +37,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     features, folder = store_features(spark, data_dir), scratch_folder(spark, "scoring")
     model = forest.fit_forest(read_features(spark, features, "parquet"))
     forest.save_model(model, f"{folder}/model")
-    return model_scoring.run(spark, features, f"{folder}/model", f"{folder}/predictions", "parquet")
+    return model_scoring.run(spark, features, f"{folder}/model", folder, "parquet")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.feature_importance(spark, forest.fit_forest(_features(spark, data_dir)))
 
 
+def forest_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out errors with and without the rate of change, to show how much skill is real."""
+    return leakage.compare_inputs(_features(spark, data_dir))
+
+
 def forest_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour forecasts for the last fifth of the period, from a forest fitted on the rest."""
     readings = table_path(data_dir, "readings")
@@ -58,7 +63,7 @@ def forest_weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's PM2.5 and category for the 24 hours after its latest complete hour."""
-    output = f"{scratch_folder(spark, 'day-ahead')}/forecasts"
+    output = scratch_folder(spark, "day-ahead")
     return day_ahead_job.run(spark, table_path(data_dir, "readings"), output)
 
 

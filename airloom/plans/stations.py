@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.jobs import monitoring, station_prepare
-from airloom.plans.common_sql import trim_sql
-from airloom.sources.stations import typed_rows
+from airloom.plans.common_sql import GREATEST_PER_METRIC, trim_sql
+from airloom.sources.stations import STATUSES, file_report, typed_rows
 from airloom.sources.tables import load, table_path
 from airloom.storage import scratch_folder
 
@@ -29,7 +29,8 @@ headers AS (
     WHERE line_no = 1 AND list_has_all(fields, ['Date', 'Time', 'CO(GT)', 'T', 'RH'])),
 typed AS (
     SELECT file_id, line_no, region, names,
-        fields[list_position(names, 'Date')] || ';' || fields[list_position(names, 'Time')] AS clock,
+        fields[list_position(names, 'Date')] || ';' || fields[list_position(names, 'Time')]
+            AS clock,
         CASE WHEN regexp_full_match(clock, '\d\d/\d\d/\d{{4}};\d\d\.\d\d\.\d\d')
             THEN timezone('UTC', try_strptime(clock, '%d/%m/%Y;%H.%M.%S')) END AS ts,
         {_measure_sql("CO(GT)")} AS pm2_5,
@@ -46,6 +47,22 @@ FROM typed
 """
 
 
+def station_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each export's lines, to find the stations that need attention."""
+    return file_report(load(spark, data_dir, "station_lines"))
+
+
+_STATUS_COUNTS = ", ".join(
+    f"count(*) FILTER (WHERE status = '{status}') AS {status}_count" for status in STATUSES
+)
+STATION_FILE_REPORT_SQL = f"""
+SELECT file_id, {_STATUS_COUNTS},
+    min(ts) FILTER (WHERE status = 'kept') AS first_ts,
+    max(ts) FILTER (WHERE status = 'kept') AS last_ts
+FROM ({STATION_TYPED_ROWS_SQL}) GROUP BY file_id
+"""
+
+
 def station_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor lines that station exports yield, read back from the prepared files."""
     exports = table_path(data_dir, "station_lines")
@@ -64,3 +81,11 @@ def end_to_end_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard data that all stages together make from station exports."""
     exports = table_path(data_dir, "station_lines")
     return monitoring.run(spark, exports, scratch_folder(spark, "monitoring"))
+
+
+# The readings from which the dashboard data is made. SQL cannot state the predictions.
+STATION_READINGS_SQL = f"""
+WITH lines AS ({PREPARED_LINES_SQL})
+SELECT ts, region, {GREATEST_PER_METRIC} FROM lines
+WHERE ts <= (SELECT max(ts) FROM lines) - INTERVAL 10 MINUTE GROUP BY ts, region
+"""

@@ -76,6 +76,23 @@ FROM days
 """
 
 
+def monthly_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many Good, Moderate and Unhealthy days each region had in each month."""
+    return ranking.monthly_day_counts(load(spark, data_dir, "readings"))
+
+
+MONTHLY_DAY_COUNTS_SQL = f"""
+WITH days AS (SELECT *, hours_covered >= 18 AS rated FROM ({DAILY_HOTSPOTS_SQL}))
+SELECT region, CAST(date_trunc('month', date) AS DATE) AS month,
+    count(*) FILTER (WHERE rated AND aqi_category = 'Good') AS good_days,
+    count(*) FILTER (WHERE rated AND aqi_category = 'Moderate') AS moderate_days,
+    count(*) FILTER (WHERE rated AND aqi_category = 'Unhealthy') AS unhealthy_days,
+    count(*) FILTER (WHERE NOT rated) AS unrated_days,
+    max(avg_pm2_5) FILTER (WHERE rated) AS worst_day_pm2_5
+FROM days GROUP BY region, month
+"""
+
+
 def aqi_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each region's readings per air-quality category."""
     return categories.category_counts(load(spark, data_dir, "readings"))

@@ -88,6 +88,18 @@ FROM runs GROUP BY region, run HAVING count(*) >= 3
 """
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intervals of six or more points in which a region's PM2.5 does not change at all."""
+    return runs.stuck_values(load(spark, data_dir, "readings"))
+
+
+STUCK_VALUES_SQL = f"""
+WITH {_runs_sql("previous = pm2_5")}
+SELECT region, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS point_count, min(pm2_5) AS pm2_5
+FROM runs GROUP BY region, run HAVING count(*) >= 6
+"""
+
+
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive spikes joined into pollution episodes, with their extent and peak."""
     return runs.spike_episodes(load(spark, data_dir, "readings"))

@@ -17,12 +17,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which this session spreads a large shuffle."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then put back what the session had."""
@@ -42,7 +36,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, so that the tail of one leaves no core idle."""
+    """Submit independent Spark actions side by side, so that no core waits for one to end."""
     pool = ThreadPoolExecutor(at_once)
     try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

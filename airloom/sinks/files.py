@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from airloom.session import run_together
+from airloom.sources.tables import read_table, schema_of
 
 # Spark's defaults would trim the blanks of region names and cut times to milliseconds.
 WRITE_OPTIONS = {
@@ -30,6 +31,12 @@ def write_table(
     writer.mode("overwrite" if overwrite else "errorifexists").save(path)
 
 
+def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Replace a folder by the rows, and return them as they were written."""
+    write_table(rows, path, file_format)
+    return read_table(rows.sparkSession, path, schema_of(rows), file_format)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str) -> None:
     """Write each table to the subfolder of its name, side by side."""
     spark = next(iter(tables.values())).sparkSession
@@ -39,12 +46,18 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str)
     run_together(spark, writes)
 
 
-def write_by_date(rows: DataFrame, path: str) -> None:
-    """Replace a Parquet table that has one folder per ``date``.
+def writer_by_date(rows: DataFrame) -> DataFrameWriter:
+    """A writer that makes one folder per ``date``, and keeps no old folder when it overwrites.
 
     Rebalancing gives a small date one file and splits a large date over many tasks.
     """
-    rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite").parquet(path)
+    writer = rows.hint("rebalance", "date").write.partitionBy("date")
+    return writer.option("partitionOverwriteMode", "static")
+
+
+def write_by_date(rows: DataFrame, path: str) -> None:
+    """Replace a Parquet table that has one folder per ``date``."""
+    writer_by_date(rows).mode("overwrite").parquet(path)
 
 
 def in_order(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ _MAX_TASKS = 100_000
 _FILES_PER_TASK = 250
 
 
-def write_line_files(readings: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def write_line_files(
+    readings: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE
+) -> None:
     """Replace ``folder`` by text files whose names sort in the time order of their lines."""
     if lines_per_file < 1:
         raise ValueError("lines_per_file must be at least 1")

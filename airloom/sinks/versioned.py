@@ -10,14 +10,18 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from airloom.sinks.files import writer_by_date
 from airloom.sources.tables import small_table
 from airloom.storage import Files
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-def _folder_value(path: str, depth: int) -> str:
-    """The value in the name ``key=value`` of a path's last (1) or second last (2) part."""
-    return path.split("/")[-depth].partition("=")[2]
+
+def _version_of(path: str) -> int:
+    """The number of the folder ``version=N`` that directly holds ``path``."""
+    return int(path.split("/")[-2].removeprefix("version="))
 
 
 class VersionedTable:
@@ -28,8 +32,7 @@ class VersionedTable:
         self._files = Files(spark, path)
 
     def versions(self) -> list[int]:
-        markers = self._files.find(self._path, "version=*/_SUCCESS")
-        return sorted(int(_folder_value(marker, 2)) for marker in markers)
+        return sorted(map(_version_of, self._files.find(self._path, "version=*/_SUCCESS")))
 
     def latest_version(self) -> int | None:
         return max(self.versions(), default=None)
@@ -38,13 +41,12 @@ class VersionedTable:
         return self._files.exists(f"{self._folder(version)}/_SUCCESS")
 
     def commit(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store rows as a version, by default the next. A version that exists is left as it is."""
+        """Store rows as a version, by default the next. One that exists is left as it is."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         if not self.has(version):
-            writer = self._writer(rows).mode("overwrite")
-            marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marking.parquet(self._folder(version))
+            writer = self._writer(rows).mode("overwrite").option(_MARK_SUCCESS, "true")
+            writer.parquet(self._folder(version))
         return version
 
     def read_version(self, version: int) -> DataFrame:
@@ -63,6 +65,10 @@ class VersionedTable:
         newest = F.max_by(F.struct(*log.drop("version").columns), "version").alias("newest")
         return log.groupBy(key).agg(newest).select("newest.*")
 
+    def superseded_folders(self) -> list[str]:
+        """What a table of snapshots no longer needs, and a retention policy may remove."""
+        return [self._folder(version) for version in self.versions()[:-1]]
+
     def _folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
@@ -73,7 +79,8 @@ class VersionedTable:
         schema = f"{self._schema}, version bigint"
         if not folders:
             return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+        rows = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+        return rows.select(*StructType.fromDDL(schema).names)
 
 
 class DailyTable(VersionedTable):
@@ -89,26 +96,24 @@ class DailyTable(VersionedTable):
         """The current rows of the dates that later versions wrote; all rows for None."""
         current = self._current_folders().values()
         first = 0 if version is None else version + 1
-        return self._read([folder for folder in current if int(_folder_value(folder, 2)) >= first])
+        return self._read([folder for folder in current if _version_of(folder) >= first])
 
     def superseded_folders(self) -> list[str]:
-        """Folders that later versions have replaced, which a retention policy may remove."""
-        current = set(self._current_folders().values())
-        return [folder for folder in self._committed_folders() if folder not in current]
+        """The versions, except the newest, whose dates have all been replaced by later ones."""
+        needed = {_version_of(folder) for folder in self._current_folders().values()}
+        return [self._folder(version) for version in self.versions()[:-1] if version not in needed]
 
     def _committed_folders(self) -> list[str]:
         """The date folders of all committed versions, oldest version first."""
-        return [
-            folder
-            for version in self.versions()
-            for folder in self._files.find(self._folder(version), "date=*")
-        ]
+        committed = set(self.versions())
+        folders = sorted(self._files.find(self._path, "version=*/date=*"), key=_version_of)
+        return [folder for folder in folders if _version_of(folder) in committed]
 
     def _current_folders(self) -> dict[str, str]:
-        return {_folder_value(folder, 1): folder for folder in self._committed_folders()}
+        return {folder.rpartition("=")[2]: folder for folder in self._committed_folders()}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.hint("rebalance", "date").write.partitionBy("date")
+        return writer_by_date(rows)
 
 
 def dates_of(rows: DataFrame) -> list[datetime.date]:

@@ -40,36 +40,38 @@ def read_archive_folder(spark: SparkSession, root: str, requests: DataFrame) ->
 
 
 def _with_prefix(objects: DataFrame) -> DataFrame:
-    return objects.withColumn("prefix", F.regexp_extract("object_key", f"(?s)^{_PREFIX_PATTERN}", 0))
+    prefix = F.regexp_extract("object_key", f"(?s)^{_PREFIX_PATTERN}", 0)
+    return objects.withColumn("prefix", prefix)
 
 
 def _is_data() -> Column:
     return F.col("object_key").endswith(DATA_SUFFIX)
 
 
-def _is_damaged() -> Column:
-    return _is_data() & F.col("text").isNull()
+def _requested(objects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Match objects to requests by an equi-join on their folder. Only data keeps its payload."""
+    return (
+        _with_prefix(objects)
+        .join(requests, "prefix")
+        .select(
+            "object_key",
+            *REQUEST,
+            F.octet_length("payload").alias("payload_bytes"),
+            F.when(_is_data(), F.col("payload")).alias("payload"),
+        )
+    )
 
 
 def _unpack(objects: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested objects in blocks of ``text``, which is null unless they are sound data.
-
-    Objects are matched to requests by an equi-join on their folder, before anything is unpacked.
-    """
-    requested = _with_prefix(objects).join(requests, "prefix")
-    packed = requested.select(
-        "object_key",
-        *REQUEST,
-        F.octet_length("payload").alias("payload_bytes"),
-        F.when(_is_data(), F.col("payload")).alias("payload"),
-    )
+    """The requested objects in blocks of ``text``, which is null unless they are sound data."""
+    packed = _requested(objects, requests)
     blocks = StructType.fromDDL("block_no int, text string")
     return packed.mapInArrow(gunzip.unpack_batches, StructType([*packed.schema[:-1], *blocks]))
 
 
 def fetch(objects: DataFrame, requests: DataFrame) -> DataFrame:
     """The parsed lines of all requested, undamaged data objects."""
-    lines = _unpack(objects, requests).select(
+    lines = _unpack(objects.where(_is_data()), requests).select(
         "object_key", *REQUEST, F.explode(text_lines(F.col("text"))).alias("line")
     )
     return parse_lines(lines).drop("line")
@@ -77,8 +79,8 @@ def fetch(objects: DataFrame, requests: DataFrame) -> DataFrame:
 
 def damaged_objects(objects: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested data objects that are not complete gzip."""
-    damaged = _unpack(objects, requests).where(_is_damaged())
-    return damaged.select("object_key", *REQUEST, "payload_bytes")
+    packed = _requested(objects.where(_is_data()), requests)
+    return packed.mapInArrow(gunzip.damaged_rows, packed.drop("payload").schema)
 
 
 def empty_prefixes(objects: DataFrame, requests: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def coverage(objects: DataFrame, requests: DataFrame) -> DataFrame:
         "object_count": is_first.cast("int"),
         "payload_bytes": F.when(is_first, F.col("payload_bytes")),
         "data_object_count": (is_first & _is_data()).cast("int"),
-        "damaged_count": _is_damaged().cast("int"),
+        "damaged_count": (_is_data() & F.col("text").isNull()).cast("int"),
         "line_count": F.array_size(text_lines(F.col("text"))),
     }
     return _totals(_unpack(objects, requests), requests.select(*REQUEST), amounts)

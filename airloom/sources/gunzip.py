@@ -11,6 +11,24 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 BLOCK_BYTES = 8 << 20
+_DAMAGE = (OSError, EOFError, zlib.error)
+
+
+def is_damaged(payload: bytes | None) -> bool:
+    """Whether a payload is anything but complete gzip with the right checksum."""
+    try:
+        with gzip.open(io.BytesIO(payload)) as content:
+            content.seek(0, io.SEEK_END)
+    except _DAMAGE:
+        return True
+    return not payload
+
+
+def damaged_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``payload`` is damaged, without that column."""
+    for batch in batches:
+        flags = pa.array((is_damaged(payload.as_py()) for payload in batch["payload"]), pa.bool_())
+        yield batch.drop_columns("payload").filter(flags)
 
 
 def _read_blocks(payload: bytes, block_bytes: int) -> Iterator[str]:
@@ -31,7 +49,7 @@ def body_blocks(payload: bytes | None, block_bytes: int = BLOCK_BYTES) -> Iterab
         blocks = _read_blocks(payload, block_bytes)
         first = next(blocks, "")
         further = sum(1 for _ in blocks)
-    except (OSError, EOFError, zlib.error):
+    except _DAMAGE:
         return [None]
     return _read_blocks(payload, block_bytes) if further else [first]
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import non_empty
+from airloom.storage import materialize
 
 # The archive's folder for a location and year.
 PREFIX_FORMAT = "records/csv.gz/locationid=%s/year=%d/"
@@ -38,5 +39,9 @@ def expand(manifest: DataFrame) -> DataFrame:
 
 
 def requests(manifest: DataFrame) -> DataFrame:
-    """Each requested ``location_id``, ``year`` and ``prefix`` once."""
-    return expand(manifest).drop("country").distinct()
+    """Each requested ``location_id``, ``year`` and ``prefix`` once.
+
+    Spark cannot foresee how far ranges expand. The requests are therefore stored, so that their
+    true size decides whether they are broadcast to the archive or the archive is shuffled.
+    """
+    return materialize(expand(manifest).drop("country").distinct(), "requests")

@@ -22,6 +22,8 @@ EXPORT_COLUMNS = {
     "humidity": "RH",
 }
 
+STATUSES = ("kept", "bad_header", "bad_region", "bad_time", "missing_measure")
+
 
 def read_export_files(spark: SparkSession, path: str, region: str) -> DataFrame:
     """Read one region's export files as ``schemas.STATION_LINES``.
@@ -66,7 +68,8 @@ def _layouts(station_lines: DataFrame, columns: dict[str, str]) -> DataFrame:
 def typed_rows(station_lines: DataFrame, columns: dict[str, str] = EXPORT_COLUMNS) -> DataFrame:
     """Type every line after the header. ``status`` is kept, or the first reason to drop it.
 
-    A region must be fit for a sensor line: not empty, and without comma or line break.
+    A region must be fit for a sensor line: not empty, and without comma or line break. The files'
+    layouts are stored first, so that their true size decides whether the lines need a shuffle.
     """
 
     def field(name: str) -> Column:
@@ -85,7 +88,7 @@ def typed_rows(station_lines: DataFrame, columns: dict[str, str] = EXPORT_COLUMN
     )
     return (
         station_lines.where(F.col("line_no") != 1)
-        .join(_layouts(station_lines, columns), "file_id", "left")
+        .join(materialize(_layouts(station_lines, columns), "layouts"), "file_id", "left")
         .withColumn("fields", F.split("line", ";"))
         .select("file_id", "line_no", "region", "layout", parsed)
         .select("file_id", "line_no", *READING_KEY, *MEASURES, status.alias("status"))
@@ -105,3 +108,18 @@ def rejected_files(station_lines: DataFrame, columns: dict[str, str] = EXPORT_CO
         F.count("*").alias("line_count"), header.alias("header")
     )
     return files.join(_layouts(station_lines, columns), "file_id", "left_anti")
+
+
+def file_report(station_lines: DataFrame, columns: dict[str, str] = EXPORT_COLUMNS) -> DataFrame:
+    """Per file with data lines, how many have each status, and the period of those kept."""
+    status = F.col("status")
+    kept_ts = F.when(status == "kept", F.col("ts"))
+    return (
+        typed_rows(station_lines, columns)
+        .groupBy("file_id")
+        .agg(
+            *(F.count_if(status == name).alias(f"{name}_count") for name in STATUSES),
+            F.min(kept_ts).alias("first_ts"),
+            F.max(kept_ts).alias("last_ts"),
+        )
+    )

@@ -23,12 +23,14 @@ def clean_lines(lines: DataFrame, statistics: DataFrame) -> DataFrame:
     scale = Spread(of_metric("clean_mean"), of_metric("clean_stddev"))
     value = F.col("value")
     treatment = F.when(value.isNull(), "filled").when(bounds.is_outlier(value), "replaced")
+    identifier = ["line_id"] if "line_id" in lines.columns else []
     return (
         parse_lines(lines)
         .where(F.col("ts").isNotNull() & F.col("metric").isin(*METRICS))
-        .withColumns({"clean_value": bounds.replace(value), "treatment": treatment.otherwise("kept")})
+        .withColumn("clean_value", bounds.replace(value))
+        .withColumn("treatment", treatment.otherwise("kept"))
         .withColumn("zscore", scale.zscore(F.col("clean_value")))
-        .select("line_id", "ts", "region", "metric", "clean_value", "treatment", "zscore")
+        .select(*identifier, "ts", "region", "metric", "clean_value", "treatment", "zscore")
     )
 
 

@@ -1,5 +1,6 @@
 """Taking line files from a pending folder exactly once, and handing them on."""
 
+from concurrent.futures import ThreadPoolExecutor
 from posixpath import relpath
 from urllib.parse import unquote
 
@@ -13,6 +14,8 @@ from airloom.storage import Files, cached
 from airloom.streaming.runtime import Stream, for_each_batch
 
 FILES_PER_BATCH = 2_000
+# In an object store every move is a slow request.
+_MOVES_AT_ONCE = 8
 
 RAW_LINES = "source_file string, line string"
 _LEDGER = (
@@ -43,7 +46,7 @@ def file_handoff(
     folder: str,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> Stream:
-    """Append the lines of new files to ``{folder}/raw_lines``, then move the files to ``processed``.
+    """Append the lines of new files to ``{folder}/raw_lines``, then move them to ``processed``.
 
     The result is a ledger with one row per file that had a line. Files move only after their
     batch is stored, and a batch that is seen again just finishes its moves. Spark's own
@@ -55,15 +58,19 @@ def file_handoff(
     raw_lines = VersionedTable(spark, f"{folder}/raw_lines", RAW_LINES)
     ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
 
+    def move(uri: str) -> None:
+        source = unquote(uri)
+        if files.exists(source):
+            files.move(source, f"{processed}/{relpath(files.absolute(source), pending_root)}")
+
     def hand_on(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             raw_lines.commit(batch.where(~is_blank(F.col("line"))), batch_id)
             ledger.commit(_ledger_entries(batch), batch_id)
         # A batch has at most ``files_per_batch`` names.
-        for (uri,) in ledger.read_version(batch_id).select("source_file").collect():
-            source = unquote(uri)
-            if files.exists(source):
-                files.move(source, f"{processed}/{relpath(files.absolute(source), pending_root)}")
+        entries = ledger.read_version(batch_id).select("source_file").collect()
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, (entry.source_file for entry in entries)))
 
     lines = stream_lines(spark, pending, files_per_batch).select(
         F.col("_metadata.file_path").alias("source_file"), "line"

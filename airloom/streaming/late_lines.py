@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.schemas import SENSOR_LINES
 from airloom.sinks.versioned import VersionedTable
 from airloom.sources.feed import parse_lines
+from airloom.sources.tables import schema_of
 from airloom.streaming.ingest import WATERMARK_MINUTES
 from airloom.streaming.runtime import Stream, for_each_batch
 
@@ -17,7 +17,7 @@ _LEDGER = (
 
 def late_line_table(lines: DataFrame, folder: str) -> VersionedTable:
     """The log of late lines that ``late_line_report`` keeps for backfill."""
-    return VersionedTable(lines.sparkSession, f"{folder}/late_lines", SENSOR_LINES)
+    return VersionedTable(lines.sparkSession, f"{folder}/late_lines", schema_of(lines))
 
 
 def late_line_report(
@@ -27,6 +27,7 @@ def late_line_report(
 
     Spark does not show a query the rows that its watermark drops, so the same rule is applied
     here: a batch's watermark lies ``watermark_minutes`` before the newest time of earlier batches.
+    Where lines have no column ``delivery``, each batch counts as one.
     """
     late_lines = late_line_table(lines, folder)
     ledger = VersionedTable(lines.sparkSession, f"{folder}/ledger", _LEDGER)
@@ -45,8 +46,9 @@ def late_line_report(
             "on_time_count": ~is_untimed & ~is_late,
         }
         parsed = parse_lines(batch)
+        delivery = F.col("delivery") if "delivery" in batch.columns else F.lit(batch_id)
         entries = parsed.select(
-            "delivery",
+            delivery.cast("int").alias("delivery"),
             watermark.alias("watermark"),
             *(applies.cast("long").alias(name) for name, applies in kinds.items()),
             F.unix_micros("ts").alias("newest_micros"),

@@ -28,7 +28,7 @@ _BOARD = (
 
 
 def _latest(region_points: DataFrame, count: int) -> DataFrame:
-    """Each region's newest points, numbered by ``recency``. The limit applies before the shuffle."""
+    """Each region's newest points, numbered by ``recency`` and cut before the shuffle too."""
     recency = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("ts")))
     numbered = region_points.select("ts", "region", "pm2_5", recency.alias("recency"))
     return numbered.where(F.col("recency") <= count)
@@ -53,9 +53,10 @@ def region_status(lines: DataFrame, folder: str, point_count: int = FRAME_ROWS)
         )
         board.commit(updated, batch_id)
 
-    return for_each_batch(
-        pm25_lines(lines), update, f"{folder}/checkpoint", lambda: board.read_latest().drop("recent")
-    )
+    def published() -> DataFrame:
+        return board.read_latest().drop("recent")
+
+    return for_each_batch(pm25_lines(lines), update, f"{folder}/checkpoint", published)
 
 
 def trend_features(lines: DataFrame, folder: str) -> Stream:

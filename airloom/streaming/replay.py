@@ -47,7 +47,8 @@ class FeedReplay:
                 first_seen.setdefault(basename(path), delivery)
             after_stop()
         stream.catch_up()
-        origins = small_table(stream.spark, [*first_seen.items()], "file_name string, written_after int")
+        columns = "file_name string, written_after int"
+        origins = small_table(stream.spark, [*first_seen.items()], columns)
         rows = stream.result().select("*", "_metadata.file_name")
         return rows.join(origins, "file_name", "left").drop("file_name")
 
@@ -59,7 +60,9 @@ def replay(sensor_lines: DataFrame, build: Callable[[DataFrame, str], Stream]) -
     """
     feed = FeedReplay(sensor_lines)
     stream = build(feed.lines, scratch_folder(sensor_lines.sparkSession, "stream"))
-    for _ in feed.deliveries():
+    runs = [stream.catch_up() for _ in feed.deliveries()]
+    if not runs:
+        # An empty feed still needs a run, which makes the output folder.
         stream.catch_up()
     return stream.result()
 

@@ -1,5 +1,6 @@
 """Starting streaming queries: once over what has arrived, or for good."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from airloom.session import session_settings
 from airloom.sinks.files import WRITE_OPTIONS
 from airloom.sources.tables import read_table, schema_of
 
+logger = logging.getLogger(__name__)
+
 # State lives on disk instead of the heap, and only its changes go to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,6 +49,14 @@ class Stream:
             query.stop()
         return query.recentProgress
 
+    def run(self, every: str | None = None) -> DataFrame:
+        """Catch up and return the result or, given an interval, keep running."""
+        if every:
+            self.start(every).awaitTermination()
+        elif dropped := rows_dropped_as_late(self.catch_up()):
+            logger.warning("The watermark dropped %d late rows", dropped)
+        return self.result()
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = _STATE_SETTINGS | dict.fromkeys(_ONE_TASK_PER_CORE, cores)
@@ -78,4 +89,5 @@ def for_each_batch(
 
 def rows_dropped_as_late(batches: list[StreamingQueryProgress]) -> int:
     """What the watermark turned away, counted after lines of one key were combined in a task."""
-    return sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+    operators = (operator for batch in batches for operator in batch.stateOperators)
+    return sum(operator.numRowsDroppedByWatermark for operator in operators)

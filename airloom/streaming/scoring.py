@@ -3,21 +3,26 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.forecasting import next_hour
-from airloom.forecasting.forest import ForestSize, load_model, predict, save_model
+from airloom.forecasting.forest import ForestSize, load_model, save_model
 from airloom.functions.clock import add_hours, hour_start
 from airloom.functions.statistics import mae
-from airloom.schemas import MEASURES, READING_KEY, READINGS
+from airloom.schemas import READINGS
+from airloom.session import run_together
 from airloom.sinks.versioned import VersionedTable
-from airloom.sources.tables import schema_of, small_table
+from airloom.sources.tables import small_table
 from airloom.storage import cached
 from airloom.streaming.ingest import finished_readings
 from airloom.streaming.runtime import Stream, append_to_files, for_each_batch
 
 LIVE_FORECASTS = f"{READINGS}, target_ts timestamp, prediction double, model_version int"
+_EXAMPLES = (
+    "pm2_5 double, temperature double, humidity double, hour int, next_pm2_5 double, "
+    "prediction double"
+)
 _CHECKS = (
     "batch_id bigint, model_version int, example_count bigint, mae_model double, mae_last double, "
     "retrained boolean"
@@ -41,17 +46,17 @@ class DriftRule:
     tolerance: float = 1.1
     min_examples: int = 30
 
-    def is_broken(self, example_count: int, mae_model: float | None, mae_last: float | None) -> bool:
-        return example_count >= max(1, self.min_examples) and mae_model > self.tolerance * mae_last
+    def is_broken(self, examples: int, mae_model: float | None, mae_last: float | None) -> bool:
+        return examples >= max(1, self.min_examples) and mae_model > self.tolerance * mae_last
 
 
 class ModelRefresh:
     """Forecasts live readings, checks the forecasts as labels arrive, and retrains on drift.
 
-    In ``folder`` it keeps ``models/N``, the published ``forecasts``, the ``examples`` that the feed
-    has produced, the ``unlabelled`` readings of the last two hours, and one row of ``checks`` per
-    batch. That row is written last and decides which model the next batch uses, so a stop at any
-    point is safe. Retraining uses the history and all live examples.
+    In ``folder`` it keeps ``models/N``, the published ``forecasts``, the ``unlabelled`` ones of the
+    last two hours, the hourly ``examples`` that the others have become, and one row of ``checks``
+    per batch with readings. That row is written last and decides which model the next batch uses,
+    so a stop at any point is safe. Retraining uses the history and all live examples.
     """
 
     def __init__(
@@ -62,12 +67,12 @@ class ModelRefresh:
         size: ForestSize = ForestSize(),
     ):
         spark = self._spark = history.sparkSession
-        self._folder, self._rule, self._size = folder, rule, size
-        self._history = next_hour.examples(history).select(*next_hour.FEATURES, next_hour.LABEL)
+        self._history, self._folder, self._rule, self._size = history, folder, rule, size
         self._loaded: dict[int, PipelineModel] = {}
         self.forecasts = VersionedTable(spark, f"{folder}/forecasts", LIVE_FORECASTS)
-        self._examples = VersionedTable(spark, f"{folder}/examples", schema_of(self._history))
-        self._unlabelled = VersionedTable(spark, f"{folder}/unlabelled", READINGS)
+        self._unlabelled = VersionedTable(spark, f"{folder}/unlabelled", LIVE_FORECASTS)
+        self._past_examples = VersionedTable(spark, f"{folder}/past_examples", _EXAMPLES)
+        self._examples = VersionedTable(spark, f"{folder}/examples", _EXAMPLES)
         self._checks = VersionedTable(spark, f"{folder}/checks", _CHECKS)
 
     def stream(self, lines: DataFrame) -> Stream:
@@ -78,58 +83,55 @@ class ModelRefresh:
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Spark commits a batch's state only when its rows are read, also on a repeat.
-            batch.count()
-            if self._checks.has(batch_id):
+            # Spark commits a batch's state only when all its rows are read, also on a repeat.
+            if not batch.count() or self._checks.has(batch_id):
                 return
-            version = self._current_version()
-            model = self._model(version)
-            forecasts = next_hour.forecast_readings(model, batch)
+            last = self._checks.read_latest().first()
+            version = last.model_version + last.retrained if last else 0
+            if last is None:
+                self._train(version)
+            forecasts = next_hour.forecast_readings(self._model(version), batch)
             self.forecasts.commit(forecasts.withColumn("model_version", F.lit(version)), batch_id)
-            errors = self._errors(model, self._label(batch, batch_id))
-        drifted = self._rule.is_broken(*errors)
+
+        waiting = self.forecasts.read_version(batch_id)
+        if last:
+            waiting = waiting.unionByName(self._unlabelled.read_version(last.batch_id))
+        errors = (mae(F.col(next_hour.LABEL), F.col(guess)) for guess in ("prediction", "pm2_5"))
+        figures = self._label(waiting, batch_id).agg(F.count("*"), *errors).first()
+        drifted = self._rule.is_broken(*figures)
         if drifted:
-            self._train(version + 1, self._history.unionByName(self._examples.read_all()))
-        check = (batch_id, version, *errors, drifted)
+            self._train(version + 1)
+        check = (batch_id, version, *figures, drifted)
         self._checks.commit(small_table(self._spark, [check], _CHECKS), batch_id)
 
-    def _current_version(self) -> int:
-        last = self._checks.read_latest().first()
-        if last is None:
-            self._train(0, self._history)
-            return 0
-        return last.model_version + last.retrained
-
     def _model(self, version: int) -> PipelineModel:
         if version not in self._loaded:
             self._loaded = {version: load_model(f"{self._folder}/models/{version}")}
         return self._loaded[version]
 
-    def _train(self, version: int, examples: DataFrame) -> None:
-        with cached(examples):
-            self._loaded = {version: next_hour.fit(examples, self._size)}
+    def _train(self, version: int) -> None:
+        """The history is reduced to its examples once. The first model learns from them alone."""
+        self._past_examples.commit(next_hour.examples(self._history), 0)
+        examples = self._past_examples.read_all()
+        if version:
+            examples = examples.unionByName(self._examples.read_all())
+        self._loaded = {version: next_hour.fit(examples, self._size)}
         save_model(self._loaded[version], f"{self._folder}/models/{version}")
 
-    def _label(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the examples that this batch completes.
+    def _label(self, forecasts: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the examples that this batch completes, with their mean prediction.
 
         Readings finish in time order, so every hour before the newest is complete. The last
         complete hour still lacks its label, and waits with the newest for the next batch.
         """
-        known = batch.select(*READING_KEY, *MEASURES)
-        if self._unlabelled.has(batch_id - 1):
-            known = known.unionByName(self._unlabelled.read_version(batch_id - 1))
-        newest = known.agg(F.unix_micros(hour_start(F.max("ts")))).first()[0]
+        newest = forecasts.agg(F.unix_micros(hour_start(F.max("ts")))).first()[0]
         open_hour = F.timestamp_micros(F.lit(newest).cast("long"))
-        labelled = next_hour.examples(known.where(F.col("ts") < open_hour))
-        self._examples.commit(labelled.select(*self._history.columns), batch_id)
-        self._unlabelled.commit(known.where(F.col("ts") >= add_hours(open_hour, -1)), batch_id)
+        complete = forecasts.where(F.col("ts") < open_hour)
+        labelled = next_hour.examples(complete, F.avg("prediction").alias("prediction"))
+        unlabelled = forecasts.where(F.col("ts") >= add_hours(open_hour, -1))
+        writes = [
+            lambda: self._examples.commit(labelled, batch_id),
+            lambda: self._unlabelled.commit(unlabelled, batch_id),
+        ]
+        run_together(self._spark, writes)
         return self._examples.read_version(batch_id)
-
-    @staticmethod
-    def _errors(model: PipelineModel, examples: DataFrame) -> Row:
-        label = F.col(next_hour.LABEL)
-        scored = predict(model, examples)
-        return scored.agg(
-            F.count("*"), mae(label, F.col("prediction")), mae(label, F.col("pm2_5"))
-        ).first()

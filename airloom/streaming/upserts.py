@@ -42,7 +42,8 @@ def upsert_readings(lines: DataFrame, folder: str) -> Stream:
     entries = (
         parse_lines(lines)
         .dropna(subset="ts")
-        .withColumns({**measure_values(), "line_count": F.lit(1).cast("long"), "date": utc_date("ts")})
+        .withColumns(measure_values())
+        .withColumns({"line_count": F.lit(1).cast("long"), "date": utc_date("ts")})
         .select(*READING_KEY, *MEASURES, "line_count", "date")
     )
 
