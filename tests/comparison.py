@@ -1,11 +1,13 @@
 """Comparing query results as unordered tables."""
 
-import math
+import datetime
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airloom.schemas import TABLES
@@ -24,44 +26,75 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples. Times are in UTC, whatever zone the session or the machine has."""
+def _plain(table: DataFrame | pa.Table) -> pa.Table:
+    """The table with times in UTC and without a zone, whatever zone the session or machine has."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
-    columns = (
+    columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
-    )
-    return list(zip(*(column.to_pylist() for column in columns)))
+    ]
+    return pa.table(columns, table.column_names)
+
+
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _plain(table).columns)))
+
+
+def records_of(table: DataFrame | pa.Table) -> list[dict]:
+    return _plain(table).to_pylist()
 
 
-def _sort_key(row: Sequence) -> tuple:
-    """Exact values come first, so that noise in a computed number cannot reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    numbers = [round(value + 1.234e-8, 6) for value in row if isinstance(value, float)]
-    return [value is None for value in row], exact, numbers
+def at(hours: float = 0, **more: float) -> datetime.datetime:
+    """A time that many hours after the start of 1 March 2024, in UTC."""
+    return datetime.datetime(2024, 3, 1) + datetime.timedelta(hours=hours, **more)
 
 
-def _same(actual: object, expected: object, tolerance: float) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=tolerance / 1000, abs_tol=tolerance)
-    return actual == expected and type(actual) is type(expected)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact values sort first, so that noise in a computed number cannot reorder rows."""
+    numbers = [column for column in table.columns if pa.types.is_floating(column.type)]
+    keys = [
+        *(column for column in table.columns if not pa.types.is_floating(column.type)),
+        *map(pc.is_null, numbers),
+        *(pc.round(pc.add(column, 1.234e-8), 6) for column in numbers),
+    ]
+    names = [f"key_{position}" for position in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return table.take(order)
+
+
+def _agree(found: pa.ChunkedArray, wanted: pa.ChunkedArray, tolerance: float) -> np.ndarray:
+    same_nulls = pc.equal(pc.is_null(found), pc.is_null(wanted)).to_numpy()
+    if not pa.types.is_floating(found.type):
+        return same_nulls & pc.equal(found, wanted).fill_null(True).to_numpy()
+    values = found.to_numpy(), wanted.to_numpy()
+    return same_nulls & np.isclose(*values, rtol=tolerance / 1000, atol=tolerance, equal_nan=True)
+
+
+def _assert_tables(actual: pa.Table, expected: pa.Table, tolerance: float) -> None:
+    found, wanted = _sorted(actual), _sorted(expected)
+    sizes = f"found {len(found)} rows, expected {len(wanted)}"
+    common = min(len(found), len(wanted))
+    pairs = zip(found[:common].columns, wanted[:common].columns, strict=True)
+    agreement = np.logical_and.reduce([_agree(*pair, tolerance) for pair in pairs])
+    for position in np.flatnonzero(~agreement)[:1]:
+        row, other = (rows_of(table[position : position + 1])[0] for table in (found, wanted))
+        raise AssertionError(f"found {row}, expected {other} ({sizes})")
+    assert len(found) == len(wanted), sizes
 
 
 def assert_rows(
-    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = TOLERANCE
+    actual: DataFrame, expected: Iterable[Sequence], tolerance: float = TOLERANCE
 ) -> None:
     """Require the same rows, in any order and with repeats counted."""
-    found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
-    wanted = sorted(expected, key=_sort_key)
-    for row, other in zip(found, wanted):
-        is_same = len(row) == len(other) and all(_same(*pair, tolerance) for pair in zip(row, other))
-        assert is_same, f"found {row}, expected {other} (of {len(found)} and {len(wanted)} rows)"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    columns = [[(field.name, field.type.id) for field in table.schema] for table in (actual, expected)]
-    assert columns[0] == columns[1], f"found\n{actual.schema}\nexpected\n{expected.schema}"
-    assert_rows(rows_of(actual), rows_of(expected))
+    found = _plain(actual)
+    records = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+    _assert_tables(found, pa.Table.from_pylist(records, found.schema), tolerance)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """Require the columns, types and rows of DuckDB SQL over the tables in a folder."""
+    tables = _plain(result), _plain(run_sql(sql, data_dir))
+    found, wanted = ([(field.name, field.type) for field in table.schema] for table in tables)
+    assert found == wanted, f"found the columns {found}, expected {wanted}"
+    _assert_tables(*tables, TOLERANCE)
