@@ -1,6 +1,7 @@
 """One least-squares next-hour model per region, solved in SQL from the region's covariances."""
 
-from itertools import combinations
+import math
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,23 +15,30 @@ MIN_EXAMPLES = 30
 # Below this determinant of their correlation matrix, the features count as collinear.
 MIN_DETERMINANT = 1e-6
 
+_VARIABLES = (*MEASURES, LABEL)
 
-def _correlation(first: str, second: str) -> Column:
-    return F.col("_".join(["r", *sorted((first, second))]))
 
+def _covariance(first: str, second: str) -> str:
+    return "_".join(["cov", *sorted((first, second))])
 
-def _determinant() -> Column:
-    ab, ac, bc = (_correlation(*pair) for pair in combinations(MEASURES, 2))
-    return 1 + 2 * ab * ac * bc - ab * ab - ac * ac - bc * bc
+
+def _determinant(solving_for: str | None = None) -> Column:
+    """That of the features' covariances; for Cramer's rule, with the label in one's place."""
+    (a, b, c), (d, e, f), (g, h, i) = (
+        [F.col(_covariance(row, LABEL if name == solving_for else name)) for name in MEASURES]
+        for row in MEASURES
+    )
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def _is_solvable() -> Column:
+    variances = [F.col(_covariance(name, name)) for name in MEASURES]
+    are_independent = _determinant() >= MIN_DETERMINANT * math.prod(variances)
+    return (F.sqrt(F.least(*variances)) >= NOISE) & are_independent
 
 
-def _coefficient(feature: str) -> Column:
-    """Cramer's rule on the standardised normal equations, scaled back to the feature's unit."""
-    b, c = (other for other in MEASURES if other != feature)
-    ab, ac, bc = _correlation(feature, b), _correlation(feature, c), _correlation(b, c)
-    ay, by, cy = (_correlation(name, LABEL) for name in (feature, b, c))
-    numerator = ay * (1 - bc * bc) + by * (ac * bc - ab) + cy * (ab * bc - ac)
-    return F.try_divide(numerator, "determinant") * F.try_divide(f"sd_{LABEL}", f"sd_{feature}")
+def _weighted_sum(prefix: str) -> Column:
+    return sum(F.col(f"coef_{name}") * F.col(prefix + name) for name in MEASURES)
 
 
 def region_linear_models(readings: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
@@ -39,35 +47,26 @@ def region_linear_models(readings: DataFrame, min_examples: int = MIN_EXAMPLES)
     They are null if a feature is constant or the features are collinear. A region has at most one
     example per hour, so a window can hold it. That gives true residuals without another shuffle.
     """
-    region = Window.partitionBy("region")
-    variables = (*MEASURES, LABEL)
-    stddevs = {name: F.stddev_samp(name).over(region) for name in variables}
     moments = {
-        "example_count": F.count("*").over(region),
-        **{f"mean_{name}": F.avg(name).over(region) for name in variables},
-        **{f"sd_{name}": stddev for name, stddev in stddevs.items()},
+        "example_count": F.count("*"),
+        **{f"mean_{name}": F.avg(name) for name in _VARIABLES},
         **{
-            f"r_{a}_{b}": F.try_divide(F.covar_samp(a, b).over(region), stddevs[a] * stddevs[b])
-            for a, b in combinations(sorted(variables), 2)
+            _covariance(*pair): F.covar_samp(*pair)
+            for pair in combinations_with_replacement(_VARIABLES, 2)
         },
     }
-    all_vary = F.least(*(f"sd_{name}" for name in MEASURES)) >= NOISE
-    determinant = F.when(all_vary & (_determinant() >= MIN_DETERMINANT), _determinant())
-    coefficients = {f"coef_{name}": _coefficient(name) for name in MEASURES}
-
-    def weighted_sum(prefix: str) -> Column:
-        return sum(F.col(f"coef_{name}") * F.col(prefix + name) for name in MEASURES)
-
+    coefficients = {f"coef_{name}": _determinant(name) / F.col("determinant") for name in MEASURES}
+    region = Window.partitionBy("region")
     return (
         examples(readings)
-        .withColumns(moments)
+        .withColumns({name: moment.over(region) for name, moment in moments.items()})
         .where(F.col("example_count") >= min_examples)
-        .withColumn("determinant", determinant)
+        .withColumn("determinant", F.when(_is_solvable(), _determinant()))
         .withColumns(coefficients)
-        .withColumn("intercept", F.col(f"mean_{LABEL}") - weighted_sum("mean_"))
+        .withColumn("intercept", F.col(f"mean_{LABEL}") - _weighted_sum("mean_"))
         .groupBy("region")
         .agg(
             *(F.first(name).alias(name) for name in ("example_count", "intercept", *coefficients)),
-            rmse(F.col(LABEL), F.col("intercept") + weighted_sum("")).alias("rmse"),
+            rmse(F.col(LABEL), F.col("intercept") + _weighted_sum("")).alias("rmse"),
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airloom.forecasting.forest import (
     ROW_FEATURES,
     ForestSize,
+    NothingToLearn,
     aggregate_examples,
     grove_size,
     grow_grove,
@@ -53,6 +54,8 @@ def cross_validate(
     trials = product(depths, range(grid.folds), range(max(grid.num_trees) // trees))
 
     with aggregate_examples(with_fold(examples, grid.folds), features, label, ["fold"]) as cells:
+        if cells.rows.select("fold").distinct().count() < 2:
+            raise NothingToLearn("There are too few examples to hold some of them out")
 
         def vote(depth: int, fold: int, number: int) -> None:
             is_held_out = F.col("fold") == fold

@@ -26,6 +26,13 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"default": parameter.default, "help": "default: %(default)s"}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def build_parser(job: Job, program: str | None = None) -> argparse.ArgumentParser:
     """Offer all parameters after the session, except keyword-only ones, which take objects."""
     parser = argparse.ArgumentParser(
@@ -37,13 +44,21 @@ def build_parser(job: Job, program: str | None = None) -> argparse.ArgumentParse
         if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     return parser
 
 
 def main(job: Job, arguments: Sequence[str] | None = None, program: str | None = None) -> None:
     parser = build_parser(job, program)
     options = vars(parser.parse_args(arguments))
-    shown = options.pop("show")
-    result = job(build_session(parser.prog), **options)
+    shown, settings = options.pop("show"), dict(options.pop("conf"))
+    result = job(build_session(parser.prog, settings), **options)
     if shown:
         result.show(shown, truncate=False)

@@ -5,42 +5,58 @@ Both sides are reduced to one row per key before they are joined, so repeats nev
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.measures import aqi_category, is_finite
 from airloom.functions.statistics import r_squared, rmse
 from airloom.operators.joins import join_null_safe
-from airloom.operators.series import points, points_with_previous
+from airloom.operators.series import pm25_values, points_with_previous
 from airloom.schemas import READING_KEY
 
+# ``place`` is the region inside a struct, where null equals null. Unlike a null-safe join, a
+# plain join on it can use the shuffle that grouped a side.
+_KEY = ["ts", "place"]
 
-def newest_predictions(forecasts: DataFrame) -> DataFrame:
-    """Per time and region, as ``pm2_5_pred``, the greatest finite prediction of the newest run."""
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("place", F.struct("region"))
+
+
+def _finite_predictions(forecasts: DataFrame, *by: str) -> GroupedData:
+    return _with_place(forecasts.where(is_finite(F.col("prediction")))).groupBy(*_KEY, *by)
+
+
+def _newest(forecasts: DataFrame) -> DataFrame:
+    """Per key, as ``pm2_5_pred``, the greatest finite prediction of the newest run."""
     newest = F.max(F.struct("run_id", "prediction"))["prediction"]
-    usable = forecasts.where(is_finite(F.col("prediction")))
-    return usable.groupBy(*READING_KEY).agg(newest.alias("pm2_5_pred"))
+    return _finite_predictions(forecasts).agg(newest.alias("pm2_5_pred"))
+
+
+def _actuals(readings: DataFrame) -> DataFrame:
+    return _with_place(pm25_values(readings)).groupBy(*_KEY).agg(F.max("pm2_5").alias("pm2_5"))
 
 
 def with_prediction(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Add ``pm2_5_pred``, null where there is none. No row is added or removed."""
-    return join_null_safe(rows, newest_predictions(forecasts), READING_KEY, "left")
+    """Add ``pm2_5_pred``, null where there is none. No row is added or removed.
+
+    ``rows`` may hold any number of copies of a key. This join is null-safe and so has a shuffle
+    of its own on both sides, which is what lets Spark split the partition of such a key.
+    """
+    newest = _newest(forecasts).select("ts", "place.region", "pm2_5_pred")
+    return join_null_safe(rows, newest, READING_KEY, "left")
 
 
 def predictions_with_actuals(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every newest prediction with the measured value, which is null for future times."""
-    joined = join_null_safe(newest_predictions(forecasts), points(readings), READING_KEY, "left")
-    return joined.select(*READING_KEY, "pm2_5", "pm2_5_pred")
+    joined = _newest(forecasts).join(_actuals(readings), _KEY, "left")
+    return joined.select("ts", "place.region", "pm2_5", "pm2_5_pred")
 
 
 def _scored_pairs(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each run's greatest finite prediction per time and region, with the measured value."""
-    predicted = (
-        forecasts.where(is_finite(F.col("prediction")))
-        .groupBy("run_id", *READING_KEY)
-        .agg(F.max("prediction").alias("prediction"))
-    )
-    return join_null_safe(predicted, points(readings), READING_KEY, "inner")
+    greatest = F.max("prediction").alias("prediction")
+    return _finite_predictions(forecasts, "run_id").agg(greatest).join(_actuals(readings), _KEY)
 
 
 def error_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -40,7 +40,7 @@ _KEYS_PER_SLICE = 400
 # Slices are at least this many times as long as their overlap.
 _OVERLAP_FACTOR = 4
 # A slice is crowded if copies of its keys make it this many times as large.
-_CROWDING_FACTOR = 3
+_CROWDING_FACTOR = 2
 
 # Times take part in keys as whole numbers, which Python and JSON carry exactly.
 _AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}

@@ -10,11 +10,22 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that shows times in UTC. Cluster sizing is left to ``spark-submit``."""
-    options = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    """Return the active session, or start one that shows times in UTC and serves no web page.
+
+    Cluster sizing is left to ``settings`` or ``spark-submit``.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
+    return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 @contextmanager

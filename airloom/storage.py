@@ -18,6 +18,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

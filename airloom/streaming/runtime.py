@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from airloom.session import session_settings
 from airloom.sinks.files import WRITE_OPTIONS
 from airloom.sources.tables import read_table, schema_of
+from airloom.storage import Files
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,13 @@ _ONE_TASK_PER_CORE = (
     "spark.sql.shuffle.partitions",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
+# On a local disk, the default manager starts several processes for every file that it renames.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -34,6 +42,7 @@ class Stream:
 
     spark: SparkSession
     writer: DataStreamWriter
+    checkpoint: str
     result: Callable[[], DataFrame]
 
     def start(self, interval: str = "0 seconds") -> StreamingQuery:
@@ -60,9 +69,11 @@ class Stream:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = _STATE_SETTINGS | dict.fromkeys(_ONE_TASK_PER_CORE, cores)
+        if Files(self.spark, self.checkpoint).is_local:
+            defaults |= _LOCAL_CHECKPOINT_SETTINGS
         unset = {name: defaults[name] for name in defaults if not self.spark.conf.get(name, None)}
         with session_settings(self.spark, unset):
-            return self.writer.trigger(**trigger).start()
+            return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
 def append_to_files(
@@ -70,10 +81,9 @@ def append_to_files(
 ) -> Stream:
     """Append each row once to a folder, whose commit log hides the files of stopped batches."""
     spark, schema = rows.sparkSession, schema_of(rows)
-    writer = rows.writeStream.format(file_format).options(
-        path=path, checkpointLocation=checkpoint, **WRITE_OPTIONS.get(file_format, {})
-    )
-    return Stream(spark, writer, lambda: read_table(spark, path, schema, file_format))
+    options = WRITE_OPTIONS.get(file_format, {})
+    writer = rows.writeStream.format(file_format).options(path=path, **options)
+    return Stream(spark, writer, checkpoint, lambda: read_table(spark, path, schema, file_format))
 
 
 def for_each_batch(
@@ -83,8 +93,7 @@ def for_each_batch(
     result: Callable[[], DataFrame],
 ) -> Stream:
     """Call ``handle(batch, batch_id)``, which must tolerate seeing a batch again after a stop."""
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return Stream(rows.sparkSession, writer, result)
+    return Stream(rows.sparkSession, rows.writeStream.foreachBatch(handle), checkpoint, result)
 
 
 def rows_dropped_as_late(batches: list[StreamingQueryProgress]) -> int:

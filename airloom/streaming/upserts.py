@@ -5,7 +5,7 @@ batch is aggregated, combined with the stored rows of just the dates it touches,
 under the batch's number, so that a repeated batch changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ from airloom.streaming.runtime import Stream, for_each_batch
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _keep_current(entries: DataFrame, folder: str, combine: Step, publish: Step) -> Stream:
+def _keep_current(entries: DataFrame, folder: str, combine: Step, shown: Sequence[str]) -> Stream:
     """``combine`` must reduce dated entries to one per key, and accept its own output again."""
-    table = DailyTable(entries.sparkSession, f"{folder}/table", schema_of(entries))
+    table = DailyTable(entries.sparkSession, f"{folder}/table", schema_of(combine(entries)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -34,7 +34,8 @@ def _keep_current(entries: DataFrame, folder: str, combine: Step, publish: Step)
             stored = table.read(dates_of(changes)).drop("version")
             table.commit(combine(changes.unionByName(stored)), batch_id)
 
-    return for_each_batch(entries, upsert, f"{folder}/checkpoint", lambda: publish(table.read()))
+    checkpoint = f"{folder}/checkpoint"
+    return for_each_batch(entries, upsert, checkpoint, lambda: table.read().select(*shown))
 
 
 def upsert_readings(lines: DataFrame, folder: str) -> Stream:
@@ -53,11 +54,11 @@ def upsert_readings(lines: DataFrame, folder: str) -> Stream:
             F.sum("line_count").alias("line_count"),
         )
 
-    return _keep_current(entries, folder, combine, lambda rows: rows.drop("date", "version"))
+    return _keep_current(entries, folder, combine, (*READING_KEY, *MEASURES, "line_count"))
 
 
 def hourly_averages(lines: DataFrame, folder: str) -> Stream:
-    """Keep each region's hourly mean of every metric. Sums and counts are what is stored."""
+    """Keep each region's hourly mean of every metric. Sums and counts are stored beside it."""
     values = measure_values()
     amounts = {f"sum_{name}": value for name, value in values.items()} | {
         f"count_{name}": value.isNotNull().cast("long") for name, value in values.items()
@@ -70,19 +71,13 @@ def hourly_averages(lines: DataFrame, folder: str) -> Stream:
         .select("region", "hour_start", *amounts, "date")
     )
 
+    published = {"value_count": sum(F.col(f"count_{name}") for name in MEASURES)} | {
+        f"hourly_{name}": two_decimals(F.try_divide(f"sum_{name}", f"count_{name}"))
+        for name in MEASURES
+    }
+
     def combine(rows: DataFrame) -> DataFrame:
         hours = rows.groupBy("date", "region", "hour_start")
-        return hours.agg(*(F.sum(name).alias(name) for name in amounts))
-
-    def publish(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "region",
-            "hour_start",
-            sum(F.col(f"count_{name}") for name in MEASURES).alias("value_count"),
-            *(
-                two_decimals(F.try_divide(f"sum_{name}", f"count_{name}")).alias(f"hourly_{name}")
-                for name in MEASURES
-            ),
-        )
+        return hours.agg(*(F.sum(name).alias(name) for name in amounts)).withColumns(published)
 
-    return _keep_current(entries, folder, combine, publish)
+    return _keep_current(entries, folder, combine, ("region", "hour_start", *published))

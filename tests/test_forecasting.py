@@ -115,7 +115,9 @@ def test_examples_pair_complete_hours_that_follow_each_other(frame):
 
 def test_linear_models_equal_least_squares(frame):
     collinear = [(ts, "Twin", x, y, 2 * y) for ts, _, x, y, _ in made_up_air("Twin", range(50))]
-    rows = odd_tables.READINGS + HISTORY + collinear
+    frozen = made_up_air("Frozen", range(50))
+    frozen[1:] = [(ts, region, 0.1, *weather) for ts, region, _, *weather in frozen[1:]]
+    rows = odd_tables.READINGS + HISTORY + collinear + frozen
     expected = []
     for region, examples in plain_examples(rows).items():
         if len(examples) >= linear.MIN_EXAMPLES:
@@ -172,6 +174,11 @@ def test_cross_validated_errors_on_cells_equal_those_on_rows(features):
     assert errors == {size: pytest.approx(fmean(direct))}
 
 
+def test_one_row_is_too_few_to_cross_validate(features):
+    with pytest.raises(NothingToLearn, match="too few"):
+        tuning.cross_validate(features.limit(1))
+
+
 def test_ties_go_to_fewer_trees_and_then_to_less_depth():
     sizes = [ForestSize(*size) for size in ((10, 5), (20, 5), (10, 15), (10, 10))]
     assert tuning.best_size(dict(zip(sizes, (2.0, 1.0, 1.0, 1.0)))) == (10, 10)

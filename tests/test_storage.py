@@ -21,8 +21,9 @@ DATED = "value int, date date"
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_odd_readings_survive_being_written_and_read(frame, tmp_path, file_format):
-    written = publish(frame(odd_tables.READINGS), str(tmp_path / "rows"), file_format)
-    assert_rows(written, odd_tables.READINGS, tolerance=0)
+    names = ("a\rb", "a\r\nb", "back\\", '\\"', '""', "#", "null", " ", "x" * 5000)
+    rows = [*odd_tables.READINGS, *((at(), name, 1e-300, 0.1 + 0.2, 1e22) for name in names)]
+    assert_rows(publish(frame(rows), str(tmp_path / "rows"), file_format), rows, tolerance=0)
 
 
 def test_ordered_output_lets_equal_keys_span_files(spark, tmp_path):
