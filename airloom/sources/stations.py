@@ -29,13 +29,15 @@ def read_export_files(spark: SparkSession, path: str, region: str) -> DataFrame:
     """Read one region's export files as ``schemas.STATION_LINES``.
 
     A large file is read in blocks by many tasks. Its lines are numbered from each block's size.
+    The blocks are stored first, since another scan could cut the files at other places.
     """
-    lines = spark.read.text(path).select(
+    blocks = spark.read.text(path).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
+    lines = materialize(blocks, "export-blocks")
     so_far = Window.partitionBy("file_id").orderBy("block")
     first_line_no = F.sum("size").over(so_far) - F.col("size") + 1
     shifts = (

@@ -146,6 +146,13 @@ def test_a_forest_on_cells_is_as_accurate_as_one_on_rows(features):
     assert sum(shares) == pytest.approx(1) and list(shares) == sorted(shares, reverse=True)
 
 
+def test_cells_count_by_the_number_of_their_examples(spark):
+    copies = "explode(sequence(1, if(id % 2 = 0, 99, 1))) AS copy"
+    rows = spark.range(200).selectExpr("id % 20 AS x", "id div 20 AS y", "id % 2D AS label", copies)
+    stump = forest.fit_forest(rows, ["x", "y"], "label", ForestSize(10, 0))
+    assert forest.predict(stump, rows).first().prediction == pytest.approx(0.01, abs=0.005)
+
+
 def test_a_constant_label_is_predicted_exactly_and_makes_nothing_important(spark, features):
     constant = features.withColumn("pm2_5", F.lit(0.1))
     model = forest.fit_forest(constant, size=SMALL)
