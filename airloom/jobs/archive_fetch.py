@@ -10,7 +10,7 @@ from airloom.session import run_together
 from airloom.sinks.files import write_table, write_tables
 from airloom.sources import archive as archive_source
 from airloom.sources import manifest as manifest_source
-from airloom.sources.tables import read_table
+from airloom.sources.tables import read_file_table, read_table
 
 ArchiveLayout = Literal["table", "folder"]
 
@@ -45,7 +45,7 @@ def place_order(
     if archive_layout == "folder":
         objects = archive_source.read_archive_folder(spark, archive, requests)
     else:
-        objects = read_table(spark, archive, schemas.ARCHIVE_OBJECTS)
+        objects = read_file_table(spark, archive, schemas.ARCHIVE_OBJECTS)
     reports = {
         "skipped_manifest_rows": manifest_source.skipped_rows(listed),
         "empty_prefixes": archive_source.empty_prefixes(objects, requests),

@@ -11,7 +11,7 @@ from airloom.jobs.command import main
 from airloom.session import run_together
 from airloom.sinks.files import write_by_date, write_table
 from airloom.sources.reading_files import committed_readings, read_output_folder
-from airloom.sources.tables import read_table
+from airloom.sources.tables import read_file_table, read_table
 
 
 def run(
@@ -25,7 +25,7 @@ def run(
     if layout == "folder":
         lines = committed_readings(read_output_folder(spark, files))
     else:
-        lines = committed_readings(read_table(spark, files, schemas.READING_FILES))
+        lines = committed_readings(read_file_table(spark, files, schemas.READING_FILES))
     is_timed = F.col("ts").isNotNull()
     readings = lines.where(is_timed).drop("file_id", "line").withColumn("date", utc_date("ts"))
     untimed = lines.where(~is_timed).select("file_id", "line")

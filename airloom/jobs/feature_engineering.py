@@ -1,4 +1,4 @@
-"""Clean readings and derive the feature rows that reports, models and the dashboard use."""
+"""Clean readings and derive the feature rows that all later stages use."""
 
 from typing import Literal
 

@@ -1,5 +1,7 @@
 """Conversion between long rows (one metric each) and wide readings (three measures each)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,14 @@ def measure_values() -> dict[str, Column]:
     }
 
 
-def pivot(long_rows: DataFrame, *extra: Column) -> DataFrame:
+def pivot(long_rows: DataFrame, *extra: Column, key: Sequence[str] = READING_KEY) -> DataFrame:
     """One reading per time and region, with each metric's greatest value.
 
     Rows without a time are left out. Other metrics and null values still make a reading. This
     works on streams too. ``extra`` are further aggregates.
     """
     greatest = (F.max(value).alias(measure) for measure, value in measure_values().items())
-    return long_rows.where(F.col("ts").isNotNull()).groupBy(*READING_KEY).agg(*greatest, *extra)
+    return long_rows.where(F.col("ts").isNotNull()).groupBy(*key).agg(*greatest, *extra)
 
 
 def unpivot(readings: DataFrame) -> DataFrame:

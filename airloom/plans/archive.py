@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom.jobs import archive_backfill, archive_fetch
 from airloom.plans.common_sql import trim_sql
+from airloom.schemas import ARCHIVE_OBJECTS
 from airloom.sinks.files import write_table
 from airloom.sources import archive, manifest
-from airloom.sources.tables import load, table_path
+from airloom.sources.tables import load, read_file_table, table_path
 from airloom.storage import scratch_folder
 
 
@@ -14,6 +15,10 @@ def _locations(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "location_manifest"), table_path(data_dir, "archive_objects")
 
 
+def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_file_table(spark, table_path(data_dir, "archive_objects"), ARCHIVE_OBJECTS)
+
+
 def manifest_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive folders that the manifest asks for. Skipped rows are written to a report."""
     listed = load(spark, data_dir, "location_manifest")
@@ -48,11 +53,10 @@ def archive_backfill_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive holds for each requested location and year, and what is damaged."""
     requests = manifest.requests(load(spark, data_dir, "location_manifest"))
-    return archive.coverage(load(spark, data_dir, "archive_objects"), requests)
+    return archive.coverage(_objects(spark, data_dir), requests)
 
 
 def archive_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived PM2.5 and the number of delivering locations, by country and year."""
-    return archive.country_summary(
-        load(spark, data_dir, "archive_objects"), load(spark, data_dir, "location_manifest")
-    )
+    listed = load(spark, data_dir, "location_manifest")
+    return archive.country_summary(_objects(spark, data_dir), listed)

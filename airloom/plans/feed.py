@@ -18,9 +18,10 @@ from airloom.plans.common_sql import (
     trim_sql,
     two_decimals_sql,
 )
+from airloom.schemas import READING_FILES
 from airloom.sources.feed import parse_lines
 from airloom.sources.reading_files import audit_uncommitted
-from airloom.sources.tables import load, table_path
+from airloom.sources.tables import load, read_file_table, table_path
 from airloom.storage import scratch_folder
 
 _FILE_LINES = r"""file_lines AS (
@@ -129,7 +130,8 @@ SELECT *, {UTC_DATE} AS date FROM typed WHERE ts IS NOT NULL
 
 def uncommitted_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uncommitted files only repeat committed lines, and which hold lines of their own."""
-    return audit_uncommitted(load(spark, data_dir, "reading_files"))
+    files = read_file_table(spark, table_path(data_dir, "reading_files"), READING_FILES)
+    return audit_uncommitted(files)
 
 
 UNCOMMITTED_FILES_SQL = f"""

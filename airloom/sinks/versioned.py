@@ -5,7 +5,6 @@ Every update goes to a new folder ``version=N`` and counts once Spark has marked
 version again replaces only what the stopped attempt left. A table takes one writer at a time.
 """
 
-import datetime
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -86,10 +85,10 @@ class VersionedTable:
 class DailyTable(VersionedTable):
     """A table with a ``date`` column, in which each version replaces just the dates it holds."""
 
-    def read(self, dates: Collection[datetime.date] | None = None) -> DataFrame:
-        """The current rows of some or all dates, with the ``version`` that wrote them."""
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some ISO dates or of all, with the ``version`` that wrote them."""
         current = self._current_folders()
-        wanted = current.keys() if dates is None else {date.isoformat() for date in dates}
+        wanted = current.keys() if dates is None else dates
         return self._read([folder for date, folder in current.items() if date in wanted])
 
     def read_changed_after(self, version: int | None) -> DataFrame:
@@ -116,6 +115,7 @@ class DailyTable(VersionedTable):
         return writer_by_date(rows)
 
 
-def dates_of(rows: DataFrame) -> list[datetime.date]:
-    """The distinct values of ``date``; the calendar bounds their number."""
-    return [row.date for row in rows.select("date").distinct().collect()]
+def dates_of(rows: DataFrame) -> set[str]:
+    """The distinct values of ``date`` as ISO text; the calendar bounds their number."""
+    dates = rows.select("date").distinct().select(F.col("date").cast("string"))
+    return {row.date for row in dates.collect()}

@@ -79,7 +79,7 @@ def typed_rows(station_lines: DataFrame, columns: dict[str, str] = EXPORT_COLUMN
 
     parsed = parsed_once(
         ts=parse_station_instant(field("date"), field("time")),
-        **{measure: measured(parse_comma_number(field(measure))) for measure in MEASURES},
+        **{measure: parse_comma_number(field(measure)) for measure in MEASURES},
     )
     status = (
         F.when(F.col("layout").isNull(), "bad_header")
@@ -93,6 +93,7 @@ def typed_rows(station_lines: DataFrame, columns: dict[str, str] = EXPORT_COLUMN
         .join(materialize(_layouts(station_lines, columns), "layouts"), "file_id", "left")
         .withColumn("fields", F.split("line", ";"))
         .select("file_id", "line_no", "region", "layout", parsed)
+        .withColumns({measure: measured(F.col(measure)) for measure in MEASURES})
         .select("file_id", "line_no", *READING_KEY, *MEASURES, status.alias("status"))
     )
 

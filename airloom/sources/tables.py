@@ -40,6 +40,18 @@ def read_features(spark: SparkSession, path: str, file_format: str = "csv") -> D
     return read_table(spark, path, schemas.FEATURES, file_format)
 
 
+def read_file_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table whose rows are whole files, identified by the first column.
+
+    Such a table is small for the work that it holds, and a few row groups would keep only a few
+    cores busy. It is spread over all of them, unless it is large enough to need no help.
+    """
+    files = read_table(spark, path, schema)
+    cores = spark.sparkContext.defaultParallelism
+    is_large = files.rdd.getNumPartitions() > 2 * cores
+    return files if is_large else files.repartition(cores, files.columns[0])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

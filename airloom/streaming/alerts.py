@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.measures import is_spike
 from airloom.sources.feed import pm25_lines
-from airloom.streaming.ingest import WATERMARK_MINUTES, with_watermark
+from airloom.streaming.ingest import WATERMARK_MINUTES
 from airloom.streaming.runtime import Stream, append_to_files
 
 
@@ -26,7 +26,8 @@ def sliding_day_averages(
     A late line still counts in those of its periods that are open.
     """
     averages = (
-        with_watermark(pm25_lines(lines), watermark_minutes)
+        pm25_lines(lines)
+        .withWatermark("ts", f"{watermark_minutes} minutes")
         .groupBy("region", F.window("ts", "24 hours", "1 hour"))
         .agg(F.count("*").alias("value_count"), F.avg("pm2_5").alias("avg_pm25_24h"))
         .select(

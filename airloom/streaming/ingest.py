@@ -1,19 +1,16 @@
 """From a stream of sensor lines to finished wide readings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airloom.operators.reshape import pivot
+from airloom.schemas import READING_KEY
 from airloom.sources.feed import parse_lines
 from airloom.streaming.runtime import Stream, append_to_files
 
 WATERMARK_MINUTES = 10
 
 
-def with_watermark(rows: DataFrame, minutes: int = WATERMARK_MINUTES) -> DataFrame:
-    """Rows without a time are dropped first, as no watermark would ever release them."""
-    return rows.dropna(subset="ts").withWatermark("ts", f"{minutes} minutes")
-
-
 def finished_readings(lines: DataFrame, watermark_minutes: int = WATERMARK_MINUTES) -> DataFrame:
     """Pivot any stream of text lines: one with a column ``line``, or with a single column.
 
@@ -21,7 +18,11 @@ def finished_readings(lines: DataFrame, watermark_minutes: int = WATERMARK_MINUT
     ``watermark_minutes`` later. Lines that come after that are late and are dropped.
     """
     text = lines.toDF("line") if len(lines.columns) == 1 else lines
-    return pivot(with_watermark(parse_lines(text), watermark_minutes))
+    # Spark's watermark starts at 1970, which would make a reset clock late in the very first batch.
+    event_time = F.greatest("ts", F.timestamp_millis(F.lit(1)))
+    timed = parse_lines(text).dropna(subset="ts").withColumn("event_time", event_time)
+    watched = timed.withWatermark("event_time", f"{watermark_minutes} minutes")
+    return pivot(watched, key=("event_time", *READING_KEY)).drop("event_time")
 
 
 def ingest(

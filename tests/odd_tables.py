@@ -87,12 +87,15 @@ def _sensor_lines() -> list[tuple]:
         "2024-03-01 06:00:00,Alder,PM2.5,1e999",
         "2024-03-01 06:00:00,Alder,temperature,1d",
         "2024-03-01 11:00:00,Split,PM2.5,9000",
+        "1970-01-01 00:00:00,Reset,PM2.5,1",
+        "1970-01-01T00:00:00+01:00,Reset,humidity,2",
     ]
     deliveries[7] += [
         "2024-03-01 04:00:00,Alder,PM2.5,125.00",
         "2024-03-01 10:50:00,Border,PM2.5,1",
         "2024-03-01 10:50:01,Border,PM2.5,0",
         "2024-03-01 11:00:00,Split,humidity,40",
+        "1970-01-01 00:00:00,Reset,temperature,3",
     ]
     deliveries[10] += ["2024-03-02 07:50:00,Border,PM2.5,3", "2024-03-02 07:50:01,Border,PM2.5,4"]
     lines = [(number, line) for number, texts in deliveries.items() for line in texts]
