@@ -82,7 +82,7 @@ class Slices:
         shortest = _OVERLAP_FACTOR * max(before, after, 1)
         stride = max(shortest, math.ceil(len(sample) / min(wanted, MAX_SLICES)))
         self._cuts = range(stride, len(sample), stride)
-        self._starts = self._literal([self._sampled[cut] for cut in self._cuts])
+        self._starts = [self._sampled[cut] for cut in self._cuts]
 
         copies = list(sample.values())
         heaviest = max(sum(copies[start : start + stride]) for start in (0, *self._cuts))
@@ -127,10 +127,9 @@ class Slices:
         ``rows`` must be distributed, and ``group`` must be the leading columns of the key.
         """
         terms = {**earlier, **(later or {})}
-        is_cut = self._holds_cut(group, F.col(SLICE) - 1) | self._holds_cut(group, F.col(SLICE))
         totals = (
             self._locate(source)
-            .where(is_cut)
+            .where(self._touches_cut(group))
             .groupBy(SLICE, *group)
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         )
@@ -152,22 +151,23 @@ class Slices:
     def _assign(self, rows: DataFrame, slices: Column) -> DataFrame:
         """Find each row's home slice by a binary search in generated code, then emit ``slices``.
 
+        Each step holds only the cuts that it can ask about, so a task receives every cut once.
         SLICE must come out of a generator. Spark would push a filter on a plain column down
-        through the steps of the search, tripling the expression at each of them.
+        through the steps, doubling the expression at each of them.
         """
         home = F.col(_HOME)
         searched = rows.withColumn(_HOME, F.lit(0))
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            further = home + (1 << bit)
-            reached = F.try_element_at(self._starts, further) <= self._key
-            searched = searched.withColumn(_HOME, F.when(reached, further).otherwise(home))
+        for level in reversed(range(len(self._starts).bit_length())):
+            middles = self._literal(self._starts[2**level - 1 :: 2 ** (level + 1)])
+            is_upper_half = (F.get(middles, home) <= self._key).eqNullSafe(True)
+            searched = searched.withColumn(_HOME, 2 * home + is_upper_half.cast("int"))
         return searched.withColumn(SLICE, F.explode(slices))
 
-    def _holds_cut(self, group: Sequence[str], cut: Column) -> Column:
-        holds = F.lit(True)
-        for name in group:
-            holds &= F.get(self._starts, cut)[name].eqNullSafe(self._key_parts[name])
-        return holds
+    def _touches_cut(self, group: Sequence[str]) -> Column:
+        """Whether the cut at either end of a row's slice lies in the row's group."""
+        groups = self._literal([None, *self._starts], width=len(group))
+        at_both_ends = F.slice(groups, F.col(SLICE) + 1, 2)
+        return F.array_contains(at_both_ends, F.struct(*(self._key_parts[name] for name in group)))
 
     def _lowest_neighbour(self, cut: int) -> tuple:
         """The least key that the slice after a cut needs; never one of an earlier series."""
@@ -180,10 +180,14 @@ class Slices:
         position = cut + self._after - 1
         return self._sampled[position] if position < len(self._sampled) else None
 
-    def _literal(self, keys: Sequence[tuple | None]) -> Column:
-        """Keys as one constant array. Parts that a key lacks are null, which sorts first."""
-        records = [None if key is None else dict(zip(self._key_parts, key)) for key in keys]
-        return F.from_json(F.lit(json.dumps(records)), ArrayType(self._key_type))
+    def _literal(self, keys: Sequence[tuple | None], width: int | None = None) -> Column:
+        """Keys, or their first ``width`` parts, as one constant array.
+
+        Parts that a key lacks are null, which sorts first.
+        """
+        parts = self._key_type[:width]
+        records = [None if key is None else dict(zip(parts.names, key)) for key in keys]
+        return F.from_json(F.lit(json.dumps(records)), ArrayType(parts))
 
 
 def _sorted_sample(keys: DataFrame, row_count: int, size: int) -> Counter:

@@ -5,7 +5,11 @@ from operator import attrgetter
 
 import pytest
 
+from airloom.operators.cleaning import clean_by_region
+from airloom.operators.predictions import with_prediction
 from airloom.plans import cleaning, dashboard, feed, summaries, trends
+from airloom.session import session_settings
+from airloom.sources.stations import typed_rows
 
 SHUFFLES_OF = {
     feed.parse_sensor_lines: 0,
@@ -25,6 +29,14 @@ SHUFFLES_OF = {
     dashboard.chart_series_envelope: 1,
 }
 
+# With these, a few thousand rows behave like tables that are too large to broadcast.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8kb",
+}
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
@@ -54,3 +66,28 @@ def test_regional_peaks_are_cut_before_a_region_is_gathered(plan_of):
 
 def test_a_line_is_parsed_once_although_it_is_filtered_by_its_time(plan_of):
     assert plan_of(feed.pivot_readings).count("split(") == 1
+
+
+@pytest.mark.parametrize(
+    "joined",
+    [
+        pytest.param(clean_by_region, id="a hot region"),
+        pytest.param(lambda rows: with_prediction(rows, rows), id="a hot reading"),
+        pytest.param(typed_rows, id="a hot export"),
+    ],
+)
+def test_joins_split_a_hot_key_when_they_cannot_broadcast(spark, capsys, joined):
+    rows = spark.range(0, 30_000, 1, 6).selectExpr(
+        "if(id % 2 = 0, 0, id % 3000) AS file_id",
+        "int(id) AS line_no",
+        "if(id = 1, 'Date;Time;CO(GT);T;RH', md5(string(id))) AS line",
+        "timestamp_seconds(file_id) AS ts",
+        "string(file_id) AS region",
+        "1L AS run_id",
+        *(f"sqrt(id) AS {name}" for name in ("pm2_5", "temperature", "humidity", "prediction")),
+    )
+    with session_settings(spark, AS_IF_HUGE):
+        result = joined(rows)
+        result.toArrow()
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
