@@ -9,6 +9,7 @@ from airloom.operators.categories import category_shares, spikes, with_category
 from airloom.operators.charts import chart_series
 from airloom.operators.correlation import correlation_matrix
 from airloom.operators.predictions import with_prediction
+from airloom.session import run_together
 from airloom.sinks.files import in_order, write_table, write_tables
 from airloom.sources.tables import read_features, read_table
 from airloom.storage import materialize
@@ -34,10 +35,11 @@ def export(
         "category_shares": category_shares(rows),
         "correlation_matrix": correlation_matrix(rows),
     }
-    write_tables(tables, output, file_format)
+    writes = [lambda: write_tables(tables, output, file_format)]
     if forecasts is not None:
         predictions = rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred")
-        write_table(predictions, f"{output}/predictions")
+        writes.append(lambda: write_table(predictions, f"{output}/predictions"))
+    run_together(features.sparkSession, writes)
 
 
 def read_dashboard(spark: SparkSession, output: str, file_format: FileFormat = "csv") -> DataFrame:

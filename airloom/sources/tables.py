@@ -34,8 +34,7 @@ def read_table(
 
 def read_features(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read all stored feature files, or raise FileNotFoundError if there are none."""
-    files = Files(spark, path)
-    if not files.find(path, "[!_.]*"):
+    if not any(Files(spark, path).find(path, "[!_.]*")):
         raise FileNotFoundError(f"No feature files in {path}; run feature engineering first")
     return read_table(spark, path, schemas.FEATURES, file_format)
 

@@ -29,11 +29,11 @@ class Files:
         """The path from the root of the file system, without scheme or host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
-    def find(self, folder: str, pattern: str) -> list[str]:
+    def find(self, folder: str, pattern: str) -> Iterator[str]:
         """The full paths below ``folder`` that match a glob pattern."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
         matches = self._system.globStatus(self._path(f"{literal}/{pattern}")) or ()
-        return [match.getPath().toString() for match in matches]
+        return (match.getPath().toString() for match in matches)
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

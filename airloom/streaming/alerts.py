@@ -4,18 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.measures import is_spike
+from airloom.functions.statistics import varies
+from airloom.sinks.versioned import VersionedTable
 from airloom.sources.feed import pm25_lines
+from airloom.sources.tables import schema_of
 from airloom.streaming.ingest import WATERMARK_MINUTES
-from airloom.streaming.runtime import Stream, append_to_files
+from airloom.streaming.runtime import Stream, append_to_files, for_each_batch
 
 
 def spike_alerts(lines: DataFrame, folder: str) -> Stream:
     """Append one alert per time, region and value, in the batch that first shows it.
 
-    A line may be sent again at any time, so the state keeps one key for every alert.
+    A line may be sent again at any time, so the state keeps one key for every alert. On a stream,
+    ``dropDuplicates`` would shuffle every copy of a line to one task, whereas an aggregation
+    combines them first. A spike is new as long as it has been seen in only one batch.
     """
-    alerts = pm25_lines(lines).where(is_spike(F.col("pm2_5"))).dropDuplicates()
-    return append_to_files(alerts, f"{folder}/alerts", f"{folder}/checkpoint")
+    spikes = pm25_lines(lines).where(is_spike(F.col("pm2_5")))
+    alerts = VersionedTable(lines.sparkSession, f"{folder}/alerts", schema_of(spikes))
+    new_spikes = (
+        spikes.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*spikes.columns)
+        .agg(varies(F.col("batch_time")).alias("is_known"))
+        .where(~F.col("is_known"))
+        .drop("is_known")
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if alerts.has(batch_id):
+            # Spark commits a batch's state only when all its rows are read, also on a repeat.
+            batch.count()
+        alerts.commit(batch, batch_id)
+
+    return for_each_batch(new_spikes, append, f"{folder}/checkpoint", alerts.read_all, "update")
 
 
 def sliding_day_averages(

@@ -91,9 +91,11 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     result: Callable[[], DataFrame],
+    output_mode: str = "append",
 ) -> Stream:
     """Call ``handle(batch, batch_id)``, which must tolerate seeing a batch again after a stop."""
-    return Stream(rows.sparkSession, rows.writeStream.foreachBatch(handle), checkpoint, result)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return Stream(rows.sparkSession, writer, checkpoint, result)
 
 
 def rows_dropped_as_late(batches: list[StreamingQueryProgress]) -> int:

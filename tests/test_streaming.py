@@ -83,6 +83,17 @@ def test_a_batch_that_is_run_again_changes_no_view(spark, inbox, output, odd_dir
     assert_rows(catch_up(), before)
 
 
+def test_a_spike_is_remembered_even_if_its_batch_was_run_twice(spark, inbox, output):
+    def catch_up():
+        return live_view.run(spark, "spike-alerts", str(inbox), str(output))
+
+    deliver(inbox, *[f"{at(1)},Alder,PM2.5,120"] * 3)
+    catch_up()
+    forget_last_commit(output / "spike-alerts" / "checkpoint")
+    deliver(inbox, f"{at(2)}+01:00,Alder,PM2.5,1.2e2", f"{at(1)},Alder,PM2.5,121")
+    assert_rows(catch_up(), [(at(1), "Alder", 120), (at(1), "Alder", 121)])
+
+
 def test_late_lines_are_kept_for_backfill(spark, inbox, output):
     late = f"{at(5, minutes=-10)},Alder,PM2.5,1"
     for lines in ([f"{at(5)},Alder,PM2.5,2"], [late, f"{at(5, minutes=-9)},Alder,PM2.5,3", "junk"]):
