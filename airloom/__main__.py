@@ -11,6 +11,7 @@ from airloom.jobs import command
 
 
 def available_jobs() -> dict[str, ModuleType]:
+    """The job modules by their command names."""
     names = (found.name for found in pkgutil.iter_modules(jobs.__path__))
     modules = {name: importlib.import_module(f"{jobs.__name__}.{name}") for name in names}
     return {name.replace("_", "-"): job for name, job in modules.items() if hasattr(job, "run")}

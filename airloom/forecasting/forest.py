@@ -177,6 +177,7 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") ->
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
+    """Write a model folder. An earlier one is replaced, or is an error without ``overwrite``."""
     (model.write().overwrite() if overwrite else model.write()).save(path)
 
 
@@ -185,6 +186,7 @@ def load_model(path: str) -> PipelineModel:
 
 
 def bins_of(model: PipelineModel) -> Bucketizer:
+    """The stage that turns a forest's features into bins."""
     return model.stages[0]
 
 

@@ -66,6 +66,7 @@ def split_in_time(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit(labelled: DataFrame, size: ForestSize = ForestSize()) -> PipelineModel:
+    """Fit a forest that predicts the label of examples from their measures and hour."""
     return fit_forest(labelled, FEATURES, LABEL, size)
 
 

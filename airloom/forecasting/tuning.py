@@ -100,6 +100,7 @@ def best_size(errors: dict[ForestSize, float]) -> ForestSize:
 
 
 def grid_report(spark: SparkSession, errors: dict[ForestSize, float]) -> DataFrame:
+    """The errors from ``cross_validate`` as a table, with the best size marked."""
     best = best_size(errors)
     rows = [(*size, errors[size], size == best) for size in sorted(errors)]
     return small_table(spark, rows, "num_trees int, max_depth int, cv_rmse double, is_best boolean")

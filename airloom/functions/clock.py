@@ -18,6 +18,7 @@ def micros_of_day(ts: Column | str) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
+    """The calendar date in UTC."""
     return F.date_from_unix_date(epoch_day(ts))
 
 

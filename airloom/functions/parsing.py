@@ -23,6 +23,7 @@ def _padded(pattern: str) -> str:
 
 
 def is_blank(text: Column) -> Column:
+    """True for a text that is empty or only white space."""
     return ~text.rlike(r"\S")
 
 
@@ -31,6 +32,7 @@ def trimmed(text: Column) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """The text, or null in place of an empty one."""
     return F.when(text != "", text)
 
 

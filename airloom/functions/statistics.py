@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def varies(value: Column) -> Column:
+    """Whether a group has different values; null if it has none."""
     return F.min(value) < F.max(value)
 
 
 def mean(value: Column) -> Column:
+    """The average, which for a constant column is exactly its value."""
     return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
 
 
@@ -45,10 +47,12 @@ def pearson(first: Column, second: Column, min_stddev: float = 0.0) -> Column:
 
 
 def mae(actual: Column, predicted: Column) -> Column:
+    """The mean absolute error."""
     return F.avg(F.abs(actual - predicted))
 
 
 def rmse(actual: Column, predicted: Column) -> Column:
+    """The root of the mean squared error."""
     error = actual - predicted
     return F.sqrt(F.avg(error * error))
 

@@ -43,6 +43,7 @@ def export(
 
 
 def read_dashboard(spark: SparkSession, output: str, file_format: FileFormat = "csv") -> DataFrame:
+    """The dashboard rows that ``export`` wrote to ``output``."""
     return read_table(spark, f"{output}/dashboard_data", DASHBOARD, file_format)
 
 

@@ -44,6 +44,7 @@ class ReadingStore:
             self._readings.commit(merged.withColumn("date", utc_date("ts")))
 
     def merge_feed(self, sensor_lines: DataFrame) -> None:
+        """Merge the readings of a stored feed, late lines and revisions included."""
         self.merge(pivot(parse_lines(sensor_lines)))
 
     def readings(self) -> DataFrame:

@@ -8,6 +8,7 @@ from airloom.schemas import READING_KEY
 
 
 def with_category(readings: DataFrame) -> DataFrame:
+    """Add the ``aqi_category`` of ``pm2_5``."""
     return readings.withColumn("aqi_category", aqi_category(F.col("pm2_5")))
 
 

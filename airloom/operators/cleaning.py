@@ -47,9 +47,11 @@ class Spread:
         return self.mean + SIGMAS * self.stddev
 
     def is_outlier(self, value: Column) -> Column:
+        """False for a missing value, and where the spread is undefined."""
         return (F.abs(value - self.mean) > OUTLIER_SIGMAS * self.stddev).eqNullSafe(True)
 
     def fill(self, value: Column) -> Column:
+        """The mean in place of missing values."""
         return F.coalesce(value, self.mean)
 
     def replace(self, value: Column) -> Column:
@@ -61,6 +63,7 @@ class Spread:
         return F.greatest(self.lower, F.least(self.upper, self.fill(value)))
 
     def zscore(self, value: Column) -> Column:
+        """Null where the measure does not vary."""
         return (value - self.mean) / F.when(self.stddev >= NOISE, self.stddev)
 
 

@@ -34,6 +34,7 @@ class Moments(NamedTuple):
     squares: float = 0.0
 
     def merge(self, other: "Moments") -> "Moments":
+        """The moments of both sets of values together."""
         if not (self.count and other.count):
             return self if self.count else other
         count, gap = self.count + other.count, other.mean - self.mean
@@ -74,6 +75,7 @@ class _Column:
         return self.passes[-1].replaced_count == 0
 
     def begin_pass(self) -> None:
+        """Set the next bounds from the column as it is now."""
         whole = self.untouched
         for pile in self.piles:
             whole = whole.merge(pile)
@@ -82,6 +84,7 @@ class _Column:
         self.passes.append(_Pass(whole.mean, stddev, whole.mean - reach, whole.mean + reach))
 
     def end_pass(self, untouched: Moments) -> None:
+        """Replace what lies out of bounds, given the original values that are left."""
         step = self.passes[-1]
         newly_replaced = step.replaced_count = self.untouched.count - untouched.count
         for position, pile in enumerate(self.piles):
@@ -92,6 +95,7 @@ class _Column:
         self.untouched = untouched
 
     def final_value(self, value: Column) -> Column:
+        """What a stored value has become after all passes."""
         result = F.when(value.isNull(), self.piles[0].mean)
         for step, pile in zip(self.passes, self.piles[1:]):
             result = result.when(~value.between(step.lower, step.upper), pile.mean)

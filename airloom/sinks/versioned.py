@@ -31,6 +31,7 @@ class VersionedTable:
         self._files = Files(spark, path)
 
     def versions(self) -> list[int]:
+        """The numbers of the complete versions, in ascending order."""
         return sorted(map(_version_of, self._files.find(self._path, "version=*/_SUCCESS")))
 
     def latest_version(self) -> int | None:
@@ -56,6 +57,7 @@ class VersionedTable:
         return self._read([*map(self._folder, self.versions()[-1:])]).drop("version")
 
     def read_all(self) -> DataFrame:
+        """The rows of all complete versions."""
         return self._read([*map(self._folder, self.versions())]).drop("version")
 
     def read_newest_per(self, key: str) -> DataFrame:
