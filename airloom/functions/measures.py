@@ -39,9 +39,9 @@ def measured(value: Column) -> Column:
     return F.when(is_finite(value) & (value != MISSING_MARKER), value)
 
 
-def is_spike(pm2_5: Column) -> Column:
-    """True for finite values in the Unhealthy category."""
-    return (pm2_5 > MODERATE_LIMIT) & (pm2_5 < math.inf)
+def is_spike(pm2_5: Column, limit: float = MODERATE_LIMIT) -> Column:
+    """True for finite values above the limit; by default, those in the Unhealthy category."""
+    return (pm2_5 > limit) & (pm2_5 < math.inf)
 
 
 def aqi_category(pm2_5: Column) -> Column:

@@ -14,7 +14,6 @@ from airloom.sources.feed import parse_lines
 from airloom.sources.tables import read_table
 from airloom.storage import cached
 
-_FIRST_VERSION = 0
 _DAILY_AVERAGES = (
     "date date, reading_count bigint, avg_pm2_5 double, avg_temperature double, "
     "avg_humidity double, refreshed boolean"
@@ -34,8 +33,9 @@ class ReadingStore:
 
     def initialise(self, readings: DataFrame) -> None:
         """Fill an empty store. One that has been filled is left as it is."""
-        labels = {"date": utc_date("ts"), "outcome": F.lit("unchanged")}
-        self._readings.commit(merging.one_per_key(readings).withColumns(labels), _FIRST_VERSION)
+        if not self._readings.versions():
+            labels = {"date": utc_date("ts"), "outcome": F.lit("unchanged")}
+            self._readings.commit(merging.one_per_key(readings).withColumns(labels))
 
     def merge(self, updates: DataFrame) -> None:
         """Update matched keys and insert new ones. The same rows again change no measure."""

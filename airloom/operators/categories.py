@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.measures import aqi_category, is_spike
+from airloom.functions.measures import MODERATE_LIMIT, aqi_category, is_spike
 from airloom.schemas import READING_KEY
 
 
@@ -31,6 +31,7 @@ def category_shares(readings: DataFrame) -> DataFrame:
     return together.select(F.inline("categories"), "total").withColumn("share", share).drop("total")
 
 
-def spikes(readings: DataFrame) -> DataFrame:
-    """All readings whose PM2.5 is above the Moderate limit."""
-    return with_category(readings.where(is_spike(F.col("pm2_5"))).select(*READING_KEY, "pm2_5"))
+def spikes(readings: DataFrame, limit: float = MODERATE_LIMIT) -> DataFrame:
+    """All readings whose PM2.5 is above the limit, with their category."""
+    above = readings.where(is_spike(F.col("pm2_5"), limit))
+    return with_category(above.select(*READING_KEY, "pm2_5"))

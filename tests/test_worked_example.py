@@ -83,6 +83,11 @@ def test_categories(features):
     assert_rows(categories.category_counts(features), [("Station", "Good", 34)])
 
 
+def test_spikes_above_a_limit_of_ones_own(features):
+    assert categories.spikes(features).isEmpty()
+    assert_rows(categories.spikes(features, limit=4.8).drop("ts"), [("Station", 6.1, "Good")])
+
+
 def test_correlations(features):
     assert_rows(
         correlation.correlation_matrix(features).where("measure_a < measure_b"),
