@@ -29,6 +29,10 @@ class Files:
         """The path from the root of the file system, without scheme or host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The path with scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def find(self, folder: str, pattern: str) -> Iterator[str]:
         """The full paths below ``folder`` that match a glob pattern."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
@@ -75,7 +79,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Files(spark, shared).make_temporary_folder(shared, label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read that from then on.
 
     Unlike a cache, the table survives the loss of executors, fixes random values for good and
@@ -83,7 +87,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
