@@ -13,6 +13,23 @@ def id_of(column: str = "doc_id") -> Column:
     return F.col(column).cast("long").alias(column)
 
 
+def label_of(column: Column | str, name: str) -> Column:
+    """A grouping column as a string under a new name, with null as the empty string."""
+    value = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(value.cast("string"), F.lit("")).alias(name)
+
+
+def url_host(url: Column) -> Column:
+    """The host of a URL in lower case, without user or port; null if it has none."""
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)
+    return F.nullif(F.lower(host), F.lit(""))
+
+
+def url_section(url: Column) -> Column:
+    """The first folder in the path of a URL; empty if there is none."""
+    return F.regexp_extract(url, r"^[^/]*//[^/?#]*/([^/?#]*)/", 1)
+
+
 def _row_key() -> Column:
     return F.coalesce(id_of(), F.xxhash64(text_of()))
 

@@ -4,12 +4,20 @@ Where plain SQL can state a result, a constant ``*_SQL`` follows the query. It i
 DuckDB in the most direct way, with no regard for scale, and the tests hold the query to it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm import warc
+from airloom.llm.decontamination import contamination_report, split_items
 from airloom.llm.exact_dedup import exact_duplicates
+from airloom.llm.html_extraction import extract_articles
+from airloom.llm.language import identify_languages, train_language_model
+from airloom.llm.mixing import mixing_plan
 from airloom.llm.near_dedup import near_duplicates
+from airloom.llm.pii import find_personal_data
+from airloom.llm.pii_candidates import BASE_KINDS
+from airloom.llm.quality import score_quality
+from airloom.llm.quality_model import train_quality_model
 from airloom.llm.suffix_dedup import remove_repeats
 from airloom.sources.tables import table_path
 from airloom.storage import materialize, scratch_folder
@@ -20,6 +28,49 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(parts, ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    return find_personal_data(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(_spans_of(*BASE_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter of them."""
+    docs = load(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_languages(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability to be neither junk nor toxic, given its text and its source."""
+    docs = load(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs, load(spark, data_dir, "labels")))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sampling rate and draw, for half the tokens in a more even mix."""
+    return mixing_plan(load(spark, data_dir, "documents"))
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later copy of a 100-byte string is removed."""
     return remove_repeats(load(spark, data_dir, "documents")).select(
@@ -31,6 +82,12 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    articles = extract_articles(load(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
     return near_duplicates(load(spark, data_dir, "documents"))
@@ -85,6 +142,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away items of the benchmark, and which."""
+    items = split_items(load(spark, data_dir, "benchmark"))
+    report = contamination_report(load(spark, data_dir, "documents"), items)
+    return report.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest doc_id stays."""
     return exact_duplicates(load(spark, data_dir, "documents"))
