@@ -19,8 +19,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         hooks = materialize(links.groupBy("node").agg(F.min("parent").alias("hook")), "hooks")
         above = hooks.select(F.col("node").alias("parent"), F.col("hook").alias("grandparent"))
         is_hook = F.col("parent") == F.col("hook")
-        ends = F.when(is_hook, F.col("node")).otherwise(F.col("hook")), F.coalesce(
-            "grandparent", "parent"
+        ends = (
+            F.when(is_hook, F.col("node")).otherwise(F.col("hook")),
+            F.coalesce("grandparent", "parent"),
         )
         moved = (
             links.join(hooks, "node")
@@ -32,6 +33,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             )
         )
         moved = materialize(moved, "links")
-        links = moved.where(F.col("node") != F.col("parent")).drop("has_moved")
         if moved.where("has_moved").isEmpty():
-            return links
+            return hooks.withColumnRenamed("hook", "parent")
+        links = moved.where(F.col("node") != F.col("parent")).drop("has_moved")
