@@ -120,6 +120,19 @@ def _article_blocks(page: Page, core: Element, free: Mapping[Block, int]) -> lis
     return blocks[min([core.first_block, *titles[-1:]]) :]
 
 
+def _mostly_fixed_roles(blocks: list[Block], free: Mapping[Block, int]) -> set[int]:
+    """The roles in which the template has more blocks than the page, and twice their text.
+
+    That is no template but one article, of which the host has only versions.
+    """
+    extra_blocks, extra_chars = Counter(), Counter()
+    for block in blocks:
+        extra_blocks[block.element.role] += -1 if block in free else 1
+        extra_chars[block.element.role] += len(block.text) * (-2 if block in free else 1)
+    roles = {block.element.role for block in blocks if block in free}
+    return {role for role in roles if extra_blocks[role] > 0 and extra_chars[role] > 0}
+
+
 def main_text(page: Page, template: Template, host_slots: Mapping[int, Slot]) -> str:
     """The article of a page. A slot that its host does not have is judged by this page alone."""
     gaps, _ = template.match(page.tokens)
@@ -142,17 +155,18 @@ def main_text(page: Page, template: Template, host_slots: Mapping[int, Slot]) ->
     if not any(worth.values()):
         return ""
     freshest = max(slots.values(), key=lambda slot: slot.worth).distinct_share
+    blocks = _article_blocks(page, max(worth, key=worth.get), free)
+    versioned = _mostly_fixed_roles(blocks, free)
 
     def belongs(block: Block) -> bool:
         if block.element.tag in HEADINGS:
             return block in free or block.element.hint == HEADER
         if block not in free:
-            return False
+            return block.element.role in versioned and block.element.hint == CONTENT
         slot = slots[free[block]]
         is_recycled = slot.distinct_share < _MIN_DISTINCT_SHARE * freshest
         return slot.link_share <= _MAX_LINK_SHARE and not is_recycled
 
-    blocks = _article_blocks(page, max(worth, key=worth.get), free)
     return "\n\n".join(block.text for block in blocks if belongs(block))
 
 

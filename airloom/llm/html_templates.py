@@ -68,16 +68,23 @@ class Template:
         A gap is named by the template token that opens it. An arrangement is the enclosing gap and
         a hash of the order of the tokens, or None if the class is not ordered and nested here.
         """
+        crossing: set[TokenClass] = set()
+        nested = self._nest(tokens, crossing)
+        gaps, arranged = self._nest(tokens, crossing) if crossing else nested
+        return gaps, arranged | dict.fromkeys(crossing)
+
+    def _nest(self, tokens: list[int], crossing: set[TokenClass]) -> tuple[list[int], dict]:
+        """One pass that leaves the ``crossing`` classes out, and adds to them those it finds."""
         gaps, arranged, gap = [], {}, 0
         begun: dict[TokenClass, list[int]] = {}
         for token in tokens:
             gaps.append(gap)
             own = self.class_of.get(token)
-            if own is None or arranged.get(own, ()) is None:
+            if own is None or own in crossing:
                 continue
             begun.setdefault(own, [gap]).append(token)
             while own in begun and (inner := next(reversed(begun))) != own:
-                arranged[min(own, inner)] = None
+                crossing.add(min(own, inner))
                 del begun[min(own, inner)]
             if len(begun.get(own, ())) > own.size:
                 parent, *order = begun.pop(own)
@@ -85,7 +92,8 @@ class Template:
                 is_regular = len(set(order)) == own.size and arranged.get(own, found) == found
                 arranged[own] = found if is_regular else None
             gap = next(reversed(begun.values()))[-1] if begun else 0
-        return gaps, arranged | dict.fromkeys(begun)
+        crossing.update(begun)
+        return gaps, arranged
 
 
 def per_host[Built](
