@@ -35,6 +35,7 @@ TRAINING_BYTES = 4 << 20
 
 _DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_READ_BYTES = 1 << 14
 _NO_URL = "about:blank"
 _INDEX = "page_id long, url string, record_type string, file string, offset long, length long"
 _RECORDS = (
@@ -208,16 +209,27 @@ def open_decompressor(file: BinaryIO) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
+def _frames(file: BinaryIO) -> Iterator[bytes]:
+    decompressor, unread = open_decompressor(file), b""
+    while unread := unread or file.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (unread := file.read(_READ_BYTES)):
+                raise ValueError("a frame is cut off")
+            parts.append(frame.decompress(unread))
+        unread = frame.unused_data
+        yield b"".join(parts)
+
+
 def _parse_records(file: BinaryIO) -> Iterator[tuple]:
-    stream = io.BufferedReader(open_decompressor(file).stream_reader(file, read_across_frames=True))
-    while version := stream.readline():
-        fields = {}
-        while line := stream.readline().rstrip(b"\r\n"):
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip()
-        block = stream.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
-            raise ValueError("a record is cut off or malformed")
+    for frame in filter(None, _frames(file)):
+        header, _, rest = frame.partition(b"\r\n\r\n")
+        version, *lines = header.decode(errors="replace").split("\r\n")
+        named = (line.partition(":") for line in lines)
+        fields, block = {name.lower(): value.strip() for name, _, value in named}, rest[:-4]
+        if not version.startswith("WARC/") or str(len(block)) != fields.get("content-length"):
+            raise ValueError("a frame does not hold one whole record")
         kind, stated = fields["warc-type"], fields.get("warc-payload-digest", "")
         if kind not in ("response", "revisit"):
             continue
@@ -235,7 +247,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         system, path = open_location(uri)
         try:
-            with system.open_input_file(path) as file:
+            with io.BufferedReader(system.open_input_file(path), PIECE_BYTES) as file:
                 for record in _parse_records(file):
                     held.append(record)
                     if (size := size + 256 + len(record[-1] or b"")) >= 8 * PIECE_BYTES:
