@@ -27,8 +27,9 @@ KINDS = BASE_KINDS + ADDED_KINDS
 MAX_PATTERNS = 100_000
 
 _CONTEXT_CHARACTERS = 40
-# What is assumed of a labeler before any data: how often it fires when right, and when wrong.
-_RATE_IF_RIGHT, _RATE_IF_WRONG = 0.5, 0.02
+# How often a labeler is assumed to fire on plain text and on personal data, before any data.
+# Those that vote against name known exceptions, so they start out as the more precise.
+_PRIOR_FOR, _PRIOR_AGAINST = (0.02, 0.5), (0.5, 0.005)
 # What the classifier sees besides the votes, as (field, pattern).
 _TRAITS = (
     ("text", r"\d"),
@@ -94,7 +95,7 @@ def estimate_labelers(
     Two things tie the hidden classes to their meaning. A span for which no labeler votes is plain
     text, and the prior keeps the weight of a twentieth of the spans however many there are.
     """
-    prior = np.where([~is_for, is_for], _RATE_IF_RIGHT, _RATE_IF_WRONG)
+    prior = np.where(is_for[:, None], _PRIOR_FOR, _PRIOR_AGAINST).T
     strength, has_support = 10 + counts.sum() / 20, fired[:, is_for].any(axis=1)
     rates, sizes = prior, np.ones(2)
     for _ in range(500):
