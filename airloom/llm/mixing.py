@@ -22,11 +22,11 @@ from airloom.sources.tables import small_table
 from airloom.storage import materialize
 
 VOCABULARY_TOPICS = 8
-MAX_LANGUAGE_TOPIC_PAIRS = 100_000
+MAX_DRIVER_CELLS = 100_000
 
 _CONTENT_WORD_LETTERS = 6
 _TOLERANCE = 1e-6
-_MAX_SWEEPS = 100
+_MAX_SWEEPS, _STEPS_PER_SWEEP, _MAX_FACTOR = 20, 5000, 1e5
 _PAIR = ["lang", "topic"]
 _CELL = ["source", *_PAIR]
 
@@ -85,12 +85,12 @@ def _shares(tokens: pd.Series, target: Target) -> pd.Series:
     return (weights / weights.sum()).fillna(0.0)
 
 
-def _pair_totals(cells: DataFrame, tokens: Column) -> pd.Series:
-    totals = cells.groupBy(*_PAIR).agg(F.sum(tokens).alias("tokens")).orderBy(*_PAIR)
-    totals = totals.limit(MAX_LANGUAGE_TOPIC_PAIRS + 1).toArrow().to_pandas()
-    if len(totals) > MAX_LANGUAGE_TOPIC_PAIRS:
-        raise ValueError(f"More than {MAX_LANGUAGE_TOPIC_PAIRS} pairs of language and topic")
-    return totals.set_index(_PAIR)["tokens"]
+def _totals(cells: DataFrame, tokens: Column, *by: Column) -> pd.Series:
+    totals = cells.groupBy(*by, *_PAIR).agg(F.sum(tokens).alias("tokens"))
+    table = totals.orderBy(*totals.columns).limit(MAX_DRIVER_CELLS + 1).toArrow()
+    if len(table) > MAX_DRIVER_CELLS:
+        raise ValueError(f"There are more than {MAX_DRIVER_CELLS} pairs of language and topic")
+    return table.to_pandas().set_index(totals.columns[:-1])["tokens"]
 
 
 def _fit_sources(cells: DataFrame, factors: pd.Series) -> DataFrame:
@@ -98,37 +98,63 @@ def _fit_sources(cells: DataFrame, factors: pd.Series) -> DataFrame:
     rows = [(*pair, factor) for pair, factor in factors.items()]
     known = small_table(cells.sparkSession, rows, "lang string, topic string, factor double")
     held = F.sum(F.col("n_tokens") * F.col("factor")).over(Window.partitionBy("source"))
-    rate = F.coalesce(F.try_divide(F.col("factor") * F.col("weight"), held), F.lit(0.0))
+    rate = F.zeroifnull(F.try_divide(F.col("factor") * F.col("weight"), held))
     return cells.join(F.broadcast(known), _PAIR).withColumn("rate", rate)
 
 
+def _fit_pairs(
+    totals: pd.Series, targets: Mapping[str, pd.Series], factors: pd.Series
+) -> tuple[pd.Series, float]:
+    """Rake totals by pool, language and topic, with each pool of sources keeping its share.
+
+    Returns the improved factors, and by how much the worst share missed its target before.
+    """
+    shares = (totals / totals.sum()).fillna(0.0)
+    margins = {**targets, "pool": shares.groupby("pool").sum()}
+    places = {
+        level: wanted.index.get_indexer(shares.index.get_level_values(level))
+        for level, wanted in margins.items()
+    }
+    error = max((shares.groupby(level).sum() - targets[level]).abs().max() for level in targets)
+    fitted, products = shares.to_numpy(), {level: 1.0 for level in margins}
+    for _ in range(_STEPS_PER_SWEEP):
+        earlier = fitted
+        for level, wanted in margins.items():
+            held = np.bincount(places[level], fitted, len(wanted))
+            step = wanted.to_numpy() / np.where(held > 0, held, np.inf)
+            fitted, products[level] = fitted * step[places[level]], products[level] * step
+        # Conflicting targets drive factors apart without end.
+        has_diverged = any((product > _MAX_FACTOR).any() for product in products.values())
+        if has_diverged or np.allclose(fitted, earlier, rtol=0, atol=_TOLERANCE**2):
+            break
+    for level, wanted in targets.items():
+        factors = factors.mul(pd.Series(products[level], wanted.index), level=level)
+    return factors, error
+
+
 def rake(cells: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Turn rows (source, lang, topic, n_tokens) into a sampling ``rate`` for each combination.
 
-    Where the corpus lacks the combinations to meet all three targets, those of the sources are met
-    and a warning is logged.
+    Each sweep fits every source on the cluster, and then languages and topics on the driver, where
+    sources are pooled as far as needed to bound the table. Where the corpus lacks the combinations
+    to meet all three targets, those of the sources are met and a warning is logged.
     """
     cells = cells.groupBy(*_CELL).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
     cells = materialize(cells.withColumn("weight", _source_weight(mixture.sources)), "cells")
-    corpus = _pair_totals(cells, F.col("n_tokens"))
+    corpus = _totals(cells, F.col("n_tokens"))
     targets = {
         level: _shares(corpus.groupby(level).sum(), target)
         for level, target in zip(_PAIR, (mixture.languages, mixture.topics))
     }
-    factors, earlier = corpus * 0.0 + 1, corpus * 0.0
+    pool = F.pmod(F.hash("source"), F.lit(MAX_DRIVER_CELLS // max(len(corpus), 1))).alias("pool")
+    factors, earlier_error = corpus * 0.0 + 1, np.inf
     for _ in range(_MAX_SWEEPS):
         raked = _fit_sources(cells, factors)
-        totals = _pair_totals(raked, F.col("n_tokens") * F.col("rate"))
-        shares = reached = (totals / totals.sum()).fillna(0.0)
-        error = 0.0
-        for level, wanted in targets.items():
-            margin = shares.groupby(level).sum()
-            error = max(error, (margin - wanted).abs().max())
-            step = (wanted / margin).where(margin > 0, 0.0)
-            shares, factors = shares.mul(step, level=level), factors.mul(step, level=level)
-        if error < _TOLERANCE or np.allclose(reached, earlier, rtol=0, atol=_TOLERANCE / 10):
+        totals = _totals(raked, F.col("n_tokens") * F.col("rate"), pool)
+        factors, error = _fit_pairs(totals, targets, factors)
+        if not min(error, abs(earlier_error - error)) > _TOLERANCE:
             break
-        earlier = reached
+        earlier_error = error
     if error > 100 * _TOLERANCE:
         logging.getLogger(__name__).warning("The targets conflict; a share is off by %.4f", error)
     scale = mixture.token_share * corpus.sum() / totals.sum() if totals.sum() else 0.0
