@@ -1,9 +1,7 @@
-"""Random forests whose training reads the examples twice, however deep the trees are.
+"""Random forests on all examples, with every tree drawing its own bootstrap sample of the rows.
 
-MLlib's trees never see a feature's value, only which of 32 quantile bins it falls in. Examples
-that share all their bins form a *cell*, and a split's gain depends only on the size and mean
-label of the cells. So the examples are aggregated to cells, whose number is bounded by the bins,
-and trees grow on bootstrap samples of the weighted cells. Every example takes part.
+MLlib's trees never see a feature's value, only which of 32 bins it falls in. The bins are fitted
+here, on all rows rather than on a sample, and stay in the model as its first stage.
 
 MLlib sends all trees of a fit to the tasks again for each level, and leaves the cluster idle
 meanwhile. A forest is therefore grown as *groves* of ten trees side by side, and averages them.
@@ -15,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -24,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.forecasting.splits import SEED
-from airloom.functions import statistics
 from airloom.functions.measures import NOISE
 from airloom.session import run_together
 from airloom.sources.tables import small_table
@@ -37,8 +35,7 @@ LEAK_FREE_FEATURES = ("pm2_5_lag1", "temperature", "humidity", "hour")
 
 BINS = 32
 TREES_PER_GROVE = 10
-# Every task sends a histogram for every tree node, so a task should have far more cells than that.
-_CELLS_PER_TASK = 1_000_000
+_ROWS_PER_TASK = (25_000, 2_000_000)
 _HEAP_BYTES_PER_NODE = 2_500
 
 
@@ -52,8 +49,8 @@ class NothingToLearn(ValueError):
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Aggregated examples: ``features``, ``weight``, mean ``label`` and its ``variance``."""
+class TrainingSet:
+    """Cached examples as binned ``features`` and ``label``, and the stages that binned them."""
 
     rows: DataFrame
     count: int
@@ -98,60 +95,61 @@ def _fit_bins(examples: DataFrame, features: Sequence[str], label: str) -> tuple
     return bins, total
 
 
+def task_count(rows: int) -> int:
+    """Every task sends a histogram for every tree node, so tasks grow both in number and in size,
+    until they are as large as they should get."""
+    least, most = _ROWS_PER_TASK
+    return math.ceil(max(math.sqrt(rows / least), rows / most))
+
+
 @contextmanager
-def aggregate_examples(
-    examples: DataFrame, features: Sequence[str], label: str, apart_by: Sequence[str] = ()
-) -> Iterator[Cells]:
-    """Cache the cells of ``examples``, in an order that does not depend on that of the input."""
+def training_set(
+    examples: DataFrame, features: Sequence[str], label: str, *carried: str
+) -> Iterator[TrainingSet]:
+    """Bin the examples, spread them evenly and cache them for the length of a block."""
     bins, total = _fit_bins(examples, features, label)
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
-    key = [*bins.getOutputCols(), *apart_by]
-    at_most = min(total, math.prod(len(edges) - 1 for edges in bins.getSplitsArray()))
-    summed = (
-        bins.transform(examples.select(*features, label, *apart_by))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("weight"),
-            statistics.mean(F.col(label)).alias("label"),
-            F.var_pop(label).alias("variance"),
-        )
-        .repartition(max(2, math.ceil(at_most / _CELLS_PER_TASK)), *key)
-        .sortWithinPartitions(*key)
-    )
+    spread = examples.select(*features, label, *carried).repartition(task_count(total))
+    vectors = assembler.transform(bins.transform(spread))
+    labelled = vectors.select("features", F.col(label).cast("double").alias("label"), *carried)
     # Bins come marked as categories. Without that mark, trees respect their order.
-    with cached(assembler.transform(summed).withMetadata("features", {})) as rows:
-        count, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        yield Cells(rows, count, (lowest, highest), bins, assembler)
-
-
-def grove_size(*num_trees: int) -> int:
-    """The number of trees per grove from which all these forests can be put together."""
-    return math.gcd(TREES_PER_GROVE, *num_trees)
-
-
-def grow_grove(cells: DataFrame, size: ForestSize, number: int) -> RandomForestRegressionModel:
-    """Fit one grove, which predicts into the column ``grove_{number}``."""
-    regressor = RandomForestRegressor(
-        numTrees=size.num_trees,
-        maxDepth=size.max_depth,
-        maxBins=BINS,
-        minInfoGain=NOISE,
-        weightCol="weight",
-        predictionCol=f"grove_{number}",
-        cacheNodeIds=True,
-        # MLlib adds the partition's number to the seed, so the seeds of groves lie far apart.
-        seed=SEED + (number << 20),
+    with cached(labelled.withMetadata("features", {})) as rows:
+        label_range = tuple(rows.agg(F.min("label"), F.max("label")).first())
+        yield TrainingSet(rows, total, label_range, bins, assembler)
+
+
+def grove_sizes(*num_trees: int) -> list[int]:
+    """The sizes of groves such that each of these forests is made of the first few."""
+    ends = sorted({*range(0, max(num_trees), TREES_PER_GROVE), *num_trees})
+    return [end - start for start, end in pairwise(ends)]
+
+
+def grow_groves(
+    rows: DataFrame, sizes: Sequence[int], max_depth: int, at_once: int
+) -> list[RandomForestRegressionModel]:
+    """Fit groves on the rows of a ``TrainingSet``. Each predicts into a column ``grove_N``."""
+    regressors = (
+        RandomForestRegressor(
+            numTrees=size,
+            maxDepth=max_depth,
+            maxBins=BINS,
+            minInfoGain=NOISE,
+            featureSubsetStrategy="onethird",
+            predictionCol=f"grove_{number}",
+            cacheNodeIds=True,
+            # MLlib adds the partition's number to the seed, so the seeds of groves lie far apart.
+            seed=SEED + (number << 24),
+        )
+        for number, size in enumerate(sizes)
     )
-    return regressor.fit(cells)
+    fits = (partial(regressor.fit, rows) for regressor in regressors)
+    return run_together(rows.sparkSession, fits, at_once)
 
 
-def _average(
-    groves: Sequence[RandomForestRegressionModel], lowest: float, highest: float
-) -> SQLTransformer:
-    """The mean of the groves' votes, which rounding must not push out of the labels' range."""
-    votes = " + ".join(grove.getPredictionCol() for grove in groves)
-    prediction = f"greatest({lowest!r}D, least({highest!r}D, ({votes}) / {len(groves)}))"
-    return SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+def mean_vote(groves: Sequence[RandomForestRegressionModel]) -> str:
+    """SQL for the mean prediction of all the groves' trees."""
+    votes = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
+    return f"({votes}) / {sum(grove.getNumTrees for grove in groves)}"
 
 
 def fit_forest(
@@ -161,13 +159,14 @@ def fit_forest(
     size: ForestSize = ForestSize(),
 ) -> PipelineModel:
     """Fit a forest. The result is a plain pipeline that takes rows with the feature columns."""
-    grove = ForestSize(grove_size(size.num_trees), size.max_depth)
-    numbers = range(size.num_trees // grove.num_trees)
-    with aggregate_examples(examples, features, label) as cells:
-        fits = (partial(grow_grove, cells.rows, grove, number) for number in numbers)
-        groves = run_together(examples.sparkSession, fits, cells.groves_at_once(size.max_depth))
-    average = _average(groves, *cells.label_range)
-    return PipelineModel([cells.bins, cells.assembler, *groves, average])
+    with training_set(examples, features, label) as data:
+        at_once = data.groves_at_once(size.max_depth)
+        groves = grow_groves(data.rows, grove_sizes(size.num_trees), size.max_depth, at_once)
+    # Rounding must not push a prediction out of the labels' range.
+    lowest, highest = data.label_range
+    prediction = f"greatest({lowest!r}D, least({highest!r}D, {mean_vote(groves)}))"
+    average = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+    return PipelineModel([data.bins, data.assembler, *groves, average])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:

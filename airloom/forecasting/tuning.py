@@ -1,25 +1,30 @@
 """Choosing the size of a forest by cross-validation."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
+from itertools import accumulate, product
+from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.forecasting.forest import (
     ROW_FEATURES,
     ForestSize,
     NothingToLearn,
-    aggregate_examples,
-    grove_size,
-    grow_grove,
+    grove_sizes,
+    grow_groves,
+    mean_vote,
+    training_set,
 )
 from airloom.forecasting.splits import SEED
+from airloom.functions.statistics import rmse
 from airloom.session import run_together
 from airloom.sources.tables import small_table
-from airloom.storage import scratch_folder
+from airloom.storage import materialize
 
 
 class Grid(NamedTuple):
@@ -29,10 +34,14 @@ class Grid(NamedTuple):
     max_depth: Sequence[int] = (5, 10, 15)
     folds: int = 3
 
+    def sizes(self) -> list[ForestSize]:
+        return [ForestSize(*size) for size in product(self.num_trees, self.max_depth)]
+
 
 def with_fold(examples: DataFrame, folds: int) -> DataFrame:
-    """Deal stored examples into random folds, independently of any earlier split."""
-    return examples.withColumn("fold", (F.rand(SEED << 20) * folds).cast("int"))
+    """Deal examples into random folds, for good and independently of any earlier split."""
+    dealt = examples.withColumn("fold", (F.rand(SEED << 20) * folds).cast("int"))
+    return materialize(dealt, "folds")
 
 
 def cross_validate(
@@ -44,54 +53,33 @@ def cross_validate(
     """For each size, the mean over the folds of the RMSE after training on the other folds.
 
     Trees are independent, so the first groves of a large forest are a smaller forest, and only the
-    largest number of trees is grown. Each grove stores its votes on the held-out fold and is then
-    let go.
+    largest number of trees is grown. One pass over the held-out fold scores all of them.
     """
-    spark = examples.sparkSession
-    folder = scratch_folder(spark, "votes")
-    trees = grove_size(*grid.num_trees)
-    depths = sorted(grid.max_depth, reverse=True)
-    trials = product(depths, range(grid.folds), range(max(grid.num_trees) // trees))
-
-    with aggregate_examples(with_fold(examples, grid.folds), features, label, ["fold"]) as cells:
-        if cells.rows.select("fold").distinct().count() < 2:
+    sizes = grove_sizes(*grid.num_trees)
+    groves_for = {trees: groves for groves, trees in enumerate(accumulate(sizes), start=1)}
+    dealt = with_fold(examples.select(*features, label), grid.folds)
+    with training_set(dealt, features, label, "fold") as data:
+        folds = [row.fold for row in dealt.select("fold").distinct().collect()]
+        if len(folds) < 2:
             raise NothingToLearn("There are too few examples to hold some of them out")
+        at_once = data.groves_at_once(max(grid.max_depth))
 
-        def vote(depth: int, fold: int, number: int) -> None:
+        def held_out_errors(depth: int, fold: int) -> Sequence[float]:
             is_held_out = F.col("fold") == fold
-            grove = grow_grove(cells.rows.where(~is_held_out), ForestSize(trees, depth), number)
-            grove.transform(cells.rows.where(is_held_out)).select(
-                F.lit(depth).alias("max_depth"),
-                *cells.rows.drop("features").columns,
-                F.lit((number + 1) * trees).alias("trees_so_far"),
-                F.col(grove.getPredictionCol()).alias("vote"),
-            ).write.parquet(f"{folder}/{depth}/{fold}-{number}")
-
-        votes = (partial(vote, *trial) for trial in trials)
-        run_together(spark, votes, cells.groves_at_once(depths[0]))
-
-    errors = _mean_fold_errors(spark.read.parquet(folder, recursiveFileLookup=True), grid.num_trees)
-    return {ForestSize(row.num_trees, row.max_depth): row.cv_rmse for row in errors.collect()}
-
-
-def _mean_fold_errors(votes: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
-    """A cell's squared error is that of its mean label plus the variance of its labels."""
-
-    def forest(count: int) -> Column:
-        prediction = F.avg(F.when(F.col("trees_so_far") <= count, F.col("vote")))
-        return F.struct(F.lit(count).alias("num_trees"), prediction.alias("prediction"))
-
-    error = F.col("label") - F.col("prediction")
-    squares = F.sum(F.col("weight") * (error * error + F.col("variance")))
-    return (
-        votes.groupBy(*votes.drop("trees_so_far", "vote").columns)
-        .agg(F.array(*map(forest, tree_counts)).alias("forests"))
-        .select("*", F.inline("forests"))
-        .groupBy("num_trees", "max_depth", "fold")
-        .agg(F.sqrt(squares / F.sum("weight")).alias("rmse"))
-        .groupBy("num_trees", "max_depth")
-        .agg(F.avg("rmse").alias("cv_rmse"))
-    )
+            groves = grow_groves(data.rows.where(~is_held_out), sizes, depth, at_once)
+            votes = PipelineModel(groves).transform(data.rows.where(is_held_out))
+            forests = (F.expr(mean_vote(groves[: groves_for[trees]])) for trees in grid.num_trees)
+            return votes.agg(*(rmse(F.col("label"), forest) for forest in forests)).first()
+
+        trials = list(product(sorted(grid.max_depth, reverse=True), folds))
+        runs = (partial(held_out_errors, *trial) for trial in trials)
+        errors = run_together(examples.sparkSession, runs, math.ceil(at_once / len(sizes)))
+    of_trial = dict(zip(trials, errors))
+    return {
+        ForestSize(trees, depth): fmean(of_trial[depth, fold][at] for fold in folds)
+        for at, trees in enumerate(grid.num_trees)
+        for depth in grid.max_depth
+    }
 
 
 def best_size(errors: dict[ForestSize, float]) -> ForestSize:
@@ -101,6 +89,5 @@ def best_size(errors: dict[ForestSize, float]) -> ForestSize:
 
 def grid_report(spark: SparkSession, errors: dict[ForestSize, float]) -> DataFrame:
     """The errors from ``cross_validate`` as a table, with the best size marked."""
-    best = best_size(errors)
-    rows = [(*size, errors[size], size == best) for size in sorted(errors)]
+    rows = [(*size, errors[size], size == best_size(errors)) for size in sorted(errors)]
     return small_table(spark, rows, "num_trees int, max_depth int, cv_rmse double, is_best boolean")

@@ -48,8 +48,8 @@ def run(
     rows = split_by_row(read_features(spark, features, input_format).select(*labelled, *inputs))
     training, test = rows.where(~F.col("is_test")), rows.where("is_test")
 
-    errors = cross_validate(training, inputs, grid=grid)
-    size = best_size(errors)
+    errors = cross_validate(training, inputs, grid=grid) if len(grid.sizes()) > 1 else {}
+    size = best_size(errors) if errors else grid.sizes()[0]
     model = forest.fit_forest(training, inputs, size=size)
 
     def write_predictions() -> None:
