@@ -91,12 +91,14 @@ def resample_hourly(readings: DataFrame) -> DataFrame:
     spans = hourly_means(readings).withColumns(
         {"span": F.coalesce(hours_to_next, F.lit(1)), "next_value": in_following_row("pm2_5")}
     )
-    # Gaps unfold in blocks, so that a wild timestamp never builds one enormous array.
+    # Gaps unfold in blocks, which are spread anew, so that a wild timestamp burdens no one task.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = F.sequence(F.lit(0), span - 1, F.lit(_HOURS_PER_BLOCK))
     steps = F.sequence(block, F.least(block + _HOURS_PER_BLOCK, span) - 1)
     on_line = value + (F.col("next_value") - value) * step / span
     return (
         spans.withColumn("block", F.explode(blocks))
+        .repartition(tasks, "region", "hour_start", "block")
         .withColumn("step", F.explode(steps))
         .select(
             "region",

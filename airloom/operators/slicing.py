@@ -16,8 +16,9 @@ those of the plain window.
 
 import json
 import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ _COPY = "_copy"
 # There is a slice for each core, or more where that keeps them at the size of this setting.
 ROWS_PER_SLICE_SETTING = "spark.airloom.rowsPerSlice"
 ROWS_PER_SLICE = 4_000_000
-MAX_SLICES = 16_384
-MAX_SAMPLE_KEYS = 1_000_000
-_KEYS_PER_SLICE = 400
+# A larger sample passes through the driver in parts, and only its cuts stay there.
+SAMPLE_KEYS_AT_ONCE = 200_000
+_KEYS_PER_SLICE = (32, 400)
 # Slices are at least this many times as long as their overlap.
 _OVERLAP_FACTOR = 4
 # A slice is crowded if copies of its keys make it this many times as large.
@@ -46,6 +47,17 @@ _CROWDING_FACTOR = 2
 _AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
 
 
+class _Cut(NamedTuple):
+    """A slice's first key, and how far the slices on both sides must reach across it.
+
+    ``lowest`` is never a key of an earlier series. ``highest`` is None for all that follow.
+    """
+
+    start: tuple
+    lowest: tuple
+    highest: tuple | None
+
+
 class Slices:
     """Cuts through the order of ``rows`` by the ``series`` columns, then the ``order`` columns.
 
@@ -77,16 +89,20 @@ class Slices:
         spark, row_count = rows.sparkSession, rows.count()
         size = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / size))
-        sample = _sorted_sample(keys, row_count, min(MAX_SAMPLE_KEYS, wanted * _KEYS_PER_SLICE))
-        self._sampled = list(sample)
+        fewest, most = _KEYS_PER_SLICE
+        affordable = min(max(fewest, SAMPLE_KEYS_AT_ONCE // wanted), most)
         shortest = _OVERLAP_FACTOR * max(before, after, 1)
-        stride = max(shortest, math.ceil(len(sample) / min(wanted, MAX_SLICES)))
-        self._cuts = range(stride, len(sample), stride)
-        self._starts = [self._sampled[cut] for cut in self._cuts]
-
-        copies = list(sample.values())
-        heaviest = max(sum(copies[start : start + stride]) for start in (0, *self._cuts))
-        self.is_crowded = heaviest > _CROWDING_FACTOR * stride
+        stride = max(shortest, min(affordable, math.ceil(row_count / wanted)))
+
+        self._cuts: list[_Cut] = []
+        self.is_crowded, previous = False, ()
+        for drawn in batched(_sorted_sample(keys, row_count, wanted * stride), stride):
+            following, copies = zip(*drawn)
+            self.is_crowded |= sum(copies) > _CROWDING_FACTOR * stride
+            if previous:
+                self._cuts.append(self._cut_between(previous, following))
+            previous = following
+        self._starts = [cut.start for cut in self._cuts]
 
     @property
     def partition(self) -> WindowSpec:
@@ -105,10 +121,10 @@ class Slices:
         """Distribute rows, and repeat those near a cut on its other side, with IS_OWN false."""
         home = first = last = F.col(_HOME)
         if self._before:
-            lowest = self._literal([self._lowest_neighbour(cut) for cut in self._cuts])
+            lowest = self._literal([cut.lowest for cut in self._cuts])
             last = F.when(self._key >= F.get(lowest, home), home + 1).otherwise(home)
         if self._after:
-            highest = self._literal([self._highest_neighbour(cut) for cut in self._cuts])
+            highest = self._literal([cut.highest for cut in self._cuts])
             is_beyond = F.coalesce(self._key > F.get(highest, home - 1), home == 0)
             first = F.when(is_beyond, home).otherwise(home - 1)
         repeated = self._assign(rows, F.sequence(first, last))
@@ -169,16 +185,11 @@ class Slices:
         at_both_ends = F.slice(groups, F.col(SLICE) + 1, 2)
         return F.array_contains(at_both_ends, F.struct(*(self._key_parts[name] for name in group)))
 
-    def _lowest_neighbour(self, cut: int) -> tuple:
-        """The least key that the slice after a cut needs; never one of an earlier series."""
+    def _cut_between(self, previous: Sequence[tuple], following: Sequence[tuple]) -> _Cut:
         width = len(self._series)
-        series, key = self._sampled[cut][:width], self._sampled[cut - self._before]
-        return key if key[:width] == series else series
-
-    def _highest_neighbour(self, cut: int) -> tuple | None:
-        """The greatest key that the slice before a cut needs; None for all that follow."""
-        position = cut + self._after - 1
-        return self._sampled[position] if position < len(self._sampled) else None
+        series, lowest = following[0][:width], previous[-self._before]
+        highest = following[self._after - 1] if self._after <= len(following) else None
+        return _Cut(following[0], lowest if lowest[:width] == series else series, highest)
 
     def _literal(self, keys: Sequence[tuple | None], width: int | None = None) -> Column:
         """Keys, or their first ``width`` parts, as one constant array.
@@ -190,10 +201,14 @@ class Slices:
         return F.from_json(F.lit(json.dumps(records)), ArrayType(parts))
 
 
-def _sorted_sample(keys: DataFrame, row_count: int, size: int) -> Counter:
+def _sorted_sample(keys: DataFrame, row_count: int, size: int) -> Iterator[tuple[tuple, int]]:
     """About ``size`` random keys in Spark's sort order, with how often each was drawn."""
     drawn = keys.sample(fraction=min(1.0, size / max(row_count, 1)), seed=0)
-    return Counter(map(tuple, drawn.orderBy(*keys.columns).limit(2 * size).collect()))
+    if size <= SAMPLE_KEYS_AT_ONCE:
+        ordered = drawn.orderBy(*keys.columns).limit(2 * size).collect()
+    else:
+        ordered = materialize(drawn, "sample").orderBy(*keys.columns).toLocalIterator()
+    return ((key, sum(1 for _ in copies)) for key, copies in groupby(map(tuple, ordered)))
 
 
 def with_neighbours(

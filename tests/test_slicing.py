@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airloom.operators import slicing
 from airloom.operators.ranking import rank_regions
 from airloom.operators.slicing import ROWS_PER_SLICE_SETTING, with_neighbours
 from airloom.session import session_settings
@@ -55,6 +56,17 @@ def test_no_task_gets_much_more_than_its_share(spark, series, step):
     assert largest_task_share(sliced) < 1.5 / 16
 
 
+def test_slices_keep_their_size_when_the_sample_outgrows_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "SAMPLE_KEYS_AT_ONCE", 100)
+    table = spark.range(60_000).selectExpr("id AS step")
+    with session_settings(spark, {ROWS_PER_SLICE_SETTING: "1000"}):
+        sliced = with_neighbours(
+            table, [], ["step"], lambda window: {"first": F.lag("step", 23).over(window)}, 23
+        )
+    assert largest_task_share(sliced) < 1.5 / 60
+    assert sliced.where("first = step - 23").count() == 60_000 - 23
+
+
 def test_ranks_count_ties_that_span_many_slices(spark, thin_slices):
     scores = spark.range(600).selectExpr(
         "id % 2 AS period", "string(id) AS region", "if(id % 5 < 3, 7, id % 17) AS score"
