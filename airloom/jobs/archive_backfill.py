@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom import schemas
 from airloom.functions.clock import utc_date
-from airloom.jobs.archive_fetch import ArchiveLayout, place_order
+from airloom.jobs.archive_fetch import place_order
 from airloom.jobs.command import FileFormat, main
 from airloom.operators.reshape import pivot
+from airloom.sources.archive import ArchiveLayout
 from airloom.sources.tables import read_table
 
 

@@ -1,6 +1,6 @@
 """Land the archive locations and years that the manifest asks for."""
 
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +8,9 @@ from airloom import schemas
 from airloom.jobs.command import FileFormat, main
 from airloom.session import run_together
 from airloom.sinks.files import write_table, write_tables
-from airloom.sources import archive as archive_source
 from airloom.sources import manifest as manifest_source
-from airloom.sources.tables import read_file_table, read_table
-
-ArchiveLayout = Literal["table", "folder"]
+from airloom.sources.archive import ArchiveLayout, empty_prefixes, fetch, open_archive
+from airloom.sources.tables import read_table
 
 LANDING = f"object_key string, location_id string, year int, {schemas.LONG_READINGS}"
 
@@ -39,19 +37,16 @@ def place_order(
     manifest_format: FileFormat,
     archive_layout: ArchiveLayout,
 ) -> Order:
-    """Match the manifest against the archive. Nothing is unpacked until the order is delivered."""
-    listed = read_table(spark, manifest, schemas.LOCATION_MANIFEST, manifest_format)
-    requests = manifest_source.requests(listed)
-    if archive_layout == "folder":
-        objects = archive_source.read_archive_folder(spark, archive, requests)
-    else:
-        objects = read_file_table(spark, archive, schemas.ARCHIVE_OBJECTS)
+    """Match the manifest against the archive, and unpack what it asks for."""
+    listed = manifest_source.read_manifest(spark, manifest, manifest_format)
+    requests, store = manifest_source.requests(listed), open_archive(spark, archive, archive_layout)
+    fetched = fetch(store, requests)
     reports = {
         "skipped_manifest_rows": manifest_source.skipped_rows(listed),
-        "empty_prefixes": archive_source.empty_prefixes(objects, requests),
-        "damaged_objects": archive_source.damaged_objects(objects, requests),
+        "empty_prefixes": empty_prefixes(store, requests),
+        "damaged_objects": fetched.damaged(),
     }
-    return Order(archive_source.fetch(objects, requests), reports)
+    return Order(fetched.lines(), reports)
 
 
 def run(

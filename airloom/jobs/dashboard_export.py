@@ -11,8 +11,9 @@ from airloom.operators.correlation import correlation_matrix
 from airloom.operators.predictions import with_prediction
 from airloom.session import run_together
 from airloom.sinks.files import in_order, write_table, write_tables
+from airloom.sources.forecasts import read_forecasts
 from airloom.sources.tables import read_features, read_table
-from airloom.storage import materialize
+from airloom.storage import Files, materialize
 
 DASHBOARD = f"{schemas.FEATURES}, aqi_category string, pm2_5_pred double"
 
@@ -36,9 +37,11 @@ def export(
         "correlation_matrix": correlation_matrix(rows),
     }
     writes = [lambda: write_tables(tables, output, file_format)]
+    predictions = rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred")
     if forecasts is not None:
-        predictions = rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred")
         writes.append(lambda: write_table(predictions, f"{output}/predictions"))
+    elif Files(features.sparkSession, output).exists(f"{output}/predictions"):
+        writes.append(lambda: write_table(predictions.limit(0), f"{output}/predictions"))
     run_together(features.sparkSession, writes)
 
 
@@ -58,9 +61,10 @@ def run(
     """Write the feature rows with category and prediction, in time order, and return them.
 
     Beside dashboard_data, OUTPUT gets series, spikes, category_shares and correlation_matrix. With
-    a Parquet table of FORECASTS it also gets predictions, as Parquet.
+    FORECASTS it also gets predictions, as Parquet; a rerun without them leaves that table empty.
+    FORECASTS are the predictions of forecast-training or of model-scoring, or a table of model runs.
     """
-    supplied = None if forecasts is None else read_table(spark, forecasts, schemas.FORECASTS)
+    supplied = None if forecasts is None else read_forecasts(spark, forecasts)
     export(read_features(spark, features, input_format), supplied, output, file_format)
     return read_dashboard(spark, output, file_format)
 

@@ -10,7 +10,7 @@ from airloom.operators.averages import daily_averages, hourly_averages
 from airloom.operators.cleaning import Spread
 from airloom.operators.features import engineer_features
 from airloom.sinks.files import write_tables
-from airloom.sources.tables import read_table
+from airloom.sources.tables import read_large_table, read_table
 
 _TREATMENTS = {"replace": Spread.replace, "clip": Spread.clip}
 
@@ -30,7 +30,7 @@ def run(
     time order over all regions, unless it is asked for per region. Returns the stored features.
     """
     engineered = engineer_features(
-        read_table(spark, readings, schemas.READINGS, input_format),
+        read_large_table(spark, readings, schemas.READINGS, input_format),
         _TREATMENTS[outliers],
         lag_by=["region"] if lag_per_region else [],
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom import schemas
 from airloom.jobs.command import main
-from airloom.sources.feed import stream_lines
 from airloom.sources.tables import read_table
+from airloom.streaming.backlog import LineSource
 from airloom.streaming.scoring import DriftRule, ModelRefresh, forecast_scoring
 
 
@@ -29,12 +29,12 @@ def run(
     """
     if (model is None) == (history is None):
         raise ValueError("Give either a model or a history")
-    lines = stream_lines(spark, source, files_per_batch)
+    feed = LineSource(spark, source, output, files_per_batch)
     if model is not None:
-        return forecast_scoring(lines, output, model).run(every)
+        return feed.run(forecast_scoring(feed.lines, output, model), every)
     readings = read_table(spark, history, schemas.READINGS)
     refresh = ModelRefresh(readings, output, DriftRule(drift_tolerance))
-    refresh.stream(lines).run(every)
+    feed.run(refresh.stream(feed.lines), every)
     return refresh.forecasts.read_all()
 
 

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom import schemas
 from airloom.jobs.command import main
-from airloom.sources.feed import stream_lines
 from airloom.sources.tables import read_table
 from airloom.streaming import alerts, regions, upserts
+from airloom.streaming.backlog import LineSource
 from airloom.streaming.cleaning import clean_with_history
 from airloom.streaming.late_lines import late_line_report
+from airloom.streaming.silence import silence_alerts
 
 View = Literal[
     "readings",
     "hourly-averages",
     "day-averages",
     "spike-alerts",
+    "silence-alerts",
     "region-status",
     "trend-features",
     "late-lines",
@@ -28,6 +30,7 @@ _FROM_LINES_ALONE = {
     "hourly-averages": upserts.hourly_averages,
     "day-averages": alerts.sliding_day_averages,
     "spike-alerts": alerts.spike_alerts,
+    "silence-alerts": silence_alerts,
     "region-status": regions.region_status,
     "trend-features": regions.trend_features,
     "late-lines": late_line_report,
@@ -49,6 +52,7 @@ def run(
     hourly-averages  each region's hourly mean of every metric
     day-averages     each region's 24-hour PM2.5 mean, every hour, once the period has closed
     spike-alerts     one alert per PM2.5 spike
+    silence-alerts   when each region stopped reporting, and when it was back
     region-status    each region's latest PM2.5, category and 24-reading mean
     trend-features   lag, rate of change and rising flag of each new point
     late-lines       counts of the lines that ingestion drops; the lines are kept for backfill
@@ -56,13 +60,14 @@ def run(
 
     SOURCE, FILES_PER_BATCH and EVERY are those of stream-ingest.
     """
-    lines, folder = stream_lines(spark, source, files_per_batch), f"{output}/{view}"
+    folder = f"{output}/{view}"
+    feed = LineSource(spark, source, folder, files_per_batch)
     if view in _FROM_LINES_ALONE:
-        return _FROM_LINES_ALONE[view](lines, folder).run(every)
+        return feed.run(_FROM_LINES_ALONE[view](feed.lines, folder), every)
     if history is None:
         raise ValueError(f"The view {view} needs a history")
     readings = read_table(spark, history, schemas.READINGS)
-    return clean_with_history(lines, folder, readings).run(every)
+    return feed.run(clean_with_history(feed.lines, folder, readings), every)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,6 @@
 """Run every stage, from station exports to dashboard data."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,17 @@ from airloom.jobs import (
     trend_analysis,
 )
 from airloom.jobs.command import FileFormat, main
-from airloom.sources.tables import read_features, read_table
 from airloom.storage import Files
 
 logger = logging.getLogger(__name__)
 
 
+def _fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of the files at a location. None of them is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def run(
     spark: SparkSession,
     exports: str,
@@ -28,6 +34,7 @@ def run(
     region: str | None = None,
     lines_per_file: int = 1_000_000,
     file_format: FileFormat = "csv",
+    files_per_batch: int = 1_000,
     *,
     grid: Grid = Grid(),
 ) -> DataFrame:
@@ -35,22 +42,18 @@ def run(
 
     Each stage reads what an earlier one stored, and writes to the folder of its name in OUTPUT.
     It then leaves a mark in OUTPUT/finished; after a stop, the job goes on from the first stage
-    without one. All prepared files enter the stream as one batch, so no line is late and the
-    files may be large. Returns the dashboard data, with predictions on the held-out rows.
+    without one. A mark left for other exports or options is an error, so choose a new OUTPUT for
+    those. The prepared files enter the stream in time order, so no line is late. Returns the
+    dashboard data, with predictions on the held-out rows.
     """
     features = f"{output}/features/features"
     formats = {"input_format": file_format, "file_format": file_format}
 
-    def export_dashboard(folder: str) -> None:
-        tested = f"{output}/forecast/predictions"
-        predictions = read_table(spark, tested, forecast_training.PREDICTIONS, "csv")
-        forecasts = predictions.withColumn("run_id", F.lit(1))
-        rows = read_features(spark, features, file_format)
-        dashboard_export.export(rows, forecasts, folder, file_format)
-
     stages = {
         "prepare": lambda to: station_prepare.run(spark, exports, to, region, lines_per_file),
-        "ingest": lambda to: stream_ingest.run(spark, f"{output}/prepare/pending", to, file_format),
+        "ingest": lambda to: stream_ingest.run(
+            spark, f"{output}/prepare/pending", to, file_format, files_per_batch=files_per_batch
+        ),
         "features": lambda to: feature_engineering.run(
             spark, f"{output}/ingest/readings", to, **formats
         ),
@@ -58,17 +61,26 @@ def run(
         "forecast": lambda to: forecast_training.run(
             spark, features, to, file_format, overwrite=True, grid=grid
         ),
-        "dashboard": export_dashboard,
+        "dashboard": lambda to: dashboard_export.run(
+            spark, features, to, f"{output}/forecast/predictions", **formats
+        ),
     }
+    request = json.dumps(
+        {"exports": _fingerprint(spark, exports), "region": region, "file_format": file_format}
+    )
     files = Files(spark, output)
     resumed = False
     for name, stage in stages.items():
         mark = f"{output}/finished/{name}"
-        resumed = resumed or not files.exists(mark)
+        is_marked = files.exists(mark)
+        if is_marked and files.read_text(mark) != request:
+            raise ValueError(f"{output} was made from other exports or with other options")
+        resumed = resumed or not is_marked
         if resumed:
             logger.info("Running stage %s", name)
             stage(f"{output}/{name}")
-            files.touch(mark)
+        if not is_marked:
+            files.write_text(mark, request)
     return dashboard_export.read_dashboard(spark, f"{output}/dashboard", file_format)
 
 

@@ -30,7 +30,8 @@ def run(
         lines = stations.read_export_files(spark, exports, region)
     write_line_files(stations.kept_readings(lines), f"{output}/pending", lines_per_file)
     write_table(stations.rejected_files(lines), f"{output}/rejected_files", "csv")
-    return parse_lines(read_table(spark, f"{output}/pending", "line string", "text")).drop("line")
+    written = spark.read.text(f"{output}/pending", recursiveFileLookup=True).toDF("line")
+    return parse_lines(written).drop("line")
 
 
 if __name__ == "__main__":

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.jobs.command import FileFormat, main
-from airloom.sources.feed import stream_lines
+from airloom.streaming.backlog import LineSource
 from airloom.streaming.ingest import WATERMARK_MINUTES, ingest
 
 
@@ -15,15 +15,17 @@ def run(
     watermark_minutes: int = WATERMARK_MINUTES,
     files_per_batch: int | None = None,
     every: str | None = None,
+    number_batches: bool = False,
 ) -> DataFrame:
     """Append finished readings to OUTPUT/readings, resuming from OUTPUT/checkpoint.
 
     SOURCE is a folder of line files, or tcp://host:port. The job takes what has arrived and
-    stops; with EVERY, such as "30 seconds", it keeps running. Files are taken in the order in
-    which they were modified, so set FILES_PER_BATCH only if that is their order in time.
+    stops; with EVERY, such as "30 seconds", it keeps running. Set FILES_PER_BATCH to work off a
+    backlog in the order of the files' paths, without holding all of it in state. NUMBER_BATCHES
+    adds the column written_in.
     """
-    lines = stream_lines(spark, source, files_per_batch)
-    return ingest(lines, output, file_format, watermark_minutes).run(every)
+    feed = LineSource(spark, source, output, files_per_batch)
+    return feed.run(ingest(feed.lines, output, file_format, watermark_minutes, number_batches), every)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,12 @@
 """Merging revised readings into stored ones."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.clock import utc_date
 from airloom.functions.measures import finite_measures
 from airloom.schemas import MEASURES, READING_KEY
 
@@ -34,3 +38,28 @@ def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return paired.select(*READING_KEY, *merged, outcome.alias("outcome"))
+
+
+def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One reading per time and region of any named source, with each measure's greatest value.
+
+    ``sources`` lists those that have the key. ``has_conflict`` tells whether the greatest values of
+    two of them differ. It takes one aggregation, however often keys repeat.
+    """
+    named = (
+        rows.select(*READING_KEY, *MEASURES, F.lit(name).alias("source"))
+        for name, rows in sources.items()
+    )
+    rows = reduce(DataFrame.union, named).dropna(subset="ts").withColumns(finite_measures())
+
+    def per_source(column: str) -> Column:
+        greatest = (F.max(F.when(F.col("source") == name, F.col(column))) for name in sorted(sources))
+        return F.array(*greatest)
+
+    conflicts = (F.array_min(per_source(name)) < F.max(name) for name in MEASURES)
+    return rows.groupBy(*READING_KEY).agg(
+        *(F.max(name).alias(name) for name in MEASURES),
+        utc_date("ts").alias("date"),
+        F.array_join(per_source("source"), ",").alias("sources"),
+        F.greatest(F.lit(False), *conflicts).alias("has_conflict"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.clock import DAY_MICROS, utc_date, utc_hour
 from airloom.functions.measures import CATEGORIES, aqi_category
-from airloom.operators.series import pm25_values, points
+from airloom.operators.series import pm25_rows, pm25_values, points
 from airloom.operators.slicing import Slices
 from airloom.storage import materialize
 
@@ -70,13 +70,12 @@ def last_day_ranking(readings: DataFrame) -> DataFrame:
     return rank_regions(means, "since", _comparable_mean(), "pollution_rank").drop("since")
 
 
-def _region_days(readings: DataFrame) -> DataFrame:
-    hour_bit = F.call_function("shiftleft", F.lit(1), utc_hour("ts"))
+def _region_days(values: DataFrame) -> DataFrame:
+    hour_bit = F.call_function("shiftleft", F.isnotnull("pm2_5").cast("int"), utc_hour("ts"))
     return (
-        pm25_values(readings)
-        .groupBy(utc_date("ts").alias("date"), "region")
+        values.groupBy(utc_date("ts").alias("date"), "region")
         .agg(
-            F.count("*").alias("value_count"),
+            F.count("pm2_5").alias("value_count"),
             F.bit_count(F.bit_or(hour_bit)).alias("hours_covered"),
             F.avg("pm2_5").alias("avg_pm2_5"),
             F.max("pm2_5").alias("max_pm2_5"),
@@ -87,22 +86,24 @@ def _region_days(readings: DataFrame) -> DataFrame:
 
 def daily_hotspots(readings: DataFrame) -> DataFrame:
     """Each region's PM2.5 level, coverage and category per day, and its rank on that day."""
-    return rank_regions(_region_days(readings), "date", _comparable_mean(), "day_rank")
+    days = _region_days(pm25_values(readings))
+    return rank_regions(days, "date", _comparable_mean(), "day_rank")
 
 
 def monthly_day_counts(readings: DataFrame, min_hours: int = 18) -> DataFrame:
     """Per region and month, how many days had a mean PM2.5 in each category.
 
     A day is rated only if ``min_hours`` of its hours have a value, so that a sensor which came
-    back just for the rush hour cannot condemn a whole day. The other days are ``unrated_days``.
+    back just for the rush hour cannot condemn a whole day. The other days on which the region has
+    readings, even if none has a value, are ``unrated_days``.
     """
     is_rated = F.col("hours_covered") >= min_hours
     rated_days = (
         F.count_if(is_rated & (F.col("aqi_category") == category)).alias(f"{category.lower()}_days")
         for category in CATEGORIES[:-1]
     )
-    months = _region_days(readings).groupBy("region", F.trunc("date", "month").alias("month"))
-    return months.agg(
+    days = _region_days(pm25_rows(readings))
+    return days.groupBy("region", F.trunc("date", "month").alias("month")).agg(
         *rated_days,
         F.count_if(~is_rated).alias("unrated_days"),
         F.max(F.when(is_rated, F.col("avg_pm2_5"))).alias("worst_day_pm2_5"),

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom.jobs import archive_backfill, archive_fetch
 from airloom.plans.common_sql import trim_sql
-from airloom.schemas import ARCHIVE_OBJECTS
 from airloom.sinks.files import write_table
 from airloom.sources import archive, manifest
-from airloom.sources.tables import load, read_file_table, table_path
+from airloom.sources.tables import load, table_path
 from airloom.storage import scratch_folder
 
 
@@ -15,8 +14,8 @@ def _locations(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "location_manifest"), table_path(data_dir, "archive_objects")
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_file_table(spark, table_path(data_dir, "archive_objects"), ARCHIVE_OBJECTS)
+def _objects(spark: SparkSession, data_dir: str) -> archive.ArchiveTable:
+    return archive.ArchiveTable(spark, table_path(data_dir, "archive_objects"))
 
 
 def manifest_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

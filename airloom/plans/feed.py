@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airloom.jobs import compaction, feed_validation
+from airloom.jobs import compaction, feed_validation, history_consolidation
 from airloom.jobs.feed_merge import ReadingStore
+from airloom.operators.drift import drift_report
 from airloom.operators.feed_quality import feed_quality
 from airloom.operators.reshape import pivot, unpivot
 from airloom.plans.common_sql import (
@@ -187,3 +188,47 @@ SELECT {UTC_DATE} AS date, count(*) AS reading_count,
     bool_or({UTC_DATE} IN (SELECT {UTC_DATE} FROM ({WIDE_READINGS_SQL}))) AS refreshed
 FROM ({MERGED_READINGS_SQL}) GROUP BY date
 """
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure of the feed has moved from the stored readings, also per region."""
+    return drift_report(load(spark, data_dir, "readings"), pivot_readings(spark, data_dir))
+
+
+FEED_DRIFT_SQL = f"""
+WITH sides AS (
+    SELECT *, false AS live FROM readings
+    UNION ALL BY NAME SELECT *, true AS live FROM ({WIDE_READINGS_SQL})),
+finite AS (
+    SELECT region, live, measure, value
+    FROM sides UNPIVOT (value FOR measure IN (pm2_5, temperature, humidity)) WHERE isfinite(value)),
+scoped AS (
+    SELECT 'region' AS scope, * FROM finite
+    UNION ALL SELECT 'all', NULL, live, measure, value FROM finite
+    UNION ALL SELECT 'all', NULL, NULL, unnest(['pm2_5', 'temperature', 'humidity']), NULL),
+shares AS (
+    SELECT *,
+        count_if(live) OVER below / nullif(count_if(live) OVER whole, 0) AS feed_share,
+        count_if(NOT live) OVER below / nullif(count_if(NOT live) OVER whole, 0) AS history_share
+    FROM scoped
+    WINDOW whole AS (PARTITION BY scope, region, measure), below AS (whole ORDER BY value))
+SELECT scope, region, measure,
+    count(*) FILTER (WHERE NOT live) AS history_count, count(*) FILTER (WHERE live) AS feed_count,
+    avg(value) FILTER (WHERE NOT live) AS history_mean, avg(value) FILTER (WHERE live) AS feed_mean,
+    max(abs(feed_share - history_share)) AS ks_distance
+FROM shares GROUP BY scope, region, measure HAVING scope = 'all' OR feed_count > 0
+"""
+
+
+def history_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history from all five sources, with each reading's sources and whether they conflict."""
+    return history_consolidation.run(
+        spark,
+        scratch_folder(spark, "history"),
+        manifest=table_path(data_dir, "location_manifest"),
+        archive=table_path(data_dir, "archive_objects"),
+        feed=table_path(data_dir, "sensor_lines"),
+        files=table_path(data_dir, "reading_files"),
+        readings=table_path(data_dir, "readings"),
+        exports=table_path(data_dir, "station_lines"),
+    )

@@ -27,6 +27,7 @@ from airloom.streaming.handoff import file_handoff
 from airloom.streaming.ingest import ingest
 from airloom.streaming.late_lines import late_line_report
 from airloom.streaming.replay import replay, restore_files
+from airloom.streaming.silence import silence_alerts
 
 _EARLIER_DELIVERIES = "ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WATERMARK = f"max(ts) OVER ({_EARLIER_DELIVERIES}) - INTERVAL 10 MINUTE"
@@ -147,6 +148,29 @@ WITH {_PM25_FEED} SELECT DISTINCT ts, region, pm2_5 FROM pm25_feed WHERE pm2_5 >
 """
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries after which a region fell silent, and after which it was back."""
+    return replay(load(spark, data_dir, "sensor_lines"), silence_alerts)
+
+
+SILENCE_ALERTS_SQL = f"""
+WITH {FEED},
+used AS (
+    SELECT delivery, region, max(ts) AS ts FROM feed
+    WHERE metric IN {METRIC_NAMES} AND ts IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+states AS (
+    SELECT now.delivery, region, max(ts) AS last_ts,
+        last_ts < max(last_ts) OVER (PARTITION BY now.delivery) - INTERVAL 70 MINUTE AS silent
+    FROM (SELECT DISTINCT delivery FROM feed) now JOIN used ON used.delivery <= now.delivery
+    GROUP BY now.delivery, region)
+SELECT region, delivery AS raised_after, last_ts,
+    min(delivery) FILTER (WHERE NOT silent)
+        OVER (series ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS cleared_after
+FROM states WINDOW series AS (PARTITION BY region ORDER BY delivery)
+QUALIFY silent AND NOT lag(silent, 1, false) OVER series
+"""
+
+
 def stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, rate of change and a rising flag per region, computed as the feed arrives."""
     return replay(load(spark, data_dir, "sensor_lines"), regions.trend_features)

@@ -1,12 +1,13 @@
 """Queries that train and test PM2.5 models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airloom.forecasting import forest, leakage, linear, next_hour, tuning
 from airloom.forecasting.splits import split_by_key
 from airloom.functions.measures import finite_measures
+from airloom.jobs import dashboard_export, forecast_training, model_scoring, next_hour_training
 from airloom.jobs import day_ahead_forecast as day_ahead_job
-from airloom.jobs import forecast_training, model_scoring, next_hour_training
 from airloom.plans.cleaning import store_features
 from airloom.sources.tables import load, read_features, table_path
 from airloom.storage import scratch_folder
@@ -40,6 +41,22 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_scoring.run(spark, features, f"{folder}/model", folder, "parquet")
 
 
+def prediction_handoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two dashboards: one from the files of training, and one from those of scoring."""
+    features, folder = store_features(spark, data_dir), scratch_folder(spark, "stages")
+    one_size = tuning.Grid(num_trees=[50], max_depth=[10])
+    forecast_training.run(spark, features, f"{folder}/training", "parquet", grid=one_size)
+    model_scoring.run(spark, features, f"{folder}/training/model", f"{folder}/scoring", "parquet")
+
+    def dashboard(stage: str) -> DataFrame:
+        predictions, output = f"{folder}/{stage}/predictions", f"{folder}/{stage}-dashboard"
+        return dashboard_export.run(spark, features, output, predictions, "parquet").select(
+            F.lit(stage).alias("source"), "ts", "region", "pm2_5", "aqi_category", "pm2_5_pred"
+        )
+
+    return dashboard("training").union(dashboard("scoring"))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs drive the forest. It shows that lag and rate together give the label away."""
     return forest.feature_importance(spark, forest.fit_forest(_features(spark, data_dir)))

@@ -1,8 +1,11 @@
 """Queries on station exports."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airloom.jobs import monitoring, station_prepare
+from airloom.jobs import monitoring, station_prepare, stream_ingest
 from airloom.plans.common_sql import GREATEST_PER_METRIC, trim_sql
 from airloom.sources.stations import STATUSES, file_report, typed_rows
 from airloom.sources.tables import load, table_path
@@ -59,7 +62,8 @@ STATION_FILE_REPORT_SQL = f"""
 SELECT file_id, {_STATUS_COUNTS},
     min(ts) FILTER (WHERE status = 'kept') AS first_ts,
     max(ts) FILTER (WHERE status = 'kept') AS last_ts
-FROM ({STATION_TYPED_ROWS_SQL}) GROUP BY file_id
+FROM (SELECT DISTINCT file_id FROM station_lines)
+LEFT JOIN ({STATION_TYPED_ROWS_SQL}) USING (file_id) GROUP BY file_id
 """
 
 
@@ -83,7 +87,17 @@ def end_to_end_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.run(spark, exports, scratch_folder(spark, "monitoring"))
 
 
-# The readings from which the dashboard data is made. SQL cannot state the predictions.
+def stream_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings from all prepared files, streamed a quarter at a time in name order."""
+    folder = scratch_folder(spark, "backlog")
+    prepared = station_prepare.run(spark, table_path(data_dir, "station_lines"), folder)
+    quarter = math.ceil(prepared.select(F.input_file_name()).distinct().count() / 4)
+    return stream_ingest.run(
+        spark, f"{folder}/pending", folder, files_per_batch=max(quarter, 1), number_batches=True
+    )
+
+
+# The readings of both queries above. SQL cannot state their predictions or batch numbers.
 STATION_READINGS_SQL = f"""
 WITH lines AS ({PREPARED_LINES_SQL})
 SELECT ts, region, {GREATEST_PER_METRIC} FROM lines

@@ -82,7 +82,11 @@ def monthly_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_DAY_COUNTS_SQL = f"""
-WITH days AS (SELECT *, hours_covered >= 18 AS rated FROM ({DAILY_HOTSPOTS_SQL}))
+WITH {STORED}, days AS (
+    SELECT region, {UTC_DATE} AS date, avg(pm2_5) AS avg_pm2_5,
+        {category_sql("round(avg_pm2_5, 6)")} AS aqi_category,
+        count(DISTINCT {UTC_HOUR}) FILTER (WHERE pm2_5 IS NOT NULL) >= 18 AS rated
+    FROM stored GROUP BY region, date)
 SELECT region, CAST(date_trunc('month', date) AS DATE) AS month,
     count(*) FILTER (WHERE rated AND aqi_category = 'Good') AS good_days,
     count(*) FILTER (WHERE rated AND aqi_category = 'Moderate') AS moderate_days,

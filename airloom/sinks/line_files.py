@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.clock import utc_text
@@ -12,26 +12,43 @@ from airloom.sinks.files import in_order
 from airloom.storage import materialize
 
 LINES_PER_FILE = 100
+# Spark numbers the files of a folder with three digits.
+FILES_PER_FOLDER = 1000
 
-# Spark numbers tasks with five digits and a task's files with three. Names sort correctly only
-# within those widths; the second limit leaves room for ranges of unequal size.
-_MAX_TASKS = 100_000
-_FILES_PER_TASK = 250
+_LINES_PER_TASK = 10_000_000
+# A monotonically increasing id counts a task's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def _padded(number: Column, largest: int) -> Column:
+    return F.lpad(F.floor(number).cast("string"), len(str(largest)), "0")
 
 
 def write_line_files(
-    readings: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE
+    readings: DataFrame,
+    folder: str,
+    lines_per_file: int = LINES_PER_FILE,
+    files_per_folder: int = FILES_PER_FOLDER,
 ) -> None:
-    """Replace ``folder`` by text files whose names sort in the time order of their lines."""
-    if lines_per_file < 1:
-        raise ValueError("lines_per_file must be at least 1")
+    """Replace ``folder`` by any number of text files whose paths sort in their lines' time order.
+
+    Each task writes one range of time, into subfolders ``range=N/part=N`` with padded numbers.
+    """
+    if lines_per_file < 1 or not 1 <= files_per_folder <= FILES_PER_FOLDER:
+        raise ValueError(f"A file takes at least one line, and a folder 1 to {FILES_PER_FOLDER} files")
     stored = materialize(readings, "line-readings")
-    file_count = math.ceil(stored.count() * len(METRICS) / lines_per_file)
+    line_count = stored.count() * len(METRICS)
     cores = readings.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, file_count), math.ceil(file_count / _FILES_PER_TASK))
-    if tasks > _MAX_TASKS:
-        raise ValueError(f"{file_count:,} files are too many for one folder; raise lines_per_file")
-    lines = unpivot(in_order(stored, *READING_KEY, partitions=tasks)).select(
-        F.concat_ws(",", utc_text("ts"), F.coalesce("region", F.lit("")), "metric", "value")
+    file_count = math.ceil(line_count / lines_per_file)
+    tasks = max(1, min(cores, file_count), math.ceil(line_count / _LINES_PER_TASK))
+
+    line = F.concat_ws(",", utc_text("ts"), F.coalesce("region", F.lit("")), "metric", "value")
+    numbered = unpivot(in_order(stored, *READING_KEY, partitions=tasks)).select(
+        line.alias("line"),
+        _padded(F.spark_partition_id(), tasks).alias("range"),
+        (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("line_no"),
     )
-    lines.write.option("maxRecordsPerFile", lines_per_file).mode("overwrite").text(folder)
+    part = _padded(F.col("line_no") / (lines_per_file * files_per_folder), file_count)
+    lines = numbered.withColumn("part", part).sortWithinPartitions("range", "part", "line_no")
+    writer = lines.drop("line_no").write.partitionBy("range", "part").mode("overwrite")
+    writer.options(maxRecordsPerFile=lines_per_file, partitionOverwriteMode="static").text(folder)

@@ -5,7 +5,7 @@ Every update goes to a new folder ``version=N`` and counts once Spark has marked
 version again replaces only what the stopped attempt left. A table takes one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
         self._files = Files(spark, path)
+        self._own_versions: set[int] = set()
 
     def versions(self) -> list[int]:
         """The numbers of the complete versions, in ascending order."""
@@ -45,10 +46,15 @@ class VersionedTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         if not self.has(version):
-            writer = self._writer(rows).mode("overwrite").option(_MARK_SUCCESS, "true")
-            writer.parquet(self._folder(version))
+            self.replace(rows, version)
         return version
 
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Store rows as a version that is new, or that no reader relies on yet."""
+        writer = self._writer(rows).mode("overwrite").option(_MARK_SUCCESS, "true")
+        writer.parquet(self._folder(version))
+        self._own_versions.add(version)
+
     def read_version(self, version: int) -> DataFrame:
         return self._read([self._folder(version)]).drop("version")
 
@@ -66,9 +72,11 @@ class VersionedTable:
         newest = F.max_by(F.struct(*log.drop("version").columns), "version").alias("newest")
         return log.groupBy(key).agg(newest).select("newest.*")
 
-    def superseded_folders(self) -> list[str]:
-        """What a table of snapshots no longer needs, and a retention policy may remove."""
-        return [self._folder(version) for version in self.versions()[:-1]]
+    def _retire_all_but(self, needed: Collection[int]) -> None:
+        """Remove versions that this very object wrote. Those of earlier runs are left alone."""
+        for version in self._own_versions.difference(needed):
+            self._files.remove_folder(self._folder(version))
+            self._own_versions.remove(version)
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
@@ -84,6 +92,68 @@ class VersionedTable:
         return rows.select(*StructType.fromDDL(schema).names)
 
 
+class SnapshotTable(VersionedTable):
+    """A table in which each version replaces the last. That one is kept for readers still on it."""
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        super().replace(rows, version)
+        self._retire_all_but(sorted(self._own_versions)[-2:])
+
+    def read_before(self, version: int) -> DataFrame:
+        """The snapshot that a batch starts from. If numbers have no gaps, nothing is listed."""
+        if self.has(version - 1):
+            return self.read_version(version - 1)
+        earlier = [self._folder(number) for number in self.versions() if number < version]
+        return self._read(earlier[-1:]).drop("version")
+
+    def superseded_folders(self) -> list[str]:
+        """What earlier runs left that is no longer needed, and a retention policy may remove."""
+        return [self._folder(version) for version in self.versions()[:-1]]
+
+
+class AggregateTable(VersionedTable):
+    """Partial aggregates that are appended batch by batch, and combined when they are read.
+
+    Every 4th batch also folds in the 3 before it, every 16th the 15 before it, and so on. A row is
+    thus rewritten a logarithmic number of times, and which versions are current follows from the
+    batch's number alone. ``combine`` must reduce rows to one per key and accept its own output.
+    """
+
+    FOLD = 4
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema)
+        self._combine = combine
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the batches 0, 1, 2 and so on in order. One that was added before changes nothing."""
+        before, after = self._current(batch_id - 1), self._current(batch_id)
+        folded = self._read([self._folder(version) for version in before - after]).drop("version")
+        self.commit(self._combine(rows.unionByName(folded)), batch_id)
+        self._retire_all_but(before | after)
+
+    def read(self) -> DataFrame:
+        folders = [*map(self._folder, self._current(self.latest_version()))]
+        return self._combine(self._read(folders).drop("version"))
+
+    def superseded_folders(self) -> list[str]:
+        """What earlier runs left that is no longer needed, and a retention policy may remove."""
+        current = self._current(self.latest_version())
+        return [self._folder(version) for version in self.versions() if version not in current]
+
+    def _current(self, newest: int | None) -> set[int]:
+        """The versions that together hold the batches up to ``newest``."""
+        versions, batches, span = set(), 0 if newest is None else newest + 1, 1
+        while batches:
+            while batches % (span * self.FOLD) == 0:
+                span *= self.FOLD
+            versions.add(batches - 1)
+            batches -= span
+        return versions
+
+
 class DailyTable(VersionedTable):
     """A table with a ``date`` column, in which each version replaces just the dates it holds."""
 

@@ -1,91 +1,150 @@
 """The archive: gzip files of sensor lines, in one folder per location and year."""
 
+from collections.abc import Iterator
+from functools import partial
+from typing import Literal
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airloom.functions.measures import is_spike
 from airloom.functions.parsing import text_lines
-from airloom.schemas import PM25_METRIC
+from airloom.schemas import ARCHIVE_OBJECTS, PM25_METRIC
 from airloom.sources import gunzip, manifest
 from airloom.sources.feed import parse_lines
+from airloom.sources.tables import read_file_table, read_table
+from airloom.storage import Files, materialize
+from airloom.task_files import Folder
 
 cloudpickle.register_pickle_by_value(gunzip)
 
+ArchiveLayout = Literal["table", "folder"]
+
 DATA_SUFFIX = ".csv.gz"
 REQUEST = ("location_id", "year")
+OBJECT = ("object_key", *REQUEST)
 
-_PREFIX_PATTERN = r"records/csv\.gz/locationid=.+?/year=\d+/"
+_OBJECTS = "object_key string, location_id string, year int"
+_PREFIX_PATTERN = r"(?s)^records/csv\.gz/locationid=.+?/year=\d+/"
+_PREFIXES_PER_TASK = 100
 
 
-def read_archive_folder(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
-    """Read the requested files of an archive in a bucket or folder as ``ARCHIVE_OBJECTS``.
+def _is_data() -> Column:
+    return F.col("object_key").endswith(DATA_SUFFIX)
 
-    Location and year are partition columns, so Spark can skip the folders that nobody requests.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .schema(
-            "path string, modificationTime timestamp, length bigint, content binary, "
-            "locationid string, year int"
-        )
-        .load(f"{root}/records/csv.gz")
-    )
-    wanted = requests.select(F.col("location_id").alias("locationid"), "year")
-    return files.join(wanted, ["locationid", "year"], "left_semi").select(
-        F.regexp_extract("path", f"(?s).*/({_PREFIX_PATTERN}.*)", 1).alias("object_key"),
-        F.col("content").alias("payload"),
-    )
 
+def _unknown_data(objects: DataFrame, known: DataFrame | None) -> DataFrame:
+    data = objects.where(_is_data())
+    return data if known is None else data.join(known, "object_key", "anti")
 
-def _with_prefix(objects: DataFrame) -> DataFrame:
-    prefix = F.regexp_extract("object_key", f"(?s)^{_PREFIX_PATTERN}", 0)
-    return objects.withColumn("prefix", prefix)
 
+class ArchiveTable:
+    """An archive that is kept as a Parquet table of ``ARCHIVE_OBJECTS``."""
 
-def _is_data() -> Column:
-    return F.col("object_key").endswith(DATA_SUFFIX)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
 
+    @staticmethod
+    def _requested(objects: DataFrame, requests: DataFrame) -> DataFrame:
+        prefix = F.regexp_extract("object_key", _PREFIX_PATTERN, 0)
+        return objects.join(requests, prefix == F.col("prefix")).select(*OBJECT, "payload")
 
-def _requested(objects: DataFrame, requests: DataFrame) -> DataFrame:
-    """Match objects to requests by an equi-join on their folder. Only data keeps its payload."""
-    return (
-        _with_prefix(objects)
-        .join(requests, "prefix")
-        .select(
-            "object_key",
-            *REQUEST,
-            F.octet_length("payload").alias("payload_bytes"),
-            F.when(_is_data(), F.col("payload")).alias("payload"),
-        )
-    )
+    def listing(self, requests: DataFrame) -> DataFrame:
+        """All objects under the requested prefixes, with their ``payload_bytes``."""
+        objects = self._requested(read_table(self._spark, self._path, ARCHIVE_OBJECTS), requests)
+        return objects.select(*OBJECT, F.octet_length("payload").alias("payload_bytes"))
 
+    def payloads(self, requests: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The requested data objects whose key is not ``known``, with their ``payload``."""
+        objects = read_file_table(self._spark, self._path, ARCHIVE_OBJECTS)
+        return _unknown_data(self._requested(objects, requests), known)
 
-def _unpack(objects: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested objects in blocks of ``text``, which is null unless they are sound data."""
-    packed = _requested(objects, requests)
-    blocks = StructType.fromDDL("block_no int, text string")
-    return packed.mapInArrow(gunzip.unpack_batches, StructType([*packed.schema[:-1], *blocks]))
 
+def _list_prefixes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(root)
+    for batch in batches:
+        for row, prefix in enumerate(batch["prefix"].to_pylist()):
+            if keys := folder.names(prefix):
+                yield batch.take([row] * len(keys)).set_column(0, "object_key", pa.array(keys))
 
-def fetch(objects: DataFrame, requests: DataFrame) -> DataFrame:
-    """The parsed lines of all requested, undamaged data objects."""
-    lines = _unpack(objects.where(_is_data()), requests).select(
-        "object_key", *REQUEST, F.explode(text_lines(F.col("text"))).alias("line")
-    )
-    return parse_lines(lines).drop("line")
+
+def _read_objects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(root)
+    for batch in batches:
+        for row, key in enumerate(batch["object_key"].to_pylist()):
+            yield batch.slice(row, 1).append_column("payload", pa.array([folder.read_bytes(key)]))
+
+
+class ArchiveFolder:
+    """An archive in a bucket or folder. Tasks list the requested prefixes and touch no other."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        files = Files(spark, root)
+        if not files.exists(root):
+            raise FileNotFoundError(f"There is no archive at {root}")
+        self._uri, self._cores = files.uri(root), spark.sparkContext.defaultParallelism
+
+    def listing(self, requests: DataFrame) -> DataFrame:
+        """All objects under the requested prefixes. None is opened."""
+        tasks = max(self._cores, requests.count() // _PREFIXES_PER_TASK)
+        # A location with a slash in its name could lead out of the archive.
+        inside = requests.where(~F.col("location_id").contains("/"))
+        prefixes = inside.select("prefix", *REQUEST).repartition(tasks)
+        return prefixes.mapInArrow(partial(_list_prefixes, self._uri), _OBJECTS)
+
+    def payloads(self, requests: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The requested data objects whose key is not ``known``, with their ``payload``."""
+        wanted = _unknown_data(self.listing(requests), known)
+        return wanted.mapInArrow(partial(_read_objects, self._uri), f"{_OBJECTS}, payload binary")
+
+
+Archive = ArchiveTable | ArchiveFolder
+
+
+def open_archive(spark: SparkSession, path: str, layout: ArchiveLayout) -> Archive:
+    return ArchiveFolder(spark, path) if layout == "folder" else ArchiveTable(spark, path)
+
+
+class Unpacked:
+    """Objects whose text has been stored, so that one unpacking serves lines and reports alike."""
+
+    def __init__(self, payloads: DataFrame, block_bytes: int = gunzip.BLOCK_BYTES):
+        unpack = partial(gunzip.unpack_batches, block_bytes=block_bytes)
+        blocks = payloads.mapInArrow(unpack, f"{_OBJECTS}, block_no int, text string")
+        self._blocks = materialize(blocks, "unpacked", compression="zstd")
+
+    def objects(self) -> DataFrame:
+        """Each object, and whether it ``is_damaged``: anything but complete gzip."""
+        return self._blocks.groupBy(*OBJECT).agg(F.max(F.isnull("text")).alias("is_damaged"))
+
+    def damaged(self) -> DataFrame:
+        return self._blocks.where(F.isnull("text")).select(*OBJECT)
+
+    def sound_blocks(self) -> DataFrame:
+        """The ``text`` of the undamaged objects. Few objects are both large and damaged."""
+        spoilt = self._blocks.where(F.isnull("text") & (F.col("block_no") > 0)).select("object_key")
+        texts = self._blocks.dropna(subset="text")
+        if spoilt.isEmpty():
+            return texts
+        return texts.join(materialize(spoilt, "spoilt"), "object_key", "anti")
+
+    def lines(self) -> DataFrame:
+        """The parsed lines of the undamaged objects."""
+        line = F.explode(text_lines(F.col("text"))).alias("line")
+        return parse_lines(self.sound_blocks().select(*OBJECT, line)).drop("line")
 
 
-def damaged_objects(objects: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested data objects that are not complete gzip."""
-    packed = _requested(objects.where(_is_data()), requests)
-    return packed.mapInArrow(gunzip.damaged_rows, packed.drop("payload").schema)
+def fetch(archive: Archive, requests: DataFrame, known: DataFrame | None = None) -> Unpacked:
+    """Open and unpack each requested data object once, unless its key is ``known``."""
+    return Unpacked(archive.payloads(requests, known))
 
 
-def empty_prefixes(objects: DataFrame, requests: DataFrame) -> DataFrame:
+def empty_prefixes(archive: Archive, requests: DataFrame) -> DataFrame:
     """The requests for which the archive holds nothing. No payload is read."""
-    return requests.join(_with_prefix(objects).select("prefix").distinct(), "prefix", "left_anti")
+    filled = archive.listing(requests).select(*REQUEST).distinct()
+    return requests.join(filled, list(REQUEST), "anti")
 
 
 def _totals(parts: DataFrame, groups: DataFrame, amounts: dict[str, Column]) -> DataFrame:
@@ -99,27 +158,33 @@ def _totals(parts: DataFrame, groups: DataFrame, amounts: dict[str, Column]) ->
     )
 
 
-def coverage(objects: DataFrame, requests: DataFrame) -> DataFrame:
+def coverage(archive: ArchiveTable, requests: DataFrame) -> DataFrame:
     """For every request, how many objects, bytes and lines there are, and how much is damaged."""
-    is_first = F.col("block_no") == 0
+    fetched = fetch(archive, requests)
+    damaged = fetched.damaged().select(*REQUEST, F.lit(1).alias("damaged"))
+    texts = fetched.sound_blocks().select(*REQUEST, "text")
+    parts = archive.listing(requests)
+    for more in (damaged, texts):
+        parts = parts.unionByName(more, allowMissingColumns=True)
     amounts = {
-        "object_count": is_first.cast("int"),
-        "payload_bytes": F.when(is_first, F.col("payload_bytes")),
-        "data_object_count": (is_first & _is_data()).cast("int"),
-        "damaged_count": (_is_data() & F.col("text").isNull()).cast("int"),
+        "object_count": F.isnotnull("object_key").cast("int"),
+        "payload_bytes": F.col("payload_bytes"),
+        "data_object_count": _is_data().cast("int"),
+        "damaged_count": F.col("damaged"),
         "line_count": F.array_size(text_lines(F.col("text"))),
     }
-    return _totals(_unpack(objects, requests), requests.select(*REQUEST), amounts)
+    return _totals(parts, requests.select(*REQUEST), amounts)
 
 
-def country_summary(objects: DataFrame, location_manifest: DataFrame) -> DataFrame:
+def country_summary(archive: Archive, location_manifest: DataFrame) -> DataFrame:
     """Per country and year, the PM2.5 level and how many requested locations delivered.
 
     Lines are summed per location and year first, so a location that is listed under two
     countries counts for both without being unpacked twice.
     """
     locations = (
-        fetch(objects, manifest.requests(location_manifest))
+        fetch(archive, manifest.requests(location_manifest))
+        .lines()
         .where(F.col("metric") == PM25_METRIC)
         .dropna(subset=["ts", "value"])
         .groupBy(*REQUEST)

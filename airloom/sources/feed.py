@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from airloom.functions.parsing import is_blank, non_empty, parse_instant, parse_number, parsed_once
 from airloom.schemas import METRICS, PM25_METRIC
 
+# Spark would pass over files that are a week older than the newest, such as those moved in late.
+ANY_AGE = {"maxFileAge": "1000000d"}
+
 _FIELD_COUNT = 4
 
 
-def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, source: str) -> DataFrame:
     """A stream with the column ``line``, from a folder of text files or ``tcp://host:port``.
 
     A socket cannot be read a second time, so only a folder gives exactly-once results.
@@ -20,8 +23,7 @@ def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None =
     if address.scheme == "tcp":
         socket = spark.readStream.format("socket").options(host=address.hostname, port=address.port)
         return socket.load().toDF("line")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema("line string").options(recursiveFileLookup=True, **limit)
+    reader = spark.readStream.schema("line string").options(recursiveFileLookup=True, **ANY_AGE)
     return reader.text(source)
 
 

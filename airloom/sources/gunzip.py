@@ -11,58 +11,41 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 BLOCK_BYTES = 8 << 20
-_DAMAGE = (OSError, EOFError, zlib.error)
 
 
-def is_damaged(payload: bytes | None) -> bool:
-    """Whether a payload is anything but complete gzip with the right checksum."""
-    try:
-        with gzip.open(io.BytesIO(payload)) as content:
-            content.seek(0, io.SEEK_END)
-    except _DAMAGE:
-        return True
-    return not payload
-
-
-def damaged_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose ``payload`` is damaged, without that column."""
-    for batch in batches:
-        flags = pa.array((is_damaged(payload.as_py()) for payload in batch["payload"]), pa.bool_())
-        yield batch.drop_columns("payload").filter(flags)
-
+def body_blocks(payload: bytes | None, block_bytes: int = BLOCK_BYTES) -> Iterator[str | None]:
+    """The text after the header line, in at least one block of whole lines.
 
-def _read_blocks(payload: bytes, block_bytes: int) -> Iterator[str]:
-    with gzip.open(io.BytesIO(payload)) as content:
-        content.readline()
-        while block := content.read(block_bytes) + content.readline():
-            yield block.decode("utf-8", errors="replace")
-
-
-def body_blocks(payload: bytes | None, block_bytes: int = BLOCK_BYTES) -> Iterable[str | None]:
-    """The text after the header line, in at least one block of whole lines; [None] if damaged.
-
-    The checksum comes last, so a payload is read to its end before any of it is given out.
+    The checksum comes last, so damage may show only after blocks were given out. The last block is
+    then None, and those before it must be thrown away.
     """
     if not payload:
-        return [None]
+        yield None
+        return
     try:
-        blocks = _read_blocks(payload, block_bytes)
-        first = next(blocks, "")
-        further = sum(1 for _ in blocks)
-    except _DAMAGE:
-        return [None]
-    return _read_blocks(payload, block_bytes) if further else [first]
-
-
-def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with gzip.open(io.BytesIO(payload)) as content:
+            content.readline()
+            while True:
+                block = content.read(block_bytes) + content.readline()
+                is_last = not content.peek(1)
+                yield block.decode("utf-8", errors="replace")
+                if is_last:
+                    return
+    except (OSError, EOFError, zlib.error):
+        yield None
+
+
+def unpack_batches(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Replace ``payload`` by ``block_no`` and ``text``, holding only a few blocks at a time."""
     for batch in batches:
         pending, size = [], 0
         for position, payload in enumerate(batch["payload"]):
-            for block_no, text in enumerate(body_blocks(payload.as_py())):
+            for block_no, text in enumerate(body_blocks(payload.as_py(), block_bytes)):
                 pending.append((position, block_no, text))
                 size += len(text or "")
-                if size >= BLOCK_BYTES:
+                if size >= block_bytes:
                     yield _with_blocks(batch, pending)
                     pending, size = [], 0
         if pending:

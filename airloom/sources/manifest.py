@@ -1,15 +1,24 @@
 """The location manifest: a hand-kept list of the archive locations and years to fetch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import non_empty
+from airloom.schemas import LOCATION_MANIFEST
+from airloom.sources.tables import read_csv_by_name, read_table
 from airloom.storage import materialize
 
 # The archive's folder for a location and year.
 PREFIX_FORMAT = "records/csv.gz/locationid=%s/year=%d/"
 
 
+def read_manifest(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read a manifest. As CSV it is kept by hand: its columns and line ends may be any."""
+    if file_format == "csv":
+        return read_csv_by_name(spark, path, LOCATION_MANIFEST, lineSep=None)
+    return read_table(spark, path, LOCATION_MANIFEST, file_format)
+
+
 def _year(name: str) -> Column:
     return F.regexp_extract(name, r"^\s*(\d{1,4})\s*\z", 1).try_cast("int")
 

@@ -114,11 +114,13 @@ def rejected_files(station_lines: DataFrame, columns: dict[str, str] = EXPORT_CO
 
 
 def file_report(station_lines: DataFrame, columns: dict[str, str] = EXPORT_COLUMNS) -> DataFrame:
-    """Per file with data lines, how many have each status, and the period of those kept."""
+    """Per file, how many data lines have each status, and the period of those kept."""
     status = F.col("status")
     kept_ts = F.when(status == "kept", F.col("ts"))
+    headers = station_lines.where(F.col("line_no") == 1).select("file_id")
     return (
         typed_rows(station_lines, columns)
+        .unionByName(headers, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
             *(F.count_if(status == name).alias(f"{name}_count") for name in STATUSES),

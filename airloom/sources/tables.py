@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airloom import schemas
 from airloom.storage import Files
@@ -32,11 +33,42 @@ def read_table(
     return reader.format(file_format).load(path)
 
 
+def read_large_table(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
+    """``read_table`` for a stage's input, of which many tasks may have to share one file.
+
+    Spark cannot split CSV in which a value might hold a line break. A scan of the raw lines, which
+    costs far less than parsing them, shows whether any leaves a quote open.
+    """
+    if file_format != "csv":
+        return read_table(spark, path, schema, file_format)
+    quoted = spark.read.text(path, lineSep="\n").where(F.col("value").contains('"'))
+    spans_lines = not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return spark.read.options(**_READ_OPTIONS["csv"]).csv(path, schema, multiLine=spans_lines)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The trimmed column names of CSV files."""
+    return [name.strip() for name in spark.read.csv(path, header=True, escape='"').columns]
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: str, **options: str | None) -> DataFrame:
+    """The columns of ``schema``, wherever the header has them. An absent one is a ValueError.
+
+    ``options`` replace those that fit the library's own files; None stands for Spark's default.
+    """
+    wanted, header = StructType.fromDDL(schema), csv_header(spark, path)
+    if absent := [name for name in wanted.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    fields = [wanted[n] if n in wanted.names else StructField(n, StringType()) for n in header]
+    chosen = {key: value for key, value in (_READ_OPTIONS["csv"] | options).items() if value}
+    return spark.read.options(**chosen).csv(path, StructType(fields)).select(*wanted.names)
+
+
 def read_features(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read all stored feature files, or raise FileNotFoundError if there are none."""
     if not any(Files(spark, path).find(path, "[!_.]*")):
         raise FileNotFoundError(f"No feature files in {path}; run feature engineering first")
-    return read_table(spark, path, schemas.FEATURES, file_format)
+    return read_large_table(spark, path, schemas.FEATURES, file_format)
 
 
 def read_file_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

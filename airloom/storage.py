@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 class Files:
-    """The file system that holds ``location``. It handles names only, never file contents."""
+    """The file system that holds ``location``. It is for names and small files, not for data."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -25,10 +26,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def absolute(self, path: str) -> str:
-        """The path from the root of the file system, without scheme or host."""
-        return self._system.makeQualified(self._path(path)).toUri().getPath()
-
     def uri(self, path: str) -> str:
         """The path with scheme and host, which means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
@@ -49,8 +46,32 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    def touch(self, path: str) -> None:
-        self._system.create(self._path(path)).close()
+    def remove_folder(self, path: str) -> None:
+        """For folders that the caller itself has made during this run, and no others."""
+        self._system.delete(self._path(path), True)
+
+    def write_text(self, path: str, text: str, modified: int | None = None) -> None:
+        """Make a new file appear all at once, with a modification time in milliseconds if given."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}.draft"
+        with closing(self._system.create(self._path(draft))) as file:
+            file.write(text.encode())
+        if modified is not None:
+            self._system.setTimes(self._path(draft), modified, -1)
+        self.move(draft, path)
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
+    def copy_in(self, source: str, target: str) -> None:
+        """Make a copy of a small folder from any file system appear all at once."""
+        settings, origin = self._system.getConf(), self._path(source)
+        draft = f"{target}.{uuid.uuid4().hex}.draft"
+        self._hadoop.FileUtil.copy(
+            origin.getFileSystem(settings), origin, self._system, self._path(draft), False, settings
+        )
+        self.move(draft, target)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error and stays as it is."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.clock import add_hours
 from airloom.functions.measures import is_spike
 from airloom.functions.statistics import varies
 from airloom.sinks.versioned import VersionedTable
@@ -11,6 +12,9 @@ from airloom.sources.tables import schema_of
 from airloom.streaming.ingest import WATERMARK_MINUTES
 from airloom.streaming.runtime import Stream, append_to_files, for_each_batch
 
+# Spark's watermark starts at 1970. Periods are formed this much later, so that none ends before.
+_SHIFT_HOURS = 2000 * 365 * 24
+
 
 def spike_alerts(lines: DataFrame, folder: str) -> Stream:
     """Append one alert per time, region and value, in the batch that first shows it.
@@ -47,13 +51,14 @@ def sliding_day_averages(
     """
     averages = (
         pm25_lines(lines)
+        .withColumn("ts", add_hours("ts", _SHIFT_HOURS))
         .withWatermark("ts", f"{watermark_minutes} minutes")
         .groupBy("region", F.window("ts", "24 hours", "1 hour"))
         .agg(F.count("*").alias("value_count"), F.avg("pm2_5").alias("avg_pm25_24h"))
         .select(
             "region",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            add_hours("window.start", -_SHIFT_HOURS).alias("window_start"),
+            add_hours("window.end", -_SHIFT_HOURS).alias("window_end"),
             "value_count",
             "avg_pm25_24h",
         )

@@ -1,21 +1,20 @@
 """Taking line files from a pending folder exactly once, and handing them on."""
 
-from concurrent.futures import ThreadPoolExecutor
-from posixpath import relpath
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import is_blank
 from airloom.sinks.versioned import VersionedTable
-from airloom.sources.feed import parse_lines, stream_lines
-from airloom.storage import Files, cached
+from airloom.sources.feed import parse_lines
+from airloom.storage import Files
+from airloom.streaming.backlog import Backlog
 from airloom.streaming.runtime import Stream, for_each_batch
+from airloom.task_files import Folder
 
 FILES_PER_BATCH = 2_000
-# In an object store every move is a slow request.
-_MOVES_AT_ONCE = 8
 
 RAW_LINES = "source_file string, line string"
 _LEDGER = (
@@ -25,20 +24,24 @@ _LEDGER = (
 
 
 def _ledger_entries(lines: DataFrame) -> DataFrame:
-    """One row per file. Blank lines do not count."""
-    counts = ~is_blank(F.col("line"))
     return (
         parse_lines(lines)
         .groupBy("source_file")
         .agg(
-            F.count_if(counts).alias("line_count"),
-            F.count_if(counts & F.col("ts").isNull()).alias("untimed_count"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("ts").isNull()).alias("untimed_count"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
     )
 
 
+def _move_files(pending: str, processed: str, files: Iterator[Row]) -> None:
+    source, target = Folder(pending), Folder(processed)
+    for file in files:
+        source.move_to(target, file.name)
+
+
 def file_handoff(
     spark: SparkSession,
     pending: str,
@@ -48,33 +51,20 @@ def file_handoff(
 ) -> Stream:
     """Append the lines of new files to ``{folder}/raw_lines``, then move them to ``processed``.
 
-    The result is a ledger with one row per file that had a line. Files move only after their
-    batch is stored, and a batch that is seen again just finishes its moves. Spark's own
-    ``cleanSource`` would leave the last batch's files pending until more arrive. File names must
-    not be used twice, and a file of zero bytes stays where it is.
+    The result is a ledger with one row per file that had a line that is not blank. Tasks move the
+    files once their batch is stored, and a batch that is seen again just finishes its moves. Spark's
+    own ``cleanSource`` would leave the last batch's files pending until more arrive. File names must
+    not be used twice.
     """
-    files = Files(spark, pending)
-    pending_root = files.absolute(pending)
+    backlog = Backlog(spark, pending, f"{folder}/queue", files_per_batch)
+    move_files = partial(_move_files, backlog.uri, Files(spark, processed).uri(processed))
     raw_lines = VersionedTable(spark, f"{folder}/raw_lines", RAW_LINES)
     ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
 
-    def move(uri: str) -> None:
-        source = unquote(uri)
-        if files.exists(source):
-            files.move(source, f"{processed}/{relpath(files.absolute(source), pending_root)}")
-
-    def hand_on(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            raw_lines.commit(batch.where(~is_blank(F.col("line"))), batch_id)
-            ledger.commit(_ledger_entries(batch), batch_id)
-        # A batch has at most ``files_per_batch`` names.
-        entries = ledger.read_version(batch_id).select("source_file").collect()
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, (entry.source_file for entry in entries)))
+    def hand_on(names: DataFrame, batch_id: int) -> None:
+        raw_lines.commit(backlog.read(names).where(~is_blank(F.col("line"))), batch_id)
+        ledger.commit(_ledger_entries(raw_lines.read_version(batch_id)), batch_id)
+        names.foreachPartition(move_files)
 
-    lines = stream_lines(spark, pending, files_per_batch).select(
-        F.col("_metadata.file_path").alias("source_file"), "line"
-    )
-    return for_each_batch(
-        lines, hand_on, f"{folder}/checkpoint", lambda: ledger.read_all().where("line_count > 0")
-    )
+    stream = for_each_batch(backlog.names(), hand_on, f"{folder}/checkpoint", ledger.read_all)
+    return stream.fed_by(backlog.enqueue)

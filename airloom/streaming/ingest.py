@@ -1,8 +1,9 @@
 """From a stream of sensor lines to finished wide readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.clock import DAY_MICROS
 from airloom.operators.reshape import pivot
 from airloom.schemas import READING_KEY
 from airloom.sources.feed import parse_lines
@@ -10,6 +11,22 @@ from airloom.streaming.runtime import Stream, append_to_files
 
 WATERMARK_MINUTES = 10
 
+_STRETCH = 1000
+_YEAR_MICROS = 365 * DAY_MICROS
+# About 1900 to 2170: as long a period as a timestamp can hold when stretched.
+_EXACT_PERIOD = (-70 * _YEAR_MICROS, 200 * _YEAR_MICROS)
+
+
+def _event_time() -> Column:
+    """``ts`` on a clock that is stretched a thousandfold, and that shows every year after 1970.
+
+    Spark's watermark counts milliseconds and starts at 1970. On this clock it tells microseconds
+    apart. Outside the exact period the clock is not stretched, so a reading there waits longer.
+    """
+    micros, (first, last) = F.unix_micros("ts"), map(F.lit, _EXACT_PERIOD)
+    stretched = F.least(F.greatest(micros, first), last) - first
+    return F.timestamp_micros(micros + 2000 * _YEAR_MICROS + (_STRETCH - 1) * stretched)
+
 
 def finished_readings(lines: DataFrame, watermark_minutes: int = WATERMARK_MINUTES) -> DataFrame:
     """Pivot any stream of text lines: one with a column ``line``, or with a single column.
@@ -18,10 +35,8 @@ def finished_readings(lines: DataFrame, watermark_minutes: int = WATERMARK_MINUT
     ``watermark_minutes`` later. Lines that come after that are late and are dropped.
     """
     text = lines.toDF("line") if len(lines.columns) == 1 else lines
-    # Spark's watermark starts at 1970, which would make a reset clock late in the very first batch.
-    event_time = F.greatest("ts", F.timestamp_millis(F.lit(1)))
-    timed = parse_lines(text).dropna(subset="ts").withColumn("event_time", event_time)
-    watched = timed.withWatermark("event_time", f"{watermark_minutes} minutes")
+    timed = parse_lines(text).dropna(subset="ts").withColumn("event_time", _event_time())
+    watched = timed.withWatermark("event_time", f"{watermark_minutes * _STRETCH} minutes")
     return pivot(watched, key=("event_time", *READING_KEY)).drop("event_time")
 
 
@@ -30,7 +45,13 @@ def ingest(
     folder: str,
     file_format: str = "csv",
     watermark_minutes: int = WATERMARK_MINUTES,
+    number_batches: bool = False,
 ) -> Stream:
-    """Append each finished reading once to ``{folder}/readings``."""
+    """Append each finished reading once to ``{folder}/readings``.
+
+    With ``number_batches``, ``written_in`` numbers each row's batch by its start in milliseconds.
+    """
     readings = finished_readings(lines, watermark_minutes)
+    if number_batches:
+        readings = readings.withColumn("written_in", F.unix_millis(F.current_timestamp()))
     return append_to_files(readings, f"{folder}/readings", f"{folder}/checkpoint", file_format)

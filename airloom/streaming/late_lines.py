@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.sinks.versioned import VersionedTable
+from airloom.functions.clock import MINUTE_MICROS
+from airloom.sinks.versioned import SnapshotTable, VersionedTable
 from airloom.sources.feed import parse_lines
 from airloom.sources.tables import schema_of
 from airloom.streaming.ingest import WATERMARK_MINUTES
@@ -30,14 +31,14 @@ def late_line_report(
     Where lines have no column ``delivery``, each batch counts as one.
     """
     late_lines = late_line_table(lines, folder)
-    ledger = VersionedTable(lines.sparkSession, f"{folder}/ledger", _LEDGER)
+    ledger = SnapshotTable(lines.sparkSession, f"{folder}/ledger", _LEDGER)
 
     def account(batch: DataFrame, batch_id: int) -> None:
         if ledger.has(batch_id):
             return
-        so_far = ledger.read_latest()
+        so_far = ledger.read_before(batch_id)
         newest = F.lit(so_far.agg(F.max("newest_micros")).first()[0]).cast("long")
-        watermark = F.timestamp_micros(newest - watermark_minutes * 60_000_000)
+        watermark = F.timestamp_micros(newest - watermark_minutes * MINUTE_MICROS)
         is_untimed, is_late = F.col("ts").isNull(), (F.col("ts") <= watermark).eqNullSafe(True)
         kinds = {
             "line_count": F.lit(True),

@@ -14,7 +14,7 @@ from airloom.operators.joins import join_null_safe
 from airloom.operators.rolling import FRAME_ROWS
 from airloom.operators.series import points
 from airloom.operators.slicing import with_neighbours
-from airloom.sinks.versioned import VersionedTable
+from airloom.sinks.versioned import SnapshotTable, VersionedTable
 from airloom.sources.feed import pm25_lines
 from airloom.storage import cached
 from airloom.streaming.runtime import Stream, for_each_batch
@@ -36,10 +36,10 @@ def _latest(region_points: DataFrame, count: int) -> DataFrame:
 
 def region_status(lines: DataFrame, folder: str, point_count: int = FRAME_ROWS) -> Stream:
     """Keep a board with each region's latest PM2.5, its category, and its recent average."""
-    board = VersionedTable(lines.sparkSession, f"{folder}/board", _BOARD)
+    board = SnapshotTable(lines.sparkSession, f"{folder}/board", _BOARD)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = board.read_latest().select("region", F.inline("recent"))
+        known = board.read_before(batch_id).select("region", F.inline("recent"))
         point = F.struct("ts", "pm2_5")
         last = F.max(point)
         recent = _latest(points(batch.unionByName(known)), point_count)
@@ -67,12 +67,12 @@ def trend_features(lines: DataFrame, folder: str) -> Stream:
     """
     spark = lines.sparkSession
     features = VersionedTable(spark, f"{folder}/features", _TREND_FEATURES)
-    tails = VersionedTable(spark, f"{folder}/tails", f"{_POINTS}, recency int")
+    tails = SnapshotTable(spark, f"{folder}/tails", f"{_POINTS}, recency int")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         if tails.has(batch_id):
             return
-        known = tails.read_latest()
+        known = tails.read_before(batch_id)
         ends = known.where(F.col("recency") == 1).select("region", F.col("ts").alias("last_ts"))
         accepted = (
             join_null_safe(points(batch), ends, ["region"], "left")

@@ -1,12 +1,11 @@
 """Running a stored feed through a streaming query, as it once arrived."""
 
 from collections.abc import Callable, Iterator
-from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.sources.tables import small_table
+from airloom.sinks.versioned import VersionedTable
 from airloom.storage import Files, scratch_folder
 from airloom.streaming.runtime import Stream
 
@@ -40,17 +39,17 @@ class FeedReplay:
         It resumes from its checkpoint each time, and once more at the end. Returns the committed
         rows, each with the delivery after which it first showed as ``written_after``.
         """
-        first_seen: dict[str, int] = {}
+        folder = scratch_folder(stream.spark, "sightings")
+        sightings = VersionedTable(stream.spark, folder, "file_name string, written_after int")
         for delivery in self.deliveries():
             stream.catch_up()
-            for path in stream.result().inputFiles():
-                first_seen.setdefault(basename(path), delivery)
+            shown = stream.result().select("_metadata.file_name").distinct()
+            new = shown.join(sightings.read_all(), "file_name", "anti")
+            sightings.commit(new.withColumn("written_after", F.lit(delivery)))
             after_stop()
         stream.catch_up()
-        columns = "file_name string, written_after int"
-        origins = small_table(stream.spark, [*first_seen.items()], columns)
         rows = stream.result().select("*", "_metadata.file_name")
-        return rows.join(origins, "file_name", "left").drop("file_name")
+        return rows.join(sightings.read_all(), "file_name", "left").drop("file_name")
 
 
 def replay(sensor_lines: DataFrame, build: Callable[[DataFrame, str], Stream]) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -22,6 +23,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Otherwise Spark drops late rows by the watermark of one batch earlier, unless an empty batch came
+# between, and whether a line is late would depend on the pace of the feed.
+_WATERMARK_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 # Spark's fixed defaults for these would start hundreds of tasks per batch on any cluster.
 _ONE_TASK_PER_CORE = (
     "spark.sql.shuffle.partitions",
@@ -44,6 +48,11 @@ class Stream:
     writer: DataStreamWriter
     checkpoint: str
     result: Callable[[], DataFrame]
+    look_for_input: Callable[[], None] = lambda: None
+
+    def fed_by(self, look_for_input: Callable[[], None]) -> "Stream":
+        """The same stream, for a source that has to be told to look for new input."""
+        return replace(self, look_for_input=look_for_input)
 
     def start(self, interval: str = "0 seconds") -> StreamingQuery:
         """Run in the background until stopped, looking for new lines at every ``interval``."""
@@ -61,18 +70,29 @@ class Stream:
     def run(self, every: str | None = None) -> DataFrame:
         """Catch up and return the result or, given an interval, keep running."""
         if every:
-            self.start(every).awaitTermination()
+            self._keep_running(every)
         elif dropped := rows_dropped_as_late(self.catch_up()):
             logger.warning("The watermark dropped %d late rows", dropped)
         return self.result()
 
+    def _keep_running(self, interval: str) -> None:
+        later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+        seconds = self.spark.range(1).select(F.unix_seconds(later)).first()[0]
+        query = self.start(interval)
+        try:
+            while not query.awaitTermination(max(seconds, 1)):
+                self.look_for_input()
+        finally:
+            query.stop()
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        self.look_for_input()
         cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = _STATE_SETTINGS | dict.fromkeys(_ONE_TASK_PER_CORE, cores)
         if Files(self.spark, self.checkpoint).is_local:
             defaults |= _LOCAL_CHECKPOINT_SETTINGS
         unset = {name: defaults[name] for name in defaults if not self.spark.conf.get(name, None)}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, unset | _WATERMARK_SETTINGS):
             return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 

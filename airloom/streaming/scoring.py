@@ -12,9 +12,9 @@ from airloom.functions.clock import add_hours, hour_start
 from airloom.functions.statistics import mae
 from airloom.schemas import READINGS
 from airloom.session import run_together
-from airloom.sinks.versioned import VersionedTable
+from airloom.sinks.versioned import SnapshotTable, VersionedTable
 from airloom.sources.tables import small_table
-from airloom.storage import cached
+from airloom.storage import Files, cached
 from airloom.streaming.ingest import finished_readings
 from airloom.streaming.runtime import Stream, append_to_files, for_each_batch
 
@@ -30,8 +30,15 @@ _CHECKS = (
 
 
 def forecast_scoring(lines: DataFrame, folder: str, model_path: str) -> Stream:
-    """Append one forecast for each finished, complete reading, from a saved next-hour model."""
-    forecasts = next_hour.forecast_readings(load_model(model_path), finished_readings(lines))
+    """Append one forecast for each finished, complete reading, from a saved next-hour model.
+
+    The first start copies the model to ``{folder}/model``, and every start uses that copy. Training
+    again over ``model_path`` therefore changes nothing for a stream that resumes.
+    """
+    files, own_copy = Files(lines.sparkSession, folder), f"{folder}/model"
+    if not files.exists(own_copy):
+        files.copy_in(model_path, own_copy)
+    forecasts = next_hour.forecast_readings(load_model(own_copy), finished_readings(lines))
     return append_to_files(forecasts, f"{folder}/forecasts", f"{folder}/checkpoint")
 
 
@@ -70,7 +77,7 @@ class ModelRefresh:
         self._history, self._folder, self._rule, self._size = history, folder, rule, size
         self._loaded: dict[int, PipelineModel] = {}
         self.forecasts = VersionedTable(spark, f"{folder}/forecasts", LIVE_FORECASTS)
-        self._unlabelled = VersionedTable(spark, f"{folder}/unlabelled", LIVE_FORECASTS)
+        self._unlabelled = SnapshotTable(spark, f"{folder}/unlabelled", LIVE_FORECASTS)
         self._past_examples = VersionedTable(spark, f"{folder}/past_examples", _EXAMPLES)
         self._examples = VersionedTable(spark, f"{folder}/examples", _EXAMPLES)
         self._checks = VersionedTable(spark, f"{folder}/checks", _CHECKS)

@@ -1,41 +1,31 @@
 """Tables that the feed keeps current, however late a line is.
 
-Without a watermark, Spark's state would grow for ever. Here the published table is the state: a
-batch is aggregated, combined with the stored rows of just the dates it touches, and committed
-under the batch's number, so that a repeated batch changes nothing.
+Without a watermark, Spark's state would grow for ever. Here the stored table is the state: a batch
+is aggregated and appended under its number, so it costs what it holds, and a repeated batch changes
+nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.clock import hour_start, utc_date
+from airloom.functions.clock import hour_start
 from airloom.functions.measures import two_decimals
 from airloom.operators.reshape import measure_values
 from airloom.schemas import MEASURES, METRICS, READING_KEY
-from airloom.sinks.versioned import DailyTable, dates_of
+from airloom.sinks.versioned import AggregateTable
 from airloom.sources.feed import parse_lines
 from airloom.sources.tables import schema_of
-from airloom.storage import cached
 from airloom.streaming.runtime import Stream, for_each_batch
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _keep_current(entries: DataFrame, folder: str, combine: Step, shown: Sequence[str]) -> Stream:
-    """``combine`` must reduce dated entries to one per key, and accept its own output again."""
-    table = DailyTable(entries.sparkSession, f"{folder}/table", schema_of(combine(entries)))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        with cached(combine(batch)) as changes:
-            stored = table.read(dates_of(changes)).drop("version")
-            table.commit(combine(changes.unionByName(stored)), batch_id)
 
+def _keep_current(
+    entries: DataFrame, folder: str, combine: Callable[[DataFrame], DataFrame], *shown: Column | str
+) -> Stream:
+    table = AggregateTable(entries.sparkSession, f"{folder}/table", schema_of(entries), combine)
     checkpoint = f"{folder}/checkpoint"
-    return for_each_batch(entries, upsert, checkpoint, lambda: table.read().select(*shown))
+    return for_each_batch(entries, table.add, checkpoint, lambda: table.read().select(*shown))
 
 
 def upsert_readings(lines: DataFrame, folder: str) -> Stream:
@@ -44,21 +34,20 @@ def upsert_readings(lines: DataFrame, folder: str) -> Stream:
         parse_lines(lines)
         .dropna(subset="ts")
         .withColumns(measure_values())
-        .withColumns({"line_count": F.lit(1).cast("long"), "date": utc_date("ts")})
-        .select(*READING_KEY, *MEASURES, "line_count", "date")
+        .select(*READING_KEY, *MEASURES, F.lit(1).cast("long").alias("line_count"))
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", *READING_KEY).agg(
+        return rows.groupBy(*READING_KEY).agg(
             *(F.max(measure).alias(measure) for measure in MEASURES),
             F.sum("line_count").alias("line_count"),
         )
 
-    return _keep_current(entries, folder, combine, (*READING_KEY, *MEASURES, "line_count"))
+    return _keep_current(entries, folder, combine, "*")
 
 
 def hourly_averages(lines: DataFrame, folder: str) -> Stream:
-    """Keep each region's hourly mean of every metric. Sums and counts are stored beside it."""
+    """Keep each region's hourly mean of every metric. What is stored are sums and counts."""
     values = measure_values()
     amounts = {f"sum_{name}": value for name, value in values.items()} | {
         f"count_{name}": value.isNotNull().cast("long") for name, value in values.items()
@@ -67,8 +56,8 @@ def hourly_averages(lines: DataFrame, folder: str) -> Stream:
         parse_lines(lines)
         .where(F.col("metric").isin(*METRICS))
         .dropna(subset=["ts", "value"])
-        .withColumns({**amounts, "hour_start": hour_start("ts"), "date": utc_date("ts")})
-        .select("region", "hour_start", *amounts, "date")
+        .withColumns({**amounts, "hour_start": hour_start("ts")})
+        .select("region", "hour_start", *amounts)
     )
 
     published = {"value_count": sum(F.col(f"count_{name}") for name in MEASURES)} | {
@@ -77,7 +66,8 @@ def hourly_averages(lines: DataFrame, folder: str) -> Stream:
     }
 
     def combine(rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy("date", "region", "hour_start")
-        return hours.agg(*(F.sum(name).alias(name) for name in amounts)).withColumns(published)
+        hours = rows.groupBy("region", "hour_start")
+        return hours.agg(*(F.sum(name).alias(name) for name in amounts))
 
-    return _keep_current(entries, folder, combine, ("region", "hour_start", *published))
+    figures = (figure.alias(name) for name, figure in published.items())
+    return _keep_current(entries, folder, combine, "region", "hour_start", *figures)

@@ -8,16 +8,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
-from airloom.jobs import archive_backfill, archive_fetch
+from airloom.jobs import archive_backfill, archive_fetch, archive_sync
 from airloom.plans import archive
 from airloom.sources import gunzip
+from airloom.sources.archive import Unpacked
 from airloom.sources.tables import table_path
 from tests import odd_tables
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.folders import csv_records
 from tests.odd_tables import SOUND_PAYLOAD, object_key, packed
 
+HEADER = "country,location_id,start_year,end_year"
 NEW_YEAR = datetime.datetime(2020, 12, 31, 22)
 JUNE = datetime.datetime(2021, 6, 1)
 LANDED = [
@@ -48,15 +51,63 @@ def test_fetching_lands_each_object_once_and_reports_the_rest(spark, tables, tmp
     assert damaged == {"cut.csv.gz", "plain.csv.gz", "empty.csv.gz"}
 
 
-def test_fetching_from_a_folder_with_a_csv_manifest(spark, tmp_path):
+@pytest.fixture
+def bucket(tmp_path) -> Path:
+    """The odd archive as a folder, in which location 2 has a file that cannot be read."""
     for key, payload in odd_tables.TABLES["archive_objects"]:
         path = tmp_path / "bucket" / key
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(payload)
-    manifest = tmp_path / "manifest.csv"
-    manifest.write_text("country,location_id,start_year,end_year\nA,1,2020,2022\nB,10,2021,2021\n")
-    locations = map(str, (manifest, tmp_path / "bucket", tmp_path / "out"))
-    assert_rows(archive_fetch.run(spark, *locations, "csv", "folder"), LANDED)
+    (tmp_path / "bucket" / object_key("2", 2021, "trap.csv.gz")).symlink_to("/proc/self/mem")
+    return tmp_path / "bucket"
+
+
+def in_folders(job, spark, bucket: Path, *manifest_lines: str):
+    manifest = bucket.with_name("manifest.csv")
+    manifest.write_bytes("\r\n".join(manifest_lines).encode())
+    return job.run(spark, str(manifest), str(bucket), str(bucket.with_name("out")), "csv", "folder")
+
+
+@pytest.mark.parametrize(
+    "manifest",
+    [
+        (HEADER, "A,1,2020,2022", "B,10,2021,2021"),
+        ("note, end_year,start_year,country,location_id", "x,2022,2020,A,1", ",2021,2021,B,10"),
+    ],
+    ids=["usual columns", "other columns"],
+)
+def test_fetching_from_a_folder_with_a_csv_manifest(spark, bucket, manifest):
+    assert_rows(in_folders(archive_fetch, spark, bucket, *manifest), LANDED)
+    damaged = csv_records(bucket.with_name("out") / "damaged_objects")
+    names = {Path(row["object_key"]).name for row in damaged}
+    assert names == {"cut.csv.gz", "plain.csv.gz", "empty.csv.gz"}
+
+
+def test_the_trap_in_the_bucket_springs_once_its_folder_is_requested(spark, bucket):
+    with pytest.raises(PythonException, match="OSError"):
+        in_folders(archive_fetch, spark, bucket, HEADER, "A,2,2021,2021")
+
+
+def test_a_manifest_without_a_required_column_is_a_clear_error(spark, bucket):
+    with pytest.raises(ValueError, match="lacks the columns end_year"):
+        in_folders(archive_sync, spark, bucket, "country,location_id,start_year", "A,1,2021")
+
+
+def test_a_sync_opens_only_what_is_new_and_keeps_what_has_landed(spark, bucket):
+    in_folders(archive_sync, spark, bucket, HEADER, "B,10,2021,2021")
+    (bucket / object_key("10", 2021, "b.csv.gz")).write_bytes(b"spoilt after it landed")
+    for _ in range(2):
+        ledger = in_folders(archive_sync, spark, bucket, HEADER, "A,1,2021,2021")
+    assert_rows(
+        ledger.drop("object_key", "year"),
+        [
+            ("10", 1, "landed", 0, None, None),
+            ("10", 1, "landed", 2, JUNE, JUNE),
+            *[("1", 2, "landed", 2, NEW_YEAR, NEW_YEAR)] * 2,
+            ("1", 2, "damaged", 0, None, None),
+        ],
+    )
+    assert_rows(spark.read.parquet(str(bucket.with_name("out") / "landing")).drop("version"), LANDED)
 
 
 def test_backfill_has_one_reading_per_instant_and_region(spark, tables, tmp_path):
@@ -130,11 +181,16 @@ def test_all_members_of_a_payload_are_read():
     assert list(gunzip.body_blocks(packed("one", "") + gzip.compress(b"two"))) == ["one\ntwo"]
 
 
-@pytest.mark.parametrize(
-    "payload",
-    [b"", b"text", SOUND_PAYLOAD[:-1], SOUND_PAYLOAD[:-8] + bytes(8), SOUND_PAYLOAD + b"junk"],
-    ids=["empty", "not gzip", "cut", "wrong checksum", "trailing junk"],
-)
-def test_no_line_of_a_damaged_payload_is_given_out(payload):
-    assert gunzip.is_damaged(payload)
-    assert list(gunzip.body_blocks(payload, block_bytes=8)) == [None]
+def test_no_line_of_a_damaged_payload_is_given_out(frame):
+    damaged = {
+        "empty": b"",
+        "not gzip": b"text",
+        "cut": SOUND_PAYLOAD[:-1],
+        "wrong checksum": SOUND_PAYLOAD[:-8] + bytes(8),
+        "trailing junk": SOUND_PAYLOAD + b"junk",
+    }
+    objects = [(key, "1", 2021, data) for key, data in [*damaged.items(), ("sound", SOUND_PAYLOAD)]]
+    schema = "object_key string, location_id string, year int, payload binary"
+    unpacked = Unpacked(frame(objects, schema), block_bytes=8)
+    assert_rows(unpacked.lines().select("object_key"), [["sound"]] * 2)
+    assert_rows(unpacked.damaged().select("object_key"), [[key] for key in damaged])

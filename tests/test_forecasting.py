@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import defaultdict
 from pathlib import Path
 from statistics import fmean
@@ -129,15 +130,19 @@ def test_linear_models_equal_least_squares(frame):
     assert_rows(linear.region_linear_models(frame(rows)), expected, tolerance=1e-7)
 
 
-def test_a_forest_on_cells_is_as_accurate_as_one_on_rows(features):
+def test_a_forest_of_groves_is_as_accurate_as_a_plain_one(features):
     rows = split_by_key(features)
     training, test = rows.where("NOT is_test"), rows.where("is_test")
     model = forest.fit_forest(training, size=ForestSize(20, 8))
     assembler = VectorAssembler(inputCols=list(forest.ROW_FEATURES), outputCol="features")
-    on_rows = RandomForestRegressor(labelCol="pm2_5", numTrees=20, maxDepth=8, seed=1)
-    plain = on_rows.fit(assembler.transform(training)).transform(assembler.transform(test))
     error = rmse(F.col("pm2_5"), F.col("prediction"))
-    assert forest.predict(model, test).agg(error).first()[0] < 1.15 * plain.agg(error).first()[0]
+
+    def plain_error(seed: int) -> float:
+        regressor = RandomForestRegressor(labelCol="pm2_5", numTrees=20, maxDepth=8, seed=seed)
+        plain = regressor.fit(assembler.transform(training))
+        return plain.transform(assembler.transform(test)).agg(error).first()[0]
+
+    assert forest.predict(model, test).agg(error).first()[0] < max(map(plain_error, range(4)))
 
     assert sum(grove.getNumTrees for grove in forest.groves_of(model)) == 20
     assert " in {" not in forest.groves_of(model)[0].toDebugString, "bins must split by order"
@@ -146,7 +151,22 @@ def test_a_forest_on_cells_is_as_accurate_as_one_on_rows(features):
     assert sum(shares) == pytest.approx(1) and list(shares) == sorted(shares, reverse=True)
 
 
-def test_cells_count_by_the_number_of_their_examples(spark):
+@pytest.mark.parametrize("num_trees", [50, 13])
+def test_every_tree_learns_a_case_that_many_equal_rows_show(spark, num_trees):
+    rows = spark.range(48_000).selectExpr("id % 24 AS hour", "if(hour = 7, 140D, 20D) AS pm2_5")
+    model = forest.fit_forest(rows, ["hour"], size=ForestSize(num_trees))
+    predicted = forest.predict(model, rows.distinct()).select("hour", "prediction")
+    assert_rows(predicted, [(hour, 140 if hour == 7 else 20) for hour in range(24)])
+    groves = forest.groves_of(model)
+    assert sum(grove.getNumTrees for grove in groves) == num_trees
+    assert {grove.getFeatureSubsetStrategy() for grove in groves} == {"onethird"}
+
+
+def test_training_tasks_grow_in_number_with_the_rows():
+    assert [forest.task_count(10**power) for power in (3, 6, 9, 12)] == [1, 7, 500, 500_000]
+
+
+def test_repeated_examples_all_count(spark):
     copies = "explode(sequence(1, if(id % 2 = 0, 99, 1))) AS copy"
     rows = spark.range(200).selectExpr("id % 20 AS x", "id div 20 AS y", "id % 2D AS label", copies)
     stump = forest.fit_forest(rows, ["x", "y"], "label", ForestSize(10, 0))
@@ -166,19 +186,17 @@ def test_a_wholly_missing_measure_cannot_be_trained_on(frame):
         forest.fit_forest(dry)
 
 
-def test_cross_validated_errors_on_cells_equal_those_on_rows(features):
-    inputs, size, folds = ["pm2_5_lag1", "hour"], ForestSize(10, 3), 2
-    errors = tuning.cross_validate(features, inputs, grid=tuning.Grid([10], [3], folds))
+def test_cross_validation_scores_on_rows_that_the_forest_has_not_seen(spark):
+    noise = spark.range(3000).selectExpr("rand(1) AS x", "rand(200) AS y", "randn(300) AS label")
+    errors = tuning.cross_validate(noise, ["x", "y"], "label", tuning.Grid([3, 12], [0, 10], 2))
+    assert errors[3, 0] == pytest.approx(1, abs=0.05)
+    assert errors[12, 0] < errors[12, 10] < errors[3, 10]
 
-    rows, direct = tuning.with_fold(features, folds), []
-    with forest.aggregate_examples(rows, inputs, "pm2_5", ["fold"]) as cells:
-        assert cells.count < len(HISTORY) / 2
-        for fold in range(folds):
-            grove = forest.grow_grove(cells.rows.where(F.col("fold") != fold), size, 0)
-            model = PipelineModel([cells.bins, cells.assembler, grove])
-            scored = model.transform(rows.where(F.col("fold") == fold))
-            direct.append(scored.agg(rmse(F.col("pm2_5"), F.col("grove_0"))).first()[0])
-    assert errors == {size: pytest.approx(fmean(direct))}
+
+def test_the_grid_marks_exactly_its_best_size(spark):
+    errors = {ForestSize(10, 5): 2.0, ForestSize(20, 5): 1.0, ForestSize(50, 5): 1.0}
+    expected = [(10, 5, 2, False), (20, 5, 1, True), (50, 5, 1, False)]
+    assert_rows(tuning.grid_report(spark, errors), expected)
 
 
 def test_one_row_is_too_few_to_cross_validate(features):
@@ -213,6 +231,18 @@ def test_training_saves_a_model_that_repeats_its_predictions(spark, feature_path
         forecast_training.run(spark, feature_path, output, "parquet", grid=grid)
 
 
+def test_the_dashboard_takes_the_predictions_of_training_and_of_scoring(spark, tables):
+    rows = records_of(models.prediction_handoff_job(spark, tables))
+    training, scoring = (
+        {(row["ts"], row["region"]): row["pm2_5_pred"] for row in rows if row["source"] == source}
+        for source in ("training", "scoring")
+    )
+    assert len(rows) == 2 * len(HISTORY) and None not in scoring.values()
+    held_out = {key: value for key, value in training.items() if value is not None}
+    assert abs(len(held_out) / len(HISTORY) - 0.2) < 0.05
+    assert held_out.items() <= scoring.items()
+
+
 def test_the_rate_of_change_gives_the_label_away(features):
     errors = dict(rows_of(leakage.compare_inputs(features, SMALL).select("predictor", "rmse")))
     order = ["lag_and_rate", "forest_with_rate", "forest_without_rate", "lag_alone"]
@@ -287,6 +317,21 @@ def test_live_forecasts_are_those_of_the_saved_model(spark, trained, tmp_path):
     )
 
 
+def test_a_resumed_stream_keeps_its_model_when_another_is_saved(spark, frame, trained, tmp_path):
+    inbox, model = tmp_path / "inbox", str(shutil.copytree(trained / "model", tmp_path / "model"))
+    ask, rows = ask_directly(forest.load_model(model)), made_up_air("Cedar", range(400, 406))
+    deliver_readings(inbox, rows[:3])
+    live_forecast.run(spark, str(inbox), str(tmp_path / "out"), model)
+
+    smog = next_hour.examples(frame(made_up_air("Cedar", range(30), level=900)))
+    forest.save_model(next_hour.fit(smog, ForestSize(1, 1)), model)
+    deliver_readings(inbox, rows[3:])
+    assert_rows(
+        live_forecast.run(spark, str(inbox), str(tmp_path / "out"), model).select("prediction"),
+        [[ask(*row[2:], row[0].hour)] for row in rows[:-1]],
+    )
+
+
 def test_drift_brings_a_better_model_that_outlasts_a_stop(spark, tables, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "out"
 

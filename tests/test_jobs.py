@@ -94,6 +94,19 @@ def test_the_dashboard_works_without_predictions(spark, engineered, tmp_path):
     assert not (tmp_path / "predictions").exists()
 
 
+def test_a_rerun_without_predictions_leaves_no_old_ones(spark, engineered, odd_dir, tmp_path):
+    for forecasts in (table_path(odd_dir, "forecasts"), None):
+        dashboard_export.run(spark, str(engineered / "features"), str(tmp_path), forecasts)
+    assert spark.read.parquet(str(tmp_path / "predictions")).isEmpty()
+    assert {record["series"] for record in csv_records(tmp_path / "series")} == {"actual", "lagged"}
+
+
+def test_a_table_without_predictions_is_a_clear_error(spark, engineered, odd_dir, tmp_path):
+    for forecasts in (table_path(odd_dir, "readings"), str(engineered / "features")):
+        with pytest.raises(ValueError, match="a prediction column"):
+            dashboard_export.run(spark, str(engineered / "features"), str(tmp_path), forecasts)
+
+
 def test_missing_feature_files_are_a_clear_error(spark, tmp_path):
     (tmp_path / "_SUCCESS").touch()
     with pytest.raises(FileNotFoundError, match="No feature files"):

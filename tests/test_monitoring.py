@@ -16,7 +16,7 @@ from tests.odd_tables import write_tables
 
 
 def test_a_stopped_run_goes_on_from_the_first_unfinished_stage(
-    spark, sample_dir, tmp_path, monkeypatch
+    spark, sample_dir, odd_dir, tmp_path, monkeypatch
 ):
     exports, output = table_path(sample_dir, "station_lines"), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -33,3 +33,6 @@ def test_a_stopped_run_goes_on_from_the_first_unfinished_stage(
     actual, predicted = np.array(rows_of(dashboard.select("pm2_5", "pm2_5_pred").dropna())).T
     assert len(actual) == len(csv_records(output / "forecast" / "predictions"))
     assert np.mean((actual - predicted) ** 2) < actual.var()
+
+    with pytest.raises(ValueError, match="other exports"):
+        monitoring.run(spark, table_path(odd_dir, "station_lines"), str(output))

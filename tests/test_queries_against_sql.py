@@ -22,6 +22,7 @@ SQL_OF = {
     feed.uncommitted_file_audit: feed.UNCOMMITTED_FILES_SQL,
     feed.merge_feed_into_readings: feed.MERGED_READINGS_SQL,
     feed.refresh_daily_averages: feed.REFRESHED_AVERAGES_SQL,
+    feed.feed_drift_report: feed.FEED_DRIFT_SQL,
     cleaning.measure_statistics: cleaning.MEASURE_STATISTICS_SQL,
     cleaning.impute_mean: cleaning.FILLED_READINGS_SQL,
     cleaning.replace_outliers: cleaning.REPLACED_OUTLIERS_SQL,
@@ -71,6 +72,7 @@ SQL_OF = {
     live.stream_hourly_averages: live.LIVE_HOURLY_AVERAGES_SQL,
     live.stream_sliding_24h_averages: live.SLIDING_AVERAGES_SQL,
     live.stream_spike_alerts: live.SPIKE_ALERTS_SQL,
+    live.stream_silence_alerts: live.SILENCE_ALERTS_SQL,
     live.stream_trend_features: live.LIVE_TRENDS_SQL,
     live.stream_region_status: live.REGION_BOARD_SQL,
     live.stream_clean_with_history: live.CLEANED_LINES_SQL,

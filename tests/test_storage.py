@@ -1,15 +1,19 @@
 """Writers, versioned tables and scratch space."""
 
 import datetime
+from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from airloom import schemas
+from airloom.session import session_settings
 from airloom.sinks.files import in_order, publish, write_table
 from airloom.sinks.line_files import write_line_files
-from airloom.sinks.versioned import DailyTable, VersionedTable
+from airloom.sinks.versioned import AggregateTable, DailyTable, SnapshotTable, VersionedTable
+from airloom.sources.tables import read_large_table
 from airloom.storage import SHARED_FOLDER_SETTING, Files, materialize
 from tests import odd_tables
 from tests.comparison import assert_rows, at
@@ -26,6 +30,18 @@ def test_odd_readings_survive_being_written_and_read(frame, tmp_path, file_forma
     assert_rows(publish(frame(rows), str(tmp_path / "rows"), file_format), rows, tolerance=0)
 
 
+@pytest.mark.parametrize(("region", "is_split"), [('a,"b"\r', True), ("two\nlines", False)])
+def test_one_csv_file_is_shared_by_tasks_unless_a_value_spans_lines(
+    spark, frame, tmp_path, region, is_split
+):
+    rows = [(at(hour), name, 1.0, None, 3.0) for hour in range(300) for name in (region, "", None)]
+    write_table(frame(rows).coalesce(1), str(tmp_path / "rows"), "csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        table = read_large_table(spark, str(tmp_path / "rows"), schemas.READINGS, "csv")
+        assert (table.rdd.getNumPartitions() > 8) == is_split
+        assert_rows(table, rows)
+
+
 def test_ordered_output_lets_equal_keys_span_files(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 8).selectExpr("if(id % 10 = 0, id, 2000) AS key")
     write_table(in_order(rows, "key", partitions=4), str(tmp_path / "rows"), "csv")
@@ -37,9 +53,12 @@ def test_ordered_output_lets_equal_keys_span_files(spark, tmp_path):
 def test_line_files_are_small_and_sort_in_time_order(frame, tmp_path):
     hours = [(step * 37) % 100 for step in range(100)]
     readings = frame((at(hour), "Alder", 1.5, -2.0, 3.0) for hour in hours)
-    write_line_files(readings, str(tmp_path / "lines"), lines_per_file=7)
-    files = [path.read_text().splitlines() for path in part_files(tmp_path / "lines")]
-    assert max(map(len, files)) == 7
+    write_line_files(readings, str(tmp_path / "lines"), lines_per_file=2, files_per_folder=3)
+    paths = sorted((tmp_path / "lines").rglob("part-*"), key=str)
+    folders = Counter(path.parent for path in paths)
+    assert max(folders.values()) == 3 and len(folders) >= 50
+    files = [path.read_text().splitlines() for path in paths]
+    assert max(map(len, files)) == 2
     assert [line for lines in files for line in lines] == [
         f"{at(hour)},Alder,{metric},{value}"
         for hour in range(100)
@@ -78,6 +97,30 @@ def test_a_version_is_superseded_once_all_its_dates_are(spark, frame, tmp_path):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1"]
 
 
+def test_partial_aggregates_cost_what_their_batches_hold(spark, frame, tmp_path, monkeypatch):
+    def combine(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    schema = "key int, amount long"
+    table = AggregateTable(spark, str(tmp_path), schema, combine)
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "find", Mock(side_effect=AssertionError("a batch listed the table")))
+        for batch_id in (*range(16), 15, 16, 17):
+            rows = [(-1, 1), *((10 * batch_id + key, 1) for key in range(10))]
+            table.add(frame(rows, schema), batch_id)
+    assert_rows(table.read(), [(-1, 18), *((key, 1) for key in range(180))])
+    assert spark.read.parquet(str(tmp_path)).count() == 181 + 2
+
+
+def test_snapshots_retire_their_own_old_versions_and_no_others(spark, frame, tmp_path):
+    SnapshotTable(spark, str(tmp_path), "value int").commit(frame([[0]], "value int"), 0)
+    table = SnapshotTable(spark, str(tmp_path), "value int")
+    for version in (1, 2, 3, 5):
+        table.commit(frame([[version]], "value int"), version)
+    assert table.versions() == [0, 3, 5]
+    assert_rows(table.read_before(5), [[3]])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_fix_random_values(spark):
     stored = materialize(spark.range(5).withColumn("draw", F.expr("uuid()")), "draws")
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())

@@ -1,12 +1,19 @@
 """Streams across stops and failures. Their results on whole feeds are compared with SQL."""
 
+import datetime
+import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import get_args
 
 import pytest
 
+from airloom import schemas
 from airloom.jobs import compaction, file_handoff, live_view, stream_ingest
+from airloom.plans import stations
+from airloom.sinks.line_files import write_line_files
 from airloom.sinks.versioned import VersionedTable
 from airloom.sources.feed import stream_lines
 from airloom.sources.reading_files import audit_uncommitted, read_output_folder
@@ -14,7 +21,8 @@ from airloom.sources.tables import table_path
 from airloom.streaming.handoff import RAW_LINES
 from airloom.streaming.ingest import ingest
 from airloom.streaming.late_lines import late_line_table
-from tests.comparison import assert_rows, at, rows_of
+from airloom.streaming.replay import FeedReplay
+from tests.comparison import assert_matches_sql, assert_rows, at, rows_of
 from tests.folders import csv_records, deliver, forget_last_commit, part_files
 
 
@@ -76,7 +84,8 @@ def test_a_batch_that_is_run_again_changes_no_view(spark, inbox, output, odd_dir
     def catch_up():
         return live_view.run(spark, view, str(inbox), str(output), table_path(odd_dir, "readings"))
 
-    deliver(inbox, *(f"{at(hour)},Alder,PM2.5,{99 + hour}" for hour in (0, 1, 2, 2, 3)))
+    rising = (f"{at(hour)},Alder,PM2.5,{99 + hour}" for hour in (0, 1, 2, 2, 3))
+    deliver(inbox, *rising, f"{at(0)},Birch,humidity,50")
     before = rows_of(catch_up())
     forget_last_commit(output / view / "checkpoint")
     assert before
@@ -130,3 +139,100 @@ def test_files_are_handed_on_once_even_if_a_stop_interrupts_the_moves(spark, inb
     assert not list(inbox.iterdir())
     assert {path.name for path in processed.iterdir()} == {"a b%.csv", "blank.csv", "later.csv"}
     assert VersionedTable(spark, str(output / "raw_lines"), RAW_LINES).read_all().count() == 3
+
+
+def make_older(path: Path, days: float) -> None:
+    moment = time.time() - days * 86_400
+    os.utime(path, (moment, moment))
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1, 10])
+def test_prepared_files_lose_no_reading_in_batches(spark, frame, inbox, output, files_per_batch):
+    readings = [(at(hour), "Alder", float(hour), 2.0, 3.0) for hour in range(12)]
+    write_line_files(frame(readings), str(inbox), lines_per_file=4)
+    for position, path in enumerate(sorted(inbox.rglob("part-*"))):
+        make_older(path, days=10 * position)
+    ingested = stream_ingest.run(spark, str(inbox), str(output), files_per_batch=files_per_batch)
+    assert_rows(ingested, readings[:-1])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
+def test_a_backlog_is_written_in_time_order_over_several_batches(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    result = stations.stream_backlog_job(spark, folder)
+    assert_matches_sql(result.drop("written_in"), stations.STATION_READINGS_SQL, folder)
+    batches = [batch for _, batch in sorted(rows_of(result.select("ts", "written_in")))]
+    assert batches == sorted(batches) and (tables == "empty_dir" or len(set(batches)) >= 3)
+
+
+def test_a_backlog_resumes_without_skipping_or_repeating_a_file(spark, inbox, output):
+    def catch_up(files_per_batch: int | None = 2):
+        folders = str(inbox), str(output)
+        return live_view.run(spark, "readings", *folders, files_per_batch=files_per_batch)
+
+    for _ in range(2):
+        for _ in range(3):
+            deliver(inbox, f"{at(1)},Alder,PM2.5,5")
+        catch_up()
+        forget_last_commit(output / "readings" / "checkpoint")
+    assert_rows(catch_up().select("line_count"), [[6]])
+    with pytest.raises(ValueError, match="gain or lose a limit"):
+        catch_up(None)
+
+
+def test_a_running_backlog_takes_files_that_arrive_later(spark, inbox, output):
+    folders = str(inbox), str(output / "processed"), str(output)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(file_handoff.run, spark, *folders, every="1 second")
+        for name in ("first.csv", "second.csv"):
+            (inbox / name).touch()
+            while (inbox / name).exists() and not running.done():
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert running.result().isEmpty() and len(list((output / "processed").iterdir())) == 2
+
+
+def test_old_and_empty_files_are_taken_after_newer_ones(spark, inbox, output):
+    def consume():
+        stream_ingest.run(spark, str(inbox), str(output / "ingest"), watermark_minutes=0)
+        return file_handoff.run(spark, str(inbox), str(output / "processed"), str(output))
+
+    (inbox / "new.csv").write_text(f"{at(1)},Alder,PM2.5,5\n")
+    consume()
+    for name, text in {"month-old.csv": f"{at(2)},Alder,PM2.5,6\n", "empty.csv": ""}.items():
+        (inbox / name).write_text(text)
+        make_older(inbox / name, days=31)
+    assert_rows(consume().select("last_ts"), [[at(1)], [at(2)]])
+    assert len(csv_records(output / "ingest" / "readings")) == 2
+    assert not list(inbox.iterdir())
+
+
+def test_ingestion_and_the_late_line_report_agree_on_back_to_back_batches(spark, inbox, output):
+    for hour in (12, 9, 14):
+        deliver(inbox, f"{at(hour)},Alder,PM2.5,{hour}")
+    written = stream_ingest.run(spark, str(inbox), str(output), files_per_batch=1)
+    report = live_view.run(spark, "late-lines", str(inbox), str(output), files_per_batch=1)
+    assert_rows(written.select("ts"), [[at(12)]])
+    assert_rows(report.select("delivery", "late_count"), [(0, 0), (1, 1), (2, 0)])
+
+
+@pytest.mark.parametrize("year", [2024, 1960])
+def test_both_borders_of_the_watermark_are_exact_to_the_microsecond(spark, inbox, output, year):
+    def moment(minutes: int, microseconds: int = 500) -> datetime.datetime:
+        return at(minutes=minutes, microseconds=microseconds).replace(year=year)
+
+    deliver(inbox, f"{moment(10)},early,PM2.5,1")
+    deliver(inbox, f"{moment(0)},late,PM2.5,1", f"{moment(0, 501)},just in time,PM2.5,1")
+    deliver(inbox, f"{moment(20)},due,PM2.5,1", f"{moment(20, 501)},open,PM2.5,1", str(moment(30)))
+    written = stream_ingest.run(spark, str(inbox), str(output), files_per_batch=1)
+    assert_rows(written.select("region"), [["early"], ["just in time"], ["due"]])
+
+
+def test_a_replay_with_restarts_tells_after_which_delivery_a_reading_showed(frame, output):
+    hours = {1: (0, 1), 2: (1,), 5: (3,)}
+    lines = [(0, delivery, 0, f"{at(h)},Alder,PM2.5,1") for delivery in hours for h in hours[delivery]]
+    feed = FeedReplay(frame(lines, schemas.SENSOR_LINES))
+    written = feed.run_with_restarts(ingest(feed.lines, str(output)))
+    assert_rows(written.select("ts", "written_after"), [(at(0), 1), (at(1), 5)])
