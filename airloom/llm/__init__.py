@@ -15,5 +15,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task code travels with the task, so executors need only the third-party packages. For that,
-# functions that run in tasks must not use anything of airloom outside this package.
+# functions that run in tasks may use only this package and ``airloom.task_files``.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

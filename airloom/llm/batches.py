@@ -1,13 +1,11 @@
 """Handing rows to Python tasks in Arrow batches of bounded size."""
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,8 +67,3 @@ def lists(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def open_location(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path with which a task reaches one of Hadoop's URIs."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

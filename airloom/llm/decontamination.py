@@ -2,8 +2,8 @@
 
 Items are indexed in *entries* of up to ENTRY_WORDS words. Documents are read as overlapping
 passages, such that any stretch of an entry's length lies wholly in one. Every passage is a query,
-and block-max WAND retrieves all entries above a threshold. BM25 knows nothing of word order, so each
-hit is then verified by how much of the item's question and answer stands around the passage.
+and block-max WAND retrieves all entries above a threshold. BM25 knows nothing of word order, so
+each hit is then verified by how much of the item's question and answer stands around the passage.
 """
 
 import math
@@ -41,9 +41,10 @@ class LeakRule:
     """When a passage gives an item away.
 
     It must reach ``min_score`` times the BM25 score that an entry gives itself. A word of the item
-    is *matched* if it is among three in a row that also stand near the passage. Then ``min_overlap``
-    of the question or of the answer must be matched, and ``min_words`` of the item, or all of a
-    shorter one. Items of fewer than ``min_item_words`` cannot be told from chance and match nothing.
+    is *matched* if it is among three in a row that also stand near the passage. Then
+    ``min_overlap`` of the question or of the answer must be matched, and ``min_words`` of the item,
+    or all of a shorter one. Items of fewer than ``min_item_words`` cannot be told from chance and
+    match nothing.
     """
 
     min_score: float = 0.4
@@ -59,7 +60,9 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """
     question = F.regexp_extract("text", r"(?is)^(.*(?:\?|\banswer\s*:)|.*)", 1)
     return benchmark.select("item_id", text_of()).select(
-        "item_id", question.alias("question"), F.substr("text", F.length(question) + 1).alias("answer")
+        "item_id",
+        question.alias("question"),
+        F.substr("text", F.length(question) + 1).alias("answer"),
     )
 
 
@@ -164,7 +167,8 @@ def find_leaks(
     The documents are never shuffled. The index is broadcast in shards of about ``words_per_index``
     words, one at a time, with one scan for each; the result does not depend on their number.
     """
-    spark, texts, items = docs.sparkSession, docs.select(id_of(), text_of()), _tokenised(items, rule)
+    spark, texts = docs.sparkSession, docs.select(id_of(), text_of())
+    items = _tokenised(items, rule)
     size = F.size("words")
     n_words, n_entries = items.agg(F.sum(size), F.sum(F.ceil(size / ENTRY_WORDS))).first()
     if not n_words:

@@ -19,9 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from airloom.llm.arrays import changes, offsets_of, positions_in
-from airloom.llm.batches import Columns, map_batches, open_location
+from airloom.llm.batches import Columns, map_batches
 from airloom.llm.golomb import decode, encode
 from airloom.storage import Files, scratch_folder
+from airloom.task_files import Folder
 
 FINGERPRINTS_PER_OWNER = 1_000_000
 FALSE_SUSPECT_RATE = 1 / 256
@@ -42,12 +43,10 @@ class Exchange:
         return (hashes.view(np.uint64) % whole_range).view(np.int64)
 
     def _mail(self, box: str) -> dict[int, bytes]:
-        system, path = open_location(self.folder)
-        folder = f"{path}/{box}/sender={TaskContext.get().partitionId()}"
-        try:
-            mail = pq.read_table(folder, filesystem=system, partitioning=None, use_threads=False)
-        except FileNotFoundError:
+        folder, name = Folder(self.folder), f"{box}/sender={TaskContext.get().partitionId()}"
+        if not folder.has(name):
             return {}
+        mail = pq.read_table(folder.path(name), filesystem=folder.system, use_threads=False)
         return dict(zip(mail["owner"].to_pylist(), mail["body"].to_pylist()))
 
     def suspect_test(self) -> Callable[[np.ndarray], np.ndarray]:

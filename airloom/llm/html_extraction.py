@@ -191,7 +191,8 @@ def extract_articles(pages: DataFrame, support: Support = Support()) -> DataFram
     without an article, give the empty text. Repeated pages count once towards a template.
     """
     url = F.col("url").cast("string")
-    pages = pages.select(id_of("page_id"), url.alias("url"), url_host(url).alias("host"), text_of("html"))
+    address = url.alias("url"), url_host(url).alias("host")
+    pages = pages.select(id_of("page_id"), *address, text_of("html"))
     hosted = pages.select("host", "html").where(F.col("host").isNotNull())
     outlines = map_batches(hosted, _outlines, _OUTLINES)
     # Of pages with the same content the same one is taken in every run.

@@ -123,7 +123,8 @@ class _Reader:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             element, page = self.open[-1], self.page
             element.chars += len(text)
-            page.blocks.append(Block(text, min(self.link_chars, len(text)), element, len(page.tokens)))
+            link_chars = min(self.link_chars, len(text))
+            page.blocks.append(Block(text, link_chars, element, len(page.tokens)))
             page.tokens.append(~(xxh3_64_intdigest(text.encode(), element.role) >> 1))
         self.parts, self.link_chars = [], 0
 

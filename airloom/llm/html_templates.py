@@ -45,7 +45,7 @@ class Support:
 
 
 class TokenClass(NamedTuple):
-    """Of two classes that cross each other, the lesser in this order is taken to be the accident."""
+    """Of two classes that cross each other, the lesser in this order is taken for the accident."""
 
     pages: int
     size: int
@@ -147,7 +147,8 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
     """
     candidates = _by_host(_equivalence_classes(pages, support))
     laid_out = pages.select("host", "tokens").join(candidates, "host")
-    seen = map_batches(laid_out, _arrangements, "host string, vector long, parent_gap long, order long")
+    schema = "host string, vector long, parent_gap long, order long"
+    seen = map_batches(laid_out, _arrangements, schema)
     valid = (
         candidates.select("host", F.inline("classes"))
         .join(seen.groupBy(*seen.columns).count(), ["host", "vector"])

@@ -54,7 +54,8 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """
     counts, offsets = words.lengths + 1, offsets_of(words.lengths + 1)
     letters = np.zeros(offsets[-1] + 2, np.uint64)
-    letters[ranges(offsets[:-1] + 1, words.lengths)] = words.symbols[ranges(words.starts, words.lengths)]
+    spelling = words.symbols[ranges(words.starts, words.lengths)]
+    letters[ranges(offsets[:-1] + 1, words.lengths)] = spelling
     keys = letters[:-2] << np.uint64(32) | letters[1:-1] << np.uint64(16) | letters[2:]
     is_short = words.lengths <= _WHOLE_WORD_LETTERS
     keys[offsets[1:] - 1] = np.where(is_short, words.hashes, words.lengths.astype(np.uint64))

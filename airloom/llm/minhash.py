@@ -32,7 +32,7 @@ class MinHash:
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or self.min_collisions < 1:
-            raise ValueError("The similarity must be at most 1, and not too low for the coordinates")
+            raise ValueError("The similarity is above 1, or too low for so few coordinates")
 
     @property
     def min_collisions(self) -> int:

@@ -55,7 +55,8 @@ def _profiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for piece in pieces(pa.record_batch({"text": texts}) for texts in batches):
         words = letter_words(piece["text"])
         content = words.take(words.lengths >= _CONTENT_WORD_LETTERS)
-        votes = content.rows * VOCABULARY_TOPICS + (content.hashes % VOCABULARY_TOPICS).view(np.int64)
+        classes = (content.hashes % VOCABULARY_TOPICS).view(np.int64)
+        votes = content.rows * VOCABULARY_TOPICS + classes
         tally = np.bincount(votes, minlength=len(piece) * VOCABULARY_TOPICS)
         yield structs(tokens=words.counts, topic=tally.reshape(len(piece), -1).argmax(axis=1))
 
@@ -162,7 +163,9 @@ def rake(cells: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return materialize(raked.select(*_CELL, rate.alias("rate")), "rates")
 
 
-def _draw(docs: DataFrame, mixture: Mixture, topic: Column | None, tokens: Column | None) -> DataFrame:
+def _draw(
+    docs: DataFrame, mixture: Mixture, topic: Column | None, tokens: Column | None
+) -> DataFrame:
     profile = text_profile()
     draw = F.xxhash64(F.lit(mixture.seed), id_of(), text_of())
     described = docs.select(
@@ -171,7 +174,7 @@ def _draw(docs: DataFrame, mixture: Mixture, topic: Column | None, tokens: Colum
         label_of("source", "source"),
         label_of("lang", "lang"),
         label_of(profile["topic"] if topic is None else topic, "topic"),
-        F.zeroifnull(profile["tokens"] if tokens is None else tokens).cast("long").alias("n_tokens"),
+        F.zeroifnull(profile["tokens"] if tokens is None else tokens).alias("n_tokens"),
         (F.shiftrightunsigned(draw, 11) / 2.0**53).alias("draw"),
     )
     return (
@@ -193,7 +196,9 @@ def mixing_plan(
     is a value of its own, the empty string. A combination without tokens has rate 0. The draw is a
     hash of seed, id and text, so it repeats on any cluster and is the same for repeated rows.
     """
-    return _draw(docs, mixture, topic, tokens).select("doc_id", *_CELL, "n_tokens", "rate", "copies")
+    return _draw(docs, mixture, topic, tokens).select(
+        "doc_id", *_CELL, "n_tokens", "rate", "copies"
+    )
 
 
 def mix_documents(

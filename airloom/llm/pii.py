@@ -8,7 +8,6 @@ counted together first, so both models are fitted on a small table.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +52,11 @@ class SpanModel:
 
 
 def _with_context(text: str) -> list[tuple]:
-    reach = _CONTEXT_CHARACTERS
+    def before(start: int) -> str:
+        return text[max(start - _CONTEXT_CHARACTERS, 0) : start]
+
     return [
-        (kind, start, end, text[start:end], text[max(start - reach, 0) : start], text[end : end + reach])
+        (kind, start, end, text[start:end], before(start), text[end : end + _CONTEXT_CHARACTERS])
         for kind, start, end in candidate_spans(text)
     ]
 
@@ -66,7 +67,7 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _bits(flags: Iterable[Column]) -> Column:
-    return reduce(Column.__add__, (F.shiftleft(flag.cast("long"), at) for at, flag in enumerate(flags)))
+    return sum(F.shiftleft(flag.cast("long"), at) for at, flag in enumerate(flags))
 
 
 def vote(docs: DataFrame, labelers: Sequence[Labeler] = LABELERS) -> DataFrame:
@@ -99,7 +100,8 @@ def estimate_labelers(
     strength, has_support = 10 + counts.sum() / 20, fired[:, is_for].any(axis=1)
     rates, sizes = prior, np.ones(2)
     for _ in range(500):
-        against, in_favour = (fired @ np.log(rates.T) + ~fired @ np.log1p(-rates.T) + np.log(sizes)).T
+        likelihoods = fired @ np.log(rates.T) + ~fired @ np.log1p(-rates.T)
+        against, in_favour = (likelihoods + np.log(sizes)).T
         posterior = sigmoid(in_favour - against) * has_support
         mass, earlier = np.array([1 - posterior, posterior]) * counts, rates
         sizes = mass.sum(axis=1) + strength
@@ -130,7 +132,7 @@ def train_span_model(
 
     model = SpanModel({}, {})
     for kind in examples["kind"].unique().to_pylist():
-        voters = {at: labeler for at, labeler in enumerate(labelers) if kind in labeler.kinds.split()}
+        voters = {at: voter for at, voter in enumerate(labelers) if kind in voter.kinds.split()}
         of_kind = pc.field("kind") == kind
         masks, counts = numbers(ballots.filter(of_kind).sort_by("votes"), "votes", "count")
         is_for = np.array([labeler.vote for labeler in voters.values()], bool)
@@ -172,9 +174,10 @@ def find_personal_data(
 ) -> DataFrame:
     """For every row: doc_id and ``spans`` (kind, start, end, probability), in the order of KINDS.
 
-    Positions are code points, and ends are exclusive. Spans of BASE_KINDS have passed a strict check
-    and always stay; those of other kinds are the classifier's. Spans may overlap. Null and empty
-    texts have none. Each row is answered on its own, with or without an id, and none is shuffled.
+    Positions are code points, and ends are exclusive. Spans of BASE_KINDS have passed a strict
+    check and always stay; those of other kinds are the classifier's. Spans may overlap. Null and
+    empty texts have none. Each row is answered on its own, with or without an id, and none is
+    shuffled.
     """
     voted = materialize(vote(docs, labelers), "votes")
     return classify_spans(voted, train_span_model(voted, labelers), threshold)
@@ -182,7 +185,7 @@ def find_personal_data(
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with a tag such as <EMAIL> for each span. Overlapping spans share one tag."""
-    by_start = F.sort_array(F.transform(spans, lambda span: F.struct(span["start"], span.alias("span"))))
+    by_start = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s.alias("span"))))
 
     def hide(done: Column, span: Column) -> Column:
         gap = F.substr(text, done["end"] + 1, span["start"] - done["end"])

@@ -9,7 +9,17 @@ import regex
 Span = tuple[str, int, int]
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-ADDED_KINDS = ("contact", "host", "account", "telephone", "identity", "birthdate", "secret", "address", "name")
+ADDED_KINDS = (
+    "contact",  # a mail address that is spelt out
+    "host",  # an IPv6 address
+    "account",  # an IBAN, or a card number that fails its check
+    "telephone",  # a number without a country code
+    "identity",
+    "birthdate",
+    "secret",
+    "address",
+    "name",
+)
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

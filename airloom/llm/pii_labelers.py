@@ -30,7 +30,7 @@ _PLACE_WORDS = """
     lake library license ltd mount museum new park river road saint san santa school square station
     street university valley
 """
-_STREET_WORDS = "ave avenue blvd boulevard court drive lane place rd road square st street terrace way"
+_STREET_WORDS = "ave avenue blvd boulevard court drive lane place rd road square st street way"
 _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton protonmail yahoo"
 _CARD_ISSUERS = "amex discover maestro mastercard visa"
 
@@ -102,7 +102,7 @@ LABELERS = (
     context("birth cue", "birthdate", FOR, "birth birthday born dob geboren nacida nacido né née"),
     context("secret cue", "secret", FOR, "apikey bearer key passwd password pwd secret token", 5),
     context("address cue", "address", FOR, "address adresse dirección live lives resides ship"),
-    context("catalogue cue", f"ip {_NUMBERS}", AGAINST, "invoice isbn order serial sku version", 12),
+    context("article cue", f"ip {_NUMBERS}", AGAINST, "invoice isbn order serial sku version", 12),
     context("digest cue", "secret", AGAINST, "checksum commit digest hash revision", 12),
     Labeler("unit", _NUMBERS, AGAINST, "after", r"^ ?(?:[%€]\W|(?:bytes|eur|kg|km|ms|usd)\b)"),
 )

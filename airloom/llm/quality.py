@@ -67,7 +67,8 @@ def estimate_priors(paths: DataFrame) -> Priors:
         all_.path_squares - all_.host_squares - within * (all_.paths - all_.hosts),
         all_.n - all_.inner_crowding,
     )
-    from_below = within * (all_.hosts - 1) + of_paths * (all_.inner_crowding - all_.crowding / all_.n)
+    from_below = within * (all_.hosts - 1)
+    from_below += of_paths * (all_.inner_crowding - all_.crowding / all_.n)
     of_hosts = variance(
         all_.host_squares - all_.total**2 / all_.n - from_below,
         all_.n - all_.host_crowding / all_.n,

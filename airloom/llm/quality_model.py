@@ -122,7 +122,8 @@ def _telling_words(examples: DataFrame) -> np.ndarray:
         total, faulty = float((label >= 0).sum()), float((label > 0).sum())
         seen = F.col(f"{fault}_seen")
         excess = F.col(f"{fault}_faulty") * total - seen * faulty
-        chi_square = F.try_divide(total * excess**2, seen * (total - seen) * faulty * (total - faulty))
+        margins = seen * (total - seen) * faulty * (total - faulty)
+        chi_square = F.try_divide(total * excess**2, margins)
         telling = counts.where((excess > 0) & (chi_square >= _MIN_CHI_SQUARE))
         best = telling.orderBy(chi_square.desc(), "word").limit(_WORDS_PER_FAULT)
         chosen.update(row.word for row in best.collect())
@@ -160,13 +161,14 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has doc_id, quality (0 is junk) and optionally toxic. Null labels and labels without a
-    document are passed over, and of conflicting labels the worse one counts.
+    ``labels`` has doc_id, quality (0 is junk) and optionally toxic. Null labels and labels without
+    a document are passed over, and of conflicting labels the worse one counts.
     """
     examples = _labelled_sample(docs, labels, max_examples)
     lexicon = _telling_words(examples)
     schema = "doc_id long, junk int, toxic int, values array<double>"
-    table = map_batches(examples, partial(_example_rows, lexicon), schema).toArrow().sort_by("doc_id")
+    measured = map_batches(examples, partial(_example_rows, lexicon), schema)
+    table = measured.toArrow().sort_by("doc_id")
     if not len(table):
         return QualityModel(lexicon, None, {})
     values = table["values"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)

@@ -100,7 +100,8 @@ WITH RECURSIVE words AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total,
+        unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM words
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (

@@ -283,5 +283,6 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
     )
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>"
-    cut = map_batches(texts.join(stretches, "doc_id", "left"), _cut_out, f"{schema}, kept_bytes binary")
+    marked = texts.join(stretches, "doc_id", "left")
+    cut = map_batches(marked, _cut_out, f"{schema}, kept_bytes binary")
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))

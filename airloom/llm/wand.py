@@ -14,8 +14,8 @@ _SKIPS_PER_POSTING = 4
 class BlockMaxIndex:
     """Posting lists with an upper bound on the score per list, and per block of entries in it.
 
-    Postings must come in order of their entry. A cursor is then just a posting's number, and sorting
-    cursors sorts them by entry. One extra posting, ``end``, closes every list.
+    Postings must come in order of their entry. A cursor is then just a posting's number, and
+    sorting cursors sorts them by entry. One extra posting, ``end``, closes every list.
     """
 
     def __init__(self, entries: np.ndarray, terms: np.ndarray, scores: np.ndarray):

@@ -16,7 +16,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import batched, chain
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import regex
@@ -25,9 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.batches import PIECE_BYTES, Columns, map_batches, open_location, pieces
+from airloom.llm.batches import PIECE_BYTES, Columns, map_batches, pieces
 from airloom.llm.documents import id_of
 from airloom.storage import Files, materialize
+from airloom.task_files import Folder
 
 SUFFIX = ".warc.zst"
 DICTIONARY_BYTES = 112_640
@@ -103,7 +104,7 @@ def _train_dictionary(records: list[bytes], level: int) -> zstandard.ZstdCompres
 
 
 def _write_file(
-    folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]
+    uri: str, date: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     pages = (page for piece in pieces(batches, "payload") for page in piece.to_pylist())
     records = (
@@ -121,10 +122,9 @@ def _write_file(
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
     # A file gets its name only when complete, and a repeated task replaces it as a whole.
-    system, path = open_location(folder)
-    name = f"pages-{TaskContext.get().partitionId():06}{SUFFIX}"
-    draft = f"{path}/.{name}.{uuid.uuid4().hex}.open"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+    folder, name = Folder(uri), f"pages-{TaskContext.get().partitionId():06}{SUFFIX}"
+    draft = folder.path(f".{name}.{uuid.uuid4().hex}.open")
+    with folder.system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         file.write(_DICTIONARY_FRAME + struct.pack("<I", len(packed)) + packed)
         file.write(compressor.compress(_file_record(name, date)))
         entries = (
@@ -132,7 +132,7 @@ def _write_file(
             for record, *page in chain(held, records)
         )
         yield from (list(zip(*written)) for written in batched(entries, 10_000))
-    system.move(draft, f"{path}/{name}")
+    folder.system.move(draft, folder.path(name))
 
 
 def _record_id(page_id: Column, url: Column) -> Column:
@@ -152,7 +152,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     digests = pages.where(F.length("payload") >= min_revisit_bytes).drop("payload")
     digests = materialize(digests, "payload-digests")
-    originals = digests.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    original = F.max("page").alias("original")
+    originals = digests.groupBy("digest").agg(original, F.count("*").alias("n"))
     revisits = (
         digests.join(materialize(originals.where(F.col("n") > 1).drop("n"), "originals"), "digest")
         .where(F.col("page") != F.col("original"))
@@ -180,8 +181,8 @@ def write_archives(
     """Write a record per row to new files in ``folder``, and return their index.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the largest page_id (then URL;
-    null is least) is stored as a response, and the others as revisits of it. A null html is an empty
-    payload, and a missing URL is written as about:blank. A repeated row repeats its record.
+    null is least) is stored as a response, and the others as revisits of it. A null html is an
+    empty payload, and a missing URL is written as about:blank. A repeated row repeats its record.
 
     The index has page_id, url, record_type, file, offset and length, and is also stored in
     ``folder/_index``. A folder that already holds archives is an error and stays as it is.
@@ -242,19 +243,19 @@ def _parse_records(file: BinaryIO) -> Iterator[tuple]:
         yield int(page_id) if page_id else None, url, kind, *identity, digest, payload
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    held, size = [], 0
-    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-        system, path = open_location(uri)
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    folder, held, size = Folder(uri), [], 0
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        source = folder.system.open_input_file(folder.path(unquote(name)))
         try:
-            with io.BufferedReader(system.open_input_file(path), PIECE_BYTES) as file:
+            with io.BufferedReader(source, PIECE_BYTES) as file:
                 for record in _parse_records(file):
                     held.append(record)
                     if (size := size + 256 + len(record[-1] or b"")) >= 8 * PIECE_BYTES:
                         yield list(zip(*held))
                         held, size = [], 0
         except (ValueError, zstandard.ZstdError) as error:
-            raise ValueError(f"{uri} is damaged: {error}") from error
+            raise ValueError(f"{uri}/{name} is damaged: {error}") from error
     if held:
         yield list(zip(*held))
 
@@ -266,7 +267,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     SHA-1) and payload, which is null for a revisit. A damaged file is an error that names it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return map_batches(files.select(F.col("_metadata.file_path").alias("uri")), _read_files, _RECORDS)
+    read = partial(_read_files, Files(spark, folder).uri(folder))
+    return map_batches(files.select("_metadata.file_name"), read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:

@@ -113,7 +113,9 @@ def _hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
     return hashes
 
 
-def _split(symbols: np.ndarray, offsets: np.ndarray, scripts: np.ndarray, cuts: np.ndarray) -> Words:
+def _split(
+    symbols: np.ndarray, offsets: np.ndarray, scripts: np.ndarray, cuts: np.ndarray
+) -> Words:
     cuts[offsets[offsets < len(cuts)]] = True
     borders = np.flatnonzero(cuts)
     is_word = np.flatnonzero(scripts[borders] > 0)

@@ -2,7 +2,6 @@
 
 import math
 import random
-import re
 from itertools import pairwise
 
 import numpy as np
@@ -36,7 +35,8 @@ def numbered(items) -> list[int]:
 @repeatable
 @given(st.lists(st.integers(0, 2**62) | st.integers(0, 9)))
 def test_golomb_coding_gives_back_what_it_was_given(values):
-    assert golomb.decode(golomb.encode(np.array(sorted(values), np.int64))).tolist() == sorted(values)
+    code = golomb.encode(np.array(sorted(values), np.int64))
+    assert golomb.decode(code).tolist() == sorted(values)
 
 
 def test_golomb_coding_is_within_a_fifth_of_a_bit_of_the_entropy():
@@ -48,7 +48,7 @@ def test_golomb_coding_is_within_a_fifth_of_a_bit_of_the_entropy():
 @given(st.lists(st.none() | st.text("aAb\0É \t\n\v\xa0😀", max_size=30), min_size=2))
 def test_spaced_words_are_equal_exactly_where_their_hashes_are(texts):
     words = spaced_words(pa.array(texts, pa.string()).slice(1))
-    expected = [re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower()) for text in texts[1:]]
+    expected = [(text or "").encode().lower().split() for text in texts[1:]]
     assert words.counts.tolist() == list(map(len, expected))
     assert numbered(words.hashes.tolist()) == numbered(word for text in expected for word in text)
 
@@ -67,7 +67,7 @@ def test_pieces_hold_whole_rows_and_lose_none():
 
 
 @repeatable
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"ab" * 12, b"a"]), max_size=40), st.integers(1, 70))
+@given(st.lists(st.sampled_from([b"\0", b"\xff", b"ab" * 12, b"a"])), st.integers(1, 70))
 def test_deep_shallow_sorting_orders_suffixes_as_their_bytes(parts, depth):
     data = b"".join(parts)
     starts = np.arange(max(len(data) - depth + 1, 0))

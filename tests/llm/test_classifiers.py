@@ -38,7 +38,8 @@ def test_held_out_languages_of_the_sample_corpus(spark, sample_dir):
 
 
 def test_spans_follow_the_languages_of_a_mixed_text(spark, language_model):
-    parts = [(lang, " ".join(words(n, n, lang))) for lang, n in (("aa", 20), ("bb", 150), ("cc", 1))]
+    sizes = {"aa": 20, "bb": 150, "cc": 1}
+    parts = [(lang, " ".join(words(size, size, lang))) for lang, size in sizes.items()]
     text = "😀 " + ", ".join(part for _, part in parts)
     (found,) = records_of(identify_languages(documents(spark, [text]), language_model))
     assert [(span["lang"], text[span["start"] : span["end"]]) for span in found["spans"]] == parts
@@ -85,7 +86,7 @@ def test_junk_and_insults_are_learned_from_a_bounded_sample_of_labels(spark):
     labels = [(n, int(n % 8 > 1), int(n % 8 == 2) if n % 5 else None) for n in range(600)]
     docs, stray = table(spark, rows, DOCUMENTS), [(5000, 0, 1), (None, 0, 0), (603, None, None)]
     model = train_quality_model(docs, table(spark, labels + stray, LABELS), max_examples=400)
-    kept = {doc_id for (doc_id,) in rows_of(score_quality(docs, model).where("kept").select("doc_id"))}
+    kept = {row[0] for row in rows_of(score_quality(docs, model).where("kept"))}
     assert kept == {n for n in range(1200) if n % 8 > 2}
 
 
@@ -96,14 +97,15 @@ def test_the_priors_match_those_that_made_the_sites(spark):
             size = int(draw.integers(1, 200))
             good = float(draw.binomial(size, rate))
             paths.append((str(host), float(size), good, good))
-    priors = estimate_priors(table(spark, paths, "host string, n double, total double, squares double"))
+    schema = "host string, n double, total double, squares double"
+    priors = estimate_priors(table(spark, paths, schema))
     assert priors.mean == pytest.approx(0.7, abs=0.02)
     assert (priors.host_strength, priors.path_strength) == pytest.approx((10, 30), rel=0.15)
 
 
 def test_a_doubtful_document_follows_its_site_as_far_as_the_site_is_known(spark):
     draw = random.Random(2)
-    sites = {(f"host {n}", path): (60, n / 25 + draw.random() / 5) for n in range(20) for path in "ab"}
+    sites = {(str(n), path): (60, n / 25 + draw.random() / 5) for n in range(20) for path in "ab"}
     probed = {
         ("spam", "big"): (200, 0),
         ("spam", "new"): (0, 0),
@@ -117,7 +119,7 @@ def test_a_doubtful_document_follows_its_site_as_far_as_the_site_is_known(spark)
         for _ in range(size)
     ]
     judged = with_posteriors(table(spark, [*rows, *((*site, 0.5) for site in probed)], SCORES))
-    found = {(r["host"], r["path"]): r["posterior"] for r in records_of(judged.where("evidence = 0.5"))}
+    found = {row[:2]: row[-1] for row in rows_of(judged.where("evidence = 0.5"))}
     assert sorted(found, key=found.get) == list(probed)
     assert found["unseen", "a"] == pytest.approx(0.5) and 0.25 < found["tiny", "a"]
     assert found["spam", "big"] < 0.05 and found["fine", "big"] > 0.95
@@ -126,4 +128,5 @@ def test_a_doubtful_document_follows_its_site_as_far_as_the_site_is_known(spark)
 def test_hosts_and_sections_of_urls(spark):
     urls = ["HTTPS://me@Blog.Example.org:8/news/a?x=/y/", "//example.org/page", "no url", None]
     parts = documents(spark, urls).select(url_host(F.col("text")), url_section(F.col("text")))
-    assert_rows(parts, [("blog.example.org", "news"), ("example.org", ""), (None, ""), (None, None)])
+    expected = [("blog.example.org", "news"), ("example.org", ""), (None, ""), (None, None)]
+    assert_rows(parts, expected)

@@ -15,7 +15,8 @@ def test_an_item_is_found_at_every_place_in_a_document(spark, words_per_index):
     items = [(n, prose(f"item {n}", size)) for n, size in enumerate([4, 12, 32, 33, 64, 300] * 3)]
     texts = [f"{prose(n, n)} {items[n % 18][1]} {prose(-n, n % 3 * 70)}" for n in range(200)]
     docs = documents(spark, [*texts, *(prose(f"clean {n}", 500) for n in range(100))])
-    leaks = find_leaks(docs, split_items(table(spark, items, BENCHMARK)), words_per_index=words_per_index)
+    benchmark = split_items(table(spark, items, BENCHMARK))
+    leaks = find_leaks(docs, benchmark, words_per_index=words_per_index)
     assert_rows(leaks, [(n, n % 18, 1, 1, 1) for n in range(200)])
 
 

@@ -5,7 +5,6 @@ import random
 import re
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +36,11 @@ def test_the_exchange_suspects_all_repeats_and_few_others_even_if_rows_move(spar
     rows = spark.range(0, 30_000, 1, 5).select(
         "id", F.xxhash64(F.expr("CASE WHEN id % 3 = 0 THEN 0 ELSE id % 27000 END")).alias("hash")
     )
-    exchange = exchange_fingerprints(rows, lambda all_: (b["hash"].to_numpy() for b in all_), 30_000)
+
+    def hashes(batches):
+        return (batch["hash"].to_numpy() for batch in batches)
+
+    exchange = exchange_fingerprints(rows, hashes, 30_000)
 
     def suspects(batches):
         is_suspect = exchange.suspect_test()

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Iterable
 
 import pytest
 
@@ -19,7 +20,7 @@ def article(seed: int) -> list[str]:
     return [prose(seed, 5), *body[:1], *["As everyone knows."] * (seed % 2), *body[1:]]
 
 
-def each(tag: str, texts: list[str]) -> str:
+def each(tag: str, texts: Iterable[str]) -> str:
     return "".join(f"<{tag}>{text}</{tag.split()[0]}>" for text in texts)
 
 
@@ -27,7 +28,7 @@ def links(seed: object) -> str:
     return " ".join(f'<a href="/{word}">{word}</a>' for word in words(seed, 6))
 
 
-def with_telling_markup(seed: int, title: str, body: list[str]) -> str:
+def with_telling_markup(seed: int, title: str, *body: str) -> str:
     return f"""<!doctype html><title>{title}</title><script>if (a<b) s = "</p>"</script>
         <div class="page has-sidebar"><header><h1>The Site</h1><nav>{links(seed)}</nav></header>
         <div id="cookieNotice">{prose(-seed, 30)}</div><main><article>
@@ -37,7 +38,7 @@ def with_telling_markup(seed: int, title: str, body: list[str]) -> str:
         <aside>{prose(-seed, 90)}</aside><footer>&copy; The Site</footer></div>"""
 
 
-def with_meaningless_names(seed: int, title: str, body: list[str]) -> str:
+def with_meaningless_names(seed: int, title: str, *body: str) -> str:
     remarks = [each("p", [prose((seed, n), 4), prose((n, seed, 0), 30)]) for n in range(seed % 5)]
     return f"""<div class="a">{links(seed)}</div><div class="b">{prose("terms", 300)}</div>
         <div class="c"><h1>{title}</h1><div class="d">{each("p", body[:1])}
@@ -47,12 +48,12 @@ def with_meaningless_names(seed: int, title: str, body: list[str]) -> str:
         <div class="h">Page {seed} of the site</div>"""
 
 
-def as_a_table(seed: int, title: str, body: list[str]) -> str:
+def as_a_table(seed: int, title: str, *body: str) -> str:
     return f"""<form><table><tr><td>{links(seed)}<td><h1>{title}</h1>{each("div", body)}
         <tr><td>{prose("imprint", 200)}<td>Visitor {seed}</table></form>"""
 
 
-def without_any_names(seed: int, title: str, body: list[str]) -> str:
+def without_any_names(seed: int, title: str, *body: str) -> str:
     return f"""<div><h1>The Site</h1>{links(seed)}</div><div><h2>{title}</h2>{each("p", body)}</div>
         <div><h2>About us</h2><p>{prose("about", 250)}</p><p>Seen {seed} times</p></div>"""
 
@@ -61,18 +62,18 @@ def test_each_hosts_template_is_taken_off_its_pages(spark):
     sites = [with_telling_markup, with_meaningless_names, as_a_table, without_any_names]
     visits = [(site, f"https://{site.__name__}.example/{n}") for site in sites for n in range(20)]
     visits += [(with_telling_markup, url) for url in ("http://alone.example/", "no url", None)]
-    pages = [(n, url, site(n, article(n)[0], article(n)[1:])) for n, (site, url) in enumerate(visits)]
-    broken = [(900 + n, url, markup) for n, markup in enumerate([None, ""]) for _, url in visits[:80:20]]
+    pages = [(n, url, site(n, *article(n))) for n, (site, url) in enumerate(visits)]
+    pages += pages[:30] + [(900, url, markup) for markup in (None, "") for _, url in visits[::20]]
     assert_rows(
-        extract_articles(table(spark, pages + pages[:30] + broken, PAGES)),
-        [(n, url, "\n\n".join(article(n)) if markup else "") for n, url, markup in pages + pages[:30] + broken],
+        extract_articles(table(spark, pages, PAGES)),
+        [(n, url, "\n\n".join(article(n)) if markup else "") for n, url, markup in pages],
     )
 
 
 def test_a_host_that_shows_one_article_again_and_again_keeps_it(spark):
     versions = [[*article(2), *[f"Update {n}."] * (n % 2)] for n in range(12)]
     pages = [
-        (n, f"http://{host}.example/{n}", with_telling_markup(n, blocks[0], blocks[1:]))
+        (n, f"http://{host}.example/{n}", with_telling_markup(n, *blocks))
         for n, blocks in enumerate(versions)
         for host in ("all", n % 2)
     ]

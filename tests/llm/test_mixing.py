@@ -58,7 +58,8 @@ def test_where_targets_conflict_those_of_the_sources_win(spark, caplog):
 
 
 def test_a_tiny_source_is_not_repeated_without_end_and_an_empty_one_not_at_all(spark):
-    rows = [(1, "a b " * 500, None, "big"), *[(None, "a", None, "tiny")] * 2, (3, None, None, "none")]
+    tiny = (None, "a", None, "tiny")
+    rows = [(1, "a b " * 500, None, "big"), tiny, tiny, (3, None, None, "none")]
     plan = mixing_plan(table(spark, rows, DOCUMENTS), Mixture(sources=0.0))
     found = sorted(rows_of(plan.select("source", "n_tokens", "rate", "copies")))
     assert found[0][:3] == ("big", 1000, pytest.approx(0.2505))

@@ -15,15 +15,15 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ask_duckdb, documents, prose
 
 
-def passes_luhn(digits: str) -> bool:
+def is_card_number(digits: str) -> bool:
     weighted = "".join(str(int(d) * (1 + at % 2)) for at, d in enumerate(reversed(digits)))
-    return sum(map(int, weighted)) % 10 == 0
+    return 13 <= len(digits) <= 19 and sum(map(int, weighted)) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text, digits: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda text, digits: is_card_number(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text, digits: 9 <= len(digits) <= 15),
 }
 
@@ -37,16 +37,17 @@ def plain_base_spans(text: str) -> list[tuple]:
     ]
 
 
-FRAGMENTS = [*"a_@.-+ (\né٣😀019", "@b.c", "1.2.3", "256", "0255", "+1 555", "4111111111111111", "0000"]
+FRAGMENTS = [*"a_@.-+ (\né٣😀019", "@b.c", "1.2.3", "0255", "256", "+1 555", "4" + "1" * 15, "0000"]
 
 
 @settings(max_examples=3000, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=4, max_size=16).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
-    assert [span for span in candidate_spans(text) if span[0] in BASE_KINDS] == plain_base_spans(text)
+    found = [span for span in candidate_spans(text) if span[0] in BASE_KINDS]
+    assert found == plain_base_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1 ", "Ab ", "a=", "a1+", "f:", " dot "])
+@pytest.mark.parametrize("unit", [*"a1@", "1.", "a@", "+1 ", "Ab ", "a=", "a1+", "f:", " dot "])
 def test_monotonous_texts_take_linear_time(unit):
     assert "email" not in {kind for kind, *_ in candidate_spans(unit * 200_000 + "é 1 @")}
 
@@ -70,7 +71,8 @@ def test_expectation_maximisation_finds_out_which_labeler_is_guessing():
     posterior, reliability = pii.estimate_labelers(patterns, counts, np.arange(4) < 3)
     assert reliability == pytest.approx([0.96, 0.94, 0.4, 0.98], abs=0.07)
     by_majority = fired @ [1, 1, 1, -1] > 0
-    assert np.mean((posterior[pattern_of] > 0.5) != is_personal) < np.mean(by_majority != is_personal) / 2
+    by_model = posterior[pattern_of] > 0.5
+    assert np.mean(by_model != is_personal) < np.mean(by_majority != is_personal) / 2
 
 
 HIDDEN = {

@@ -31,8 +31,9 @@ TABLES = {
     "benchmark": [(1, ITEM), (2, None)],
 }
 WORKING_NAMES = """
-    hash content document is_suspect kept score spans host path rate copies draw topic n_tokens bucket
-    start end node parent label terms payload digest page classes slots given_id item_id quality toxic
+    hash content document is_suspect kept score spans host path rate copies draw topic n_tokens
+    bucket start end node parent label terms payload digest page classes slots given_id item_id
+    quality toxic
 """.split()
 QUERIES = {
     queries.personal_data: "documents",

@@ -31,7 +31,8 @@ def test_odd_pages_come_back_from_their_archives(spark, tmp_path):
     repeats = [ODD_PAGES[0], ODD_PAGES[1], (None, *ODD_PAGES[0][1:])]
     warc.write_archives(table(spark, ODD_PAGES + repeats, PAGES), folder)
     escaped = [(2, "about:blank", ""), (3, "http://c.example/a%20b%0D%0AWARC-Type:%20forged", "")]
-    assert_rows(warc.read_pages(spark, folder), [*ODD_PAGES[:2], *escaped, *ODD_PAGES[4:], *repeats])
+    expected = [*ODD_PAGES[:2], *escaped, *ODD_PAGES[4:], *repeats]
+    assert_rows(warc.read_pages(spark, folder), expected)
     with pytest.raises(FileExistsError):
         warc.write_archives(table(spark, SITE, PAGES), folder)
 
@@ -41,8 +42,10 @@ def test_equal_payloads_revisit_the_largest_page_id(spark, tmp_path):
     for page_id, _, markup in ODD_PAGES:
         payload, original = (markup or "").encode(), {1: 7, 2: 3}.get(page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
-    assert_rows(queries.warc_round_trip(spark, write_corpus(spark, tmp_path, pages=ODD_PAGES)), expected)
+        kind = "revisit" if original else "response"
+        expected.append((page_id, len(payload), digest, kind, original))
+    tables = write_corpus(spark, tmp_path, pages=ODD_PAGES)
+    assert_rows(queries.warc_round_trip(spark, tables), expected)
 
 
 def test_small_payloads_can_be_stored_again(spark, tmp_path):
@@ -52,7 +55,8 @@ def test_small_payloads_can_be_stored_again(spark, tmp_path):
 
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tmp_path):
     noon = datetime.datetime(2024, 3, 1, 12, tzinfo=datetime.UTC)
-    index = warc.write_archives(table(spark, SITE, PAGES).coalesce(1), str(tmp_path), captured_at=noon)
+    pages = table(spark, SITE, PAGES).coalesce(1)
+    index = warc.write_archives(pages, str(tmp_path), captured_at=noon)
     (path,) = tmp_path.glob("*.warc.zst")
     content = path.read_bytes()
     magic, size = struct.unpack_from("<II", content)
