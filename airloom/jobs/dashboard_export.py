@@ -62,7 +62,7 @@ def run(
 
     Beside dashboard_data, OUTPUT gets series, spikes, category_shares and correlation_matrix. With
     FORECASTS it also gets predictions, as Parquet; a rerun without them leaves that table empty.
-    FORECASTS are the predictions of forecast-training or of model-scoring, or a table of model runs.
+    FORECASTS are the predictions of forecast-training or model-scoring, or a table of model runs.
     """
     supplied = None if forecasts is None else read_forecasts(spark, forecasts)
     export(read_features(spark, features, input_format), supplied, output, file_format)

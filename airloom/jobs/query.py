@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +17,22 @@ Query = Callable[[SparkSession, str], DataFrame]
 _QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions ``(spark, data_dir) -> DataFrame`` of ``airloom.plans``."""
-    names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The modules' public functions ``(spark, data_dir) -> DataFrame``."""
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__annotations__ == _QUERY_SIGNATURE and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """The queries of ``airloom.plans``."""
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return queries_in(*map(importlib.import_module, names))
+
+
 def run(
     spark: SparkSession,
     name: str,

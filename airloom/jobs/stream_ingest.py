@@ -25,7 +25,8 @@ def run(
     adds the column written_in.
     """
     feed = LineSource(spark, source, output, files_per_batch)
-    return feed.run(ingest(feed.lines, output, file_format, watermark_minutes, number_batches), every)
+    stream = ingest(feed.lines, output, file_format, watermark_minutes, number_batches)
+    return feed.run(stream, every)
 
 
 if __name__ == "__main__":

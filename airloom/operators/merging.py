@@ -53,8 +53,8 @@ def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
     rows = reduce(DataFrame.union, named).dropna(subset="ts").withColumns(finite_measures())
 
     def per_source(column: str) -> Column:
-        greatest = (F.max(F.when(F.col("source") == name, F.col(column))) for name in sorted(sources))
-        return F.array(*greatest)
+        values = (F.when(F.col("source") == name, F.col(column)) for name in sorted(sources))
+        return F.array(*map(F.max, values))
 
     conflicts = (F.array_min(per_source(name)) < F.max(name) for name in MEASURES)
     return rows.groupBy(*READING_KEY).agg(

@@ -35,7 +35,7 @@ def write_line_files(
     Each task writes one range of time, into subfolders ``range=N/part=N`` with padded numbers.
     """
     if lines_per_file < 1 or not 1 <= files_per_folder <= FILES_PER_FOLDER:
-        raise ValueError(f"A file takes at least one line, and a folder 1 to {FILES_PER_FOLDER} files")
+        raise ValueError(f"A file takes 1 line or more, and a folder 1 to {FILES_PER_FOLDER} files")
     stored = materialize(readings, "line-readings")
     line_count = stored.count() * len(METRICS)
     cores = readings.sparkSession.sparkContext.defaultParallelism

@@ -29,6 +29,6 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
         )
     run = ", run_id bigint" if "run_id" in names else ""
     schema = f"ts timestamp, region string, {prediction} double{run}"
-    rows = read_csv_by_name(spark, path, schema) if is_csv else spark.read.load(path, "parquet", schema)
+    rows = (read_csv_by_name if is_csv else read_table)(spark, path, schema)
     run_id = F.col("run_id") if run else F.lit(1).cast("long")
     return rows.select(run_id.alias("run_id"), *READING_KEY, F.col(prediction).alias("prediction"))

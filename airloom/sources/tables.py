@@ -51,7 +51,9 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return [name.strip() for name in spark.read.csv(path, header=True, escape='"').columns]
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: str, **options: str | None) -> DataFrame:
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: str, **options: str | None
+) -> DataFrame:
     """The columns of ``schema``, wherever the header has them. An absent one is a ValueError.
 
     ``options`` replace those that fit the library's own files; None stands for Spark's default.

@@ -52,9 +52,9 @@ def file_handoff(
     """Append the lines of new files to ``{folder}/raw_lines``, then move them to ``processed``.
 
     The result is a ledger with one row per file that had a line that is not blank. Tasks move the
-    files once their batch is stored, and a batch that is seen again just finishes its moves. Spark's
-    own ``cleanSource`` would leave the last batch's files pending until more arrive. File names must
-    not be used twice.
+    files once their batch is stored, and a batch that is seen again just finishes its moves.
+    Spark's own ``cleanSource`` would leave the last batch's files pending until more arrive. File
+    names must not be used twice.
     """
     backlog = Backlog(spark, pending, f"{folder}/queue", files_per_batch)
     move_files = partial(_move_files, backlog.uri, Files(spark, processed).uri(processed))

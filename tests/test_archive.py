@@ -107,7 +107,8 @@ def test_a_sync_opens_only_what_is_new_and_keeps_what_has_landed(spark, bucket):
             ("1", 2, "damaged", 0, None, None),
         ],
     )
-    assert_rows(spark.read.parquet(str(bucket.with_name("out") / "landing")).drop("version"), LANDED)
+    landing = spark.read.parquet(str(bucket.with_name("out") / "landing"))
+    assert_rows(landing.drop("version"), LANDED)
 
 
 def test_backfill_has_one_reading_per_instant_and_region(spark, tables, tmp_path):

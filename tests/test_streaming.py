@@ -232,7 +232,7 @@ def test_both_borders_of_the_watermark_are_exact_to_the_microsecond(spark, inbox
 
 def test_a_replay_with_restarts_tells_after_which_delivery_a_reading_showed(frame, output):
     hours = {1: (0, 1), 2: (1,), 5: (3,)}
-    lines = [(0, delivery, 0, f"{at(h)},Alder,PM2.5,1") for delivery in hours for h in hours[delivery]]
+    lines = [(0, number, 0, f"{at(h)},Alder,PM2.5,1") for number in hours for h in hours[number]]
     feed = FeedReplay(frame(lines, schemas.SENSOR_LINES))
     written = feed.run_with_restarts(ingest(feed.lines, str(output)))
     assert_rows(written.select("ts", "written_after"), [(at(0), 1), (at(1), 5)])

@@ -1,7 +1,6 @@
 """Queries on a few made-up rows, with results that were worked out by hand."""
 
 import datetime
-import math
 
 import pytest
 
@@ -92,7 +91,7 @@ def test_a_sensor_is_stuck_from_six_equal_points(ask):
 
 def test_days_with_few_or_no_values_are_unrated(ask):
     days = [[50] * 18, [101] * 24, [10] * 17 + [None], [None] * 24, [NAN]]
-    points = [(24 * day + hour, v) for day, values in enumerate(days) for hour, v in enumerate(values)]
+    points = [point for day, values in enumerate(days) for point in enumerate(values, 24 * day)]
     assert_rows(
         ask(summaries.monthly_category_days, readings=series("A", *points)),
         [("A", datetime.date(2024, 3, 1), 1, 0, 1, 3, 101)],
@@ -100,7 +99,8 @@ def test_days_with_few_or_no_values_are_unrated(ask):
 
 
 def test_the_file_report_has_a_row_for_an_export_without_data(ask):
-    data = ["01/03/2024;02.00.00;1,5;2;3", "01/03/2024;03.00.00;-200;2;3", "31/02/2024;02.00.00;1;2;3"]
+    kept = "01/03/2024;02.00.00;1,5;2;3"
+    data = [kept, kept.replace("1,5", "-200"), kept.replace("01/03", "31/02")]
     files = {1: [STATION_HEADER, *data], 2: [STATION_HEADER], 3: ["Date;Time", data[0]]}
     lines = [(file, no, "A", line) for file in files for no, line in enumerate(files[file], 1)]
     assert_rows(
@@ -135,7 +135,7 @@ def test_the_envelope_keeps_each_slots_extremes(ask):
 
 
 def test_each_region_is_cleaned_by_its_own_statistics(ask):
-    """In B, 160 lies 3.75 deviations of 40 from the mean of 10. What is left has a deviation of 2.5."""
+    """In B, 160 lies 3.75 deviations of 40 from the mean of 10. Then the deviation is 2.5."""
     readings = series("A", (0, 500), (1, None), (2, 520)) + series("B", *[(0, 0)] * 15, (1, 160))
     cleaned = ask(cleaning.clean_by_region, readings=readings + series(None, (0, 9)))
     assert_rows(
@@ -167,7 +167,7 @@ def test_a_stuck_side_has_no_correlation(ask):
 
 
 def test_a_regions_peaks_are_points_and_ties_go_by_time(ask):
-    readings = series("A", *((hour, 5) for hour in range(12)), (11, 9), (11, 8)) + series("B", (0, 1))
+    readings = series("A", *enumerate([5] * 12), (11, 9), (11, 8)) + series("B", (0, 1))
     level = [("A", hour + 2, at(hour), 5) for hour in range(9)]
     assert_rows(
         ask(summaries.region_peak_intervals, readings=readings),
@@ -177,7 +177,8 @@ def test_a_regions_peaks_are_points_and_ties_go_by_time(ask):
 
 def test_feed_quality_tells_repeats_from_conflicts(ask):
     first = ["PM2.5,1", "PM2.5,1.0", "temperature,2", "temperature,3", "humidity,4"]
-    lines = [*(f"{at(0)},A,{rest}" for rest in first), f"{at(1)},A,ozone,1", f"{at(1)},,PM2.5,", "x,A"]
+    unusable = [f"{at(1)},A,ozone,1", f"{at(1)},,PM2.5,", "x,A"]
+    lines = [f"{at(0)},A,{rest}" for rest in first] + unusable
     assert_rows(
         ask(feed.feed_quality_by_region, sensor_lines=delivered(lines)),
         [("A", 6, 1, 2, 1, 2, 1), (None, 1, 1, 0, 0, 1, 1)],
@@ -187,7 +188,8 @@ def test_feed_quality_tells_repeats_from_conflicts(ask):
 def test_skill_compares_the_newest_run_with_the_previous_point(ask):
     readings = series("A", (0, 10), (1, 14), (5, 18)) + series(None, (0, 3), (1, 3))
     guesses = [(1, 0, 99), (1, 1, 50), (2, 1, 15), (2, 1, 2), (2, 5, 17), (3, 5, NAN)]
-    forecasts = [*((run, at(hour), "A", value) for run, hour, value in guesses), (1, at(1), None, 5)]
+    forecasts = [(run, at(hour), "A", value) for run, hour, value in guesses]
+    forecasts.append((1, at(1), None, 5))
     assert_rows(
         ask(dashboard.forecast_skill_by_region, readings=readings, forecasts=forecasts),
         [("A", 2, 1, 4, 0.75), (None, 1, 2, 0, None)],
