@@ -84,6 +84,19 @@ def _hub_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _merge_hubs(members: DataFrame) -> DataFrame:
+    """Rename each hub after the least hash among its members, and drop hubs of one document.
+
+    A large family has a few hubs with nearly the same members, and these mostly become one. All
+    hubs that merge share a document, so there are no more of them than a prefix has terms.
+    """
+    least = F.min(F.xxhash64("doc_id"))
+    names = members.groupBy("hub").agg(least.alias("name"), F.count("*").alias("n"))
+    names = materialize(names.where(F.col("n") > 1), "hub-names")
+    renamed = members.join(names, "hub").select(F.col("name").alias("hub"), "doc_id", "weight")
+    return renamed.distinct()
+
+
 def _block(blocks: str, *seed: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "hub", *seed), F.col(blocks))
 
@@ -156,10 +169,9 @@ def _components(sketches: DataFrame, minhash: MinHash, block_size: int) -> DataF
         .drop("set_digest")
     )
     members = materialize(_hub_members(originals, minhash), "members")
-    hubs = members.groupBy("hub").agg(
-        F.ceil(F.sum("weight") / block_size).alias("blocks"), F.count("*").alias("documents")
-    )
-    hubs = materialize(hubs.where(F.col("documents") > 1), "hubs")
+    members = materialize(_merge_hubs(members), "members")
+    blocks = F.ceil(F.sum("weight") / block_size).alias("blocks")
+    hubs = materialize(members.groupBy("hub").agg(blocks), "hubs")
     links = _links(_first_tiles(members.join(hubs, "hub")), sketches, minhash)
     parents = smallest_reachable(links.unionByName(copies))
 
