@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,18 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
+def map_groups(
+    groups: GroupedData, task: Callable[[pa.RecordBatch], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for a task that takes each group, of bounded size, as one batch."""
+
+    def run(group: pa.Table) -> pa.Table:
+        return task(pa.concat_batches(group.to_batches()))
+
+    run.__name__ = getattr(task, "func", task).__name__
+    return groups.applyInArrow(run, schema)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between them."""
     binary = texts.cast(pa.large_binary()).fill_null(b"")
@@ -65,5 +77,11 @@ def lists(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def binaries(sizes: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """One byte string per size, cut from ``data`` in order."""
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -18,15 +18,17 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from airloom.llm.arrays import changes, offsets_of, positions_in
-from airloom.llm.batches import Columns, map_batches
-from airloom.llm.golomb import decode, encode
+from airloom.llm.arrays import changes, offsets_of, positions_in, ranges
+from airloom.llm.batches import Columns, binaries, map_batches, map_groups, pieces, utf8
+from airloom.llm.golomb import MAX_VALUE, decode, encode
 from airloom.storage import Files, scratch_folder
 from airloom.task_files import Folder
 
 FINGERPRINTS_PER_OWNER = 1_000_000
 FALSE_SUSPECT_RATE = 1 / 256
 
+_CODED_AT_ONCE = 1 << 18
+
 Hasher = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
@@ -42,12 +44,12 @@ class Exchange:
         whole_range = np.uint64(self.owners * self.range_per_owner)
         return (hashes.view(np.uint64) % whole_range).view(np.int64)
 
-    def _mail(self, box: str) -> dict[int, bytes]:
+    def _mail(self, box: str) -> pa.Table:
         folder, name = Folder(self.folder), f"{box}/sender={TaskContext.get().partitionId()}"
         if not folder.has(name):
-            return {}
+            return pa.table({"owner": [], "body": []})
         mail = pq.read_table(folder.path(name), filesystem=folder.system, use_threads=False)
-        return dict(zip(mail["owner"].to_pylist(), mail["body"].to_pylist()))
+        return mail.sort_by("owner")
 
     def suspect_test(self) -> Callable[[np.ndarray], np.ndarray]:
         """For use in a task: a test of whether hashes may occur more than once in the table.
@@ -55,15 +57,23 @@ class Exchange:
         Only a fingerprint that this partition sent, and that its owner saw once, is cleared. If
         rows have moved between partitions since, more become suspects and no repeat is missed.
         """
-        sent, single = self._mail("messages"), [np.empty(0, np.int64)]
-        for owner, bitmap in sorted(self._mail("replies").items()):
-            values = decode(sent[owner]) + owner * self.range_per_owner
-            is_repeated = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(values))
+        mail = self._mail("messages").append_column("bitmap", self._mail("replies")["body"])
+        single = [np.empty(0, np.int64)]
+        for piece in pieces(mail.to_batches(), "body"):
+            values, counts = decode(piece["body"])
+            values += np.repeat(piece["owner"].to_numpy() * self.range_per_owner, counts)
+            is_repeated = np.unpackbits(utf8(piece["bitmap"])[0])[_bitmap_layout(counts)[1]]
             single.append(values[is_repeated == 0])
         cleared = np.concatenate(single)
         return lambda hashes: positions_in(cleared, self.fingerprints(hashes)) < 0
 
 
+def _bitmap_layout(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each message's bitmap, and each fingerprint's bit if they lie end to end."""
+    sizes = (counts + 7) // 8
+    return sizes, ranges(8 * offsets_of(sizes)[:-1], counts)
+
+
 def _at_most_twice(values: np.ndarray) -> np.ndarray:
     """Sort, and keep two copies of a value at most: they say all that the owner needs to know."""
     values.sort()
@@ -75,20 +85,19 @@ def _send(
 ) -> Iterator[Columns]:
     parts = (_at_most_twice(exchange.fingerprints(hashes)) for hashes in hasher(batches))
     values = _at_most_twice(np.concatenate([np.empty(0, np.int64), *parts]))
-    firsts = np.flatnonzero(changes(values // exchange.range_per_owner))
-    bodies = [encode(part % exchange.range_per_owner) for part in np.split(values, firsts)[1:]]
-    senders = [TaskContext.get().partitionId()] * len(bodies)
-    yield senders, values[firsts] // exchange.range_per_owner, bodies
+    span, sender = exchange.range_per_owner, TaskContext.get().partitionId()
+    for part in np.split(values, np.searchsorted(values, values[::_CODED_AT_ONCE] // span * span)):
+        owners, counts = np.unique(part // span, return_counts=True)
+        yield np.full(len(owners), sender), owners, encode(part % span, counts)
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    received = [decode(body) for body in messages["body"].to_pylist()]
-    values = np.concatenate(received)
-    ordered = np.sort(values)
-    is_repeated = positions_in(ordered[~changes(ordered)], values) >= 0
-    cuts = offsets_of([len(part) for part in received])[1:-1]
-    bitmaps = [np.packbits(flags).tobytes() for flags in np.split(is_repeated, cuts)]
-    return messages.drop_columns("body").append_column("body", pa.array(bitmaps, pa.binary()))
+def _answer(messages: pa.RecordBatch) -> pa.Table:
+    values, counts = decode(messages["body"])
+    ordered, (sizes, places) = np.sort(values), _bitmap_layout(counts)
+    is_repeated = np.zeros(8 * sizes.sum(), bool)
+    is_repeated[places] = positions_in(ordered[~changes(ordered)], values) >= 0
+    bitmaps = binaries(sizes, np.packbits(is_repeated))
+    return pa.table(messages.drop_columns("body").append_column("body", bitmaps))
 
 
 def exchange_fingerprints(
@@ -103,13 +112,13 @@ def exchange_fingerprints(
     spark = rows.sparkSession
     folder = scratch_folder(spark, "fingerprints")
     owners = max(spark.sparkContext.defaultParallelism, expected // FINGERPRINTS_PER_OWNER)
-    range_per_owner = math.ceil(max(expected, 1) / false_rate / owners)
-    exchange = Exchange(Files(spark, folder).uri(folder), owners, range_per_owner)
+    whole_range = min(max(expected, 1) / false_rate, MAX_VALUE)
+    exchange = Exchange(Files(spark, folder).uri(folder), owners, math.ceil(whole_range / owners))
 
     schema = "sender int, owner long, body binary"
     messages = map_batches(rows, partial(_send, exchange, hasher), schema)
     messages.write.partitionBy("sender").parquet(f"{folder}/messages")
     stored = spark.read.schema(schema).parquet(f"{folder}/messages")
-    replies = stored.groupBy("owner").applyInArrow(_answer, schema)
+    replies = map_groups(stored.groupBy("owner"), _answer, schema)
     replies.repartition("sender").write.partitionBy("sender").parquet(f"{folder}/replies")
     return exchange

@@ -1,36 +1,62 @@
-"""Golomb coding of sorted numbers, with a power of two as the divisor (Rice's variant).
+"""Golomb coding of sorted lists, with a power of two as the divisor (Rice's variant).
 
-Each gap is split into a quotient, written in unary, and a remainder of fixed width. All the
-remainders come first and all the quotients after them, so that both can be read as arrays.
+Each gap is split into a quotient, written in unary, and a remainder of fixed width. A code starts
+with that width and the list's length. All remainders follow, and from the next whole byte all
+quotients, so that any number of lists can be coded at once as arrays.
 """
 
-import math
-import struct
-
 import numpy as np
-
-_HEADER = "<IB"
-
-
-def encode(ordered: np.ndarray) -> bytes:
-    """Pack ascending non-negative numbers into about log2(mean gap) + 1.5 bits each."""
-    if not len(ordered):
-        return struct.pack(_HEADER, 0, 0)
-    gaps = np.diff(ordered, prepend=0)
-    width = round(math.log2(max(1.0, math.log(2) * int(ordered[-1]) / len(ordered))))
-    bits = np.unpackbits(gaps.astype(">u8").view(np.uint8)).reshape(-1, 64)
-    stops = np.cumsum((gaps >> width) + 1) - 1
-    unary = np.zeros(stops[-1] + 1, np.uint8)
-    unary[stops] = 1
-    body = np.packbits(np.concatenate([bits[:, 64 - width :].ravel(), unary]))
-    return struct.pack(_HEADER, len(ordered), width) + body.tobytes()
-
-
-def decode(code: bytes) -> np.ndarray:
-    count, width = struct.unpack_from(_HEADER, code)
-    body = np.unpackbits(np.frombuffer(code, np.uint8, offset=struct.calcsize(_HEADER)))
-    bits = np.zeros((count, 64), np.uint8)
-    bits[:, 64 - width :] = body[: count * width].reshape(count, width)
-    remainders = np.packbits(bits).view(">u8").astype(np.int64)
-    quotients = np.diff(np.flatnonzero(body[count * width :]), prepend=-1) - 1
-    return np.cumsum((quotients << width) | remainders)
+import pyarrow as pa
+
+from airloom.llm.arrays import ByteReader, offsets_of, owners_of, ranges
+from airloom.llm.batches import binaries, utf8
+
+MAX_VALUE = 2**56
+
+_HEADER_BYTES = 5
+
+
+def _running_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    totals = offsets_of(values)
+    return totals[1:] - np.repeat(totals[offsets_of(counts)[:-1]], counts)
+
+
+def encode(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Pack non-empty ascending lists, laid end to end, into log2(mean gap) + 1.5 bits a value."""
+    offsets, owner = offsets_of(counts), owners_of(counts)
+    gaps = np.diff(values, prepend=0)
+    gaps[offsets[:-1]] = values[offsets[:-1]]
+    width = round(np.log2(max(1.0, np.log(2) * gaps.sum(dtype=float) / max(len(gaps), 1))))
+    stops = _running_sums((gaps >> width) + 1, counts) - 1
+    unary_from = _HEADER_BYTES + (counts * width + 7) // 8
+    sizes = unary_from + stops[offsets[1:] - 1] // 8 + 1
+    starts = offsets_of(sizes)[:-1]
+
+    bits = np.zeros(8 * sizes.sum(), np.uint8)
+    bits[8 * (starts + unary_from)[owner] + stops] = 1
+    places = 8 * (starts + _HEADER_BYTES)[owner] + width * ranges(0, counts)
+    for bit in range(width):
+        bits[bit:][places] = (gaps >> (width - 1 - bit)) & 1
+    code = np.packbits(bits)
+    headers = (counts << 8 | width).astype(">u8").view(np.uint8).reshape(-1, 8)
+    code[starts[:, None] + np.arange(_HEADER_BYTES)] = headers[:, -_HEADER_BYTES:]
+    return binaries(sizes, code)
+
+
+def decode(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and counts that were coded, in one call of ``encode`` or in several."""
+    code, offsets = utf8(codes)
+    reader, starts = ByteReader(code), offsets[:-1]
+    headers = (reader.read(starts, 8) >> np.uint64(64 - 8 * _HEADER_BYTES)).view(np.int64)
+    counts, widths = headers >> 8, headers & 0xFF
+    owner, number = owners_of(counts), ranges(0, counts)
+
+    width = widths[owner]
+    places = 8 * (starts + _HEADER_BYTES)[owner] + width * number
+    around = reader.read(places >> 3, 8).view(np.int64)
+    remainders = around >> (64 - width - (places & 7)) & ((1 << width) - 1)
+    unary_starts = starts + _HEADER_BYTES + (counts * widths + 7) // 8
+    unary_sizes = offsets[1:] - unary_starts
+    stops = np.flatnonzero(np.unpackbits(code[ranges(unary_starts, unary_sizes)]).view(bool))
+    quotient_sums = stops - 8 * offsets_of(unary_sizes)[owner] - number
+    return (quotient_sums << width) + _running_sums(remainders, counts), counts

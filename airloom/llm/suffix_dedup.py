@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.arrays import ByteReader, changes, mix, offsets_of, owners_of, ranges, sums
-from airloom.llm.batches import Columns, lists, map_batches, numbers, pieces, structs, utf8
+from airloom.llm.batches import (
+    Columns,
+    binaries,
+    lists,
+    map_batches,
+    numbers,
+    pieces,
+    structs,
+    utf8,
+)
 from airloom.llm.deep_shallow import suffix_ranks
 from airloom.llm.documents import id_of
 from airloom.llm.fingerprints import Exchange, exchange_fingerprints
@@ -137,10 +146,7 @@ def _block_runs(block: pa.RecordBatch, width: int, is_suspect) -> Iterator[Colum
     distinct = earliest(_Runs(*map(np.concatenate, zip(*found))))
     for at in range(0, len(distinct.row), _RUNS_PER_BATCH):
         runs = distinct.take(slice(at, at + _RUNS_PER_BATCH))
-        buffers = offsets_of(runs.size).astype(np.int32), data[ranges(runs.start, runs.size)]
-        content = pa.Array.from_buffers(
-            pa.binary(), len(runs.row), [None, *map(pa.py_buffer, buffers)]
-        )
+        content = binaries(runs.size, data[ranges(runs.start, runs.size)])
         starts = runs.start - offsets[runs.row]
         yield doc_ids[runs.row], starts, starts + runs.size, runs.bucket, runs.lead, content
     stretches = list(map(np.concatenate, zip(*repeats)))
@@ -254,9 +260,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         lengths = np.diff(cuts.ravel(), prepend=0, append=len(data))
         remaining = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
         counts = np.bincount(rows, minlength=len(piece))
-        kept_offsets = offsets_of(sizes - sums(ends - starts, offsets_of(counts))).astype(np.int32)
-        buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(remaining)]
-        kept = pa.Array.from_buffers(pa.binary(), len(piece), buffers)
+        kept = binaries(sizes - sums(ends - starts, offsets_of(counts)), remaining)
         yield piece["doc_id"], sizes, lists(counts, structs(start=starts, end=ends)), kept
 
 

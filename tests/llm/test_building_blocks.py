@@ -33,15 +33,21 @@ def numbered(items) -> list[int]:
 
 
 @repeatable
-@given(st.lists(st.integers(0, 2**62) | st.integers(0, 9)))
-def test_golomb_coding_gives_back_what_it_was_given(values):
-    code = golomb.encode(np.array(sorted(values), np.int64))
-    assert golomb.decode(code).tolist() == sorted(values)
+@given(st.lists(st.lists(st.integers(0, golomb.MAX_VALUE) | st.integers(0, 9), min_size=1)))
+def test_golomb_coding_gives_back_what_it_was_given(lists):
+    def coded(some: list[list[int]]) -> pa.Array:
+        values = np.array([value for part in some for value in sorted(part)], np.int64)
+        return golomb.encode(values, np.array([*map(len, some)], np.int64))
+
+    values, counts = golomb.decode(pa.concat_arrays([coded(lists[:1]), coded(lists[1:])]))
+    assert counts.tolist() == [*map(len, lists)]
+    assert values.tolist() == [value for part in lists for value in sorted(part)]
 
 
 def test_golomb_coding_is_within_a_fifth_of_a_bit_of_the_entropy():
     values = np.sort(np.random.default_rng(1).integers(0, 10**8, 10_000))
-    assert 8 * len(golomb.encode(values)) / len(values) < math.log2(math.e * 10**4) + 0.2
+    (code,) = golomb.encode(values, np.array([len(values)])).to_pylist()
+    assert 8 * len(code) / len(values) < math.log2(math.e * 10**4) + 0.2
 
 
 @repeatable
