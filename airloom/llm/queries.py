@@ -22,10 +22,17 @@ from airloom.llm.suffix_dedup import remove_repeats
 from airloom.sources.tables import table_path
 from airloom.storage import materialize, scratch_folder
 
+_KEYS_OF_TEXTS = {"documents": "doc_id", "pages": "page_id"}
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read documents, pages, labels or benchmark with whatever columns they have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read documents, pages, labels or benchmark with whatever columns they have.
+
+    Texts are much work for their size, so a table of them in few parts is spread over all cores.
+    """
+    rows = spark.read.parquet(table_path(data_dir, name))
+    cores, key = spark.sparkContext.defaultParallelism, _KEYS_OF_TEXTS.get(name)
+    return rows.repartition(cores, key) if key and rows.rdd.getNumPartitions() < cores else rows
 
 
 def _spans_of(*kinds: str) -> Column:
