@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.operators.joins import join_null_safe
 from airloom.storage import materialize
 
 
@@ -15,24 +16,21 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     rounds. A node's neighbours are never gathered, so one component may hold most of the graph.
     """
     links = materialize(links.select("node", "parent"), "links")
+    is_hook = F.col("parent") == F.col("hook")
+    ends = (
+        F.when(is_hook, F.col("node")).otherwise(F.col("hook")),
+        F.coalesce("grandparent", "parent"),
+    )
     while True:
-        hooks = materialize(links.groupBy("node").agg(F.min("parent").alias("hook")), "hooks")
-        above = hooks.select(F.col("node").alias("parent"), F.col("hook").alias("grandparent"))
-        is_hook = F.col("parent") == F.col("hook")
-        ends = (
-            F.when(is_hook, F.col("node")).otherwise(F.col("hook")),
-            F.coalesce("grandparent", "parent"),
-        )
-        moved = (
-            links.join(hooks, "node")
-            .join(above, "parent", "left")
-            .select(
-                F.greatest(*ends).alias("node"),
-                F.least(*ends).alias("parent"),
-                (~is_hook | F.col("grandparent").isNotNull()).alias("has_moved"),
-            )
+        hooks = links.groupBy("node").agg(F.min("parent").alias("hook"))
+        hooked = join_null_safe(links, hooks, ["node"], "inner")
+        above = hooks.toDF("parent", "grandparent")
+        moved = join_null_safe(hooked, above, ["parent"], "left").select(
+            F.greatest(*ends).alias("node"),
+            F.least(*ends).alias("parent"),
+            (~is_hook | F.col("grandparent").isNotNull()).alias("has_moved"),
         )
         moved = materialize(moved, "links")
         if moved.where("has_moved").isEmpty():
-            return hooks.withColumnRenamed("hook", "parent")
+            return materialize(hooks.toDF("node", "parent"), "parents")
         links = moved.where(F.col("node") != F.col("parent")).drop("has_moved")

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -34,7 +35,11 @@ class MinHash:
         if not 0 < self.similarity <= 1 or self.min_collisions < 1:
             raise ValueError("The similarity is above 1, or too low for so few coordinates")
 
-    @property
+    @cached_property
+    def exact_similarity(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator(10**6)
+
+    @cached_property
     def min_collisions(self) -> int:
         """The match threshold: in how many coordinates a pair must agree to be compared in full."""
         size, hit = self.coordinates, self.similarity
@@ -102,7 +107,7 @@ class _ShingleSets:
         shingles, self._offsets = minhash.shingle_sets(texts)
         self._numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
         self._sizes, self._marks = np.diff(self._offsets), np.full(len(shingles), -1, np.int32)
-        self._similarity = Fraction(str(minhash.similarity))
+        self._similarity = minhash.exact_similarity
 
     def are_similar(self, doc: int, others: np.ndarray) -> np.ndarray:
         self._marks[self._numbers[self._offsets[doc] : self._offsets[doc + 1]]] = doc
@@ -113,22 +118,22 @@ class _ShingleSets:
         return shared * self._similarity.denominator >= union * self._similarity.numerator
 
 
-def link_tile(minhash: MinHash, needed: int, tile: pa.Table) -> pa.Table:
+def link_tile(minhash: MinHash, tile: pa.RecordBatch) -> pa.Table:
     """Join one block of documents with itself, or with a second one.
 
     Every row has a ``label``, the least document that it is known to be linked with. Returns a link
     (node, parent) for each label that gives way to a smaller one. Documents that are already
     connected are skipped, so a family of near copies costs one full comparison per member.
     """
-    tile = tile.sort_by("block").combine_chunks().to_batches()[0]
+    tile = tile.sort_by("block")
     blocks, known = numbers(tile, "block", "label")
     counts = pc.list_value_length(tile["terms"]).to_numpy()
     index = InvertedIndex(tile["terms"].flatten().to_numpy(), counts)
     sets, labels = _ShingleSets(minhash, tile["text"]), known.copy()
     second_block = int(np.searchsorted(blocks, blocks[-1]))
     for doc in range(second_block or 1, len(tile)):
-        candidates = index.matches(doc, labels[: second_block or doc] != labels[doc], needed)
-        at_once = 1
+        is_apart = labels[: second_block or doc] != labels[doc]
+        candidates, at_once = index.matches(doc, is_apart, minhash.min_collisions), 1
         while len(candidates):
             tried, candidates = candidates[:at_once], candidates[at_once:]
             if len(linked := tried[sets.are_similar(doc, tried)]):

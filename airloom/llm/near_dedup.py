@@ -9,7 +9,7 @@ candidates if they collide in enough terms, and linked if their full shingle set
    Each list is named after its most central document, its *hub*, and a document goes to the hubs
    of its prefix. The lists of a family mostly have one hub, so a text travels once or twice.
 4. A hub's documents are joined in tiles of bounded size, with prefix and skip merging.
-5. Links are closed into components.
+5. Links are closed into components. For hubs of several tiles, ``crowded_hubs`` finds the rest.
 """
 
 import hashlib
@@ -18,20 +18,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.batches import Columns, lists, map_batches, pieces
+from airloom.llm.batches import Columns, lists, map_batches, map_groups, pieces
 from airloom.llm.components import smallest_reachable
+from airloom.llm.crowded_hubs import block_of, remaining_tiles
 from airloom.llm.documents import id_of, text_of, without
 from airloom.llm.fingerprints import Exchange, exchange_fingerprints
 from airloom.llm.minhash import MinHash, link_tile
+from airloom.operators.joins import join_null_safe
 from airloom.storage import materialize
 
-DOCUMENTS_PER_BLOCK = 256
+DOCUMENTS_PER_BLOCK = 512
 
 # A long text weighs as several documents, which bounds the bytes of a block as well.
 _SHINGLES_PER_WEIGHT = 2048
+_FIRST_TILES_PER_BLOCK = 8
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, terms array<long>, text string"
 
 
@@ -61,7 +64,7 @@ def _sketch(
 
 
 def _hub_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """Rows (hub, doc_id, weight), such that any two candidates have a hub in common."""
+    """Rows (hub, doc_id, weight, best_hub), such that any two candidates have a hub in common."""
     # The most central document has the fewest terms of its own. A hash tells equals apart.
     own_terms = (minhash.coordinates - F.size("terms")).cast("long")
     name = F.shiftleft(own_terms, 52) + F.shiftrightunsigned(F.xxhash64("doc_id"), 12)
@@ -80,118 +83,84 @@ def _hub_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         .repartition("doc_id")
         .groupBy("doc_id", "weight")
         .agg(F.array_distinct(prefix["hub"]).alias("hubs"))
-        .select(F.explode("hubs").alias("hub"), "doc_id", "weight")
+        .withColumn("best_hub", F.array_min("hubs"))
+        .select(F.explode("hubs").alias("hub"), "doc_id", "weight", "best_hub")
     )
 
 
 def _merge_hubs(members: DataFrame) -> DataFrame:
-    """Rename each hub after the least hash among its members, and drop hubs of one document.
+    """Merge each hub into the most central hub of its members, and drop hubs of one document.
 
-    A large family has a few hubs with nearly the same members, and these mostly become one. All
-    hubs that merge share a document, so there are no more of them than a prefix has terms.
+    A family has several hubs with much the same members, and these mostly become one.
     """
-    least = F.min(F.xxhash64("doc_id"))
-    names = members.groupBy("hub").agg(least.alias("name"), F.count("*").alias("n"))
-    names = materialize(names.where(F.col("n") > 1), "hub-names")
-    renamed = members.join(names, "hub").select(F.col("name").alias("hub"), "doc_id", "weight")
-    return renamed.distinct()
-
-
-def _block(blocks: str, *seed: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "hub", *seed), F.col(blocks))
+    names = members.groupBy("hub").agg(F.min("best_hub").alias("name"), F.count("*").alias("n"))
+    named = join_null_safe(members, names.where(F.col("n") > 1), ["hub"], "inner")
+    return named.select(F.col("name").alias("hub"), "doc_id", "weight").distinct()
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
-    """One tile per block. A hub of several blocks is cut twice, in different ways, so that the
-    links within tiles already connect a family of any size."""
-    cut = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
-    block = _block("blocks", F.col("cut"))
-    return members.withColumn("cut", cut).select(
-        "doc_id",
-        F.col("doc_id").alias("label"),
-        block.alias("block"),
-        F.struct("hub", "cut", block).alias("tile"),
+    """One tile per hub that fits a block. A larger hub is cut into small tiles twice, in different
+    ways, so that the links within tiles already connect a family of any size."""
+    is_crowded = F.col("blocks") > 1
+    cut = F.explode(F.sequence(F.lit(0), is_crowded.cast("int")))
+    tiles = F.when(is_crowded, F.col("blocks") * _FIRST_TILES_PER_BLOCK).otherwise(1)
+    block = block_of(tiles, F.col("cut"))
+    return members.withColumn("cut", cut).withColumns(
+        {"label": F.col("doc_id"), "block": block, "tile": F.struct("hub", "cut", block)}
     )
 
 
-def _remaining_tiles(members: DataFrame, parents: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which each document outside a hub's largest component meets all of the hub.
-
-    This is what keeps a hub of several blocks exact. Blocks of the largest component never meet
-    each other, so the cost follows the number of documents that are close to it but not linked.
-    """
-    labelled = members.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "hub", "doc_id", "weight", F.coalesce("parent", "doc_id").alias("label")
-    )
-    labelled = materialize(labelled, "labelled")
-    layout = (
-        labelled.groupBy("hub", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("hub")
-        .agg(
-            F.max_by("label", "weight").alias("largest"),
-            F.ceil(F.max("weight") / block_size).alias("inner"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-    is_outside, outer = F.col("label") != F.col("largest"), F.col("outer")
-    block = F.when(is_outside, _block("outer")).otherwise(outer + _block("inner"))
-    partners = F.when(is_outside, outer + F.col("inner")).otherwise(outer)
-    tile = F.struct("hub", F.least("block", "other"), F.greatest("block", "other"))
-    return (
-        labelled.join(materialize(layout, "layout"), "hub")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select("doc_id", "label", "block", tile.alias("tile"))
-    )
+def _closed_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Rows (node, parent): the smallest label that the tiles connect each label with."""
+    groups = tiles.select("tile", "block", "label", "terms", "text").groupBy("tile")
+    links = map_groups(groups, partial(link_tile, minhash), "node long, parent long")
+    return smallest_reachable(links)
 
 
-def _links(tiles: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    needed = minhash.min_collisions
+def _relabel(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    joined = rows.join(parents, F.col("label") == F.col("node"), "left")
+    return joined.withColumn("label", F.coalesce("parent", "label")).drop("node", "parent")
 
-    def link(tile: pa.Table) -> pa.Table:
-        return link_tile(minhash, needed, tile)
 
-    filled = tiles.join(sketches.select("doc_id", "terms", "text"), "doc_id")
-    return filled.groupBy("tile").applyInArrow(link, "node long, parent long")
+def _contents(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", "terms", "text").dropDuplicates(["doc_id"])
 
 
-def _components(sketches: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    originals = sketches.groupBy("set_digest", "n_shingles").agg(
+def _labels(suspects: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """Rows (doc_id, label), one for each row of ``suspects``."""
+    originals = suspects.groupBy("set_digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("terms").alias("terms")
     )
     originals = materialize(originals, "originals")
-    copies = (
-        sketches.select(F.col("doc_id").alias("node"), "set_digest")
-        .join(originals.select(F.col("doc_id").alias("parent"), "set_digest"), "set_digest")
-        .where(F.col("node") != F.col("parent"))
-        .drop("set_digest")
-    )
-    members = materialize(_hub_members(originals, minhash), "members")
-    members = materialize(_merge_hubs(members), "members")
-    blocks = F.ceil(F.sum("weight") / block_size).alias("blocks")
-    hubs = materialize(members.groupBy("hub").agg(blocks), "hubs")
-    links = _links(_first_tiles(members.join(hubs, "hub")), sketches, minhash)
-    parents = smallest_reachable(links.unionByName(copies))
-
-    large_hubs = hubs.where(F.col("blocks") > 1)
-    if large_hubs.isEmpty():
-        return parents
-    tiles = _remaining_tiles(members.join(large_hubs, "hub", "semi"), parents, block_size)
-    return smallest_reachable(_links(tiles, sketches, minhash).unionByName(parents))
-
-
-def _sketches_and_parents(
+    members = _merge_hubs(materialize(_hub_members(originals, minhash), "members"))
+    hubs = members.groupBy("hub").agg(F.ceil(F.sum("weight") / block_size).alias("blocks"))
+    members = join_null_safe(members, hubs, ["hub"], "inner")
+    members = members.join(_contents(suspects), "doc_id")
+    members = materialize(members, "members", compression="zstd")
+    parents = _closed_links(_first_tiles(members), minhash)
+
+    representatives = originals.select("set_digest", F.col("doc_id").alias("label"))
+    labels = suspects.join(representatives, "set_digest").select("doc_id", "label")
+    labels = _relabel(labels, parents)
+    crowded = members.where(F.col("blocks") > 1).withColumn("label", F.col("doc_id"))
+    if crowded.isEmpty():
+        return labels
+    tiles = remaining_tiles(_relabel(crowded, parents), minhash, block_size)
+    return _relabel(labels, _closed_links(tiles.join(_contents(crowded), "doc_id"), minhash))
+
+
+def _sketches_and_copies(
     docs: DataFrame, minhash: MinHash, block_size: int
 ) -> tuple[DataFrame, DataFrame]:
+    """Every row's sketch, and (doc_id, label) of the documents linked with a smaller id."""
     texts = docs.select(id_of(), text_of())
     terms = texts.count() * minhash.coordinates
     exchange = exchange_fingerprints(texts, partial(_terms, minhash), terms)
     sketches = map_batches(texts, partial(_sketch, minhash, exchange), _SKETCHES)
     sketches = materialize(sketches, "sketches", compression="zstd")
     suspects = sketches.dropna(subset=["doc_id", "set_digest"])
-    return sketches, _components(suspects, minhash, block_size).withColumnRenamed("node", "doc_id")
+    labels = _labels(suspects, minhash, block_size).where("label < doc_id")
+    return sketches, labels.groupBy("doc_id").agg(F.min("label").alias("label"))
 
 
 def near_duplicates(
@@ -204,12 +173,12 @@ def near_duplicates(
     without an id, which are kept with a null component. Repeated rows get the same result.
     ``block_size`` bounds a task's memory and changes no result.
     """
-    sketches, parents = _sketches_and_parents(docs, minhash, block_size)
-    return sketches.join(parents, "doc_id", "left").select(
+    sketches, copies = _sketches_and_copies(docs, minhash, block_size)
+    return sketches.join(copies, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("parent", "doc_id").alias("component_id"),
-        F.col("parent").isNull().alias("kept"),
+        F.coalesce("label", "doc_id").alias("component_id"),
+        F.col("label").isNull().alias("kept"),
     )
 
 
@@ -217,4 +186,5 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = DOCUMENTS_PER_BLOCK
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps: those with the least id of their component."""
-    return without(docs, _sketches_and_parents(docs, minhash, block_size)[1])
+    _, copies = _sketches_and_copies(docs, minhash, block_size)
+    return without(docs, materialize(copies, "copies"))
