@@ -197,7 +197,7 @@ def extract_articles(pages: DataFrame, support: Support = Support()) -> DataFram
     outlines = map_batches(hosted, _outlines, _OUTLINES)
     # Of pages with the same content the same one is taken in every run.
     layout = F.min_by(F.struct("tokens", "token_counts", "blocks"), F.xxhash64("tokens"))
-    outlines = outlines.repartition("host", "page").groupBy("host", "page").agg(layout.alias("one"))
+    outlines = outlines.groupBy("host", "page").agg(layout.alias("one"))
     outlines = materialize(outlines.select("host", "page", "one.*"), "outlines")
     templates = deduce_templates(outlines, support)
     hosts = templates.join(_host_slots(outlines, templates, support), "host", "left")
