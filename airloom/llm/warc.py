@@ -21,8 +21,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.batches import PIECE_BYTES, Columns, map_batches, pieces
@@ -37,6 +36,7 @@ TRAINING_BYTES = 4 << 20
 _DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_BYTES = 1 << 14
+_DRAFT = ".{}.open"
 _NO_URL = "about:blank"
 _INDEX = "page_id long, url string, record_type string, file string, offset long, length long"
 _RECORDS = (
@@ -121,9 +121,8 @@ def _write_file(
     packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
-    # A file gets its name only when complete, and a repeated task replaces it as a whole.
-    folder, name = Folder(uri), f"pages-{TaskContext.get().partitionId():06}{SUFFIX}"
-    draft = folder.path(f".{name}.{uuid.uuid4().hex}.open")
+    folder, name = Folder(uri), f"pages-{uuid.uuid4()}{SUFFIX}"
+    draft = folder.path(_DRAFT.format(name))
     with folder.system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         file.write(_DICTIONARY_FRAME + struct.pack("<I", len(packed)) + packed)
         file.write(compressor.compress(_file_record(name, date)))
@@ -132,7 +131,14 @@ def _write_file(
             for record, *page in chain(held, records)
         )
         yield from (list(zip(*written)) for written in batched(entries, 10_000))
-    folder.system.move(draft, folder.path(name))
+
+
+def _publish_files(uri: str, indexed: Iterator[Row]) -> None:
+    """Give drafts their names. Those of lost or repeated tasks are in no index, and stay hidden."""
+    folder = Folder(uri)
+    for (name,) in indexed:
+        if not folder.has(name):
+            folder.system.move(folder.path(_DRAFT.format(name)), folder.path(name))
 
 
 def _record_id(page_id: Column, url: Column) -> Column:
@@ -194,9 +200,11 @@ def write_archives(
     files.make_folder(folder)
     moment = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC)
     write = partial(_write_file, files.uri(folder), f"{moment:%Y-%m-%dT%H:%M:%SZ}", level)
-    index = map_batches(_plan_records(pages, min_revisit_bytes), write, _INDEX)
-    index.write.parquet(f"{folder}/_index/pages")
-    return spark.read.schema(_INDEX).parquet(f"{folder}/_index/pages")
+    written = map_batches(_plan_records(pages, min_revisit_bytes), write, _INDEX)
+    written.write.parquet(f"{folder}/_index/pages")
+    index = spark.read.schema(_INDEX).parquet(f"{folder}/_index/pages")
+    index.select("file").distinct().foreachPartition(partial(_publish_files, files.uri(folder)))
+    return index
 
 
 def open_decompressor(file: BinaryIO) -> zstandard.ZstdDecompressor:
