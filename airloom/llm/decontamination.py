@@ -41,17 +41,26 @@ class LeakRule:
     """When a passage gives an item away.
 
     It must reach ``min_score`` times the BM25 score that an entry gives itself. A word of the item
-    is *matched* if it is among three in a row that also stand near the passage. Then
-    ``min_overlap`` of the question or of the answer must be matched, and ``min_words`` of the item,
-    or all of a shorter one. Items of fewer than ``min_item_words`` cannot be told from chance and
-    match nothing.
+    is *matched* if it is among three in a row that also stand near the passage. Either ``min_run``
+    words in a row must be matched, or ``min_overlap`` of the question or of the answer together
+    with ``min_words`` of the item, or all of a shorter one. Items of fewer than ``min_item_words``
+    cannot be told from chance and match nothing.
     """
 
     min_score: float = 0.4
+    min_run: int = 13
     min_overlap: float = 0.6
     min_words: int = 10
     min_item_words: int = 4
 
+    def overlaps(self, matched: np.ndarray, asked: int) -> tuple[float, float] | None:
+        """The matched shares of the first ``asked`` words and of the rest, if they make a leak."""
+        if np.count_nonzero(matched) < min(self.min_words, self.min_run, len(matched)):
+            return None
+        shares = matched[:asked].mean(), matched[asked:].mean()
+        has_run = b"\1" * self.min_run in matched.tobytes()
+        return shares if has_run or max(shares) >= self.min_overlap else None
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Turn (item_id, text) into (item_id, question, answer).
@@ -138,10 +147,8 @@ def _leaks_in(piece: pa.RecordBatch, items: _ItemIndex, rule: LeakRule) -> Itera
         begin = max(starts[passage] - size, text_starts[passage])
         end = min(starts[passage] + PASSAGE_WORDS + size, text_ends[passage])
         matched = items.matched_words(item, grams[begin : end - _GRAM_WORDS + 1])
-        if np.count_nonzero(matched) >= min(rule.min_words, size):
-            overlaps = matched[:asked].mean(), matched[asked:].mean()
-            if max(overlaps) >= rule.min_overlap:
-                yield piece["doc_id"][rows[passage]].as_py(), items.item_ids[item], *overlaps, score
+        if overlaps := rule.overlaps(matched, asked):
+            yield piece["doc_id"][rows[passage]].as_py(), items.item_ids[item], *overlaps, score
 
 
 def _search(

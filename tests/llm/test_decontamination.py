@@ -29,6 +29,7 @@ def test_wording_decides_and_not_the_bag_of_words(spark):
         question,
         answer,
         question[:10] + ["changed"] + question[11:] + answer,
+        question[10:] + answer[:10],
         sorted(question + answer),
         question[:8],
         ["ka", "lo"],
@@ -36,7 +37,7 @@ def test_wording_decides_and_not_the_bag_of_words(spark):
     docs = documents(spark, [f"{prose(1)} zz {' '.join(part)} zz {prose(2)}" for part in planted])
     assert_rows(
         find_leaks(docs, table(spark, items + others[3:], ITEMS)).drop("score"),
-        [(0, 1, 1, 1), (1, 1, 1, 0), (2, 1, 0, 1), (3, 1, 0.95, 1)],
+        [(0, 1, 1, 1), (1, 1, 1, 0), (2, 1, 0, 1), (3, 1, 0.95, 1), (4, 1, 0.5, 0.5)],
     )
 
 
