@@ -8,24 +8,31 @@ list at a time and exactly once, and tasks read the files that it names.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.sources.feed import ANY_AGE, stream_lines
-from airloom.sources.tables import small_table
 from airloom.storage import Files
 from airloom.streaming.runtime import Stream
 from airloom.task_files import Folder
 
+_NAMES_PER_BATCH = 10_000
 
-def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for below in batch["name"].to_pylist():
-            for names in batched(Folder(uri).names(below), 10_000):
-                yield pa.record_batch({"name": names})
+
+def _list_top_level(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in batched(Folder(uri).entries(), _NAMES_PER_BATCH):
+        yield pa.record_batch([*zip(*entries)], ["name", "is_file"])
+
+
+def _list_subfolders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(uri)
+    entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+    groups = ([name] if is_file else folder.names(name) for name, is_file in entries)
+    for names in batched(chain.from_iterable(groups), _NAMES_PER_BATCH):
+        yield pa.record_batch({"name": names})
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +58,12 @@ class Backlog:
 
     def enqueue(self) -> None:
         """Put the files that no list names yet on new lists. A stop loses none of them."""
-        root = small_table(self._spark, [[""]], "name string")
-        present = root.mapInArrow(partial(_list_files, self.uri), root.schema)
+        present = (
+            self._spark.range(0, 1, numPartitions=1)
+            .mapInArrow(partial(_list_top_level, self.uri), "name string, is_file boolean")
+            .repartition(self._spark.sparkContext.defaultParallelism)
+            .mapInArrow(partial(_list_subfolders, self.uri), "name string")
+        )
         listed = self._spark.read.text(self._queue)
         fresh = present.join(listed.select(F.url_decode("value").alias("name")), "name", "anti")
         names = fresh.orderBy("name").select(F.url_encode("name")).toLocalIterator()

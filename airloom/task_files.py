@@ -32,12 +32,20 @@ class Folder:
     def uri(self, name: str) -> str:
         return f"{self._uri}/{quote(name, safe='/=')}"
 
-    def names(self, below: str = "") -> list[str]:
-        """All files in a subfolder, which need not exist, except hidden ones. Empty ones count."""
-        selector = FileSelector(self.path(below), allow_not_found=True, recursive=True)
-        found = (entry for entry in self.system.get_file_info(selector) if entry.is_file)
-        names = (entry.path.removeprefix(f"{self._root}/") for entry in found)
-        return [name for name in names if not re.search(r"(^|/)[._]|\._COPYING_$", name)]
+    def entries(self, below: str = "", recursive: bool = False) -> Iterator[tuple[str, bool]]:
+        """The names in a subfolder, which need not exist, and whether each is a file.
+
+        As for Spark's readers, names that begin with a dot or an underscore are hidden.
+        """
+        selector = FileSelector(self.path(below), allow_not_found=True, recursive=recursive)
+        for entry in self.system.get_file_info(selector):
+            name = entry.path.removeprefix(f"{self._root}/")
+            if not re.search(r"(^|/)[._]|\._COPYING_$", name):
+                yield name, entry.is_file
+
+    def names(self, below: str) -> list[str]:
+        """All files at any depth of a subfolder, empty ones included."""
+        return [name for name, is_file in self.entries(below, recursive=True) if is_file]
 
     def has(self, name: str) -> bool:
         return self.system.get_file_info(self.path(name)).type != FileType.NotFound
