@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.schemas import READING_KEY
-from airloom.sources.tables import csv_header, read_csv_by_name
+from airloom.sources.tables import csv_header, read_csv_by_name, read_table
 from airloom.storage import Files
 
 _PREDICTION_NAMES = ("prediction", "pm2_5_pred")
