@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from airloom.storage import materialize
 MAX_EXAMPLES = 10_000
 FAULTS = ("junk", "toxic")
 
-_WORDS_PER_FAULT = 64
+_WORDS_PER_FAULT = 256
 # A chi-square that chance reaches about once in two million words.
 _MIN_CHI_SQUARE = 25
 _KNOTS = (0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1)
@@ -74,27 +75,44 @@ def _measure(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return _shape(texts, words), has_word[:, :-1], words.counts
 
 
-def _features(shape: np.ndarray, has_word: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    """Each measure enters as ramps between its quantiles, so that both extremes can be bad."""
+def _ramps(shape: np.ndarray, knots: np.ndarray) -> np.ndarray:
+    """Each measure as ramps between its quantiles, so that both of its extremes can be bad."""
     widths = np.diff(knots, axis=0)
     ramps = ((shape[:, None] - knots[:-1]) / np.where(widths > 0, widths, np.inf)).clip(0, 1)
-    return np.column_stack([ramps.reshape(len(shape), widths.size), has_word])
+    return ramps.reshape(len(shape), widths.size)
+
+
+class _FaultModel:
+    """A logistic regression on the shape of texts and on some columns of the lexicon."""
+
+    def __init__(
+        self, shape: np.ndarray, has_word: np.ndarray, columns: np.ndarray, is_faulty: np.ndarray
+    ):
+        self._knots, self._columns = np.quantile(shape, _KNOTS, axis=0), columns
+        *self._weights, self._intercept = fit_logistic(
+            self._features(shape, has_word), is_faulty, lasso=0.25
+        )
+
+    def _features(self, shape: np.ndarray, has_word: np.ndarray) -> np.ndarray:
+        return np.column_stack([_ramps(shape, self._knots), has_word[:, self._columns]])
+
+    def probabilities(self, shape: np.ndarray, has_word: np.ndarray) -> np.ndarray:
+        return sigmoid(self._features(shape, has_word) @ self._weights + self._intercept)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fault of which there was no example has no coefficients, and is never found."""
+    """A fault of which there was no example has no model, and is never found."""
 
     lexicon: np.ndarray
-    knots: np.ndarray | None
-    coefficients: dict[str, np.ndarray]
+    faults: dict[str, _FaultModel]
 
     def fault_probabilities(self, texts: pa.Array) -> list[np.ndarray]:
         """One array per entry of FAULTS. A text without words is junk for certain."""
         shape, has_word, n_words = _measure(texts, self.lexicon)
         found = {fault: np.zeros(len(texts)) for fault in FAULTS}
-        for fault, model in self.coefficients.items():
-            found[fault] = sigmoid(_features(shape, has_word, self.knots) @ model[:-1] + model[-1])
+        for fault, model in self.faults.items():
+            found[fault] = model.probabilities(shape, has_word)
         found["junk"][n_words == 0] = 1
         return list(found.values())
 
@@ -111,13 +129,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield vocabulary.hashes.view(np.int64), *counts
 
 
-def _telling_words(examples: DataFrame) -> np.ndarray:
+def _telling_words(examples: DataFrame) -> dict[str, np.ndarray]:
     names = [f"{fault}_{count}" for fault in FAULTS for count in ("seen", "faulty")]
     schema = ", ".join(["word long", *(f"{name} double" for name in names)])
     counts = map_batches(examples, _word_counts, schema).groupBy("word")
     counts = counts.agg(*(F.sum(name).alias(name) for name in names))
     counts = materialize(counts.where(F.greatest(*names[1::2]) >= 3), "word-counts")
-    labels, chosen = examples.select(*FAULTS).toArrow(), set()
+    labels, chosen = examples.select(*FAULTS).toArrow(), {}
     for fault, label in zip(FAULTS, numbers(labels, *FAULTS)):
         total, faulty = float((label >= 0).sum()), float((label > 0).sum())
         seen = F.col(f"{fault}_seen")
@@ -126,15 +144,15 @@ def _telling_words(examples: DataFrame) -> np.ndarray:
         chi_square = F.try_divide(total * excess**2, margins)
         telling = counts.where((excess > 0) & (chi_square >= _MIN_CHI_SQUARE))
         best = telling.orderBy(chi_square.desc(), "word").limit(_WORDS_PER_FAULT)
-        chosen.update(row.word for row in best.collect())
-    return np.array(sorted(chosen), np.int64)
+        chosen[fault] = np.array([row.word for row in best.collect()], np.int64)
+    return chosen
 
 
 def _example_rows(lexicon: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for piece in pieces(batches):
-        values = np.column_stack(_measure(piece["text"], lexicon)[:2])
-        rows = lists(np.full(len(piece), values.shape[1]), values.ravel())
-        yield piece["doc_id"], *(piece[fault] for fault in FAULTS), rows
+        shape, has_word, _ = _measure(piece["text"], lexicon)
+        rows = (lists([part.shape[1]] * len(piece), part.ravel()) for part in (shape, has_word))
+        yield piece["doc_id"], *(piece[fault] for fault in FAULTS), *rows
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -165,19 +183,14 @@ def train_quality_model(
     a document are passed over, and of conflicting labels the worse one counts.
     """
     examples = _labelled_sample(docs, labels, max_examples)
-    lexicon = _telling_words(examples)
-    schema = "doc_id long, junk int, toxic int, values array<double>"
+    telling = _telling_words(examples)
+    lexicon = np.unique(np.concatenate(list(telling.values())))
+    schema = "doc_id long, junk int, toxic int, shape array<double>, has_word array<boolean>"
     measured = map_batches(examples, partial(_example_rows, lexicon), schema)
-    table = measured.toArrow().sort_by("doc_id")
-    if not len(table):
-        return QualityModel(lexicon, None, {})
-    values = table["values"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    shape, has_word = np.split(values, [values.shape[1] - len(lexicon)], axis=1)
-    knots = np.quantile(shape, _KNOTS, axis=0)
-    features = _features(shape, has_word, knots)
-    coefficients = {
-        fault: fit_logistic(features[label >= 0], label[label >= 0], lasso=0.25)
-        for fault, label in zip(FAULTS, numbers(table, *FAULTS))
-        if (label > 0).any()
-    }
-    return QualityModel(lexicon, knots, coefficients)
+    table, faults = measured.toArrow().sort_by("doc_id"), {}
+    for fault, words in telling.items():
+        label, *measures = numbers(table.filter(pc.field(fault) >= 0), fault, "shape", "has_word")
+        if label.any():
+            columns = np.searchsorted(lexicon, words)
+            faults[fault] = _FaultModel(*map(np.stack, measures), columns, label)
+    return QualityModel(lexicon, faults)
