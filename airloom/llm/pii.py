@@ -29,6 +29,8 @@ _CONTEXT_CHARACTERS = 40
 # How often a labeler is assumed to fire on plain text and on personal data, before any data.
 # Those that vote against name known exceptions, so they start out as the more precise.
 _PRIOR_FOR, _PRIOR_AGAINST = (0.02, 0.5), (0.5, 0.005)
+# A labeler that stays silent divides the odds by four at most.
+_LEAST_SILENCE = 0.25
 # What the classifier sees besides the votes, as (field, pattern).
 _TRAITS = (
     ("text", r"\d"),
@@ -93,19 +95,26 @@ def estimate_labelers(
     """From ``fired[pattern, labeler]``: each pattern's chance to be personal data, and each
     labeler's chance to be right when it votes.
 
-    Two things tie the hidden classes to their meaning. A span for which no labeler votes is plain
-    text, and the prior keeps the weight of a twentieth of the spans however many there are.
+    Labelers are specialists. Left to itself, the model would take two that never fire together for
+    opponents, and make one of them the mark of plain text. So silence counts for little, and a
+    labeler is shown to fire on plain text only where others have voted against it. A span for which
+    nobody votes is plain text, and the prior keeps the weight of a twentieth of the spans.
     """
     prior = np.where(is_for[:, None], _PRIOR_FOR, _PRIOR_AGAINST).T
-    strength, has_support = 10 + counts.sum() / 20, fired[:, is_for].any(axis=1)
-    rates, sizes = prior, np.ones(2)
+    is_supported, is_opposed = fired[:, is_for].any(axis=1), fired[:, ~is_for].any(axis=1)
+    strength, rates, sizes = 10 + counts.sum() / 20, prior, np.ones(2)
+
+    def firing_rates(mass: np.ndarray) -> np.ndarray:
+        return (mass @ fired + strength * prior) / (mass.sum(axis=1, keepdims=True) + strength)
+
     for _ in range(500):
-        likelihoods = fired @ np.log(rates.T) + ~fired @ np.log1p(-rates.T)
+        silence = np.maximum(1 - rates, _LEAST_SILENCE)
+        likelihoods = fired @ np.log(rates.T) + ~fired @ np.log(silence.T)
         against, in_favour = (likelihoods + np.log(sizes)).T
-        posterior = sigmoid(in_favour - against) * has_support
+        posterior = sigmoid(in_favour - against) * is_supported
         mass, earlier = np.array([1 - posterior, posterior]) * counts, rates
-        sizes = mass.sum(axis=1) + strength
-        rates = (mass @ fired + strength * prior) / sizes[:, None]
+        sizes, rates = mass.sum(axis=1) + strength, firing_rates(mass)
+        np.minimum(rates[0], firing_rates(mass * is_opposed)[0], out=rates[0], where=is_for)
         if np.allclose(rates, earlier, rtol=0, atol=1e-8):
             break
     cast = rates * sizes[:, None]

@@ -75,6 +75,13 @@ def test_expectation_maximisation_finds_out_which_labeler_is_guessing():
     assert np.mean(by_model != is_personal) < np.mean(by_majority != is_personal) / 2
 
 
+@pytest.mark.parametrize("counts", [(800, 400, 0), (100_000, 3, 0), (5, 1, 100_000), (900, 2, 900)])
+def test_labelers_that_never_meet_do_not_discredit_each_other(counts):
+    fired, is_for = np.array([[1, 0, 0], [0, 1, 0], [0, 0, 0]], bool), np.arange(3) < 2
+    posterior, _ = pii.estimate_labelers(fired, np.array(counts), is_for)
+    assert (posterior > 0.5).tolist() == [True, True, False]
+
+
 HIDDEN = {
     "😀 mail bo@example.org, or +1 (202) 555-0143": "😀 mail <EMAIL>, or <PHONE>",
     "write to bo [at] example [dot] com today": "write to <CONTACT> today",
