@@ -284,7 +284,7 @@ def remove_repeats(
     stretches = (
         _repeated_stretches(texts.where(F.col("doc_id").isNotNull()), min_bytes, runs_per_bucket)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     )
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>"
     marked = texts.join(stretches, "doc_id", "left")

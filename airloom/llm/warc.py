@@ -152,7 +152,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Decide on digests alone which pages are revisits, and of what."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select(
-        F.struct(id_of("page_id"), F.col("url").cast("string").alias("url")).alias("page"),
+        F.struct(id_of("page_id"), F.make_valid_utf8("url").alias("url")).alias("page"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     )
