@@ -59,10 +59,14 @@ def replay(sensor_lines: DataFrame, build: Callable[[DataFrame, str], Stream]) -
     """
     feed = FeedReplay(sensor_lines)
     stream = build(feed.lines, scratch_folder(sensor_lines.sparkSession, "stream"))
-    runs = [stream.catch_up() for _ in feed.deliveries()]
-    if not runs:
-        # An empty feed still needs a run, which makes the output folder.
-        stream.catch_up()
+    query = stream.start()
+    try:
+        for _ in feed.deliveries():
+            query.processAllAvailable()
+        # This is all that an empty feed gets, and lets its stream finish starting.
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return stream.result()
 
 
