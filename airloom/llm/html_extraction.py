@@ -23,6 +23,7 @@ from airloom.storage import materialize
 _CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 _MAX_LINK_SHARE = 0.5
 _MIN_DISTINCT_SHARE = 0.2
+_MIN_SURROUNDING_WORTH = 0.2
 _OUTLINES = (
     "host string, page long, tokens array<long>, token_counts map<long, int>,"
     " blocks array<array<long>>"
@@ -109,10 +110,24 @@ def _host_slots(outlines: DataFrame, templates: DataFrame, support: Support) ->
     return frequent.groupBy("host").agg(slots.alias("slots"))
 
 
-def _article_blocks(page: Page, core: Element, free: Mapping[Block, int]) -> list[Block]:
-    """Widen the best container to its <article>, or else to its fellow sections and its title."""
-    if article := next((e for e in core.lineage() if e.tag == "article"), None):
+def _marked_article(element: Element) -> Element | None:
+    return next((e for e in element.lineage() if e.tag in ("article", "main")), None)
+
+
+def _article_blocks(page: Page, worth: Counter, free: Mapping[Block, int]) -> list[Block]:
+    """Widen the best container to its <article> or <main>. Without either, take in its fellow
+    sections, the paragraphs around it and its title."""
+
+    def rank(container: Element) -> tuple[bool, float]:
+        article = _marked_article(container)
+        return bool(article and article.holds_article), worth[container]
+
+    core = best = max(worth, key=rank)
+    if article := _marked_article(best):
         return page.blocks[article.first_block : article.end_block]
+    for outer in best.lineage():
+        if outer.parent and worth[outer] >= _MIN_SURROUNDING_WORTH * worth[best]:
+            core = outer
     while core.is_repeated and (core.name or core.tag == "section"):
         core = core.parent
     blocks = page.blocks[: core.end_block]
@@ -155,7 +170,7 @@ def main_text(page: Page, template: Template, host_slots: Mapping[int, Slot]) ->
     if not any(worth.values()):
         return ""
     freshest = max(slots.values(), key=lambda slot: slot.worth).distinct_share
-    blocks = _article_blocks(page, max(worth, key=worth.get), free)
+    blocks = _article_blocks(page, worth, free)
     versioned = _mostly_fixed_roles(blocks, free)
 
     def belongs(block: Block) -> bool:

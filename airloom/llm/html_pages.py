@@ -17,6 +17,8 @@ CONTENT, HEADER, FURNITURE = range(3)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MAX_CLIMB = 32
+_MIN_WRAPPED_CHARS = 150
+_ARTICLE_MARKS = ("h1", "main")
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
@@ -132,7 +134,7 @@ class _Reader:
         element = self.open.pop()
         element.end_block = len(self.page.blocks)
         element.parent.chars += element.chars
-        element.parent.holds_article |= element.holds_article or element.tag in ("h1", "main")
+        element.parent.holds_article |= element.holds_article or element.tag in _ARTICLE_MARKS
         self.open_tags[element.tag] -= 1
         self.page.tokens.append(element.role + 1)
         self.in_link = False
@@ -169,21 +171,42 @@ class _Reader:
                 self.muted.append(tag)
 
     def finish(self) -> Page:
-        """Hand hints down, except from a wrapper whose name only mentions furniture."""
         self.end_block()
         while len(self.open) > 1:
             self.close()
         body, *elements = self.elements
         body.end_block = len(self.page.blocks)
         siblings = Counter((element.parent, element.role) for element in elements)
+        wrappers = _wrappers(body, elements, self.page.blocks)
         for element in elements:
             element.is_repeated = siblings[element.parent, element.role] > 1
-            is_wrapper = element.holds_article and 2 * element.chars > body.chars
-            own = CONTENT if is_wrapper and not element.is_certain else element.hint
-            element.hint = max(own, element.parent.hint)
+            own_hint = CONTENT if element in wrappers else element.hint
+            element.hint = max(own_hint, element.parent.hint)
         return self.page
 
 
+def _wrappers(body: Element, elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that only sound like furniture, such as a form around a whole page.
+
+    They show by what the page would lack without them: its title, or any text at all.
+    """
+    plain = {body}
+    for element in elements:
+        if element.hint == CONTENT and element.parent in plain:
+            plain.add(element)
+    if any(element.tag in _ARTICLE_MARKS for element in plain):
+        return set()
+    plain_chars = sum(len(block.text) for block in blocks if block.element in plain)
+
+    def is_wrapper(element: Element) -> bool:
+        if element.holds_article:
+            return element.chars > max(plain_chars, _MIN_WRAPPED_CHARS)
+        is_layout = element.tag == "form" or element.name.endswith("-sidebar")
+        return is_layout and not plain_chars and element.chars > _MIN_WRAPPED_CHARS
+
+    return {e for e in elements if e.hint != CONTENT and not e.is_certain and is_wrapper(e)}
+
+
 def _decode(raw: str) -> str:
     try:
         return html.unescape(raw)

@@ -109,6 +109,25 @@ def test_malformed_and_odd_markup(markup, text):
     assert main_text(read_page(markup), Template(None), {}) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{0}</h1><section><p>{1}</section><div><p>{2}</div><p>{3}</main><p>{4}",
+        "<div id=content><h1>{0}</h1><p>{1}<div class=quote><p>{2}</div><p>{3}</div>",
+        "<div>{4}</div><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}</article><article>{4}</article>",
+        "<form><div class=menu>{4}</div><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div></form>",
+        "<div class=left-sidebar><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div><div id=sidebar>{4}",
+        """<div class=content-sidebar-wrap><article class="post comments-open"><header><h1>{0}</h1>
+        by me</header><p>{1}<p>{2}<p>{3}</article><div id=comments><article>{4}""",
+    ],
+    ids=["sections", "inner box", "teaser", "form", "layout name", "blog names"],
+)
+def test_common_layouts_of_a_page_without_a_template(layout):
+    blocks = [prose(size, size) for size in (4, 20, 90, 21)]
+    page = read_page(layout.format(*blocks, prose("other", 400)))
+    assert main_text(page, Template(None), {}) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize("unit", ["<div>x", "<", "<svg>x", "</div>x", "<blockquote>x", "<a x=' "])
 def test_monotonous_markup_takes_linear_time(unit):
     assert main_text(read_page("<article>start" + unit * 50_000), Template(None), {})[:5] == "start"
