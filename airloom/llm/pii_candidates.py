@@ -52,7 +52,8 @@ _SPELT_OUT_EMAIL = regex.compile(
 )
 _NAME = regex.compile(
     r"""(?P<first>\p{Lu}(?<![\w'-].)\p{Ll}++)(?:
-        (?<=\b(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme))\.?[ ](?=(?P<surname>\p{Lu}\p{Ll}++)\b)
+        (?<=\b(?:Dear|Dr|Frau|Herr|Madame|Mme|Monsieur|Mr|Mrs|Ms|Prof|Sr|Sra))\.?[ ]
+        (?=(?P<surname>\p{Lu}\p{Ll}++)\b)
       | [ ](?:\p{Lu}\.[ ])?(?!(?P=first)\b)(?=(?P<second>\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?)\b))""",
     regex.VERBOSE,
 )

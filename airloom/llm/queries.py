@@ -39,8 +39,8 @@ def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
 
-def _listed(spans: Column) -> Column:
-    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+def _listed(spans: Column, label: str = "kind") -> Column:
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s[label], s["start"], s["end"]))
     return F.array_join(parts, ",")
 
 
@@ -63,7 +63,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "lang_pred",
         "score",
-        F.size("spans").cast("long").alias("n_spans"),
+        _listed(F.col("spans"), "lang").alias("spans"),
     )
 
 
