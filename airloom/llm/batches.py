@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,21 @@ from airloom.llm.arrays import changes, offsets_of
 # Array code needs some tens of bytes per byte of text, and is fastest while that fits in cache.
 PIECE_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = Sequence[Sequence]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it has been chosen.
+
+    A batch is held several times over outside the heap, and with texts Spark's default is reached.
+    The setting has to stay, since a result may be computed at any later time.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def pieces(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -35,6 +47,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields plain columns in the order of ``schema``."""
+    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.llm.batches import pieces, structs
+from airloom.llm.batches import pieces, structs, use_small_batches
 from airloom.llm.documents import id_of, label_of, text_of
 from airloom.llm.words import letter_words
 from airloom.sources.tables import small_table
@@ -166,6 +166,7 @@ def rake(cells: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 def _draw(
     docs: DataFrame, mixture: Mixture, topic: Column | None, tokens: Column | None
 ) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     profile = text_profile()
     draw = F.xxhash64(F.lit(mixture.seed), id_of(), text_of())
     described = docs.select(
