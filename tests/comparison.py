@@ -10,8 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from airloom.schemas import TABLES
-
 TOLERANCE = 1e-9
 
 
@@ -19,10 +17,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{pattern}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         return pa.table(connection.sql(sql))
 
 
