@@ -4,10 +4,10 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.sources.tables import small_table, table_path
+from tests.comparison import rows_of, run_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 PAGES = "page_id long, url string, html string"
@@ -58,9 +58,4 @@ def write_corpus(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]
 
 
 def ask_duckdb(sql: str, data_dir: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.sql(sql).fetchall()
+    return rows_of(run_sql(sql, data_dir))
