@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airloom.llm.batches import Columns, map_batches
 from airloom.llm.documents import id_of
 from airloom.llm.fingerprints import FALSE_SUSPECT_RATE, Exchange, exchange_fingerprints
+from airloom.operators.joins import join_null_safe
 from airloom.storage import materialize
 
 
@@ -58,8 +59,8 @@ def exact_duplicates(docs: DataFrame, false_rate: float = FALSE_SUSPECT_RATE) ->
     groups = suspects.groupBy("content").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    # With both sides stored, Spark can split the join for a text that has very many copies.
-    verified = suspects.join(materialize(groups, "equal-texts"), "content")
+    # In this form Spark can split the join for a text that has very many copies.
+    verified = join_null_safe(suspects, groups, ["content"], "inner")
     unique = digests.where(F.col("content").isNull()).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
