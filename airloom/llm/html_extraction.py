@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from airloom.llm.batches import Columns, map_batches, pieces
 from airloom.llm.documents import id_of, text_of, url_host
-from airloom.llm.html_pages import CONTENT, HEADER, HEADINGS, Block, Element, Page, read_page
+from airloom.llm.html_pages import (
+    CONTENT,
+    FURNITURE,
+    HEADER,
+    HEADINGS,
+    Block,
+    Element,
+    Page,
+    read_page,
+)
 from airloom.llm.html_templates import Support, Template, deduce_templates, per_host
 from airloom.storage import materialize
 
@@ -114,6 +123,16 @@ def _marked_article(element: Element) -> Element | None:
     return next((e for e in element.lineage() if e.tag in ("article", "main")), None)
 
 
+def _titled_part(page: Page, marked: Element, free: Mapping[Block, int]) -> Element:
+    """Narrow a <main> to the <article> in it that has its only title, and text to go with it."""
+    blocks = page.blocks[marked.first_block : marked.end_block]
+    titles = [b.element for b in blocks if b.element.tag == "h1" and b.element.hint != FURNITURE]
+    if len(titles) != 1 or not (inner := _marked_article(titles[0])):
+        return marked
+    blocks = page.blocks[inner.first_block : inner.end_block]
+    return inner if any(b in free and b.element.tag not in HEADINGS for b in blocks) else marked
+
+
 def _article_blocks(page: Page, worth: Counter, free: Mapping[Block, int]) -> list[Block]:
     """Widen the best container to its <article> or <main>. Without either, take in its fellow
     sections, the paragraphs around it and its title."""
@@ -123,7 +142,8 @@ def _article_blocks(page: Page, worth: Counter, free: Mapping[Block, int]) -> li
         return bool(article and article.holds_article), worth[container]
 
     core = best = max(worth, key=rank)
-    if article := _marked_article(best):
+    if marked := _marked_article(best):
+        article = _titled_part(page, marked, free) if marked.tag == "main" else marked
         return page.blocks[article.first_block : article.end_block]
     for outer in best.lineage():
         if outer.parent and worth[outer] >= _MIN_SURROUNDING_WORTH * worth[best]:

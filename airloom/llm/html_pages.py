@@ -27,9 +27,12 @@ _BLOCK_TAGS = HEADINGS | frozenset(
 # Elements whose content is not shown as text, with the pattern that ends each.
 _UNSHOWN = {
     tag: re.compile(rf"</{tag}\b[^>]*>?", re.I)
-    for tag in """audio button canvas iframe noscript object script select style svg template
-    textarea title video""".split()
+    for tag in """audio button canvas iframe label noscript object script select style svg
+    template textarea title video""".split()
 }
+# Inline elements that may be hidden, and those of them whose names are also believed.
+_INLINE_BOXES = frozenset("ins small span".split())
+_INLINE_TAGS = _INLINE_BOXES | frozenset("a b em font i strong sub sup u".split())
 # The open elements that a start tag closes without saying so, besides a paragraph.
 _IMPLIED_ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
     tag: tags for tags in ({"dd", "dt"}, {"td", "th"}, HEADINGS) for tag in tags
@@ -43,6 +46,16 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo related replies reply respond search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Headings under which readers have their say, in English, French, German and Spanish.
+_DISCUSSION = re.compile(
+    r"""(?P<bare>comments|commentaires|kommentare|comentarios)
+      | (?:[0-9]+|no|one|readers?'?|user)[ ]
+        (?:comments?|repl(?:y|ies)|responses?|commentaires?|kommentare?|comentarios?)
+        (?:[ ](?:on|to|sur|zu|en)[ ]["“„«].*)?
+      | (?:comments|replies|responses|commentaires|kommentare|comentarios)[ ]?\([0-9]+\)
+      | (?:add|leave|post)[ ]a[ ](?:comment|reply)""",
+    re.I | re.X,
+)
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
         |!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
@@ -57,7 +70,10 @@ _MAY_HINT = re.compile(r"class|id\s*=|role|hidden|style", re.I)
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``is_certain`` tells whether the tag gave the hint; names can mislead."""
+    """``is_certain`` tells whether the tag gave the hint; names can mislead.
+
+    If only its id makes it sound like furniture, ``anchor`` has the words of that id.
+    """
 
     tag: str
     name: str
@@ -65,6 +81,8 @@ class Element:
     parent: "Element | None"
     hint: int = CONTENT
     is_certain: bool = False
+    anchor: tuple[str, ...] = ()
+    has_end_tag: bool = False
     holds_article: bool = False
     first_block: int = 0
     end_block: int = 0
@@ -94,25 +112,37 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, int, bool]:
-    """An element's name without numbers, its hint, and whether that hint is certain."""
+def _name_words(names: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names)))
+
+
+def _is_custom_furniture(tag: str) -> bool:
+    return "-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-"))
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, int, bool, tuple[str, ...]]:
+    """An element's name without numbers, its hint, whether that is certain, and its anchor."""
     found = _ATTRIBUTE.findall(attributes) if _MAY_HINT.search(attributes) else ()
     values = {name.lower(): value.strip("\"'") for name, value in found}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))]
+    classes, anchor, role = (
+        _name_words(values[key]) if key in values else () for key in ("class", "id", "role")
+    )
+    words = classes + anchor + role
     name = "-".join(words[:2])
     if tag in _FURNITURE_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return name, FURNITURE, True
-    if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words):
-        return name, FURNITURE, False
-    return name, HEADER if tag == "header" or "header" in words else CONTENT, tag == "header"
+        return name, FURNITURE, True, ()
+    if tag == "form" or _is_custom_furniture(tag) or _FURNITURE_WORDS.intersection(classes + role):
+        return name, FURNITURE, False, ()
+    if _FURNITURE_WORDS.intersection(anchor):
+        return name, FURNITURE, False, anchor
+    return name, HEADER if tag == "header" or "header" in words else CONTENT, tag == "header", ()
 
 
 class _Reader:
     def __init__(self):
         self.page, self.open = Page(), [Element("body", "", 0, None)]
         self.elements, self.open_tags = list(self.open), Counter()
-        self.parts, self.link_chars, self.in_link = [], 0, False
+        self.parts, self.link_chars, self.in_link, self.in_code = [], 0, False, False
         self.muted: list[str] = []
 
     def text(self, raw: str) -> None:
@@ -128,7 +158,7 @@ class _Reader:
             link_chars = min(self.link_chars, len(text))
             page.blocks.append(Block(text, link_chars, element, len(page.tokens)))
             page.tokens.append(~(xxh3_64_intdigest(text.encode(), element.role) >> 1))
-        self.parts, self.link_chars = [], 0
+        self.parts, self.link_chars, self.in_code = [], 0, False
 
     def close(self) -> Element:
         element = self.open.pop()
@@ -143,13 +173,15 @@ class _Reader:
     def block_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         self.end_block()
         if is_end:
-            while self.open_tags[tag] and self.close().tag != tag:
-                pass
+            while self.open_tags[tag]:
+                if (closed := self.close()).tag == tag:
+                    closed.has_end_tag = True
+                    break
             return
         while self.open[-1].tag == "p" or self.open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self.close()
         is_plain = not attributes and tag in ("p", "li")
-        name, *hint = ("", CONTENT, False) if is_plain else _describe(tag, attributes)
+        name, *hint = ("", CONTENT) if is_plain else _describe(tag, attributes)
         role = xxh3_64_intdigest(f"{tag}.{name}".encode(), self.open[-1].role) >> 2
         element = Element(tag, name, role, self.open[-1], *hint, first_block=len(self.page.blocks))
         self.open.append(element)
@@ -157,6 +189,14 @@ class _Reader:
         self.open_tags[tag] += 1
         self.page.tokens.append(role)
 
+    def mutes(self, tag: str, attributes: str) -> bool:
+        """In source code, names such as "comment" only colour the text."""
+        if tag not in _INLINE_TAGS or not _MAY_HINT.search(attributes):
+            return False
+        _, hint, is_certain, _ = _describe(tag, attributes)
+        trusts_names = tag in _INLINE_BOXES and not (self.in_code or self.open_tags["pre"])
+        return hint == FURNITURE and (is_certain or trusts_names)
+
     def inline_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "br":
             self.parts.append(" ")
@@ -164,11 +204,12 @@ class _Reader:
             self.end_block()
         elif self.muted[-1:] == [tag]:
             self.muted[-1:] = [] if is_end else [tag, tag]
+        elif attributes and self.mutes(tag, attributes):
+            self.muted.append(tag)
         elif tag == "a":
             self.in_link = not is_end
-        elif attributes and tag in ("span", "small", "ins") and not self.open_tags["pre"]:
-            if _describe(tag, attributes)[1] == FURNITURE:
-                self.muted.append(tag)
+        elif tag == "code":
+            self.in_code = not is_end
 
     def finish(self) -> Page:
         self.end_block()
@@ -177,18 +218,55 @@ class _Reader:
         body, *elements = self.elements
         body.end_block = len(self.page.blocks)
         siblings = Counter((element.parent, element.role) for element in elements)
-        wrappers = _wrappers(body, elements, self.page.blocks)
+        blocks = self.page.blocks
+        wrappers, discussion = _wrappers(body, elements, blocks), _discussion(elements, blocks)
         for element in elements:
             element.is_repeated = siblings[element.parent, element.role] > 1
-            own_hint = CONTENT if element in wrappers else element.hint
-            element.hint = max(own_hint, element.parent.hint)
+            if element in discussion:
+                element.hint = FURNITURE
+            elif element in wrappers or _is_named_by_heading(element, blocks):
+                element.hint = CONTENT
+            element.hint = max(element.hint, element.parent.hint)
         return self.page
 
 
+def _is_named_by_heading(element: Element, blocks: list[Block]) -> bool:
+    """An id such as "binary-search" that spells the element's heading names a subject, no role."""
+    if _FURNITURE_WORDS.issuperset(element.anchor) or not element.chars:
+        return False
+    heading, *rest = blocks[element.first_block : min(element.first_block + 2, element.end_block)]
+    if heading.element.tag not in HEADINGS or any(b.link_chars == len(b.text) for b in rest):
+        return False
+    return _name_words(heading.text.lower()) == element.anchor
+
+
+def _discussion(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Reader comments that no name gives away: a heading that announces them, and what follows it.
+
+    If a plain "Comments" has a further section of its rank after it, it is one of the article's.
+    """
+    found: set[Element] = set()
+    begun: dict[Element, tuple[bool, list[Element]]] = {}
+    for element in elements:
+        is_heading = element.tag in HEADINGS and element.chars > 0
+        if element.parent in begun:
+            is_bare, members = begun[element.parent]
+            if not (is_heading and element.tag <= members[0].tag):
+                members.append(element)
+                continue
+            del begun[element.parent]
+            found.update(() if is_bare else members)
+        if is_heading and element.tag != "h1" and element.first_block:
+            if wording := _DISCUSSION.fullmatch(blocks[element.first_block].text.rstrip(": ")):
+                begun[element.parent] = bool(wording["bare"]), [element]
+    return found.union(*(members for _, members in begun.values()))
+
+
 def _wrappers(body: Element, elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that only sound like furniture, such as a form around a whole page.
 
-    They show by what the page would lack without them: its title, or any text at all.
+    They show by what the page would lack without them: its title, or any text at all. Real
+    furniture wraps the article too if its end tag was forgotten.
     """
     plain = {body}
     for element in elements:
@@ -197,14 +275,20 @@ def _wrappers(body: Element, elements: list[Element], blocks: list[Block]) -> se
     if any(element.tag in _ARTICLE_MARKS for element in plain):
         return set()
     plain_chars = sum(len(block.text) for block in blocks if block.element in plain)
+    marked = (e for e in elements if e.tag == "main" or e.tag == "article" and e.holds_article)
+    around_marked = {outer for element in marked for outer in element.parent.lineage()}
 
     def is_wrapper(element: Element) -> bool:
+        if element in around_marked and not (element.is_certain and element.has_end_tag):
+            return element.chars > plain_chars
+        if element.is_certain:
+            return False
         if element.holds_article:
             return element.chars > max(plain_chars, _MIN_WRAPPED_CHARS)
         is_layout = element.tag == "form" or element.name.endswith("-sidebar")
         return is_layout and not plain_chars and element.chars > _MIN_WRAPPED_CHARS
 
-    return {e for e in elements if e.hint != CONTENT and not e.is_certain and is_wrapper(e)}
+    return {e for e in elements if e.hint != CONTENT and is_wrapper(e)}
 
 
 def _decode(raw: str) -> str:
@@ -221,7 +305,7 @@ def read_page(source: str) -> Page:
         if markup.start() > position:
             reader.text(source[position : markup.start()])
         position, (slash, tag, attributes) = markup.end(), markup.groups("")
-        if (tag := tag.lower()) in _BLOCK_TAGS:
+        if (tag := tag.lower()) in _BLOCK_TAGS or _is_custom_furniture(tag):
             reader.block_tag(tag, attributes, bool(slash))
         elif tag not in _UNSHOWN:
             reader.inline_tag(tag, attributes, bool(slash))

@@ -128,7 +128,60 @@ def test_common_layouts_of_a_page_without_a_template(layout):
     assert main_text(page, Template(None), {}) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<", "<svg>x", "</div>x", "<blockquote>x", "<a x=' "])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav><a href=/>Home</a><article>{0}</article><footer>{1}</footer>",
+        "<div class=ad>Buy<article>{0}</article>",
+        "<div class=ad-layout><article>{0}</article></div>",
+        "<main><article>{0}</article><section><article>{1}</article><article>{1}</article>",
+        "<article>{0}<section><h2>2 Comments</h2><div>{1}</div><div>{1}</div></section></article>",
+        "<article>{0}<h2>Kommentare (1)</h2><h3>Ann</h3><p>{1}<h2>Leave a reply</h2><p>Be kind",
+        "<main><div>{0}</div><div><h3>Comments:</h3><div><p>{1}</div></div></main>",
+        "<article>{0}<amp-ad>Buy</amp-ad><cookie-banner><p>{1}</p></cookie-banner></article>",
+        "<article>{0}<p><b hidden>x</b><a style='display:none'>y</a><label>Name</label></article>",
+        "<aside><article><h1>Teaser</h1><p>{1}</article></aside><div>{0}</div>",
+    ],
+    ids=[
+        "open menu",
+        "open advert",
+        "short and wrapped",
+        "comments beside",
+        "comments inside",
+        "comments without a box",
+        "plain comments last",
+        "custom elements",
+        "hidden words",
+        "titled teaser",
+    ],
+)
+def test_furniture_that_is_unnamed_or_left_open_goes_and_the_article_stays(layout):
+    page = read_page(layout.format(f"<h1>Title</h1><p>{prose(1, 8)}</p>", prose("other", 200)))
+    assert main_text(page, Template(None), {}) == f"Title\n\n{prose(1, 8)}"
+
+
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<h2 id=related-work>Related work</h2><p>x", ["Related work", "x"]),
+        ("<section id=binary-search><h2>2. Binary Search</h2><p>x", ["2. Binary Search", "x"]),
+        ("<h2>Comments</h2><p>x<h2>Strings</h2><p>y", ["Comments", "x", "Strings", "y"]),
+        ("<h2>3 responses to drought</h2><p>x", ["3 responses to drought", "x"]),
+        ("<p>Write <code><span class=comment># x</span></code> here", ["Write # x here"]),
+        ("<div id=related-posts><h2>Related posts</h2><p><a href=/x>x</a></div>", []),
+        ("<div id=cookie-notice><h2>Cookie notice</h2><p>x</div>", []),
+    ],
+    ids=["heading id", "section id", "chapter", "list", "code", "links", "notice"],
+)
+def test_an_article_may_be_about_things_that_sound_like_furniture(markup, blocks):
+    page = read_page(f"<article><h1>Title</h1><p>{prose(1)}</p>{markup}</article>")
+    assert main_text(page, Template(None), {}).split("\n\n") == ["Title", prose(1), *blocks]
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["<div>x", "<", "<svg>x", "</div>x", "<blockquote>x", "<a x=' ", "<h2>Comments", "<nav><main>"],
+)
 def test_monotonous_markup_takes_linear_time(unit):
     assert main_text(read_page("<article>start" + unit * 50_000), Template(None), {})[:5] == "start"
 
