@@ -1,7 +1,7 @@
 """The document classifier: how likely a text is to be junk, and to be toxic, on its own evidence.
 
-Each fault has a logistic regression over measures of the text's shape and over the words that
-best tell labelled documents apart. Both are learned from the labels; there is no word list.
+Each fault has a logistic regression over measures of the text's shape and over the words and stems
+that best tell labelled documents apart. Both are learned from the labels; there is no word list.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,8 @@ MAX_EXAMPLES = 10_000
 FAULTS = ("junk", "toxic")
 
 _WORDS_PER_FAULT = 256
+# The first letters of a word stand for its other forms, of which the labels show only some.
+_STEM_LETTERS = (4, 6)
 # A chi-square that chance reaches about once in two million words.
 _MIN_CHI_SQUARE = 25
 _KNOTS = (0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1)
@@ -67,11 +69,19 @@ def _shape(texts: pa.Array, words: Words) -> np.ndarray:
     )
 
 
+def _forms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each distinct word with its hash and those of its stems, and each word's row."""
+    vocabulary, entries = words.vocabulary()
+    stems = (vocabulary.stem_hashes(letters) for letters in _STEM_LETTERS)
+    return np.column_stack([vocabulary.hashes, *stems]).view(np.int64), entries
+
+
 def _measure(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: its shape, which words of the lexicon it has, and its number of words."""
     words = letter_words(texts)
     has_word = np.zeros((len(texts), len(lexicon) + 1), bool)
-    has_word[words.rows, positions_in(lexicon, words.hashes.view(np.int64))] = True
+    forms, entries = _forms(words)
+    has_word[words.rows[:, None], positions_in(lexicon, forms)[entries]] = True
     return _shape(texts, words), has_word[:, :-1], words.counts
 
 
@@ -83,21 +93,30 @@ def _ramps(shape: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 
 class _FaultModel:
-    """A logistic regression on the shape of texts and on some columns of the lexicon."""
+    """A logistic regression on the shape of texts and on some columns of the lexicon.
+
+    Faulty texts mostly have several telling words, so none gets much weight of its own. One more
+    feature lets a single word decide: the share of faulty examples with the text's worst word.
+    """
 
     def __init__(
         self, shape: np.ndarray, has_word: np.ndarray, columns: np.ndarray, is_faulty: np.ndarray
     ):
         self._knots, self._columns = np.quantile(shape, _KNOTS, axis=0), columns
-        *self._weights, self._intercept = fit_logistic(
-            self._features(shape, has_word), is_faulty, lasso=0.25
-        )
+        seen, faulty = has_word[:, columns].sum(axis=0), is_faulty @ has_word[:, columns]
+        self._shares = faulty / (seen + 1)
+        # An example is left out of its own shares, as a new text would be.
+        features = self._features(shape, has_word, (faulty - is_faulty[:, None]) / seen)
+        *self._weights, self._intercept = fit_logistic(features, is_faulty, lasso=0.25)
 
-    def _features(self, shape: np.ndarray, has_word: np.ndarray) -> np.ndarray:
-        return np.column_stack([_ramps(shape, self._knots), has_word[:, self._columns]])
+    def _features(self, shape: np.ndarray, has_word: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        has_word = has_word[:, self._columns]
+        worst = (has_word * shares).max(axis=1, initial=0)
+        return np.column_stack([_ramps(shape, self._knots), has_word, worst])
 
     def probabilities(self, shape: np.ndarray, has_word: np.ndarray) -> np.ndarray:
-        return sigmoid(self._features(shape, has_word) @ self._weights + self._intercept)
+        features = self._features(shape, has_word, self._shares)
+        return sigmoid(features @ self._weights + self._intercept)
 
 
 @dataclass(frozen=True)
@@ -118,15 +137,17 @@ class QualityModel:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per word and fault: the labelled texts that have the word, and the faulty ones among them."""
-    for piece in pieces(batches, limit=4 << 20):
+    """Per word or stem and fault: the labelled texts with it, and the faulty ones among them."""
+    for piece in pieces(batches, limit=2 << 20):
         words = letter_words(piece["text"])
-        vocabulary, entries = words.vocabulary()
-        pairs = np.sort(entries * len(piece) + words.rows)
+        forms, entries = _forms(words)
+        hashes, numbered = np.unique(forms.ravel(), return_inverse=True)
+        pairs = numbered.reshape(forms.shape)[entries] * len(piece) + words.rows[:, None]
+        pairs = np.sort(pairs, axis=None)
         entries, rows = np.divmod(pairs[changes(pairs)], len(piece))
         labels = [label[rows] for label in numbers(piece, *FAULTS)]
         counts = (np.bincount(entries, label >= least) for label in labels for least in (0, 1))
-        yield vocabulary.hashes.view(np.int64), *counts
+        yield hashes, *counts
 
 
 def _telling_words(examples: DataFrame) -> dict[str, np.ndarray]:

@@ -93,6 +93,11 @@ class Words:
         parts = (self.starts, self.lengths, self.scripts, self.hashes)
         return Words(self.symbols, self.text_offsets, *(part[chosen] for part in parts))
 
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A hash of each word's first ``length`` symbols; for a shorter word, its own hash."""
+        width, sizes = self.symbols.itemsize, np.minimum(self.lengths, length)
+        return _hash_ranges(self.symbols.view(np.uint8), self.starts * width, sizes * width)
+
     def vocabulary(self) -> tuple["Words", np.ndarray]:
         """One occurrence of every distinct word, and each word's number among those."""
         encoded = pa.array(self.hashes).dictionary_encode()

@@ -90,6 +90,21 @@ def test_junk_and_insults_are_learned_from_a_bounded_sample_of_labels(spark):
     assert kept == {n for n in range(1200) if n % 8 > 2}
 
 
+def test_one_insult_in_a_new_form_is_enough_though_the_examples_have_several(spark):
+    """The insults and their endings are made up for the test."""
+    draw, stems = random.Random(3), ["grob", "fizz", "wump", "blax", "zorf", "quib"]
+
+    def insults(count: int) -> str:
+        return " ".join(stem + draw.choice(["nak", "et"]) for stem in draw.sample(stems, count))
+
+    examples = [f"{prose(n, 40 + n % 50)} {insults(3 * (n % 5 == 0))}" for n in range(600)]
+    new = [f"{prose(stem, 60)} {word}" for stem in stems for word in (f"{stem}ish", "harmless")]
+    docs = table(spark, [(n, text, "aa", "") for n, text in enumerate(examples + new)], DOCUMENTS)
+    labels = table(spark, [(n, 1, int(n % 5 == 0)) for n in range(600)], LABELS)
+    scores = score_quality(docs, train_quality_model(docs, labels)).where("doc_id >= 600")
+    assert_rows(scores.select("doc_id", "kept"), [(n, n % 2 == 1) for n in range(600, 612)])
+
+
 def test_the_priors_match_those_that_made_the_sites(spark):
     draw, paths = np.random.default_rng(1), []
     for host, host_rate in enumerate(draw.beta(0.7 * 10, 0.3 * 10, 600)):
