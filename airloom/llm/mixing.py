@@ -163,13 +163,13 @@ def rake(cells: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return materialize(raked.select(*_CELL, rate.alias("rate")), "rates")
 
 
-def _draw(
+def _describe(
     docs: DataFrame, mixture: Mixture, topic: Column | None, tokens: Column | None
 ) -> DataFrame:
     use_small_batches(docs.sparkSession)
     profile = text_profile()
     draw = F.xxhash64(F.lit(mixture.seed), id_of(), text_of())
-    described = docs.select(
+    return docs.select(
         F.struct("*").alias("document"),
         id_of(),
         label_of("source", "source"),
@@ -178,6 +178,9 @@ def _draw(
         F.zeroifnull(profile["tokens"] if tokens is None else tokens).alias("n_tokens"),
         (F.shiftrightunsigned(draw, 11) / 2.0**53).alias("draw"),
     )
+
+
+def _draw(described: DataFrame, mixture: Mixture) -> DataFrame:
     return (
         described.join(rake(described, mixture), _CELL, "left")
         .withColumn("rate", F.zeroifnull("rate"))
@@ -197,9 +200,8 @@ def mixing_plan(
     is a value of its own, the empty string. A combination without tokens has rate 0. The draw is a
     hash of seed, id and text, so it repeats on any cluster and is the same for repeated rows.
     """
-    return _draw(docs, mixture, topic, tokens).select(
-        "doc_id", *_CELL, "n_tokens", "rate", "copies"
-    )
+    profiles = materialize(_describe(docs, mixture, topic, tokens).drop("document"), "profiles")
+    return _draw(profiles, mixture).select("doc_id", *_CELL, "n_tokens", "rate", "copies")
 
 
 def mix_documents(
@@ -210,4 +212,5 @@ def mix_documents(
 ) -> DataFrame:
     """The sample itself: every row, with all its columns, as often as ``mixing_plan`` draws it."""
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return _draw(docs, mixture, topic, tokens).select("document", copies).select("document.*")
+    drawn = _draw(_describe(docs, mixture, topic, tokens), mixture)
+    return drawn.select("document", copies).select("document.*")
