@@ -7,18 +7,18 @@ each hit is then verified by how much of the item's question and answer stands a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.llm.arrays import changes, offsets_of, owners_of, positions_in, ranges
-from airloom.llm.batches import Columns, lists, map_batches, numbers, pieces
+from airloom.llm.batches import Columns, lists, map_batches, numbers, pieces, use_small_batches
 from airloom.llm.documents import id_of, text_of, with_ids, without
 from airloom.llm.wand import BlockMaxIndex
 from airloom.llm.words import gram_hashes, letter_words
@@ -132,8 +132,27 @@ class _ItemIndex:
         return np.convolve(is_near, np.ones(_GRAM_WORDS, bool))
 
 
-def _leaks_in(piece: pa.RecordBatch, items: _ItemIndex, rule: LeakRule) -> Iterator[tuple]:
-    words = letter_words(piece["text"])
+_Shard = Callable[[], _ItemIndex]
+
+
+def _shards(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_Shard]:
+    """A function to load each shard of the index, so that only one need be held at a time."""
+    items, size = _tokenised(items, rule), F.size("words")
+    n_words, n_entries = items.agg(F.sum(size), F.sum(F.ceil(size / ENTRY_WORDS))).first()
+    if not n_words:
+        return []
+    postings = _postings(items, n_entries, n_words / n_entries)
+    shard = F.pmod("item", F.lit(math.ceil(n_words / words_per_index)))
+
+    def load(number: int) -> _ItemIndex:
+        return _ItemIndex(*(table.where(shard == number).toArrow() for table in (items, postings)))
+
+    return [partial(load, number) for (number,) in items.select(shard).distinct().collect()]
+
+
+def _leaks_in(texts: pa.Array, items: _ItemIndex, rule: LeakRule) -> Iterator[tuple]:
+    """The text's row, the item_id, both overlaps and the score of every verified hit."""
+    words = letter_words(texts)
     counts = np.maximum(-((ENTRY_WORDS - words.counts) // _STRIDE), words.counts >= _GRAM_WORDS)
     rows = owners_of(counts)
     text_starts, text_ends = words.offsets[rows], words.offsets[rows + 1]
@@ -148,15 +167,32 @@ def _leaks_in(piece: pa.RecordBatch, items: _ItemIndex, rule: LeakRule) -> Itera
         end = min(starts[passage] + PASSAGE_WORDS + size, text_ends[passage])
         matched = items.matched_words(item, grams[begin : end - _GRAM_WORDS + 1])
         if overlaps := rule.overlaps(matched, asked):
-            yield piece["doc_id"][rows[passage]].as_py(), items.item_ids[item], *overlaps, score
+            yield rows[passage], items.item_ids[item], *overlaps, score
 
 
 def _search(
     items: _ItemIndex, rule: LeakRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for piece in pieces(batches):
-        if leaks := list(_leaks_in(piece, items, rule)):
-            yield list(zip(*leaks))
+        if leaks := list(_leaks_in(piece["text"], items, rule)):
+            rows, *details = zip(*leaks)
+            yield piece["doc_id"].take(np.array(rows)), *details
+
+
+def _hits(docs: DataFrame, shards: Sequence[_Shard], rule: LeakRule) -> DataFrame:
+    texts = docs.select(id_of(), text_of())
+    found = (map_batches(texts, partial(_search, load(), rule), _LEAKS) for load in shards)
+    return reduce(DataFrame.union, (materialize(hits, "leaks") for hits in found))
+
+
+def _is_clean(items: _ItemIndex, rule: LeakRule) -> Column:
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece in pieces(pa.record_batch({"text": texts}) for texts in batches):
+            flags = np.ones(len(piece), bool)
+            flags[[row for row, *_ in _leaks_in(piece["text"], items, rule)]] = False
+            yield pa.array(flags)
+
+    return F.arrow_udf(is_clean, "boolean")(text_of())
 
 
 def find_leaks(
@@ -174,22 +210,10 @@ def find_leaks(
     The documents are never shuffled. The index is broadcast in shards of about ``words_per_index``
     words, one at a time, with one scan for each; the result does not depend on their number.
     """
-    spark, texts = docs.sparkSession, docs.select(id_of(), text_of())
-    items = _tokenised(items, rule)
-    size = F.size("words")
-    n_words, n_entries = items.agg(F.sum(size), F.sum(F.ceil(size / ENTRY_WORDS))).first()
-    if not n_words:
-        return small_table(spark, [], _LEAKS)
-    postings = _postings(items, n_entries, n_words / n_entries)
-    shards, found = math.ceil(n_words / words_per_index), []
-    for shard in range(shards):
-        in_shard = F.pmod("item", F.lit(shards)) == shard
-        tables = [table.where(in_shard).toArrow() for table in (items, postings)]
-        if len(tables[0]):
-            hits = map_batches(texts, partial(_search, _ItemIndex(*tables), rule), _LEAKS)
-            found.append(materialize(hits, "leaks"))
-    greatest = (F.max(name).alias(name) for name in found[0].columns[2:])
-    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*greatest)
+    if not (shards := _shards(items, rule, words_per_index)):
+        return small_table(docs.sparkSession, [], _LEAKS)
+    hits = _hits(docs, shards, rule)
+    return hits.groupBy("doc_id", "item_id").agg(*(F.max(n).alias(n) for n in hits.columns[2:]))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -212,6 +236,22 @@ def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFr
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows in which ``find_leaks``, given the same options, finds no item."""
-    return without(docs, find_leaks(with_ids(docs), items, **options))
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    words_per_index: int = WORDS_PER_INDEX,
+) -> DataFrame:
+    """The rows in which ``find_leaks``, given the same options, finds no item.
+
+    The last shard of the index filters the rows as they are read. If it is the only one, that is a
+    single scan without a join, however many documents are dropped.
+    """
+    if not (shards := _shards(items, rule, words_per_index)):
+        return docs
+    *earlier, last = shards
+    if earlier:
+        leaking = _hits(with_ids(docs), earlier, rule).select("doc_id").distinct()
+        docs = without(docs, materialize(leaking, "leaking"))
+    use_small_batches(docs.sparkSession)
+    return docs.where(_is_clean(last(), rule))

@@ -4,6 +4,7 @@ import pytest
 
 from airloom.llm import queries
 from airloom.llm.decontamination import drop_contaminated, find_leaks, split_items
+from airloom.sources.tables import table_path
 from tests.comparison import assert_rows
 from tests.llm.corpus import BENCHMARK, ask_duckdb, documents, prose, table, words
 
@@ -18,6 +19,16 @@ def test_an_item_is_found_at_every_place_in_a_document(spark, words_per_index):
     benchmark = split_items(table(spark, items, BENCHMARK))
     leaks = find_leaks(docs, benchmark, words_per_index=words_per_index)
     assert_rows(leaks, [(n, n % 18, 1, 1, 1) for n in range(200)])
+    kept = drop_contaminated(docs, benchmark, words_per_index=words_per_index)
+    assert_rows(kept.select("doc_id"), [[n] for n in range(200, 300)])
+
+
+def test_one_index_filters_in_a_single_scan_and_no_index_keeps_everything(spark, sample_dir):
+    docs = spark.read.parquet(table_path(sample_dir, "documents"))
+    kept = drop_contaminated(docs, table(spark, [(1, prose("item"), None)], ITEMS))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("is_clean") == 1 and "Exchange" not in plan
+    assert kept.count() == drop_contaminated(docs, table(spark, [], ITEMS)).count() == docs.count()
 
 
 def test_wording_decides_and_not_the_bag_of_words(spark):
