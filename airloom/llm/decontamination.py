@@ -1,9 +1,11 @@
 """Finding test items in training documents, by BM25 retrieval and a check of the wording.
 
-Items are indexed in *entries* of up to ENTRY_WORDS words. Documents are read as overlapping
-passages, such that any stretch of an entry's length lies wholly in one. Every passage is a query,
-and block-max WAND retrieves all entries above a threshold. BM25 knows nothing of word order, so
-each hit is then verified by how much of the item's question and answer stands around the passage.
+Items are indexed in *entries* of up to ENTRY_WORDS words. Terms are *grams* of three words in a
+row, and entries overlap so that each gram is in one. Documents are read as overlapping passages,
+such that any stretch of an entry's length lies wholly in one. Every passage is a query, and
+block-max WAND retrieves all entries that reach their threshold. Hits are then verified by how much
+of the item's question and answer stands around a passage. The thresholds are derived from that
+check, so that retrieval loses nothing that it would accept.
 """
 
 import math
@@ -31,6 +33,8 @@ WORDS_PER_INDEX = 1_000_000
 
 _STRIDE = PASSAGE_WORDS - ENTRY_WORDS
 _GRAM_WORDS = 3
+_ENTRY_GRAMS, _PASSAGE_GRAMS = ENTRY_WORDS - _GRAM_WORDS + 1, PASSAGE_WORDS - _GRAM_WORDS + 1
+_ROUNDING = 1e-9
 # The usual saturation and length normalisation of BM25.
 _K1, _B = 1.2, 0.75
 _LEAKS = "doc_id long, item_id long, question_overlap double, answer_overlap double, score double"
@@ -40,19 +44,22 @@ _LEAKS = "doc_id long, item_id long, question_overlap double, answer_overlap dou
 class LeakRule:
     """When a passage gives an item away.
 
-    It must reach ``min_score`` times the BM25 score that an entry gives itself. A word of the item
-    is *matched* if it is among three in a row that also stand near the passage. Either ``min_run``
-    words in a row must be matched, or ``min_overlap`` of the question or of the answer together
-    with ``min_words`` of the item, or all of a shorter one. Items of fewer than ``min_item_words``
-    cannot be told from chance and match nothing.
+    A word of the item is *matched* if it is among three in a row that also stand in the passage,
+    or within the item's length of it. Either ``min_run`` words in a row must be matched, or
+    ``min_overlap`` of the question or of the answer together with ``min_words`` of the item, or all
+    of a shorter one. Items of fewer than ``min_item_words`` cannot be told from chance and match
+    nothing.
     """
 
-    min_score: float = 0.4
     min_run: int = 13
     min_overlap: float = 0.6
     min_words: int = 10
     min_item_words: int = 4
 
+    def fewest_grams(self, sizes: np.ndarray) -> np.ndarray:
+        """For items of these numbers of words, how many of their grams any leak has at least."""
+        return -(-np.minimum(sizes, max(min(self.min_words, self.min_run), 1)) // _GRAM_WORDS)
+
     def overlaps(self, matched: np.ndarray, asked: int) -> tuple[float, float] | None:
         """The matched shares of the first ``asked`` words and of the rest, if they make a leak."""
         if np.count_nonzero(matched) < min(self.min_words, self.min_run, len(matched)):
@@ -79,24 +86,26 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for piece in pieces(batches):
         words, asked = letter_words(piece["text"]), letter_words(piece["question"]).counts
         asked = np.where((asked > 0) & (asked < words.counts), asked, words.counts // 2)
-        yield piece["item_id"], asked, lists(words.counts, words.hashes.view(np.int64))
+        counts = np.maximum(words.counts - _GRAM_WORDS + 1, 0)
+        grams = gram_hashes(words.hashes, _GRAM_WORDS)[ranges(words.offsets[:-1], counts)]
+        yield piece["item_id"], asked, lists(counts, grams.view(np.int64))
 
 
 def _tokenised(items: DataFrame, rule: LeakRule) -> DataFrame:
     parts = items.select(id_of("item_id"), text_of("question"), text_of("answer"))
     parts = parts.withColumn("text", F.concat_ws(" ", "question", "answer"))
-    words = map_batches(parts, _item_words, "item_id long, asked long, words array<long>")
-    usable = words.where(F.size("words") >= max(rule.min_item_words, _GRAM_WORDS)).distinct()
-    return materialize(usable.withColumn("item", F.xxhash64("item_id", "asked", "words")), "items")
+    grams = map_batches(parts, _item_words, "item_id long, asked long, grams array<long>")
+    usable = grams.where(F.size("grams") > max(rule.min_item_words - _GRAM_WORDS, 0)).distinct()
+    return materialize(usable.withColumn("item", F.xxhash64("item_id", "asked", "grams")), "items")
 
 
 def _postings(items: DataFrame, entries: int, mean_length: float) -> DataFrame:
-    """Rows (item, part, term, score), with scores that add up to 1 in each entry."""
-    size = F.size("words").cast("long")
-    part = F.floor(F.col("place") * F.ceil(F.col("size") / ENTRY_WORDS) / F.col("size"))
+    """Rows (item, part, term, uses, score), with scores that add up to 1 in each entry."""
+    size = F.size("grams").cast("long")
+    part = F.floor(F.col("place") * F.ceil(F.col("size") / _ENTRY_GRAMS) / F.col("size"))
     entry = Window.partitionBy("item", "part")
     counts = (
-        items.select("item", size.alias("size"), F.posexplode("words").alias("place", "term"))
+        items.select("item", size.alias("size"), F.posexplode("grams").alias("place", "term"))
         .groupBy("item", part.alias("part"), "term")
         .agg(F.count("*").alias("uses"))
     )
@@ -107,27 +116,61 @@ def _postings(items: DataFrame, entries: int, mean_length: float) -> DataFrame:
         "bm25", rarity * F.col("uses") * (_K1 + 1) / (F.col("uses") + damping)
     )
     score = (F.col("bm25") / F.sum("bm25").over(entry)).alias("score")
-    return materialize(weighted.select("item", "part", "term", score), "postings")
+    return materialize(weighted.select("item", "part", "term", "uses", score), "postings")
 
 
 class _ItemIndex:
-    """One shard of the items: their inverted index, and their wording."""
+    """One shard of the items: their inverted index, and their wording.
+
+    No leak scores less than the fewest and cheapest grams of its item that the rule accepts. That
+    score may be spread over the item's entries and the passages nearby, but some entry has an even
+    share of it in some passage. This share is the threshold of the item's entries.
+    """
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule):
         items = items.sort_by("item")
+        self.item_ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
+        counts = pc.list_value_length(items["grams"]).to_numpy()
+        self.sizes, self._starts = counts + _GRAM_WORDS - 1, offsets_of(counts)
+        self._grams = pc.list_flatten(items["grams"]).to_numpy().view(np.uint64)
+        self._reach = (self.sizes + _PASSAGE_GRAMS - 1) // _STRIDE
+
         postings = postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
-        keys, parts, terms, scores = numbers(postings, "item", "part", "term", "score")
+        keys, parts, terms, uses, scores = numbers(postings, *postings.column_names)
+        owners = np.searchsorted(items["item"].to_numpy(), keys)
         starts_entry = changes(keys) | changes(parts)
-        self.index = BlockMaxIndex(np.cumsum(starts_entry) - 1, terms, scores)
-        self.item_of_entry = np.searchsorted(items["item"].to_numpy(), keys[starts_entry])
-        self.item_ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
-        self.sizes = pc.list_value_length(items["words"]).to_numpy()
-        self._starts = offsets_of(self.sizes)
-        words = pc.list_flatten(items["words"]).to_numpy().view(np.uint64)
-        self._grams = gram_hashes(words, _GRAM_WORDS)
+        self._item_of_entry = owners[starts_entry]
+
+        shares, holders = np.repeat(scores / uses, uses), owners_of(counts)
+        is_needed = ranges(0, counts) < rule.fewest_grams(self.sizes)[holders]
+        cheapest = shares[np.lexsort((shares, holders))] * is_needed
+        least = np.bincount(holders, cheapest) * (1 - _ROUNDING)
+        self._thresholds = least / (np.bincount(self._item_of_entry) * (2 * self._reach + 1))
+        scaled = scores / self._thresholds[owners]
+        self.index = BlockMaxIndex(np.cumsum(starts_entry) - 1, terms, scaled)
+        # A gram that is too common to reach the threshold alone may be missing from the hits.
+        self._least_retrieved = least - np.bincount(owners, scores * (scaled < 1))
+
+    def suspects(self, cursors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passages and items whose hits nearby could add up to a leak, and the best score.
+
+        ``cursors`` has the terms of each passage, and ``rows`` the text that it is from.
+        """
+        passages, entries, scaled = self.index.search(cursors, 1.0)
+        items = self._item_of_entry[entries]
+        scores, reach = scaled * self._thresholds[items], self._reach[items]
+        begin = np.maximum(passages - reach, np.searchsorted(rows, rows[passages]))
+        end = np.minimum(passages + reach + 1, np.searchsorted(rows, rows[passages], "right"))
+        hits, near = owners_of(end - begin), ranges(begin, end - begin)
+        pairs, pair_of = np.unique(near * len(self.sizes) + items[hits], return_inverse=True)
+        best = np.zeros(len(pairs))
+        np.maximum.at(best, pair_of, scores[hits])
+        passages, items = np.divmod(pairs, len(self.sizes))
+        is_enough = np.bincount(pair_of, scores[hits]) >= self._least_retrieved[items]
+        return passages[is_enough], items[is_enough], best[is_enough]
 
     def matched_words(self, item: int, nearby_grams: np.ndarray) -> np.ndarray:
-        grams = self._grams[self._starts[item] : self._starts[item + 1] - _GRAM_WORDS + 1]
+        grams = self._grams[self._starts[item] : self._starts[item + 1]]
         is_near = positions_in(np.sort(nearby_grams), grams) >= 0
         return np.convolve(is_near, np.ones(_GRAM_WORDS, bool))
 
@@ -137,15 +180,16 @@ _Shard = Callable[[], _ItemIndex]
 
 def _shards(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_Shard]:
     """A function to load each shard of the index, so that only one need be held at a time."""
-    items, size = _tokenised(items, rule), F.size("words")
-    n_words, n_entries = items.agg(F.sum(size), F.sum(F.ceil(size / ENTRY_WORDS))).first()
-    if not n_words:
+    items, size = _tokenised(items, rule), F.size("grams")
+    n_grams, n_entries = items.agg(F.sum(size), F.sum(F.ceil(size / _ENTRY_GRAMS))).first()
+    if not n_grams:
         return []
-    postings = _postings(items, n_entries, n_words / n_entries)
-    shard = F.pmod("item", F.lit(math.ceil(n_words / words_per_index)))
+    postings = _postings(items, n_entries, n_grams / n_entries)
+    shard = F.pmod("item", F.lit(math.ceil(n_grams / words_per_index)))
 
     def load(number: int) -> _ItemIndex:
-        return _ItemIndex(*(table.where(shard == number).toArrow() for table in (items, postings)))
+        tables = (table.where(shard == number).toArrow() for table in (items, postings))
+        return _ItemIndex(*tables, rule)
 
     return [partial(load, number) for (number,) in items.select(shard).distinct().collect()]
 
@@ -157,11 +201,11 @@ def _leaks_in(texts: pa.Array, items: _ItemIndex, rule: LeakRule) -> Iterator[tu
     rows = owners_of(counts)
     text_starts, text_ends = words.offsets[rows], words.offsets[rows + 1]
     starts = text_starts + _STRIDE * ranges(0, counts)
-    places = np.minimum(starts[:, None] + np.arange(PASSAGE_WORDS), text_ends[:, None] - 1)
-    cursors = items.index.cursors(words.hashes.view(np.int64))[places]
+    last_grams = text_ends[:, None] - _GRAM_WORDS
+    places = np.minimum(starts[:, None] + np.arange(_PASSAGE_GRAMS), last_grams)
     grams = gram_hashes(words.hashes, _GRAM_WORDS)
-    for passage, entry, score in zip(*items.index.search(cursors, rule.min_score)):
-        item = items.item_of_entry[entry]
+    cursors = items.index.cursors(grams.view(np.int64))[places]
+    for passage, item, score in zip(*items.suspects(cursors, rows)):
         size, asked = items.sizes[item], items.asked[item]
         begin = max(starts[passage] - size, text_starts[passage])
         end = min(starts[passage] + PASSAGE_WORDS + size, text_ends[passage])

@@ -1,9 +1,12 @@
 """Test items, made up and planted in made-up documents."""
 
+import random
+
+import numpy as np
 import pytest
 
 from airloom.llm import queries
-from airloom.llm.decontamination import drop_contaminated, find_leaks, split_items
+from airloom.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_items
 from airloom.sources.tables import table_path
 from tests.comparison import assert_rows
 from tests.llm.corpus import BENCHMARK, ask_duckdb, documents, prose, table, words
@@ -52,6 +55,58 @@ def test_wording_decides_and_not_the_bag_of_words(spark):
     )
 
 
+def test_the_shortest_excerpt_is_found_at_every_offset_and_so_is_a_short_question(spark):
+    texts = [words(f"item {n}", size) for n, size in enumerate([32, 33, 64, 100])]
+    items = [(n, " ".join(text[:10]), " ".join(text[10:])) for n, text in enumerate(texts)]
+    parts = [(n, t[at : at + 13]) for n, t in enumerate(texts) for at in range(len(t) - 12)]
+    parts += [(n, text[:10]) for n, text in enumerate(texts)]
+    planted = [f"{prose(n, n)} zz {' '.join(p)} zz {prose(-n)}" for n, (_, p) in enumerate(parts)]
+    docs, benchmark = documents(spark, planted), table(spark, items, ITEMS)
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id")
+    assert_rows(found, [(n, item) for n, (item, _) in enumerate(parts)])
+    assert drop_contaminated(docs, benchmark).isEmpty()
+
+
+def plain_overlaps(text: list[str], item: list[str], rule: LeakRule) -> list[tuple]:
+    """The overlaps of each passage that gives the item away, found without an index."""
+    found = []
+    for start in range(0, max(len(text) - 32, 1), 64):
+        near = text[max(start - len(item), 0) : start + 96 + len(item)]
+        grams, matched = set(zip(near, near[1:], near[2:])), np.zeros(len(item), bool)
+        for at in range(len(item) - 2):
+            matched[at : at + 3] |= tuple(item[at : at + 3]) in grams
+        if overlaps := rule.overlaps(matched, len(item) // 2):
+            found.append(overlaps)
+    return found
+
+
+@pytest.mark.parametrize(
+    "rule, words_per_index", [(LeakRule(), 1_000_000), (LeakRule(min_run=5, min_words=4), 300)]
+)
+def test_retrieval_loses_no_scattered_leak_that_the_rule_accepts(spark, rule, words_per_index):
+    draw, opening = random.Random(1), words("opening", 5)
+    items = [opening + words(n, size) for n, size in enumerate([0, 3, 7, 9, 15, 27, 40, 150] * 2)]
+    items += [["ka", "lo"] * 9, words("short", 4)]
+    texts = [[], ["ka"], ["ka", "lo", "ka"]]
+    for n in range(200):
+        item, text, at = items[n % len(items)], words(f"text {n}", n % 64), 0
+        while at < min(len(item), 40):
+            size, gap = draw.randint(2, 7), draw.choice([1, 1, 5, 30, 100])
+            text += item[at : at + size] + words((n, at), gap)
+            at += size
+        texts.append(text)
+    expected = [
+        (doc_id, item_id, *np.max(overlaps, axis=0).tolist())
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (overlaps := plain_overlaps(text, item, rule))
+    ]
+    benchmark = table(spark, [(n, " ".join(item), "") for n, item in enumerate(items)], ITEMS)
+    found = find_leaks(documents(spark, map(" ".join, texts)), benchmark, rule, words_per_index)
+    assert len(expected) > 100
+    assert_rows(found.drop("score"), expected)
+
+
 def test_an_item_does_not_match_across_two_documents(spark):
     item = words("item", 12)
     docs = documents(spark, [" ".join(item[:6]), " ".join(item[6:])]).coalesce(1)
