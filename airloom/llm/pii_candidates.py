@@ -44,7 +44,8 @@ _WITH_DIGITS = regex.compile(
     regex.VERBOSE,
 )
 _ASSIGNED_VALUE = re.compile(r"""[:=] ?["']?(?P<secret>[^\s"',;:=]{6,128}+)(?![^\s"',;])""")
-_SPELT_OUT_SIGNS = ("[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ")
+_SPELT_OUT_AT = re.compile(r"[\[( ][Aa][Tt][\]) ]")
+_ORDINARY_AT = re.compile(r"[^ ]+ [Aa][Tt] [^ \[(]+")
 _SPELT_OUT_EMAIL = regex.compile(
     r"""(?<![\w.+-])(?P<contact>[\w.+-]{1,64}+(?:[ ]?[\[(]at[\])][ ]?|[ ]at[ ])
         [\w-]{1,64}+(?:(?:[ ]?[\[(]dot[\])][ ]?|[ ]dot[ ]|\.)[\w-]{1,64}+){1,4})""",
@@ -104,7 +105,7 @@ def _base_spans(text: str, lines: list[tuple[int, int]]) -> Iterator[Span]:
 
 def _loose_spans(text: str, lines: list[tuple[int, int]]) -> Iterator[Span]:
     scans = [_WITH_DIGITS.finditer(text, *line) for line in lines]
-    if any(sign in text for sign in _SPELT_OUT_SIGNS):
+    if _SPELT_OUT_AT.search(text):
         scans.insert(0, _SPELT_OUT_EMAIL.finditer(text))
     yield from ((found.lastgroup, *found.span()) for scan in scans for found in scan)
     for found in _NAME.finditer(text):
@@ -121,6 +122,8 @@ def candidate_spans(text: str) -> list[Span]:
 
     Base spans are the leftmost non-overlapping matches of each kind's pattern that pass its check:
     parts up to 255 for ip, 13 to 19 digits and Luhn for card, and 9 to 15 digits for phone.
+
+    Words such as "me at 202.555.0143" are often no mail address, so other kinds may overlap them.
     """
     lines = list(_lines_with_digits(text))
     spans, taken = list(_base_spans(text, lines)), bytearray(len(text))
@@ -130,6 +133,7 @@ def candidate_spans(text: str) -> list[Span]:
         # Pairs of words may overlap each other: it is not yet known which of them is the name.
         mark = b"\2" if kind == "name" else b"\1"
         if not taken[start:end].strip(b"\0\2" if kind == "name" else b"\0"):
-            taken[start:end] = mark * (end - start)
+            if not (kind == "contact" and _ORDINARY_AT.fullmatch(text, start, end)):
+                taken[start:end] = mark * (end - start)
             spans.append((kind, start, end))
     return spans

@@ -52,6 +52,14 @@ def test_monotonous_texts_take_linear_time(unit):
     assert "email" not in {kind for kind, *_ in candidate_spans(unit * 200_000 + "é 1 @")}
 
 
+@pytest.mark.parametrize("at", [" at ", " AT ", " At ", " [At] ", "(aT)", "[at)", " (at] "])
+@pytest.mark.parametrize("dot", [".", " Dot ", "[dot]"])
+def test_every_way_to_spell_out_a_mail_address_gives_a_candidate(at, dot):
+    # The address is made up for the test.
+    text = f"jane{at}example{dot}com"
+    assert ("contact", 0, len(text)) in candidate_spans(text)
+
+
 def test_the_sample_corpus_has_the_plain_base_spans(spark, sample_dir):
     expected = []
     for doc_id, text in ask_duckdb("SELECT doc_id, text FROM documents", sample_dir):
@@ -85,6 +93,9 @@ def test_labelers_that_never_meet_do_not_discredit_each_other(counts):
 HIDDEN = {
     "😀 mail bo@example.org, or +1 (202) 555-0143": "😀 mail <EMAIL>, or <PHONE>",
     "write to bo [at] example [dot] com today": "write to <CONTACT> today",
+    "write to jane at gmail.com": "write to <CONTACT>",
+    "jane [At] gmail.com": "<CONTACT>",
+    "call me at 202.555.0143": "call me at <TELEPHONE>",
     "ask Dr. Okonkwo or Mary Johnson": "ask Dr. <NAME> or <NAME>",
     "and John Paul Smith came": "and <NAME> came",
     "call (202) 555-0143 now": "call <TELEPHONE> now",
