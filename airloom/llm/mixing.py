@@ -6,7 +6,7 @@ factors stay on the cluster. Those of languages and topics are small enough for
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ VOCABULARY_TOPICS = 8
 MAX_DRIVER_CELLS = 100_000
 
 _CONTENT_WORD_LETTERS = 6
-_TOLERANCE = 1e-6
+_TOLERANCE, _REPORTED_MISS = 1e-6, 1e-3
 _MAX_SWEEPS, _STEPS_PER_SWEEP, _MAX_FACTOR = 20, 5000, 1e5
 _PAIR = ["lang", "topic"]
 _CELL = ["source", *_PAIR]
@@ -39,8 +39,9 @@ class Mixture:
 
     Each target is either relative weights by value, where values left out get nothing, or an
     exponent for the corpus's own shares: 1 keeps them and 0 makes them equal. The sample holds
-    ``token_share`` times the corpus's tokens. A rate above 1 repeats documents; one above
-    ``max_copies`` is cut to that, so that a tiny source falls short rather than being memorised.
+    ``token_share`` times the corpus's tokens. A rate above 1 repeats documents, but none exceeds
+    ``max_copies``, so that a tiny source falls short rather than being memorised. What it lacks is
+    drawn from the others, in proportion to their targets.
     """
 
     sources: Target = 0.7
@@ -86,80 +87,189 @@ def _shares(tokens: pd.Series, target: Target) -> pd.Series:
     return (weights / weights.sum()).fillna(0.0)
 
 
-def _totals(cells: DataFrame, tokens: Column, *by: Column) -> pd.Series:
-    totals = cells.groupBy(*by, *_PAIR).agg(F.sum(tokens).alias("tokens"))
-    table = totals.orderBy(*totals.columns).limit(MAX_DRIVER_CELLS + 1).toArrow()
+def _totals(cells: DataFrame, *by: Column, **tokens: Column) -> pd.DataFrame:
+    sums = (F.zeroifnull(F.sum(column)).alias(name) for name, column in tokens.items())
+    totals = cells.groupBy(*by, *_PAIR).agg(*sums)
+    keys = totals.columns[: -len(tokens)]
+    table = totals.orderBy(*keys).limit(MAX_DRIVER_CELLS + 1).toArrow()
     if len(table) > MAX_DRIVER_CELLS:
         raise ValueError(f"There are more than {MAX_DRIVER_CELLS} pairs of language and topic")
-    return table.to_pandas().set_index(totals.columns[:-1])["tokens"]
+    return table.to_pandas().set_index(keys).astype(float)
+
+
+def _fill(budget: float, split: Callable[[float], tuple[float, float]]) -> tuple[float, float]:
+    """The tokens per weight that spend a budget: without bounds, and if each value has its room.
+
+    For some tokens per weight, ``split`` gives the room of the values that overflow, and the weight
+    of the others.
+    """
+    levels = [0.0]
+    while True:
+        room, weight = split(levels[-1])
+        level = float((budget - room) / weight) if weight else 0.0
+        if not level > levels[-1] * (1 + _TOLERANCE**2):
+            return levels[:2][-1], levels[-1]
+        levels.append(level)
+
+
+def _reachable(wanted: pd.Series, room: pd.Series, budget: float) -> pd.Series:
+    """Share a budget as wanted, except that no value gets more than its room."""
+
+    def split(level: float) -> tuple[float, float]:
+        overflows = wanted * level > room
+        return room[overflows].sum(), wanted[~overflows].sum()
+
+    return np.minimum(wanted * _fill(budget, split)[1], room)
+
+
+def _allot_sources(cells: DataFrame, budget: float) -> DataFrame:
+    """Add the tokens that are ``wanted`` of each source, and those ``allotted`` within its room."""
+    weight, room = F.col("weight"), F.col("source_room")
+    sources = cells.select("source", weight, room).dropDuplicates(["source"])
+
+    def split(level: float) -> tuple[float, float]:
+        overflows = weight * level > room
+        sums = F.sum(F.when(overflows, room)), F.sum(F.when(~overflows, weight))
+        return sources.agg(*map(F.zeroifnull, sums)).first()
+
+    unbounded, level = _fill(budget, split)
+    allotted = F.least(weight * level, room)
+    return cells.withColumns({"wanted": weight * unbounded, "allotted": allotted})
 
 
 def _fit_sources(cells: DataFrame, factors: pd.Series) -> DataFrame:
-    """Rates that give each source its weight, given the factors of languages and topics."""
+    """Rates that, once bounded, give each source its allotment, given the factors of the pairs.
+
+    A source's cells fill up in the order of their factors. Each cell tells the source's factor if
+    just those before it are full. A wrong guess gives too small a factor, so the greatest is right.
+    """
     rows = [(*pair, factor) for pair, factor in factors.items()]
     known = small_table(cells.sparkSession, rows, "lang string, topic string, factor double")
-    held = F.sum(F.col("n_tokens") * F.col("factor")).over(Window.partitionBy("source"))
-    rate = F.zeroifnull(F.try_divide(F.col("factor") * F.col("weight"), held))
-    return cells.join(F.broadcast(known), _PAIR).withColumn("rate", rate)
+    source = Window.partitionBy("source")
+    ordered = source.orderBy(F.desc("factor"), *_PAIR).rowsBetween(Window.unboundedPreceding, -1)
+    reverse = source.orderBy("factor", *map(F.desc, _PAIR))
+    factor = F.when(F.col("room") > 0, F.col("factor"))
+    left = F.col("allotted") - F.zeroifnull(F.sum("room").over(ordered))
+    guess = F.try_divide(left, F.sum(F.col("n_tokens") * factor).over(reverse))
+    return (
+        cells.join(F.broadcast(known), _PAIR)
+        .withColumn("guess", guess)
+        .withColumn("rate", F.zeroifnull(factor * F.max("guess").over(source)))
+    )
 
 
 def _fit_pairs(
-    totals: pd.Series, targets: Mapping[str, pd.Series], factors: pd.Series
+    totals: pd.DataFrame, targets: Mapping[str, pd.Series], factors: pd.Series
 ) -> tuple[pd.Series, float]:
-    """Rake totals by pool, language and topic, with each pool of sources keeping its share.
+    """Rake totals by pool, language and topic within their room; each pool keeps its tokens.
 
-    Returns the improved factors, and by how much the worst share missed its target before.
+    Returns the improved factors, and by how much the worst share missed what it can reach before.
     """
-    shares = (totals / totals.sum()).fillna(0.0)
-    margins = {**targets, "pool": shares.groupby("pool").sum()}
+    if not (size := totals["drawn"].sum()):
+        return factors, 0.0
+    margins = {
+        level: _reachable(wanted, totals["room"].groupby(level).sum(), size)
+        for level, wanted in targets.items()
+    }
+    drawn = {level: totals["drawn"].groupby(level).sum() for level in (*targets, "pool")}
+    error = max((drawn[level] - margins[level]).abs().max() for level in targets) / size
+    margins["pool"] = drawn["pool"]
     places = {
-        level: wanted.index.get_indexer(shares.index.get_level_values(level))
+        level: wanted.index.get_indexer(totals.index.get_level_values(level))
         for level, wanted in margins.items()
     }
-    error = max((shares.groupby(level).sum() - targets[level]).abs().max() for level in targets)
-    fitted, products = shares.to_numpy(), {level: 1.0 for level in margins}
+    asked = totals[["open_asked", "full_asked"]].to_numpy().T
+    room = totals[["open_room", "full_room"]].to_numpy().T
+    products = {level: 1.0 for level in margins}
     for _ in range(_STEPS_PER_SWEEP):
-        earlier = fitted
+        miss = 0.0
         for level, wanted in margins.items():
-            held = np.bincount(places[level], fitted, len(wanted))
-            step = wanted.to_numpy() / np.where(held > 0, held, np.inf)
-            fitted, products[level] = fitted * step[places[level]], products[level] * step
+            held = np.bincount(places[level], np.minimum(asked, room).sum(axis=0), len(wanted))
+            step = np.divide(wanted.to_numpy(), held, out=np.ones(len(held)), where=held > 0)
+            asked, products[level] = asked * step[places[level]], products[level] * step
+            miss = max(miss, np.abs(step - 1).max())
         # Conflicting targets drive factors apart without end.
-        has_diverged = any((product > _MAX_FACTOR).any() for product in products.values())
-        if has_diverged or np.allclose(fitted, earlier, rtol=0, atol=_TOLERANCE**2):
+        drift = max(np.abs(np.log(product)).max() for product in products.values())
+        if drift > np.log(_MAX_FACTOR) or miss < _TOLERANCE**2:
             break
     for level, wanted in targets.items():
         factors = factors.mul(pd.Series(products[level], wanted.index), level=level)
     return factors, error
 
 
+def _report_misses(raked: DataFrame, totals: pd.Series, targets: Mapping[str, pd.Series]) -> None:
+    """Log every value that falls short of its target, and for each level what the others gain."""
+    logger, drawn, wanted = logging.getLogger(__name__), F.col("drawn"), F.col("wanted")
+
+    def report(level: str, short: Iterator[tuple], gainers: int, gain: float) -> None:
+        cause = "The targets conflict with each other or with max_copies"
+        for miss in short:
+            logger.warning("%s: %s %r gets %.1f of %.1f tokens", cause, level, *miss)
+        if gainers:
+            logger.warning("%s: %d values of %s get %.1f tokens more", cause, gainers, level, gain)
+
+    low, high = 1 - _REPORTED_MISS, 1 + _REPORTED_MISS
+    sums = F.sum(drawn).alias("drawn"), F.max(wanted).alias("wanted")
+    sources = raked.groupBy("source").agg(*sums)
+    is_short, gain = drawn < low * wanted, F.when(drawn > high * wanted, drawn - wanted)
+    n_short, *gains = sources.agg(F.count_if(is_short), F.count(gain), F.sum(gain)).first()
+    report("source", sources.where(is_short).toLocalIterator() if n_short else iter(()), *gains)
+    for level, goals in targets.items():
+        held = totals.groupby(level).sum()
+        short, excess = held < low * goals, (held - goals)[held > high * goals]
+        report(level, zip(goals.index[short], held[short], goals[short]), len(excess), excess.sum())
+
+
+def _room(mixture: Mixture) -> Column:
+    """The most tokens that may be drawn from a combination."""
+    is_wanted = F.col("weight") > 0
+    for level, target in zip(_PAIR, (mixture.languages, mixture.topics)):
+        if isinstance(target, Mapping):
+            is_wanted &= F.col(level).isin([value for value in target if target[value] > 0])
+    return F.when(is_wanted, F.col("n_tokens") * float(mixture.max_copies)).otherwise(0.0)
+
+
 def rake(cells: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Turn rows (source, lang, topic, n_tokens) into a sampling ``rate`` for each combination.
 
     Each sweep fits every source on the cluster, and then languages and topics on the driver, where
-    sources are pooled as far as needed to bound the table. Where the corpus lacks the combinations
-    to meet all three targets, those of the sources are met and a warning is logged.
+    sources are pooled as far as needed to bound the table. Both keep to ``max_copies``, so what a
+    full combination cannot give is raked onto the others. Where the corpus lacks the combinations
+    to meet all three targets, those of the sources come first. Every shortfall is logged.
     """
-    cells = cells.groupBy(*_CELL).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
-    cells = materialize(cells.withColumn("weight", _source_weight(mixture.sources)), "cells")
-    corpus = _totals(cells, F.col("n_tokens"))
+    cells = (
+        cells.groupBy(*_CELL)
+        .agg(F.sum("n_tokens").alias("n_tokens"))
+        .where("n_tokens > 0")
+        .withColumn("weight", _source_weight(mixture.sources))
+        .withColumn("room", _room(mixture))
+        .withColumn("source_room", F.sum("room").over(Window.partitionBy("source")))
+    )
+    cells = materialize(cells, "cells")
+    corpus = _totals(cells, tokens=F.col("n_tokens"))["tokens"]
+    budget = mixture.token_share * corpus.sum()
     targets = {
-        level: _shares(corpus.groupby(level).sum(), target)
+        level: budget * _shares(corpus.groupby(level).sum(), target)
         for level, target in zip(_PAIR, (mixture.languages, mixture.topics))
     }
+    cells = _allot_sources(cells, budget)
     pool = F.pmod(F.hash("source"), F.lit(MAX_DRIVER_CELLS // max(len(corpus), 1))).alias("pool")
+    asked, room = F.col("n_tokens") * F.col("rate"), F.col("room")
+    parts = {
+        f"{state}_{name}": F.when(holds, tokens)
+        for state, holds in (("open", asked < room), ("full", asked >= room))
+        for name, tokens in (("asked", asked), ("room", room))
+    }
     factors, earlier_error = corpus * 0.0 + 1, np.inf
     for _ in range(_MAX_SWEEPS):
-        raked = _fit_sources(cells, factors)
-        totals = _totals(raked, F.col("n_tokens") * F.col("rate"), pool)
+        raked = _fit_sources(cells, factors).withColumn("drawn", F.least(asked, room))
+        totals = _totals(raked, pool, drawn=F.col("drawn"), room=room, **parts)
         factors, error = _fit_pairs(totals, targets, factors)
         if not min(error, abs(earlier_error - error)) > _TOLERANCE:
             break
         earlier_error = error
-    if error > 100 * _TOLERANCE:
-        logging.getLogger(__name__).warning("The targets conflict; a share is off by %.4f", error)
-    scale = mixture.token_share * corpus.sum() / totals.sum() if totals.sum() else 0.0
-    rate = F.least(F.col("rate") * float(scale), F.lit(float(mixture.max_copies)))
+    _report_misses(raked, totals["drawn"], targets)
+    rate = F.least(F.col("rate"), F.lit(float(mixture.max_copies)))
     return materialize(raked.select(*_CELL, rate.alias("rate")), "rates")
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airloom.llm import mixing
 from airloom.llm.mixing import Mixture, mix_documents, mixing_plan, rake
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, table
@@ -62,5 +63,36 @@ def test_a_tiny_source_is_not_repeated_without_end_and_an_empty_one_not_at_all(s
     rows = [(1, "a b " * 500, None, "big"), tiny, tiny, (3, None, None, "none")]
     plan = mixing_plan(table(spark, rows, DOCUMENTS), Mixture(sources=0.0))
     found = sorted(rows_of(plan.select("source", "n_tokens", "rate", "copies")))
-    assert found[0][:3] == ("big", 1000, pytest.approx(0.2505))
+    assert found[0][:3] == ("big", 1000, pytest.approx((1002 / 2 - 2 * 4) / 1000))
     assert found[1:] == [("none", 0, 0, 0), ("tiny", 1, 4, 4), ("tiny", 1, 4, 4)]
+
+
+@pytest.mark.parametrize("driver_cells", [100_000, 18], ids=["single sources", "pools"])
+def test_what_a_full_cell_lacks_is_raked_onto_others(spark, caplog, monkeypatch, driver_cells):
+    monkeypatch.setattr(mixing, "MAX_DRIVER_CELLS", driver_cells)
+    draw = np.random.default_rng(2)
+    tokens = draw.integers(1, 30, (8, 3, 2)) ** 2
+    rates = np.minimum(np.einsum("i,j,k", draw.uniform(0.2, 2, 8), [0.3, 1, 4], [0.5, 1.5]), 4)
+    drawn = tokens * rates
+    targets = (
+        {str(value): total for value, total in enumerate(drawn.sum(axes).tolist())}
+        for axes in ((1, 2), (0, 2), (0, 1))
+    )
+    cells = table(spark, [(*map(str, cell), int(n)) for cell, n in np.ndenumerate(tokens)], CELLS)
+    assert_rows(
+        rake(cells, Mixture(*targets, token_share=drawn.sum() / tokens.sum())),
+        [(*map(str, cell), rate) for cell, rate in np.ndenumerate(rates)],
+        tolerance=1e-4,
+    )
+    assert (rates == 4).any() and "conflict" not in caplog.text
+
+
+@pytest.mark.parametrize("level", ["source", "lang", "topic"])
+def test_values_that_are_too_small_are_reported_and_others_fill_the_sample(spark, caplog, level):
+    sizes, names = {"a": 1, "b": 60, "c": 939, "d": 1000}, ("source", "lang", "topic")
+    rows = [(*(value if name == level else "" for name in names), n) for value, n in sizes.items()]
+    rates = rake(table(spark, rows, CELLS), Mixture(0.0, 0.0, 0.0)).select(level, "rate")
+    assert_rows(rates, [("a", 4), ("b", 4), ("c", 378 / 939), ("d", 0.378)], tolerance=1e-6)
+    assert f"{level} 'a' gets 4.0 of 250.0 tokens" in caplog.text
+    assert f"{level} 'b' gets 240.0 of 250.0 tokens" in caplog.text
+    assert f"2 values of {level} get 256.0 tokens more" in caplog.text
