@@ -29,7 +29,6 @@ from airloom.llm.html_pages import (
 from airloom.llm.html_templates import Support, Template, deduce_templates, per_host
 from airloom.storage import materialize
 
-_CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 _MAX_LINK_SHARE = 0.5
 _MIN_DISTINCT_SHARE = 0.2
 _MIN_SURROUNDING_WORTH = 0.2
@@ -55,20 +54,11 @@ def _slot_name(gap: int, role: int) -> int:
     return gap ^ (role << 1)
 
 
-def _container(element: Element) -> Element:
-    """The element that holds a paragraph, list item or heading together with its fellows."""
-    for element in element.lineage():
-        is_paragraph = element.end_block - element.first_block == 1 and element.is_repeated
-        if element.tag in _CONTAINER_TAGS and not is_paragraph:
-            break
-    return element
-
-
 def _outline(page: Page) -> tuple:
     """A page without its words. Pages that differ only in furniture get the same ``page`` hash."""
     blocks = [block for block in page.blocks if block.element.hint == CONTENT]
     sizes = [
-        (b.position, b.element.role, _container(b.element).first_block, len(b.text), b.link_chars)
+        (b.position, b.element.role, b.element.container.first_block, len(b.text), b.link_chars)
         for b in blocks
     ]
     content = hash(tuple(page.tokens[block.position] for block in blocks))
@@ -119,15 +109,11 @@ def _host_slots(outlines: DataFrame, templates: DataFrame, support: Support) ->
     return frequent.groupBy("host").agg(slots.alias("slots"))
 
 
-def _marked_article(element: Element) -> Element | None:
-    return next((e for e in element.lineage() if e.tag in ("article", "main")), None)
-
-
 def _titled_part(page: Page, marked: Element, free: Mapping[Block, int]) -> Element:
     """Narrow a <main> to the <article> in it that has its only title, and text to go with it."""
     blocks = page.blocks[marked.first_block : marked.end_block]
     titles = [b.element for b in blocks if b.element.tag == "h1" and b.element.hint != FURNITURE]
-    if len(titles) != 1 or not (inner := _marked_article(titles[0])):
+    if len(titles) != 1 or not (inner := titles[0].article):
         return marked
     blocks = page.blocks[inner.first_block : inner.end_block]
     return inner if any(b in free and b.element.tag not in HEADINGS for b in blocks) else marked
@@ -138,11 +124,11 @@ def _article_blocks(page: Page, worth: Counter, free: Mapping[Block, int]) -> li
     sections, the paragraphs around it and its title."""
 
     def rank(container: Element) -> tuple[bool, float]:
-        article = _marked_article(container)
+        article = container.article
         return bool(article and article.holds_article), worth[container]
 
     core = best = max(worth, key=rank)
-    if marked := _marked_article(best):
+    if marked := best.article:
         article = _titled_part(page, marked, free) if marked.tag == "main" else marked
         return page.blocks[article.first_block : article.end_block]
     for outer in best.lineage():
@@ -179,7 +165,7 @@ def main_text(page: Page, template: Template, host_slots: Mapping[int, Slot]) ->
     for block, name in free.items():
         chars[name] += len(block.text)
         links[name] += block.link_chars
-        held[_container(block.element), name] += len(block.text) - block.link_chars
+        held[block.element.container, name] += len(block.text) - block.link_chars
     slots = {n: host_slots.get(n) or Slot(chars[n], links[n] / chars[n], 1.0) for n in chars}
 
     worth = Counter()

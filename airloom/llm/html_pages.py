@@ -16,9 +16,9 @@ from xxhash import xxh3_64_intdigest
 CONTENT, HEADER, FURNITURE = range(3)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-_MAX_CLIMB = 32
 _MIN_WRAPPED_CHARS = 150
 _ARTICLE_MARKS = ("h1", "main")
+_CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
@@ -73,6 +73,7 @@ class Element:
     """``is_certain`` tells whether the tag gave the hint; names can mislead.
 
     If only its id makes it sound like furniture, ``anchor`` has the words of that id.
+    Each element keeps its parent's article and container, so that finding them takes no climb.
     """
 
     tag: str
@@ -88,14 +89,26 @@ class Element:
     end_block: int = 0
     chars: int = 0
     is_repeated: bool = False
+    outer_article: "Element | None" = None
+    outer_container: "Element | None" = None
+
+    @property
+    def article(self) -> "Element | None":
+        """The nearest <article> or <main> in the lineage."""
+        return self if self.tag in ("article", "main") else self.outer_article
+
+    @property
+    def container(self) -> "Element":
+        """The element that holds a paragraph, list item or heading together with its fellows."""
+        is_paragraph = self.end_block - self.first_block == 1 and self.is_repeated
+        return self if self.tag in _CONTAINER_TAGS and not is_paragraph else self.outer_container
 
     def lineage(self) -> Iterator["Element"]:
-        """The element and its nearest ancestors."""
+        """The element and all its ancestors, from the inside out."""
         element = self
-        for _ in range(_MAX_CLIMB):
+        while element:
             yield element
-            if (element := element.parent) is None:
-                return
+            element = element.parent
 
 
 @dataclass(slots=True, eq=False)
@@ -222,6 +235,8 @@ class _Reader:
         wrappers, discussion = _wrappers(body, elements, blocks), _discussion(elements, blocks)
         for element in elements:
             element.is_repeated = siblings[element.parent, element.role] > 1
+            element.outer_article = element.parent.article
+            element.outer_container = element.parent.container
             if element in discussion:
                 element.hint = FURNITURE
             elif element in wrappers or _is_named_by_heading(element, blocks):
@@ -275,8 +290,11 @@ def _wrappers(body: Element, elements: list[Element], blocks: list[Block]) -> se
     if any(element.tag in _ARTICLE_MARKS for element in plain):
         return set()
     plain_chars = sum(len(block.text) for block in blocks if block.element in plain)
-    marked = (e for e in elements if e.tag == "main" or e.tag == "article" and e.holds_article)
-    around_marked = {outer for element in marked for outer in element.parent.lineage()}
+    around_marked = set()
+    for element in reversed(elements):
+        is_marked = element.tag == "main" or element.tag == "article" and element.holds_article
+        if is_marked or element in around_marked:
+            around_marked.add(element.parent)
 
     def is_wrapper(element: Element) -> bool:
         if element in around_marked and not (element.is_certain and element.has_end_tag):

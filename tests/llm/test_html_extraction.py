@@ -186,6 +186,24 @@ def test_monotonous_markup_takes_linear_time(unit):
     assert main_text(read_page("<article>start" + unit * 50_000), Template(None), {})[:5] == "start"
 
 
+@pytest.mark.parametrize("depth", [40, 3000])
+@pytest.mark.parametrize("start", ["", "<article>", "<main>"])
+def test_paragraphs_in_unclosed_elements_are_kept_at_any_depth(start, depth):
+    body = [*(prose(n, 24) for n in range(depth)), prose("longest", 48)]
+    page = read_page(start + "".join(f"<div>{text}" for text in body))
+    assert main_text(page, Template(None), {}).split("\n\n") == body
+
+
+def test_an_unclosed_menu_does_not_hide_an_article_far_below_it():
+    page = read_page(f"<nav>{'<div>' * 40}<main><p>{prose(1)}</p></main>")
+    assert main_text(page, Template(None), {}) == prose(1)
+
+
+def test_a_deeply_nested_quotation_belongs_to_the_paragraphs_around_it():
+    page = read_page(f"<div><p>{prose(1, 8)}</p>{'<blockquote>' * 80}{prose(2, 200)}</div>")
+    assert main_text(page, Template(None), {}).split("\n\n") == [prose(1, 8), prose(2, 200)]
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = {1: [10, 11, 12], 2: [20, 21], 3: [30, 31], 4: [40, 41]}
     template = Template({"vector": n, "pages": 9 - n, "tokens": classes[n]} for n in classes)
