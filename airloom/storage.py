@@ -50,16 +50,17 @@ class Files:
         """For folders that the caller itself has made during this run, and no others."""
         self._system.delete(self._path(path), True)
 
-    def write_text(self, path: str, text: str, modified: int | None = None) -> None:
-        """Make a new file appear all at once, with a modification time in milliseconds if given."""
+    def write_text(self, path: str, text: str) -> None:
+        """Make a new file appear all at once."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.draft"
         with closing(self._system.create(self._path(draft))) as file:
             file.write(text.encode())
-        if modified is not None:
-            self._system.setTimes(self._path(draft), modified, -1)
         self.move(draft, path)
 
+    def set_modified(self, path: str, milliseconds: int) -> None:
+        self._system.setTimes(self._path(path), milliseconds, -1)
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as file:
             return file.readAllBytes().decode()

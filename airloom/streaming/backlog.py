@@ -6,6 +6,8 @@ Here the stream's source is a queue of *lists*, each naming the files of one bat
 list at a time and exactly once, and tasks read the files that it names.
 """
 
+import math
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.operators.slicing import Slices
 from airloom.sources.feed import ANY_AGE, stream_lines
 from airloom.storage import Files
 from airloom.streaming.runtime import Stream
@@ -43,6 +46,17 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch({"source_file": origin, "line": lines})
 
 
+def _write_lists(names: DataFrame, files_per_batch: int, folder: str) -> None:
+    """Let tasks write the sorted names as one file for each batch, in subfolders ``batch=N``."""
+    slices = Slices(names, [], ["name"])
+    numbered = slices.distribute(names).withColumn("place", F.row_number().over(slices.window))
+    numbered = slices.with_outside_sums(numbered, names, [], {"ahead": F.lit(1)})
+    batch = F.floor((F.col("ahead") + F.col("place") - 1) / files_per_batch)
+    lists = numbered.withColumn("batch", batch).repartition("batch")
+    lines = lists.sortWithinPartitions("batch", "name").select("batch", F.url_encode("name"))
+    lines.write.partitionBy("batch").options(maxRecordsPerFile=0).text(folder, compression="none")
+
+
 class Backlog:
     """The files in ``pending``, queued in the folder ``queue``. A name must not be used twice."""
 
@@ -66,11 +80,26 @@ class Backlog:
         )
         listed = self._spark.read.text(self._queue)
         fresh = present.join(listed.select(F.url_decode("value").alias("name")), "name", "anti")
-        names = fresh.orderBy("name").select(F.url_encode("name")).toLocalIterator()
-        first = len(listed.inputFiles())
-        for number, rows in enumerate(batched(names, self._files_per_batch), first):
-            text = "".join(f"{name}\n" for (name,) in rows)
-            self._lists.write_text(f"{self._queue}/{number:012}", text, modified=number * 1000)
+        # Spark does not read folders that begin with an underscore as a part of the queue.
+        drafts = f"{self._queue}/_drafts/{uuid.uuid4().hex}"
+        self._lists.make_folder(drafts)
+        try:
+            self._publish(fresh, len(listed.inputFiles()), drafts)
+        finally:
+            self._lists.remove_folder(drafts)
+
+    def _publish(self, fresh: DataFrame, first: int, drafts: str) -> None:
+        """Draft the lists, then rename them into the queue in order, numbered from ``first``."""
+        # Numbering reads the names several times, and files may arrive in between.
+        fresh.write.parquet(f"{drafts}/names")
+        names = self._spark.read.schema(fresh.schema).parquet(f"{drafts}/names")
+        if not (count := names.count()):
+            return
+        _write_lists(names, self._files_per_batch, f"{drafts}/lists")
+        for batch in range(math.ceil(count / self._files_per_batch)):
+            (draft,) = self._lists.find(f"{drafts}/lists/batch={batch}", "part-*")
+            self._lists.set_modified(draft, (first + batch) * 1000)
+            self._lists.move(draft, f"{self._queue}/{first + batch:012}")
 
     def names(self) -> DataFrame:
         """A stream of file names, spread over the cores, in which each batch is one list."""

@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import get_args
+from urllib.parse import unquote_plus
 
 import pytest
 
@@ -18,6 +19,8 @@ from airloom.sinks.versioned import VersionedTable
 from airloom.sources.feed import stream_lines
 from airloom.sources.reading_files import audit_uncommitted, read_output_folder
 from airloom.sources.tables import table_path
+from airloom.storage import Files
+from airloom.streaming.backlog import Backlog
 from airloom.streaming.handoff import RAW_LINES
 from airloom.streaming.ingest import ingest
 from airloom.streaming.late_lines import late_line_table
@@ -180,6 +183,41 @@ def test_a_backlog_resumes_without_skipping_or_repeating_a_file(spark, inbox, ou
         catch_up(None)
 
 
+def queued_names(queue: Path) -> list[list[str]]:
+    lists = sorted(queue.glob("[0-9]*"), key=lambda path: path.stat().st_mtime)
+    return [list(map(unquote_plus, path.read_text().splitlines())) for path in lists]
+
+
+@pytest.mark.usefixtures("thin_slices")
+def test_tasks_write_the_lists_of_a_backlog_in_name_order(spark, inbox, output, monkeypatch):
+    names = sorted(f"{n} é+%.csv" for n in range(300))
+    for name in names:
+        (inbox / name).touch()
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    monkeypatch.setattr(Files, "write_text", None)
+    backlog = Backlog(spark, str(inbox), str(output), files_per_batch=7)
+    for _ in range(2):
+        backlog.enqueue()
+        assert queued_names(output) == [names[n : n + 7] for n in range(0, 300, 7)]
+    assert not any((output / "_drafts").iterdir())
+
+
+def test_a_stop_between_two_lists_loses_no_file(spark, inbox, output, monkeypatch):
+    def move_only_one(files: Files, source: str, target: str, move=Files.move) -> None:
+        if queued_names(output):
+            raise OSError("stopped")
+        move(files, source, target)
+
+    for name in "abcde":
+        (inbox / name).touch()
+    backlog = Backlog(spark, str(inbox), str(output), files_per_batch=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Files, "move", move_only_one)
+        backlog.enqueue()
+    backlog.enqueue()
+    assert queued_names(output) == [["a", "b"], ["c", "d"], ["e"]]
+
+
 def test_a_running_backlog_takes_files_that_arrive_later(spark, inbox, output):
     folders = str(inbox), str(output / "processed"), str(output)
     with ThreadPoolExecutor(1) as pool:
