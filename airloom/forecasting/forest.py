@@ -3,8 +3,9 @@
 MLlib's trees never see a feature's value, only which of 32 bins it falls in. The bins are fitted
 here, on all rows rather than on a sample, and stay in the model as its first stage.
 
-MLlib sends all trees of a fit to the tasks again for each level, and leaves the cluster idle
-meanwhile. A forest is therefore grown as *groves* of ten trees side by side, and averages them.
+A forest consists of *groves*, MLlib models of ten trees each, and averages them. MLlib fits them
+itself on up to ``FEW_EXAMPLES``. It takes every example down every tree at each level, and sends
+every node's histogram from every task, so beyond that the trees come from ``growth``.
 """
 
 import math
@@ -13,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -22,6 +23,9 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.forecasting import growth
+from airloom.forecasting.histograms import BINS
+from airloom.forecasting.saved_trees import as_model
 from airloom.forecasting.splits import SEED
 from airloom.functions.measures import NOISE
 from airloom.session import run_together
@@ -33,8 +37,8 @@ from airloom.storage import cached
 ROW_FEATURES = ("pm2_5_lag1", "temperature", "pm2_5_rate_change", "humidity", "hour")
 LEAK_FREE_FEATURES = ("pm2_5_lag1", "temperature", "humidity", "hour")
 
-BINS = 32
 TREES_PER_GROVE = 10
+FEW_EXAMPLES = 100_000
 _ROWS_PER_TASK = (25_000, 2_000_000)
 _HEAP_BYTES_PER_NODE = 2_500
 
@@ -50,7 +54,7 @@ class NothingToLearn(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached examples as binned ``features`` and ``label``, and the stages that binned them."""
+    """Cached, binned examples with ``label`` and ``fold``, and the stages that binned them."""
 
     rows: DataFrame
     count: int
@@ -58,6 +62,11 @@ class TrainingSet:
     bins: Bucketizer
     assembler: VectorAssembler
 
+    @property
+    def is_spread(self) -> bool:
+        """Whether rows are those of ``growth.in_blocks``, not MLlib's ``features`` vectors."""
+        return "features" not in self.rows.columns
+
     def groves_at_once(self, max_depth: int) -> int:
         """How many groves can grow together, as Spark holds all their nodes in one heap."""
         spark = self.rows.sparkSession
@@ -74,12 +83,16 @@ def _bin_edges(quantiles: Sequence[float]) -> list[float]:
     return sorted({-math.inf, *uses, *just_above, math.inf})
 
 
-def _fit_bins(examples: DataFrame, features: Sequence[str], label: str) -> tuple[Bucketizer, int]:
-    """The bins of all features and the number of examples, from one checking pass."""
+def _fit_bins(
+    examples: DataFrame, features: Sequence[str], label: str
+) -> tuple[Bucketizer, int, tuple[float, float]]:
+    """All features' bins, the number of examples and the labels' range, from one checking pass."""
     shares = [step / BINS for step in range(1, BINS)]
     numbers = (F.col(name).cast("double") for name in features)
-    total, counts, quantiles = examples.agg(
+    total, lowest, highest, counts, quantiles = examples.agg(
         F.count("*"),
+        F.min(label).cast("double"),
+        F.max(label).cast("double"),
         F.struct(*(F.count(name).alias(name) for name in (label, *features))),
         F.array(*(F.percentile_approx(number, shares, 1000) for number in numbers)),
     ).first()
@@ -92,29 +105,35 @@ def _fit_bins(examples: DataFrame, features: Sequence[str], label: str) -> tuple
         inputCols=list(features),
         outputCols=[f"{name}_bin" for name in features],
     )
-    return bins, total
+    return bins, total, (lowest, highest)
 
 
 def task_count(rows: int) -> int:
-    """Every task sends a histogram for every tree node, so tasks grow both in number and in size,
-    until they are as large as they should get."""
+    """Every task sends a histogram for each tree node that it meets, so tasks grow both in number
+    and in size, until they are as large as they should get."""
     least, most = _ROWS_PER_TASK
     return math.ceil(max(math.sqrt(rows / least), rows / most))
 
 
 @contextmanager
 def training_set(
-    examples: DataFrame, features: Sequence[str], label: str, *carried: str
+    examples: DataFrame, features: Sequence[str], label: str, fold: str | None = None
 ) -> Iterator[TrainingSet]:
     """Bin the examples, spread them evenly and cache them for the length of a block."""
-    bins, total = _fit_bins(examples, features, label)
+    bins, total, label_range = _fit_bins(examples, features, label)
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
-    spread = examples.select(*features, label, *carried).repartition(task_count(total))
-    vectors = assembler.transform(bins.transform(spread))
-    labelled = vectors.select("features", F.col(label).cast("double").alias("label"), *carried)
-    # Bins come marked as categories. Without that mark, trees respect their order.
-    with cached(labelled.withMetadata("features", {})) as rows:
-        label_range = tuple(rows.agg(F.min("label"), F.max("label")).first())
+    needed = examples.select(*features, label, *([fold] if fold else []))
+    labels, folds = F.col(label).cast("double"), F.col(fold) if fold else F.lit(0)
+    tasks = task_count(total)
+    if total > FEW_EXAMPLES:
+        cells = growth.in_cells(bins.transform(needed), bins.getOutputCols(), labels, folds, tasks)
+        binned = growth.in_blocks(cells)
+    else:
+        vectors = assembler.transform(bins.transform(needed.repartition(tasks)))
+        labelled = vectors.select("features", labels.alias("label"), folds.alias("fold"))
+        # Bins come marked as categories. Without that mark, trees respect their order.
+        binned = labelled.withMetadata("features", {})
+    with cached(binned) as rows:
         yield TrainingSet(rows, total, label_range, bins, assembler)
 
 
@@ -124,18 +143,24 @@ def grove_sizes(*num_trees: int) -> list[int]:
     return [end - start for start, end in pairwise(ends)]
 
 
+def _grove_settings(number: int, size: int, max_depth: int) -> dict[str, object]:
+    return {
+        "numTrees": size,
+        "maxDepth": max_depth,
+        "maxBins": BINS,
+        "minInfoGain": NOISE,
+        "featureSubsetStrategy": "onethird",
+        "predictionCol": f"grove_{number}",
+    }
+
+
 def grow_groves(
     rows: DataFrame, sizes: Sequence[int], max_depth: int, at_once: int
 ) -> list[RandomForestRegressionModel]:
-    """Fit groves on the rows of a ``TrainingSet``. Each predicts into a column ``grove_N``."""
+    """Fit groves on the vectors of a ``TrainingSet``. Each predicts into a column ``grove_N``."""
     regressors = (
         RandomForestRegressor(
-            numTrees=size,
-            maxDepth=max_depth,
-            maxBins=BINS,
-            minInfoGain=NOISE,
-            featureSubsetStrategy="onethird",
-            predictionCol=f"grove_{number}",
+            **_grove_settings(number, size, max_depth),
             cacheNodeIds=True,
             # MLlib adds the partition's number to the seed, so the seeds of groves lie far apart.
             seed=SEED + (number << 24),
@@ -146,6 +171,19 @@ def grow_groves(
     return run_together(rows.sparkSession, fits, at_once)
 
 
+def _groves(data: TrainingSet, size: ForestSize) -> list[RandomForestRegressionModel]:
+    at_once = data.groves_at_once(size.max_depth)
+    if not data.is_spread:
+        return grow_groves(data.rows, grove_sizes(size.num_trees), size.max_depth, at_once)
+    spark, width = data.rows.sparkSession, len(data.bins.getInputCols())
+    (trees,) = growth.grow_forests(data.rows, width, *size).values()
+    loads = (
+        partial(as_model, spark, grove, width, _grove_settings(number, len(grove), size.max_depth))
+        for number, grove in enumerate(batched(trees, TREES_PER_GROVE))
+    )
+    return run_together(spark, loads, at_once)
+
+
 def mean_vote(groves: Sequence[RandomForestRegressionModel]) -> str:
     """SQL for the mean prediction of all the groves' trees."""
     votes = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
@@ -160,8 +198,7 @@ def fit_forest(
 ) -> PipelineModel:
     """Fit a forest. The result is a plain pipeline that takes rows with the feature columns."""
     with training_set(examples, features, label) as data:
-        at_once = data.groves_at_once(size.max_depth)
-        groves = grow_groves(data.rows, grove_sizes(size.num_trees), size.max_depth, at_once)
+        groves = _groves(data, size)
     # Rounding must not push a prediction out of the labels' range.
     lowest, highest = data.label_range
     prediction = f"greatest({lowest!r}D, least({highest!r}D, {mean_vote(groves)}))"

@@ -11,10 +11,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.forecasting import growth
 from airloom.forecasting.forest import (
     ROW_FEATURES,
     ForestSize,
     NothingToLearn,
+    TrainingSet,
     grove_sizes,
     grow_groves,
     mean_vote,
@@ -52,28 +54,44 @@ def cross_validate(
 ) -> dict[ForestSize, float]:
     """For each size, the mean over the folds of the RMSE after training on the other folds.
 
-    Trees are independent, so the first groves of a large forest are a smaller forest, and only the
+    Trees are independent, so the first trees of a large forest are a smaller forest, and only the
     largest number of trees is grown. One pass over the held-out fold scores all of them.
     """
-    sizes = grove_sizes(*grid.num_trees)
-    groves_for = {trees: groves for groves, trees in enumerate(accumulate(sizes), start=1)}
     dealt = with_fold(examples.select(*features, label), grid.folds)
     with training_set(dealt, features, label, "fold") as data:
         folds = [row.fold for row in dealt.select("fold").distinct().collect()]
         if len(folds) < 2:
             raise NothingToLearn("There are too few examples to hold some of them out")
-        at_once = data.groves_at_once(max(grid.max_depth))
-
-        def held_out_errors(depth: int, fold: int) -> Sequence[float]:
-            is_held_out = F.col("fold") == fold
-            groves = grow_groves(data.rows.where(~is_held_out), sizes, depth, at_once)
-            votes = PipelineModel(groves).transform(data.rows.where(is_held_out))
-            forests = (F.expr(mean_vote(groves[: groves_for[trees]])) for trees in grid.num_trees)
-            return votes.agg(*(rmse(F.col("label"), forest) for forest in forests)).first()
-
-        trials = list(product(sorted(grid.max_depth, reverse=True), folds))
-        runs = (partial(held_out_errors, *trial) for trial in trials)
-        errors = run_together(examples.sparkSession, runs, math.ceil(at_once / len(sizes)))
+        return (_errors_of_deepest if data.is_spread else _errors_of_groves)(data, folds, grid)
+
+
+def _errors_of_deepest(
+    data: TrainingSet, folds: Sequence[int], grid: Grid
+) -> dict[ForestSize, float]:
+    """The top levels of a deep tree are the shallower tree, so only the deepest are grown."""
+    largest = ForestSize(max(grid.num_trees), max(grid.max_depth))
+    forests = growth.grow_forests(data.rows, len(data.bins.getInputCols()), *largest, folds)
+    errors = growth.held_out_errors(data.rows, forests, grid.num_trees, grid.max_depth)
+    return {size: errors[size] for size in grid.sizes()}
+
+
+def _errors_of_groves(
+    data: TrainingSet, folds: Sequence[int], grid: Grid
+) -> dict[ForestSize, float]:
+    sizes = grove_sizes(*grid.num_trees)
+    groves_for = {trees: groves for groves, trees in enumerate(accumulate(sizes), start=1)}
+    at_once = data.groves_at_once(max(grid.max_depth))
+
+    def held_out_errors(depth: int, fold: int) -> Sequence[float]:
+        is_held_out = F.col("fold") == fold
+        groves = grow_groves(data.rows.where(~is_held_out), sizes, depth, at_once)
+        votes = PipelineModel(groves).transform(data.rows.where(is_held_out))
+        forests = (F.expr(mean_vote(groves[: groves_for[trees]])) for trees in grid.num_trees)
+        return votes.agg(*(rmse(F.col("label"), forest) for forest in forests)).first()
+
+    trials = list(product(sorted(grid.max_depth, reverse=True), folds))
+    runs = (partial(held_out_errors, *trial) for trial in trials)
+    errors = run_together(data.rows.sparkSession, runs, math.ceil(at_once / len(sizes)))
     of_trial = dict(zip(trials, errors))
     return {
         ForestSize(trees, depth): fmean(of_trial[depth, fold][at] for fold in folds)
