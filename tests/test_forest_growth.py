@@ -10,8 +10,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.forecasting import forest, growth, histograms
+from airloom.forecasting import forest, growth, histograms, tuning
 from airloom.forecasting.forest import ForestSize
+from airloom.forecasting.saved_trees import as_model
 from airloom.functions.statistics import rmse
 
 INPUTS = ["a", "b", "c", "d"]
@@ -110,3 +111,24 @@ def test_many_examples_are_learnt_from_their_sums_per_cell(spark, tmp_path):
         forest.save_model(fitted, str(tmp_path / "model"))
         model = forest.load_model(str(tmp_path / "model"))
         assert forest.predict(model, rows.where("hour = 7")).first().prediction == expected
+
+
+@pytest.mark.usefixtures("no_row_by_row_fit")
+def test_a_whole_grid_takes_one_pass_per_level_of_its_deepest_trees(spark, examples, monkeypatch):
+    passes = Mock(wraps=growth._level_splits)
+    monkeypatch.setattr(growth, "_level_splits", passes)
+    errors = tuning.cross_validate(examples, INPUTS, "label", tuning.Grid([2, 5], [2, 4], 2))
+    assert passes.call_count == 4 and len(errors) == 4
+
+    dealt, apart = tuning.with_fold(examples.select(*INPUTS, "label"), 2), []
+    with forest.training_set(dealt, INPUTS, "label", "fold") as data:
+        binned = data.bins.transform(dealt)
+        vectors = data.assembler.transform(binned)
+        cells = growth.in_cells(binned, data.bins.getOutputCols(), dealt.label, dealt.fold, 3)
+        for fold in range(2):
+            others = growth.in_blocks(cells.where(F.col("fold") != fold))
+            (trees,) = growth.grow_forests(others, len(INPUTS), 2, 2).values()
+            model = as_model(spark, trees, len(INPUTS), {"numTrees": 2})
+            scored = model.transform(vectors.where(F.col("fold") == fold))
+            apart += scored.agg(rmse(F.col("label"), F.col("prediction"))).first()
+    assert errors[2, 2] == pytest.approx(np.mean(apart))
