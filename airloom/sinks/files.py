@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from airloom.session import run_together
 from airloom.sources.tables import read_table, schema_of
 
+# A CSV file whose values may hold line breaks is read by one task, however large it is.
+ROWS_PER_CSV_FILE = 500_000
+
 # Spark's defaults would trim the blanks of region names and cut times to milliseconds.
 WRITE_OPTIONS = {
     "csv": {
@@ -19,6 +22,7 @@ WRITE_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timeZone": "UTC",
+        "maxRecordsPerFile": str(ROWS_PER_CSV_FILE),
     },
 }
 

@@ -42,6 +42,12 @@ def test_one_csv_file_is_shared_by_tasks_unless_a_value_spans_lines(
         assert_rows(table, rows)
 
 
+def test_a_large_partition_becomes_csv_files_that_several_tasks_read(spark, tmp_path):
+    written = publish(spark.range(0, 600_000, 1, 1), str(tmp_path / "rows"), "csv")
+    assert_rows(written.groupBy(F.spark_partition_id()).count(), [(0, 500_000), (1, 100_000)])
+    assert [int(record["id"]) for record in csv_records(tmp_path / "rows")] == [*range(600_000)]
+
+
 def test_ordered_output_lets_equal_keys_span_files(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 8).selectExpr("if(id % 10 = 0, id, 2000) AS key")
     write_table(in_order(rows, "key", partitions=4), str(tmp_path / "rows"), "csv")
