@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airloom.functions.clock import hours_between
 from airloom.functions.measures import aqi_category, is_spike
 from airloom.operators.series import sliced_points
-from airloom.operators.slicing import IS_OWN, SLICE
+from airloom.operators.slicing import IS_OWN
 
 # What a run knows besides its size. Each is the maximum over its points, and so over its pieces.
 _FACTS = ("end_ts", "start_pm2_5", "end_pm2_5", "next_ts", "next_pm2_5", "peak")
@@ -54,7 +54,11 @@ def find_runs(
 
 
 def _pieces(readings: DataFrame, continues: Link, where: Column) -> DataFrame:
-    """Each run's part in each slice. Its start or end is null if that lies in another slice."""
+    """Each run's part in each slice. Its start or end is null if that lies in another slice.
+
+    Facts are carried along to a piece's last point, in the order that the slice already has.
+    Grouping would sort all the slice's points a second time, and as much wider rows.
+    """
     points, window = sliced_points(readings, before=1, after=1)
     point = Point(*map(F.col, Point._fields))
     previous = Point(*(F.lag(part).over(window) for part in point))
@@ -69,19 +73,30 @@ def _pieces(readings: DataFrame, continues: Link, where: Column) -> DataFrame:
     )
     starts, ends = F.col("starts"), F.col("ends")
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    facts = marked.where(F.col(IS_OWN) & where).withColumns(
-        {
-            "start_ts": F.max(F.when(starts, point.ts)).over(so_far),
-            "end_ts": point.ts,
-            "start_pm2_5": F.when(starts, point.pm2_5),
-            "end_pm2_5": F.when(ends, point.pm2_5),
-            "next_ts": F.when(ends, F.col("next_ts")),
-            "next_pm2_5": F.when(ends, F.col("next_pm2_5")),
-            "peak": F.struct("pm2_5", (-F.unix_micros("ts")).alias("age")),
-        }
-    )
-    return facts.groupBy(SLICE, "region", "start_ts").agg(
-        F.count("*").alias("point_count"), *(F.max(fact).alias(fact) for fact in _FACTS)
+    first = F.when(starts, F.struct("ts", "pm2_5", "place"))
+    peak = F.struct(F.col("first.ts"), "pm2_5", (-F.unix_micros("ts")).alias("age"))
+    return (
+        marked.where(F.col(IS_OWN) & where)
+        .withColumns(
+            {
+                "place": F.count("*").over(so_far),
+                "is_last": F.lead(starts, default=True).over(window),
+            }
+        )
+        .withColumn("first", F.max(first).over(so_far))
+        .withColumn("peak", F.max(peak).over(so_far))
+        .where("is_last")
+        .select(
+            "region",
+            F.col("first.ts").alias("start_ts"),
+            (F.col("place") - F.coalesce("first.place", F.lit(1)) + 1).alias("point_count"),
+            point.ts.alias("end_ts"),
+            F.col("first.pm2_5").alias("start_pm2_5"),
+            F.when(ends, point.pm2_5).alias("end_pm2_5"),
+            F.when(ends, F.col("next_ts")).alias("next_ts"),
+            F.when(ends, F.col("next_pm2_5")).alias("next_pm2_5"),
+            F.struct("peak.pm2_5", "peak.age").alias("peak"),
+        )
     )
 
 

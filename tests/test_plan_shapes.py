@@ -7,9 +7,11 @@ import pytest
 
 from airloom.operators.cleaning import clean_by_region
 from airloom.operators.predictions import with_prediction
+from airloom.operators.runs import stuck_values
 from airloom.plans import cleaning, dashboard, feed, summaries, trends
 from airloom.session import session_settings
 from airloom.sources.stations import typed_rows
+from tests.comparison import at
 
 SHUFFLES_OF = {
     feed.parse_sensor_lines: 0,
@@ -54,6 +56,13 @@ def test_queries_shuffle_sparingly_and_stay_in_the_jvm(plan_of, query):
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
+def test_runs_are_summed_up_without_sorting_the_points_again(frame, capsys):
+    readings = frame((at(hour), "Alder", 1.0, 2.0, 3.0) for hour in range(99))
+    stuck_values(readings).explain("formatted")
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", capsys.readouterr().out, re.MULTILINE)
+    assert steps[:3] == ["Exchange", "Sort", "Exchange"]
+
+
 def test_the_spike_filter_and_its_columns_reach_the_scan(plan_of):
     plan = plan_of(summaries.spike_events)
     assert re.search(r"PushedFilters: .*GreaterThan\(pm2_5,100.0\)", plan)
