@@ -8,7 +8,9 @@ from airloom.sinks.files import write_table
 from airloom.sinks.line_files import LINES_PER_FILE, write_line_files
 from airloom.sources import stations
 from airloom.sources.feed import parse_lines
+from airloom.sources.line_files import list_files, read_files
 from airloom.sources.tables import read_table
+from airloom.storage import Files
 
 
 def run(
@@ -30,8 +32,9 @@ def run(
         lines = stations.read_export_files(spark, exports, region)
     write_line_files(stations.kept_readings(lines), f"{output}/pending", lines_per_file)
     write_table(stations.rejected_files(lines), f"{output}/rejected_files", "csv")
-    written = spark.read.text(f"{output}/pending", recursiveFileLookup=True).toDF("line")
-    return parse_lines(written).drop("line")
+    pending = Files(spark, output).uri(f"{output}/pending")
+    names = list_files(spark, pending).repartition(spark.sparkContext.defaultParallelism)
+    return parse_lines(read_files(names, pending).select("line")).drop("line")
 
 
 if __name__ == "__main__":

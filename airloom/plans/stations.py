@@ -3,13 +3,13 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airloom.jobs import monitoring, station_prepare, stream_ingest
 from airloom.plans.common_sql import GREATEST_PER_METRIC, trim_sql
+from airloom.sources.line_files import list_files
 from airloom.sources.stations import STATUSES, file_report, typed_rows
 from airloom.sources.tables import load, table_path
-from airloom.storage import scratch_folder
+from airloom.storage import Files, scratch_folder
 
 
 def _measure_sql(header: str) -> str:
@@ -90,8 +90,9 @@ def end_to_end_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings from all prepared files, streamed a quarter at a time in name order."""
     folder = scratch_folder(spark, "backlog")
-    prepared = station_prepare.run(spark, table_path(data_dir, "station_lines"), folder)
-    quarter = math.ceil(prepared.select(F.input_file_name()).distinct().count() / 4)
+    station_prepare.run(spark, table_path(data_dir, "station_lines"), folder)
+    prepared = list_files(spark, Files(spark, folder).uri(f"{folder}/pending"))
+    quarter = math.ceil(prepared.count() / 4)
     return stream_ingest.run(
         spark, f"{folder}/pending", folder, files_per_batch=max(quarter, 1), number_batches=True
     )

@@ -1,7 +1,15 @@
 """Readings as small headerless files of sensor lines, the form in which the feed takes them."""
 
 import math
+import sys
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +17,57 @@ from airloom.functions.clock import utc_text
 from airloom.operators.reshape import unpivot
 from airloom.schemas import METRICS, READING_KEY
 from airloom.sinks.files import in_order
-from airloom.storage import materialize
+from airloom.storage import Files, materialize
+from airloom.task_files import Folder
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_FILE = 100
-# Spark numbers the files of a folder with three digits.
 FILES_PER_FOLDER = 1000
 
 _LINES_PER_TASK = 10_000_000
 # A monotonically increasing id counts a task's rows in this many low bits.
 _ROW_BITS = 33
+_UNMARKED_OVERWRITE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def _padded(number: Column, largest: int) -> Column:
     return F.lpad(F.floor(number).cast("string"), len(str(largest)), "0")
 
 
+def _write_draft(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, draft = Folder(uri), uuid.uuid4().hex
+    columns = ((column.to_numpy(zero_copy_only=False) for column in batch) for batch in batches)
+    rows = (row for both in columns for row in zip(*both))
+    for name, lines in groupby(rows, itemgetter(0)):
+        folder.write_lines(f"{draft}/{name}-{draft}.txt", map(itemgetter(1), lines))
+    if folder.has(draft):
+        yield pa.record_batch({"task": [TaskContext.get().partitionId()], "draft": [draft]})
+
+
+def write_named_lines(lines: DataFrame, folder: str, subfolder: str) -> None:
+    """Write each ``line`` to a file ``{subfolder}=N/{name}-*.txt``, where N numbers its task.
+
+    Rows of one ``name`` must follow each other. Every attempt of a task fills a hidden folder of
+    its own, and the one that succeeds is published by a single rename. Spark's writer would
+    create, checksum and commit each file separately, which costs far more than its few lines.
+    """
+    files, drafts = Files(lines.sparkSession, folder), f"{folder}/_drafts-{uuid.uuid4().hex}"
+    encoded = lines.select("name", F.coalesce("line", F.lit("")).cast("binary"))
+    write = partial(_write_draft, files.uri(drafts))
+    files.make_folder(drafts)
+    try:
+        written = dict(encoded.mapInArrow(write, "task bigint, draft string").collect())
+        digits = len(str(max(written, default=0)))
+        for task, draft in sorted(written.items()):
+            files.move(f"{drafts}/{draft}", f"{folder}/{subfolder}={task:0{digits}}")
+    finally:
+        files.remove_folder(drafts)
+
+
 def write_line_files(
     readings: DataFrame,
     folder: str,
@@ -45,10 +89,14 @@ def write_line_files(
     line = F.concat_ws(",", utc_text("ts"), F.coalesce("region", F.lit("")), "metric", "value")
     numbered = unpivot(in_order(stored, *READING_KEY, partitions=tasks)).select(
         line.alias("line"),
-        _padded(F.spark_partition_id(), tasks).alias("range"),
         (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("line_no"),
     )
     part = _padded(F.col("line_no") / (lines_per_file * files_per_folder), file_count)
-    lines = numbered.withColumn("part", part).sortWithinPartitions("range", "part", "line_no")
-    writer = lines.drop("line_no").write.partitionBy("range", "part").mode("overwrite")
-    writer.options(maxRecordsPerFile=lines_per_file, partitionOverwriteMode="static").text(folder)
+    file = _padded(F.floor(F.col("line_no") / lines_per_file) % files_per_folder, files_per_folder)
+    name = F.concat(F.lit("part="), part, F.lit("/part-"), file)
+    lines = numbered.select(name.alias("name"), "line")
+    # A partitioned table without rows has no files, so this leaves an empty folder.
+    nothing = lines.limit(0).write.partitionBy("name").mode("overwrite")
+    nothing.options(**_UNMARKED_OVERWRITE).text(folder)
+    write_named_lines(lines, folder, "range")
+    Files(readings.sparkSession, folder).write_text(f"{folder}/_SUCCESS", "")

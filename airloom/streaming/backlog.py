@@ -8,42 +8,15 @@ list at a time and exactly once, and tasks read the files that it names.
 
 import math
 import uuid
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched, chain
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.operators.slicing import Slices
 from airloom.sources.feed import ANY_AGE, stream_lines
+from airloom.sources.line_files import list_files, read_files
 from airloom.storage import Files
 from airloom.streaming.runtime import Stream
-from airloom.task_files import Folder
-
-_NAMES_PER_BATCH = 10_000
-
-
-def _list_top_level(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entries in batched(Folder(uri).entries(), _NAMES_PER_BATCH):
-        yield pa.record_batch([*zip(*entries)], ["name", "is_file"])
-
-
-def _list_subfolders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(uri)
-    entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
-    groups = ([name] if is_file else folder.names(name) for name, is_file in entries)
-    for names in batched(chain.from_iterable(groups), _NAMES_PER_BATCH):
-        yield pa.record_batch({"name": names})
-
-
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(uri)
-    for name in (name for batch in batches for name in batch["name"].to_pylist()):
-        for lines in folder.read_lines(name):
-            origin = pa.repeat(folder.uri(name), len(lines))
-            yield pa.record_batch({"source_file": origin, "line": lines})
 
 
 def _write_lists(names: DataFrame, files_per_batch: int, folder: str) -> None:
@@ -72,12 +45,7 @@ class Backlog:
 
     def enqueue(self) -> None:
         """Put the files that no list names yet on new lists. A stop loses none of them."""
-        present = (
-            self._spark.range(0, 1, numPartitions=1)
-            .mapInArrow(partial(_list_top_level, self.uri), "name string, is_file boolean")
-            .repartition(self._spark.sparkContext.defaultParallelism)
-            .mapInArrow(partial(_list_subfolders, self.uri), "name string")
-        )
+        present = list_files(self._spark, self.uri)
         listed = self._spark.read.text(self._queue)
         fresh = present.join(listed.select(F.url_decode("value").alias("name")), "name", "anti")
         # Spark does not read folders that begin with an underscore as a part of the queue.
@@ -109,7 +77,7 @@ class Backlog:
 
     def read(self, names: DataFrame) -> DataFrame:
         """Each ``line`` of the named files, with the URI of its ``source_file``."""
-        return names.mapInArrow(partial(_read_files, self.uri), "source_file string, line string")
+        return read_files(names, self.uri)
 
 
 class LineSource:

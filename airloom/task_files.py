@@ -1,4 +1,4 @@
-"""Listing, reading and moving files inside tasks, where Spark has no function for it.
+"""Listing, reading, writing and moving files inside tasks, where Spark has no function for it.
 
 Files are named by URIs. This module is sent to executors with the task, so it must not import the
 rest of the package.
@@ -7,7 +7,8 @@ rest of the package.
 import io
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from posixpath import dirname
 from urllib.parse import quote
 
@@ -17,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 8 << 20
+_LINES_PER_WRITE = 10_000
 
 
 class Folder:
@@ -61,6 +63,13 @@ class Folder:
             while block := file.read(BLOCK_BYTES) + file.readline():
                 yield block.removesuffix("\n").split("\n")
 
+    def write_lines(self, name: str, lines: Iterable[bytes]) -> None:
+        """Make a text file, and the folders above it."""
+        self.system.create_dir(dirname(self.path(name)))
+        with self.system.open_output_stream(self.path(name), compression=None) as file:
+            for block in batched(lines, _LINES_PER_WRITE):
+                file.write(b"\n".join(block) + b"\n")
+
     def move_to(self, target: "Folder", name: str) -> None:
         """Move a file within one file system, unless that was done before. It never overwrites."""
         if not self.has(name):
