@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.sinks.line_files import write_named_lines
 from airloom.sinks.versioned import VersionedTable
 from airloom.storage import Files, scratch_folder
 from airloom.streaming.runtime import Stream
@@ -73,9 +74,11 @@ def replay(sensor_lines: DataFrame, build: Callable[[DataFrame, str], Stream]) -
 def restore_files(sensor_lines: DataFrame, pending: str) -> None:
     """Write a stored feed back as text, in one folder ``file_no=N`` for each file it came in.
 
-    A file whose lines lie in several partitions comes back in as many parts.
+    These lie in a few folders ``group=N``, which tasks can list side by side. A file whose lines
+    lie in several partitions comes back in as many parts.
     """
     cores = sensor_lines.sparkSession.sparkContext.defaultParallelism
     lines = sensor_lines.select("file_no", "line", F.spark_partition_id().alias("origin"))
     spread = lines.repartition(max(cores, lines.rdd.getNumPartitions()), "file_no", "origin")
-    spread.drop("origin").write.partitionBy("file_no").text(pending)
+    name = F.concat_ws("", F.lit("file_no="), "file_no", F.lit("/part")).alias("name")
+    write_named_lines(spread.sortWithinPartitions("file_no").select(name, "line"), pending, "group")

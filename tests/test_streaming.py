@@ -24,7 +24,7 @@ from airloom.streaming.backlog import Backlog
 from airloom.streaming.handoff import RAW_LINES
 from airloom.streaming.ingest import ingest
 from airloom.streaming.late_lines import late_line_table
-from airloom.streaming.replay import FeedReplay
+from airloom.streaming.replay import FeedReplay, restore_files
 from tests.comparison import assert_matches_sql, assert_rows, at, rows_of
 from tests.folders import csv_records, deliver, forget_last_commit, part_files
 
@@ -144,6 +144,18 @@ def test_files_are_handed_on_once_even_if_a_stop_interrupts_the_moves(spark, inb
     assert VersionedTable(spark, str(output / "raw_lines"), RAW_LINES).read_all().count() == 3
 
 
+def test_restored_files_lie_in_a_few_folders_that_tasks_can_list(spark, frame, tmp_path):
+    rows = [(number % 100, f"line {number} \u00e4") for number in range(300)]
+    restore_files(frame(rows, "file_no bigint, line string"), str(tmp_path / "pending"))
+    assert len(list((tmp_path / "pending").iterdir())) <= spark.sparkContext.defaultParallelism
+    restored = (
+        (int(path.parent.name.removeprefix("file_no=")), line)
+        for path in (tmp_path / "pending").rglob("part-*")
+        for line in path.read_text(encoding="utf-8").splitlines()
+    )
+    assert sorted(restored) == sorted(rows)
+
+
 def make_older(path: Path, days: float) -> None:
     moment = time.time() - days * 86_400
     os.utime(path, (moment, moment))
