@@ -16,10 +16,16 @@ from airloom.sources.tables import read_features, read_table
 from airloom.storage import Files, materialize
 
 DASHBOARD = f"{schemas.FEATURES}, aqi_category string, pm2_5_pred double"
+# About as many rows as a spreadsheet opens. Larger tables are read by programs, which unpack gzip.
+MAX_PLAIN_ROWS = 1_000_000
 
 
 def export(
-    features: DataFrame, forecasts: DataFrame | None, output: str, file_format: FileFormat = "csv"
+    features: DataFrame,
+    forecasts: DataFrame | None,
+    output: str,
+    file_format: FileFormat = "csv",
+    max_plain_rows: int = MAX_PLAIN_ROWS,
 ) -> None:
     """Write all outputs of ``run`` from frames. The join is computed once and feeds them all."""
     rows = with_category(features)
@@ -27,7 +33,8 @@ def export(
         rows = rows.withColumn("pm2_5_pred", F.lit(None).cast("double"))
     else:
         rows = with_prediction(rows, forecasts)
-    rows = materialize(rows, "dashboard")
+    rows = materialize(rows, "dashboard", "zstd")
+    compress = rows.count() > max_plain_rows
 
     tables = {
         "dashboard_data": in_order(rows, *schemas.READING_KEY),
@@ -36,7 +43,7 @@ def export(
         "category_shares": category_shares(rows),
         "correlation_matrix": correlation_matrix(rows),
     }
-    writes = [lambda: write_tables(tables, output, file_format)]
+    writes = [lambda: write_tables(tables, output, file_format, compress)]
     predictions = rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred")
     if forecasts is not None:
         writes.append(lambda: write_table(predictions, f"{output}/predictions"))
@@ -57,15 +64,18 @@ def run(
     forecasts: str | None = None,
     input_format: FileFormat = "csv",
     file_format: FileFormat = "csv",
+    max_plain_rows: int = MAX_PLAIN_ROWS,
 ) -> DataFrame:
     """Write the feature rows with category and prediction, in time order, and return them.
 
     Beside dashboard_data, OUTPUT gets series, spikes, category_shares and correlation_matrix. With
     FORECASTS it also gets predictions, as Parquet; a rerun without them leaves that table empty.
     FORECASTS are the predictions of forecast-training or model-scoring, or a table of model runs.
+    With more than MAX_PLAIN_ROWS feature rows, the CSV files are compressed (.csv.gz).
     """
     supplied = None if forecasts is None else read_forecasts(spark, forecasts)
-    export(read_features(spark, features, input_format), supplied, output, file_format)
+    rows = read_features(spark, features, input_format)
+    export(rows, supplied, output, file_format, max_plain_rows)
     return read_dashboard(spark, output, file_format)
 
 

@@ -25,13 +25,21 @@ WRITE_OPTIONS = {
         "maxRecordsPerFile": str(ROWS_PER_CSV_FILE),
     },
 }
+# Parquet is always compressed.
+_COMPRESSION_OPTIONS = {"csv": {"compression": "gzip", "zlib.compress.level": "THREE"}}
 
 
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", overwrite: bool = True
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    overwrite: bool = True,
+    compress: bool = False,
 ) -> None:
     """Write a folder. An earlier one is replaced, or is an error if ``overwrite`` is false."""
     writer = rows.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
+    if compress:
+        writer = writer.options(**_COMPRESSION_OPTIONS.get(file_format, {}))
     writer.mode("overwrite" if overwrite else "errorifexists").save(path)
 
 
@@ -41,11 +49,14 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     return read_table(rows.sparkSession, path, schema_of(rows), file_format)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str) -> None:
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str, compress: bool = False
+) -> None:
     """Write each table to the subfolder of its name, side by side."""
     spark = next(iter(tables.values())).sparkSession
     writes = (
-        partial(write_table, rows, f"{folder}/{name}", file_format) for name, rows in tables.items()
+        partial(write_table, rows, f"{folder}/{name}", file_format, compress=compress)
+        for name, rows in tables.items()
     )
     run_together(spark, writes)
 

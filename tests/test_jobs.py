@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they behave when they are run again."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -88,6 +89,17 @@ def test_the_dashboard_gets_rows_in_time_order_and_chart_data(spark, engineered,
     assert exported.columns == ["ts", "region", "pm2_5", "pm2_5_pred"]
 
 
+def test_a_large_dashboard_is_the_same_csv_compressed(spark, engineered, tmp_path):
+    features, plain, packed = str(engineered / "features"), tmp_path / "plain", tmp_path / "packed"
+    expected = dashboard_export.run(spark, features, str(plain), max_plain_rows=ROW_COUNT)
+    rows = dashboard_export.run(spark, features, str(packed), max_plain_rows=ROW_COUNT - 1)
+    assert_rows(rows, rows_of(expected), tolerance=0)
+    for name in ("dashboard_data", "series"):
+        texts = (path.read_bytes() for path in part_files(plain / name))
+        unpacked = (gzip.decompress(path.read_bytes()) for path in part_files(packed / name))
+        assert set(b"".join(unpacked).split(b"\n")) == set(b"".join(texts).split(b"\n"))
+
+
 def test_the_dashboard_works_without_predictions(spark, engineered, tmp_path):
     rows = dashboard_export.run(spark, str(engineered / "features"), str(tmp_path))
     assert rows.where("pm2_5_pred IS NULL").count() == ROW_COUNT
