@@ -19,7 +19,7 @@ from airloom.forecasting import histograms
 from airloom.forecasting.histograms import BINS, Tree, best_splits
 from airloom.forecasting.splits import SEED
 from airloom.functions.measures import NOISE
-from airloom.sinks.files import in_order
+from airloom.sinks.files import in_ranges
 
 # Holding this fold out leaves all examples to learn from.
 NO_FOLD = -1
@@ -30,7 +30,7 @@ Forests = dict[int, list[Tree]]
 def in_cells(
     binned: DataFrame, bins: Sequence[str], label: Column, fold: Column, tasks: int
 ) -> DataFrame:
-    """One row per example, in the order of cells. A crowded cell may span several tasks.
+    """One row per example, spread by ranges of cells. A crowded cell may span several tasks.
 
     A ``cell`` has one character per bin. The random ``lot`` decides which trees draw the example.
     """
@@ -43,7 +43,7 @@ def in_cells(
     )
     cores = binned.sparkSession.sparkContext.defaultParallelism
     whole_waves = tasks if tasks < cores else cores * math.ceil(tasks / cores)
-    return in_order(rows, "cell", partitions=whole_waves)
+    return in_ranges(rows, "cell", partitions=whole_waves)
 
 
 def in_blocks(cells: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ import io
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import batched, islice, product
+from functools import reduce
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,10 +24,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BINS = 32
 LOTS = 2**14
 # These keep a task's memory bounded, and the arrays that it works on in the processor's cache.
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 2_500_000
 CELLS_PER_BLOCK = 30_000
 _ROWS_AT_ONCE = 1_024
 _TREES_AT_ONCE = 50
+# A matrix product for each cell pays off only for cells with more examples than this.
+_SMALL_CELL = 16
+_TOP_SPLITS = 1_023
+_WORD_BITS = 64
 
 BLOCKS = "bins binary, sizes binary, fold binary, label binary, lot binary"
 HISTOGRAMS = "fold bigint, tree bigint, slots binary, counts binary, sums binary"
@@ -40,6 +44,11 @@ SPLIT = np.dtype(
 )
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. Checking each would cost twice the lookup."""
+    return values.take(places, mode="wrap")
+
+
 class Tree(NamedTuple):
     """Nodes in level order. Bins above a node's ``bin`` go to ``left + 1``; a leaf leads to itself.
 
@@ -61,22 +70,74 @@ class Tree(NamedTuple):
     def means(self) -> np.ndarray:
         return self.sums / np.maximum(self.counts, 1)
 
-    def paths(self, bins: np.ndarray, cells: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        """The node that each of these rows of ``bins`` has reached at depth 0, 1 and so on."""
+    def paths(
+        self, bins: np.ndarray, cells: np.ndarray, depth: int, nodes: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
+        """Where these rows of ``bins`` are after 0, 1 and more steps from the root or ``nodes``."""
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        starts, nodes = cells * bins.shape[1], np.zeros(len(cells), np.intp)
+        starts = cells * bins.shape[1]
+        nodes = np.zeros(len(cells), np.intp) if nodes is None else nodes
         yield nodes
         for _ in range(depth):
-            places = feature.take(nodes)
+            places = pick(feature, nodes)
             places += starts
-            goes_right = bins.take(places) > self.bin.take(nodes)
-            nodes = left.take(nodes)
+            goes_right = pick(bins, places) > pick(self.bin, nodes)
+            nodes = pick(left, nodes)
             nodes += goes_right
             yield nodes
 
 
+class Cells:
+    """Rows of ``bins``, with each feature's ``used`` bins as bits, and codes for feature pairs."""
+
+    def __init__(self, bins: np.ndarray):
+        self.bins = np.ascontiguousarray(bins)
+        columns = np.ascontiguousarray(bins.T)
+        self.used = np.bitwise_or.reduce(np.uint32(1) << columns, axis=1, keepdims=True)
+        self.pairs = [np.ravel_multi_index(two, [BINS] * len(two)) for two in batched(columns, 2)]
+
+
+class Router:
+    """Takes cells to the leaves of a tree of at most ``depth``, passing its top in a single step.
+
+    Similar cells meet few nodes. Each of up to 64 such nodes gets a bit, and each bin the bits of
+    the nodes that it can reach. The one bit that all of a cell's bins share names its node.
+    """
+
+    def __init__(self, tree: Tree, features: int, depth: int):
+        parents = np.flatnonzero(tree.left != np.arange(len(tree.left)))
+        self.tree, self._parents = tree, parents[:_TOP_SPLITS].copy()
+        self._reach = np.full((features, 2 * len(self._parents) + 1), 2**BINS - 1, np.uint32)
+        self._level_ends, first = [], 0
+        for _ in range(depth):
+            last = parents.searchsorted(2 * first + 1)
+            level = self._parents[first:last]
+            left, feature = tree.left[level], tree.feature[level]
+            lower = np.uint32((np.int64(2) << tree.bin[level]) - 1)
+            self._reach[:, left] = self._reach[:, left + 1] = self._reach[:, level]
+            self._reach[feature, left] &= lower
+            self._reach[feature, left + 1] &= ~lower
+            self._level_ends.append(first := last)
+
+    def leaves(self, cells: Cells, chosen: np.ndarray) -> np.ndarray:
+        """The leaf of each of the ``chosen`` cells."""
+        met = (self._reach & cells.used).all(axis=0)
+        forks = np.flatnonzero(met[1::2] & met[2::2])
+        passed = forks[_WORD_BITS - 1] if len(forks) >= _WORD_BITS else len(self._parents)
+        met[self._parents[:passed]] = False
+        exits = np.flatnonzero(met[: 2 * passed + 1])
+        reaches = self._reach[:, None, exits] >> np.arange(BINS, dtype=np.uint64)[:, None] & 1
+        of_bins = reaches @ (1 << np.arange(len(exits), dtype=np.uint64))
+        of_pairs = (reduce(np.bitwise_and.outer, two) for two in batched(of_bins, 2))
+        bit = reduce(np.bitwise_and, map(pick, of_pairs, cells.pairs))
+        nodes = pick(exits, np.bitwise_count(pick(bit, chosen) - 1))
+        if steps := sum(int(end > passed) for end in self._level_ends):
+            (nodes,) = islice(self.tree.paths(cells.bins, chosen, steps, nodes), steps, None)
+        return nodes
+
+
 class Block(NamedTuple):
-    """The ``bins`` and ``sizes`` of some cells, and the columns of their examples in order."""
+    """The ``bins`` and ``sizes`` of some cells, largest first, and their examples in that order."""
 
     bins: np.ndarray
     sizes: np.ndarray
@@ -96,15 +157,21 @@ def _forests(shared: Broadcast) -> dict[int, list[Tree]]:
 
 def _cut(batches: Sequence[pa.RecordBatch]) -> Iterator[Block]:
     rows = pa.concat_batches(batches)
-    cells = pc.run_end_encode(rows["cell"])
-    packed = "".join(cells.values.to_numpy(zero_copy_only=False)).encode()
-    bins = np.frombuffer(packed, np.uint8).reshape(len(cells.values), -1)
-    edges = np.append(0, cells.run_ends.to_numpy())
+    width = len(rows["cell"][0].as_py())
+    packed = rows["cell"].cast(pa.binary(width)).buffers()[1]
+    bins = np.frombuffer(packed, np.uint8, len(rows) * width).reshape(-1, width)
+    order = np.lexsort(np.ascontiguousarray(bins.T[::-1]))
+    bins = bins.take(order, axis=0)
+    differs = reduce(np.logical_or, (bins[1:] != bins[:-1]).T)
+    starts = np.flatnonzero(np.append(True, differs))
+    sizes = np.diff(starts, append=len(rows))
     columns = [rows[name].to_numpy() for name in ("fold", "label", "lot")]
-    for part in np.array_split(np.arange(len(bins)), math.ceil(len(bins) / CELLS_PER_BLOCK)):
-        sizes = np.int32(edges[part + 1] - edges[part])
-        span = slice(edges[part[0]], edges[part[-1] + 1])
-        yield Block(bins[part], sizes, *(column[span] for column in columns))
+    for part in np.array_split(np.arange(len(sizes)), math.ceil(len(sizes) / CELLS_PER_BLOCK)):
+        cells = part[np.argsort(-sizes[part], stable=True)]
+        firsts, counts = starts[cells], sizes[cells]
+        shifts = np.repeat(firsts + counts - counts.cumsum(), counts)
+        members = order[shifts + np.arange(len(shifts))]
+        yield Block(bins[firsts], np.int32(counts), *(column[members] for column in columns))
 
 
 def _as_row(block: Block) -> pa.RecordBatch:
@@ -115,7 +182,7 @@ def _as_row(block: Block) -> pa.RecordBatch:
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of the sorted examples."""
+    """One row for each block of neighbouring cells, from examples in any order."""
     held, count = [], 0
     for batch in batches:
         held.append(batch)
@@ -138,47 +205,68 @@ def times_drawn(tree: int) -> np.ndarray:
     return np.random.default_rng(tree).permutation(poisson)
 
 
-def _drawn_totals(block: Block, draws: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree, a column of ``draws``, every fold's counts and label sums by cell.
-
-    Groups with equally many examples are summed together, for all trees in one matrix product.
+def _terms(block: Block, rows: slice | np.ndarray, held_out: Sequence[int]) -> np.ndarray:
+    """For each held-out fold, what one draw of these examples adds to a count and to a sum."""
+    fold, label = block.fold[rows], block.label[rows]
+    terms = np.empty((2 * len(held_out), len(label)))
+    terms[::2] = fold != np.array(held_out, fold.dtype)[:, None]
+    np.multiply(terms[::2], label, out=terms[1::2])
+    return terms
+
+
+def _large_totals(block: Block, draws: np.ndarray, held_out: Sequence[int]) -> np.ndarray:
+    """Cells with equally many examples are summed together, for all trees in one matrix product."""
+    sizes, by_lot = block.sizes[block.sizes > _SMALL_CELL], np.ascontiguousarray(draws.T)
+    totals, row = np.empty((len(draws), 2 * len(held_out), len(sizes))), 0
+    for first, count in zip(*np.unique(-sizes, True, return_counts=True)[1:]):
+        size = int(sizes[first])
+        step = _ROWS_AT_ONCE // size + 1
+        for start in range(first, first + count, step):
+            cells = min(step, first + count - start)
+            rows = slice(row, row := row + cells * size)
+            lots = block.lot[rows].reshape(cells, size)
+            terms = _terms(block, rows, held_out).reshape(-1, cells, size).swapaxes(0, 1)
+            spans = (slice(at, at + _ROWS_AT_ONCE) for at in range(0, size, _ROWS_AT_ONCE))
+            parts = (terms[..., at] @ by_lot.take(lots[:, at], 0).astype(float) for at in spans)
+            totals[:, :, start : start + cells] = reduce(np.add, parts).T
+    return totals
+
+
+def _drawn_totals(block: Block, draws: np.ndarray, held_out: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each tree, a row of ``draws``, the cells' counts and label sums without each fold.
+
+    Small cells are summed in layers: the first example of each, then the second, and so on.
     """
-    cells = len(block.bins)
-    group = np.intp(block.fold) * cells + block.cell
-    sizes = np.bincount(group, minlength=(int(block.fold.max()) + 1) * cells)
-    by_size, order = sizes.argsort(stable=True), np.lexsort((group, sizes[group]))
-    lots, terms = block.lot[order], np.stack([np.ones(len(order)), block.label[order]])
-    totals = np.zeros((draws.shape[1], 2, len(sizes)))
-    first_row = 0
-    for size, first, count in zip(*np.unique(sizes[by_size], True, return_counts=True)):
-        rows = slice(first_row, first_row := first_row + size * count)
-        their_lots = lots[rows].reshape(count, size)
-        their_terms = terms[:, rows].reshape(2, count, size).swapaxes(0, 1)
-        their_totals, step = totals[:, :, first : first + count], _ROWS_AT_ONCE // (size + 1) + 1
-        for start, offset in product(range(0, count, step), range(0, size, _ROWS_AT_ONCE)):
-            some, members = slice(start, start + step), slice(offset, offset + _ROWS_AT_ONCE)
-            drawn = draws.take(their_lots[some, members], axis=0).astype(float)
-            their_totals[:, :, some] += (their_terms[some, :, members] @ drawn).T
-    places = by_size.argsort().reshape(-1, cells)
-    return (of_tree.take(places, axis=1).swapaxes(0, 1) for of_tree in totals)
+    large = _large_totals(block, draws, held_out)
+    first = large.shape[-1]
+    sizes, starts = block.sizes[first:], (block.sizes.cumsum() - block.sizes)[first:]
+    layers = [starts[sizes > rank] + rank for rank in range(sizes.max(initial=1))]
+    columns = [(np.intp(block.lot[rows]), _terms(block, rows, held_out)) for rows in layers]
+    for of_tree, of_large in zip(draws, large):
+        times, totals = of_tree.astype(float), np.zeros((len(of_large), len(block.sizes)))
+        totals[:, :first] = of_large
+        for lots, terms in columns:
+            totals[:, first : first + len(lots)] += terms * pick(times, lots)
+        yield totals.reshape(len(held_out), 2, -1)
 
 
 def _histogram(
-    tree: Tree, depth: int, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray
+    router: Router, among: Cells, counts: np.ndarray, sums: np.ndarray
 ) -> dict[str, bytes]:
     """The filled slots among all open nodes, candidate features and bins, and what they hold."""
-    cells = np.flatnonzero(counts > 0)
-    (nodes,) = islice(tree.paths(bins, cells, depth), depth, None)
-    met = np.flatnonzero(np.bincount(nodes)[tree.first_open :] > 0)
+    tree, bins, cells = router.tree, among.bins, np.flatnonzero(counts > 0)
+    nodes, is_met = router.leaves(among, cells), np.zeros(len(tree.left), bool)
+    is_met[nodes] = True
+    met = np.flatnonzero(is_met[tree.first_open :])
     # Cells that ended in a leaf are counted in one spare row, which is dropped.
     row_of = np.full(len(tree.left), len(met))
     row_of[tree.first_open + met] = np.arange(len(met))
-    rows = row_of.take(nodes)
+    rows = pick(row_of, nodes)
     starts, firsts, width = cells * bins.shape[1], rows * BINS, tree.candidates.shape[1]
-    counts, sums, parts = counts.take(cells), sums.take(cells), []
+    counts, sums, parts = pick(counts, cells), pick(sums, cells), []
     for place in range(width):
         features = np.append(tree.candidates[met, place], 0)
-        slots = firsts + bins.take(starts + features.take(rows))
+        slots = firsts + pick(bins, starts + pick(features, rows))
         slot_counts, slot_sums = np.bincount(slots, counts), np.bincount(slots, sums)
         filled = np.flatnonzero(slot_counts[: len(met) * BINS] > 0)
         in_level = (met[filled // BINS] * width + place) * BINS + filled % BINS
@@ -190,18 +278,23 @@ def histograms(
     shared: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A partial histogram per block and tree, of the examples outside the tree's held-out fold."""
-    forests = _forests(shared)
+    forests, routers = _forests(shared), {}
     groups = batched(range(max(map(len, forests.values()))), _TREES_AT_ONCE)
-    draws = {numbers: np.stack([*map(times_drawn, numbers)], axis=1) for numbers in groups}
+    draws = {numbers: np.stack([*map(times_drawn, numbers)], axis=1).T for numbers in groups}
     for block in _blocks(batches):
+        cells = Cells(block.bins)
+        routers = routers or {
+            (fold, number): Router(tree, block.bins.shape[1], depth)
+            for fold, trees in forests.items()
+            for number, tree in enumerate(trees)
+            if len(tree.candidates)
+        }
         for numbers in draws:
             parts = []
-            for number, totals in zip(numbers, _drawn_totals(block, draws[numbers])):
-                for fold, trees in forests.items():
-                    if len(trees[number].candidates):
-                        others = (part for at, part in enumerate(totals) if at != fold)
-                        learnt = sum(others, np.zeros(totals.shape[1:]))
-                        filled = _histogram(trees[number], depth, block.bins, *learnt)
+            for number, totals in zip(numbers, _drawn_totals(block, draws[numbers], [*forests])):
+                for fold, learnt in zip(forests, totals):
+                    if router := routers.get((fold, number)):
+                        filled = _histogram(router, cells, *learnt)
                         parts.append({"fold": fold, "tree": number, **filled})
             if parts:
                 yield pa.RecordBatch.from_pylist(parts)
@@ -247,9 +340,9 @@ def squared_errors(
             for count, tree in enumerate(trees, start=1):
                 for depth, nodes in enumerate(tree.paths(block.bins, cells, max(depths))):
                     if depth in votes:
-                        votes[depth] += tree.means.take(nodes)
+                        votes[depth] += pick(tree.means, nodes)
                 for depth in votes if count in num_trees else ():
-                    squares = np.square(labels - votes[depth].take(cell) / count).sum()
+                    squares = np.square(labels - pick(votes[depth], cell) / count).sum()
                     size = {"fold": fold, "num_trees": count, "max_depth": depth}
                     error = {"examples": len(labels), "squares": squares}
                     yield pa.RecordBatch.from_pylist([size | error])

@@ -75,8 +75,8 @@ def write_by_date(rows: DataFrame, path: str) -> None:
     writer_by_date(rows).mode("overwrite").parquet(path)
 
 
-def in_order(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
-    """Sort for writing, so that part files follow each other in the order of their names.
+def in_ranges(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
+    """Give each task one range of the order, without sorting it.
 
     Unlike ``orderBy``, this lets a run of equal keys span several tasks. Ties are broken by the
     input partition, which is the same again when a task is retried.
@@ -84,4 +84,9 @@ def in_order(rows: DataFrame, *order: Column | str, partitions: int | None = Non
     keys = (*order, "_origin")
     ranges = keys if partitions is None else (partitions, *keys)
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(*ranges).sortWithinPartitions(*order).drop("_origin")
+    return marked.repartitionByRange(*ranges).drop("_origin")
+
+
+def in_order(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
+    """Sort for writing, so that part files follow each other in the order of their names."""
+    return in_ranges(rows, *order, partitions=partitions).sortWithinPartitions(*order)

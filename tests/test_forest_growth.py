@@ -132,3 +132,48 @@ def test_a_whole_grid_takes_one_pass_per_level_of_its_deepest_trees(spark, examp
             scored = model.transform(vectors.where(F.col("fold") == fold))
             apart += scored.agg(rmse(F.col("label"), F.col("prediction"))).first()
     assert errors[2, 2] == pytest.approx(np.mean(apart))
+
+
+def random_tree(depth: int, features: int, seed: int) -> histograms.Tree:
+    """A tree with leaves on many levels, and with nodes that no cell can reach."""
+    draw = np.random.default_rng(seed)
+    tree = growth._leaves(0, np.zeros(1), np.zeros(1), growth._candidates(seed, 0, 1, features))
+    for level in range(depth):
+        splits = np.ones(len(tree.candidates), histograms.SPLIT)
+        splits["feature"] = draw.integers(features, size=len(splits))
+        splits["bin"] = draw.integers(31, size=len(splits))
+        splits["sums"] = draw.normal(size=(len(splits), 2))
+        chosen = np.flatnonzero(draw.random(len(splits)) < (0.9 if level > 2 else 1))
+        candidates = growth._candidates(seed, level + 1, 2 * len(chosen), features)
+        tree = growth._deepened(tree, splits, chosen, candidates)
+    return tree
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 7, 14])
+@pytest.mark.parametrize("used", [[32], [1, 2, 32, 32], [32] * 5, [1] * 5])
+def test_cells_skip_the_top_of_a_tree_and_reach_the_same_leaves(depth, used, monkeypatch):
+    bins = np.random.default_rng(1).integers(used, size=(5_000, len(used)), dtype=np.uint8)
+    tree, chosen = random_tree(depth, len(used), seed=depth), np.arange(0, len(bins), 2)
+    *_, expected = tree.paths(bins, chosen, depth)
+    if depth <= 6:
+        monkeypatch.setattr(histograms.Tree, "paths", Mock(side_effect=AssertionError))
+    router = histograms.Router(tree, len(used), depth)
+    assert router.leaves(histograms.Cells(bins), chosen).tolist() == expected.tolist()
+
+
+def test_unsorted_examples_are_summed_once_per_cell_of_any_size():
+    draw = np.random.default_rng(2)
+    sizes = [1, 2, 16, 17, 17, 500, 3_000, 1]
+    cells = draw.permutation(np.repeat(np.arange(len(sizes)), sizes))
+    fold, lot = (draw.integers(end, size=len(cells), dtype=np.int16) for end in (3, 2**14))
+    label = draw.random(len(cells))
+    rows = pa.table([[*map(chr, cells)], fold, label, lot], ["cell", "fold", "label", "lot"])
+    (block,) = histograms._blocks(histograms.pack(rows.to_batches(700)))
+    assert block.sizes.tolist() == sorted(sizes, reverse=True)
+
+    draws, held_out = np.stack([*map(histograms.times_drawn, range(3))]), [2, growth.NO_FOLD]
+    for times, totals in zip(draws, histograms._drawn_totals(block, draws, held_out), strict=True):
+        for without, (counts, sums) in zip(held_out, totals, strict=True):
+            weights = times[lot] * (fold != without)
+            assert counts.tolist() == np.bincount(cells, weights)[block.bins[:, 0]].tolist()
+            assert sums == pytest.approx(np.bincount(cells, weights * label)[block.bins[:, 0]])
