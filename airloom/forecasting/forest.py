@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.forecasting import growth
+from airloom.forecasting import growth, voting
 from airloom.forecasting.histograms import BINS
 from airloom.forecasting.saved_trees import as_model
 from airloom.forecasting.splits import SEED
@@ -52,6 +52,33 @@ class NothingToLearn(ValueError):
     """There are no examples, or a feature or the label is missing in some of them."""
 
 
+class Forest(PipelineModel):
+    """A pipeline of bins, their vector, the groves and the mean of their votes."""
+
+    @property
+    def bins(self) -> Bucketizer:
+        return self.stages[0]
+
+    @property
+    def average(self) -> SQLTransformer:
+        return self.stages[-1]
+
+    @property
+    def depth(self) -> int:
+        return max(grove.getMaxDepth() for grove in groves_of(self))
+
+    @cached_property
+    def trees(self) -> voting.Groves:
+        groves = groves_of(self)
+        return {grove.getPredictionCol(): [*map(voting.as_arrays, grove.trees)] for grove in groves}
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the bins, votes and ``prediction`` of ``transform``, a batch of rows at a time."""
+        votes = voting.votes(self.trees, self.depth, self.bins.getOutputCols())
+        voted = self.bins.transform(rows).withColumn("_votes", votes)
+        return self.average.transform(voted.select("*", "_votes.*").drop("_votes"))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Cached, binned examples with ``label`` and ``fold``, and the stages that binned them."""
@@ -203,13 +230,18 @@ def fit_forest(
     lowest, highest = data.label_range
     prediction = f"greatest({lowest!r}D, least({highest!r}D, {mean_vote(groves)}))"
     average = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
-    return PipelineModel([data.bins, data.assembler, *groves, average])
+    return Forest([data.bins, data.assembler, *groves, average])
+
+
+def with_votes(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``prediction`` and the model's working columns."""
+    return model.score(rows) if isinstance(model, Forest) else model.transform(rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's prediction, and none of its working columns. This works on streams too."""
     plain = rows.drop("features", name)
-    return model.transform(plain).select(*plain.columns, F.col("prediction").alias(name))
+    return with_votes(model, plain).select(*plain.columns, F.col("prediction").alias(name))
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
@@ -218,7 +250,19 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load any pipeline. One that ``fit_forest`` made comes back as a ``Forest``."""
+    model = PipelineModel.load(path)
+    groves = groves_of(model)
+    kinds = [Bucketizer, VectorAssembler, *map(type, groves), SQLTransformer]
+    if not groves or [*map(type, model.stages)] != kinds:
+        return model
+    bins, assembler, *_ = model.stages
+    is_forest = (
+        all(grove.getPredictionCol() == f"grove_{at}" for at, grove in enumerate(groves))
+        and bins.isSet(bins.outputCols)
+        and bins.getOutputCols() == assembler.getInputCols()
+    )
+    return Forest(model.stages) if is_forest else model
 
 
 def bins_of(model: PipelineModel) -> Bucketizer:
