@@ -10,14 +10,14 @@ every node's histogram from every task, so beyond that the trees come from ``gro
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched, pairwise
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from airloom.forecasting import growth, voting
 from airloom.forecasting.histograms import BINS
-from airloom.forecasting.saved_trees import as_model
+from airloom.forecasting.saved_trees import Grove, StagesWriter
 from airloom.forecasting.splits import SEED
 from airloom.functions.measures import NOISE
 from airloom.session import run_together
@@ -55,15 +55,15 @@ class NothingToLearn(ValueError):
 class Forest(PipelineModel):
     """A pipeline of bins, their vector, the groves and the mean of their votes."""
 
-    @property
+    @cached_property
     def bins(self) -> Bucketizer:
         return self.stages[0]
 
-    @property
+    @cached_property
     def average(self) -> SQLTransformer:
         return self.stages[-1]
 
-    @property
+    @cached_property
     def depth(self) -> int:
         return max(grove.getMaxDepth() for grove in groves_of(self))
 
@@ -198,23 +198,43 @@ def grow_groves(
     return run_together(rows.sparkSession, fits, at_once)
 
 
-def _groves(data: TrainingSet, size: ForestSize) -> list[RandomForestRegressionModel]:
-    at_once = data.groves_at_once(size.max_depth)
-    if not data.is_spread:
-        return grow_groves(data.rows, grove_sizes(size.num_trees), size.max_depth, at_once)
-    spark, width = data.rows.sparkSession, len(data.bins.getInputCols())
-    (trees,) = growth.grow_forests(data.rows, width, *size).values()
-    loads = (
-        partial(as_model, spark, grove, width, _grove_settings(number, len(grove), size.max_depth))
-        for number, grove in enumerate(batched(trees, TREES_PER_GROVE))
-    )
-    return run_together(spark, loads, at_once)
+class GrownForest(Forest):
+    """A forest from ``growth``, which scores and saves straight from the arrays of its trees.
+
+    MLlib keeps several objects for each node, and sends them all for every use. They are made only
+    when the ``stages`` are asked for.
+    """
+
+    def __init__(self, data: TrainingSet, size: ForestSize, average: SQLTransformer):
+        Model.__init__(self)
+        self.bins, self._assembler, self.average = data.bins, data.assembler, average
+        self._spark, self._at_once = data.rows.sparkSession, data.groves_at_once(size.max_depth)
+        self.depth, width = size.max_depth, len(data.bins.getInputCols())
+        (trees,) = growth.grow_forests(data.rows, width, *size).values()
+        self._groves = [
+            Grove(self._spark, grove, width, _grove_settings(number, len(grove), self.depth))
+            for number, grove in enumerate(batched(trees, TREES_PER_GROVE))
+        ]
+        self.trees = {grove.settings["predictionCol"]: grove.trees for grove in self._groves}
+
+    @cached_property
+    def stages(self) -> list[Transformer]:
+        loads = (grove.as_model for grove in self._groves)
+        groves = run_together(self._spark, loads, self._at_once)
+        return [self.bins, self._assembler, *groves, self.average]
+
+    def write(self) -> StagesWriter:
+        return StagesWriter(self.uid, [self.bins, self._assembler, *self._groves, self.average])
+
+
+def _weighted_mean(sizes: Mapping[str, int]) -> str:
+    votes = " + ".join(f"{size} * {column}" for column, size in sizes.items())
+    return f"({votes}) / {sum(sizes.values())}"
 
 
 def mean_vote(groves: Sequence[RandomForestRegressionModel]) -> str:
     """SQL for the mean prediction of all the groves' trees."""
-    votes = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
-    return f"({votes}) / {sum(grove.getNumTrees for grove in groves)}"
+    return _weighted_mean({grove.getPredictionCol(): grove.getNumTrees for grove in groves})
 
 
 def fit_forest(
@@ -224,12 +244,16 @@ def fit_forest(
     size: ForestSize = ForestSize(),
 ) -> PipelineModel:
     """Fit a forest. The result is a plain pipeline that takes rows with the feature columns."""
+    sizes = grove_sizes(size.num_trees)
+    vote = _weighted_mean({f"grove_{number}": trees for number, trees in enumerate(sizes)})
     with training_set(examples, features, label) as data:
-        groves = _groves(data, size)
-    # Rounding must not push a prediction out of the labels' range.
-    lowest, highest = data.label_range
-    prediction = f"greatest({lowest!r}D, least({highest!r}D, {mean_vote(groves)}))"
-    average = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+        # Rounding must not push a prediction out of the labels' range.
+        lowest, highest = data.label_range
+        prediction = f"greatest({lowest!r}D, least({highest!r}D, {vote}))"
+        average = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+        if data.is_spread:
+            return GrownForest(data, size, average)
+        groves = grow_groves(data.rows, sizes, size.max_depth, data.groves_at_once(size.max_depth))
     return Forest([data.bins, data.assembler, *groves, average])
 
 
@@ -267,7 +291,7 @@ def load_model(path: str) -> PipelineModel:
 
 def bins_of(model: PipelineModel) -> Bucketizer:
     """The stage that turns a forest's features into bins."""
-    return model.stages[0]
+    return model.bins if isinstance(model, Forest) else model.stages[0]
 
 
 def groves_of(model: PipelineModel) -> list[RandomForestRegressionModel]:

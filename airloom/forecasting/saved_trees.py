@@ -9,16 +9,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml import Transformer
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.util import MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.forecasting.histograms import Tree
+from airloom.session import run_together
 from airloom.sources.tables import small_table
-from airloom.storage import scratch_folder
+from airloom.storage import Files, scratch_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FOREST, _TREE = "RandomForestRegressionModel", "DecisionTreeRegressionModel"
+_IMPURITY = {"impurity": "variance"}
 _NODES = "tree int, id int, left int, feature int, bin int, count double, mean double, gain double"
 
 
@@ -59,22 +65,77 @@ def _node_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
     return nodes.select(F.col("tree").alias("treeID"), node.alias("nodeData"))
 
 
+def _metadata(
+    spark: SparkSession, kind: str, uid: str, parameters: Mapping[str, object], **sizes: int
+) -> str:
+    origin = {"class": f"org.apache.spark.ml.{kind}", "sparkVersion": spark.version}
+    chosen = {"paramMap": parameters, "defaultParamMap": {}}
+    return json.dumps(origin | {"uid": uid, "timestamp": 0} | chosen | sizes)
+
+
+def _write_metadata(spark: SparkSession, metadata: str, folder: str) -> None:
+    small_table(spark, [[metadata]], "value string").coalesce(1).write.text(f"{folder}/metadata")
+
+
+def _new_uid(kind: str) -> str:
+    return f"{kind}_{uuid.uuid4().hex[:12]}"
+
+
+class Grove:
+    """Grown trees, and the parameters of the MLlib model that they stand for."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        trees: Sequence[Tree],
+        features: int,
+        settings: Mapping[str, object],
+    ):
+        self._spark, self._features, self.trees, self.settings = spark, features, trees, settings
+        self.uid = _new_uid(_FOREST)
+
+    def save(self, folder: str) -> None:
+        spark, size = self._spark, len(self.trees)
+        settings = {**_IMPURITY, **self.settings}
+        sizes = {"numFeatures": self._features, "numTrees": size}
+        grove = _metadata(spark, f"regression.{_FOREST}", self.uid, settings, **sizes)
+        _write_metadata(spark, grove, folder)
+        members = [
+            (number, _metadata(spark, f"regression.{_TREE}", _new_uid(_TREE), _IMPURITY), 1.0)
+            for number in range(size)
+        ]
+        described = small_table(spark, members, "treeID int, metadata string, weights double")
+        described.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+        _node_table(spark, self.trees).write.parquet(f"{folder}/data")
+
+    def as_model(self) -> RandomForestRegressionModel:
+        self.save(folder := scratch_folder(self._spark, "grove"))
+        return RandomForestRegressionModel.load(folder)
+
+
 def as_model(
     spark: SparkSession, trees: Sequence[Tree], features: int, settings: Mapping[str, object]
 ) -> RandomForestRegressionModel:
     """The trees as an ordinary MLlib model with these parameters."""
+    return Grove(spark, trees, features, settings).as_model()
+
+
+class StagesWriter(MLWriter):
+    """Saves stages side by side as one ``PipelineModel``, without building its nodes in the JVM."""
+
+    def __init__(self, uid: str, stages: Sequence[Transformer | Grove]):
+        super().__init__()
+        self._uid, self._stages = uid, stages
 
-    def metadata(kind: str, parameters: Mapping[str, object], **sizes: int) -> str:
-        origin = {"class": f"org.apache.spark.ml.regression.{kind}", "sparkVersion": spark.version}
-        identity = {"uid": f"{kind}_{uuid.uuid4().hex[:12]}", "timestamp": 0}
-        chosen = {"paramMap": {"impurity": "variance", **parameters}, "defaultParamMap": {}}
-        return json.dumps(origin | identity | chosen | sizes)
-
-    folder, size = scratch_folder(spark, "grove"), len(trees)
-    grove = metadata("RandomForestRegressionModel", settings, numFeatures=features, numTrees=size)
-    small_table(spark, [[grove]], "value string").coalesce(1).write.text(f"{folder}/metadata")
-    members = [(number, metadata("DecisionTreeRegressionModel", {}), 1.0) for number in range(size)]
-    described = small_table(spark, members, "treeID int, metadata string, weights double")
-    described.coalesce(1).write.parquet(f"{folder}/treesMetadata")
-    _node_table(spark, trees).write.parquet(f"{folder}/data")
-    return RandomForestRegressionModel.load(folder)
+    def saveImpl(self, path: str) -> None:
+        spark, uids = self.sparkSession, [stage.uid for stage in self._stages]
+        if Files(spark, path).exists(path):
+            raise FileExistsError(f"{path} exists; ask to overwrite it")
+        folder_of = PipelineSharedReadWrite.getStagePath
+        saves = (
+            partial(stage.save, folder_of(stage.uid, place, len(uids), f"{path}/stages"))
+            for place, stage in enumerate(self._stages)
+        )
+        run_together(spark, saves, spark.sparkContext.defaultParallelism)
+        pipeline = _metadata(spark, "PipelineModel", self._uid, {"stageUids": uids})
+        _write_metadata(spark, pipeline, path)

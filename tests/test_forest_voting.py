@@ -44,3 +44,20 @@ def test_any_other_saved_pipeline_scores_by_itself(spark, tmp_path):
     forest.save_model(PipelineModel([doubling]), str(tmp_path / "model"))
     model = forest.load_model(str(tmp_path / "model"))
     assert rows_of(forest.predict(model, spark.range(3, 4))) == [(3, 6)]
+
+
+def test_a_grown_forest_scores_and_saves_without_mllib_nodes(examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "FEW_EXAMPLES", 0)
+    monkeypatch.setattr(RandomForestRegressionModel, "load", Mock(side_effect=AssertionError))
+    path = str(tmp_path / "model")
+    for trees in (23, 12):
+        model = forest.fit_forest(examples, INPUTS, "label", ForestSize(trees, 2))
+        forest.save_model(model, path)
+    with pytest.raises(FileExistsError):
+        forest.save_model(model, path, overwrite=False)
+
+    saved = PipelineModel.load(path)
+    assert [grove.getNumTrees for grove in forest.groves_of(saved)] == [10, 2]
+    assert len(list((tmp_path / "model" / "stages").iterdir())) == len(saved.stages)
+    ours, plain = (sorted(rows_of(forest.predict(one, examples))) for one in (model, saved))
+    assert ours == plain
