@@ -153,6 +153,8 @@ def training_set(
     labels, folds = F.col(label).cast("double"), F.col(fold) if fold else F.lit(0)
     tasks = task_count(total)
     if total > FEW_EXAMPLES:
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        tasks = growth.task_count(total, tasks, cores)
         cells = growth.in_cells(bins.transform(needed), bins.getOutputCols(), labels, folds, tasks)
         binned = growth.in_blocks(cells)
     else:

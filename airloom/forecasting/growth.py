@@ -23,10 +23,16 @@ from airloom.sinks.files import in_ranges
 
 # Holding this fold out leaves all examples to learn from.
 NO_FOLD = -1
+_ROWS_PER_TASK = 2_000_000
 
 Forests = dict[int, list[Tree]]
 
 
+def task_count(rows: int, useful: int, cores: int) -> int:
+    """Each task takes in all trees at every level, so a core gets several only to bound memory."""
+    return max(min(useful, cores), math.ceil(rows / _ROWS_PER_TASK))
+
+
 def in_cells(
     binned: DataFrame, bins: Sequence[str], label: Column, fold: Column, tasks: int
 ) -> DataFrame:
@@ -87,7 +93,11 @@ def _shared(rows: DataFrame, forests: Forests) -> Iterator[Broadcast]:
 
 
 def _level_splits(rows: DataFrame, forests: Forests, depth: int) -> list[tuple[int, int, bytes]]:
-    with _shared(rows, forests) as shared:
+    shapes = {
+        fold: [tree._replace(counts=None, sums=None) for tree in trees]
+        for fold, trees in forests.items()
+    }
+    with _shared(rows, shapes) as shared:
         return (
             rows.mapInArrow(partial(histograms.histograms, shared, depth), histograms.HISTOGRAMS)
             .groupBy("fold", "tree")

@@ -23,9 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINS = 32
 LOTS = 2**14
-# These keep a task's memory bounded, and the arrays that it works on in the processor's cache.
+# These bound the memory of a task. Each block sends its own histograms, so larger ones send less.
 ROWS_PER_BLOCK = 2_500_000
-CELLS_PER_BLOCK = 30_000
+CELLS_PER_BLOCK = 80_000
 _ROWS_AT_ONCE = 1_024
 _TREES_AT_ONCE = 50
 # A matrix product for each cell pays off only for cells with more examples than this.
@@ -340,7 +340,8 @@ def squared_errors(
             for count, tree in enumerate(trees, start=1):
                 for depth, nodes in enumerate(tree.paths(block.bins, cells, max(depths))):
                     if depth in votes:
-                        votes[depth] += pick(tree.means, nodes)
+                        counts = np.maximum(pick(tree.counts, nodes), 1)
+                        votes[depth] += pick(tree.sums, nodes) / counts
                 for depth in votes if count in num_trees else ():
                     squares = np.square(labels - pick(votes[depth], cell) / count).sum()
                     size = {"fold": fold, "num_trees": count, "max_depth": depth}

@@ -177,3 +177,15 @@ def test_unsorted_examples_are_summed_once_per_cell_of_any_size():
             weights = times[lot] * (fold != without)
             assert counts.tolist() == np.bincount(cells, weights)[block.bins[:, 0]].tolist()
             assert sums == pytest.approx(np.bincount(cells, weights * label)[block.bins[:, 0]])
+
+
+def test_a_level_sends_only_the_shapes_of_trees_and_once_per_core(spark, monkeypatch):
+    sent = Mock(wraps=growth._shared)
+    monkeypatch.setattr(growth, "_shared", sent)
+    rows = spark.range(700_000).selectExpr("id % 24 AS hour", "double(id % 7) AS label")
+    with forest.training_set(rows, ["hour"], "label") as data:
+        assert data.rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        growth.grow_forests(data.rows, 1, 2, 2)
+    trees = [tree for call in sent.call_args_list for tree in call.args[1][growth.NO_FOLD]]
+    assert len(trees) == 4 and all(tree.counts is tree.sums is None for tree in trees)
+    assert growth.task_count(10**9, forest.task_count(10**9), cores=12) == 500
