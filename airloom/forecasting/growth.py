@@ -8,7 +8,7 @@ the trees and never an example.
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -24,6 +24,7 @@ from airloom.sinks.files import in_ranges
 # Holding this fold out leaves all examples to learn from.
 NO_FOLD = -1
 _ROWS_PER_TASK = 2_000_000
+_BINS_PER_NUMBER = 62 // histograms.BIN_BITS
 
 Forests = dict[int, list[Tree]]
 
@@ -33,16 +34,24 @@ def task_count(rows: int, useful: int, cores: int) -> int:
     return max(min(useful, cores), math.ceil(rows / _ROWS_PER_TASK))
 
 
+def _cell(bins: Sequence[str]) -> Column:
+    """A one followed by the bits of each bin. Too many bins for a number take a character each."""
+    numbers = [F.col(name).cast("int") for name in bins]
+    if len(bins) > _BINS_PER_NUMBER:
+        return F.concat(*map(F.char, numbers))
+    return reduce(lambda cell, number: cell * BINS + number, numbers, F.lit(1).cast("long"))
+
+
 def in_cells(
     binned: DataFrame, bins: Sequence[str], label: Column, fold: Column, tasks: int
 ) -> DataFrame:
     """One row per example, spread by ranges of cells. A crowded cell may span several tasks.
 
-    A ``cell`` has one character per bin. The random ``lot`` decides which trees draw the example.
+    The random ``lot`` decides which trees draw the example.
     """
     scrambled = F.xxhash64(F.lit(SEED), F.monotonically_increasing_id())
     rows = binned.select(
-        F.concat(*(F.char(F.col(name).cast("int")) for name in bins)).alias("cell"),
+        _cell(bins).alias("cell"),
         fold.cast("short").alias("fold"),
         label.alias("label"),
         F.pmod(scrambled, F.lit(histograms.LOTS)).cast("short").alias("lot"),

@@ -21,7 +21,8 @@ from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINS = 32
+BIN_BITS = 5
+BINS = 2**BIN_BITS
 LOTS = 2**14
 # These bound the memory of a task. Each block sends its own histograms, so larger ones send less.
 ROWS_PER_BLOCK = 2_500_000
@@ -155,11 +156,19 @@ def _forests(shared: Broadcast) -> dict[int, list[Tree]]:
     return {fold: [Tree(*tree) for tree in trees] for fold, trees in shared.value.items()}
 
 
+def _bins(cells: pa.Array) -> np.ndarray:
+    """One row of bins for each cell, be it a number or a text."""
+    first = cells[0].as_py()
+    if isinstance(first, str):
+        packed = cells.cast(pa.binary(len(first))).buffers()[1]
+        return np.frombuffer(packed, np.uint8, len(cells) * len(first)).reshape(len(cells), -1)
+    numbers, shifts = cells.to_numpy(), reversed(range(0, first.bit_length() - 1, BIN_BITS))
+    return np.stack([np.uint8(numbers >> shift & BINS - 1) for shift in shifts], axis=1)
+
+
 def _cut(batches: Sequence[pa.RecordBatch]) -> Iterator[Block]:
     rows = pa.concat_batches(batches)
-    width = len(rows["cell"][0].as_py())
-    packed = rows["cell"].cast(pa.binary(width)).buffers()[1]
-    bins = np.frombuffer(packed, np.uint8, len(rows) * width).reshape(-1, width)
+    bins = _bins(rows["cell"])
     order = np.lexsort(np.ascontiguousarray(bins.T[::-1]))
     bins = bins.take(order, axis=0)
     differs = reduce(np.logical_or, (bins[1:] != bins[:-1]).T)

@@ -189,3 +189,14 @@ def test_a_level_sends_only_the_shapes_of_trees_and_once_per_core(spark, monkeyp
     trees = [tree for call in sent.call_args_list for tree in call.args[1][growth.NO_FOLD]]
     assert len(trees) == 4 and all(tree.counts is tree.sums is None for tree in trees)
     assert growth.task_count(10**9, forest.task_count(10**9), cores=12) == 500
+
+
+@pytest.mark.parametrize(("width", "kind"), [(1, "bigint"), (12, "bigint"), (13, "string")])
+def test_cells_travel_as_numbers_where_they_fit_and_keep_every_bin(spark, width, kind):
+    names = [f"bin_{at}" for at in range(width)]
+    rows = spark.range(64).selectExpr("id", *(f"(id + {at}) % 32 bin_{at}" for at in range(width)))
+    cells = growth.in_cells(rows, names, rows.id.cast("double"), F.lit(0), 2)
+    assert dict(cells.dtypes)["cell"] == kind
+    bins, _, labels, _ = single_rows(growth.in_blocks(cells))
+    assert sorted(labels) == [*range(64)]
+    assert bins.tolist() == ((labels[:, None] + np.arange(width)) % 32).tolist()
