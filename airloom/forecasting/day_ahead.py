@@ -10,10 +10,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.forecasting.forest import bins_of
+from airloom.forecasting.forest import bins_of, with_votes
 from airloom.forecasting.next_hour import FEATURES
 from airloom.functions.clock import add_hours
 from airloom.functions.measures import aqi_category
+from airloom.storage import materialize
 
 _WEATHER = ["temperature_bin", "humidity_bin"]
 
@@ -22,7 +23,7 @@ def forecast_hours(model: PipelineModel, points: DataFrame, hours: int = 24) ->
     """For each region in ``hourly_points``, one prediction per hour after its latest point."""
     newest = F.max(F.struct("hour_start", *FEATURES)).alias("newest")
     latest = points.groupBy("region").agg(newest).select("region", "newest.*")
-    starts = bins_of(model).transform(latest)
+    starts = materialize(bins_of(model).transform(latest), "starts")
 
     def take_step(path: Column, elapsed: Column) -> Column:
         pm2_5_bin = F.coalesce(F.try_element_at(path, F.lit(-1))["next_bin"], "pm2_5_bin")
@@ -59,4 +60,5 @@ def _step_table(model: PipelineModel, starts: DataFrame) -> DataFrame:
     )
     next_bins = Bucketizer(splits=edges, inputCol="prediction", outputCol="next_bin")
     steps = F.sort_array(F.collect_list(F.struct("pm2_5_bin", "hour", "prediction", "next_bin")))
-    return next_bins.transform(model.transform(inputs)).groupBy(*_WEATHER).agg(steps.alias("steps"))
+    predicted = next_bins.transform(with_votes(model, inputs))
+    return predicted.groupBy(*_WEATHER).agg(steps.alias("steps"))

@@ -6,6 +6,7 @@ import shutil
 from collections import defaultdict
 from pathlib import Path
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -353,3 +354,11 @@ def test_drift_brings_a_better_model_that_outlasts_a_stop(spark, tables, tmp_pat
 
     forget_last_commit(output / "checkpoint")
     assert catch_up() == (checks, forecasts)
+
+
+def test_the_day_ahead_asks_the_forest_in_batches(spark, trained, tables, monkeypatch):
+    points = next_hour.hourly_points(load(spark, tables, "readings"))
+    expected = rows_of(forecast_hours(PipelineModel.load(str(trained / "model")), points))
+    model = forest.load_model(str(trained / "model"))
+    monkeypatch.setattr(PipelineModel, "transform", Mock(side_effect=AssertionError))
+    assert_rows(forecast_hours(model, points), expected, tolerance=0)
