@@ -4,7 +4,7 @@ Spark's own reader would hold every file's status in the driver, and start a tas
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, chain
 
@@ -17,6 +17,7 @@ from airloom.task_files import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NAMES_PER_BATCH = 10_000
+_CHARACTERS_PER_BATCH = 2 << 20
 
 
 def _list_top_level(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,12 +33,25 @@ def _list_subfolders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"name": names})
 
 
+def _as_batch(blocks: Sequence[tuple[str, list[str]]]) -> pa.RecordBatch:
+    uris, lines = map(pa.array, zip(*blocks))
+    origins = uris.take(lines.value_parent_indices())
+    return pa.record_batch({"source_file": origins, "line": lines.flatten()})
+
+
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(uri)
+    """Small files share a batch, since handing one to Spark costs more than reading a few lines."""
+    folder, held, size = Folder(uri), [], 0
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        origin = folder.uri(name)
         for lines in folder.read_lines(name):
-            origin = pa.repeat(folder.uri(name), len(lines))
-            yield pa.record_batch({"source_file": origin, "line": lines})
+            held.append((origin, lines))
+            size += len(origin) * len(lines) + sum(map(len, lines))
+            if size >= _CHARACTERS_PER_BATCH:
+                yield _as_batch(held)
+                held, size = [], 0
+    if held:
+        yield _as_batch(held)
 
 
 def list_files(spark: SparkSession, uri: str) -> DataFrame:

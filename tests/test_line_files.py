@@ -1,11 +1,13 @@
 """Folders of many small files are written and read by few tasks."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.jobs import station_prepare
 from airloom.sinks.line_files import write_line_files, write_named_lines
+from airloom.sources import line_files
 from tests.comparison import at
 
 
@@ -32,3 +34,18 @@ def test_a_failed_write_publishes_no_line_file(spark, tmp_path):
     with pytest.raises(Exception, match="broken line"):
         write_named_lines(lines, str(tmp_path), "group")
     assert not list(tmp_path.glob("group=*"))
+
+
+def test_small_files_share_batches_of_bounded_size(tmp_path, monkeypatch):
+    files = {f"{n}.txt": [f"{n} é" * line for line in range(n % 4)] for n in range(200)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    uri, names = tmp_path.as_uri(), [pa.record_batch({"name": list(files)})]
+    expected = [{"source_file": f"{uri}/{n}", "line": line} for n in files for line in files[n]]
+    (batch,) = line_files._read_files(uri, names)
+    assert batch.to_pylist() == expected
+
+    monkeypatch.setattr(line_files, "_CHARACTERS_PER_BATCH", 10 * len(uri))
+    batches = list(line_files._read_files(uri, names))
+    assert pa.Table.from_batches(batches).to_pylist() == expected
+    assert max(map(len, batches)) <= 12
