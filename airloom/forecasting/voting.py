@@ -55,7 +55,8 @@ def votes(groves: Groves, depth: int, bins: Sequence[str]) -> Column:
             [(Router(tree, len(bins), depth), means) for tree, means in grove]
             for grove in slim.values()
         ]
-        for columns in batches:
+        for batch in batches:
+            columns = batch if len(bins) > 1 else [batch]
             if incomplete := [name for name, column in zip(bins, columns) if column.null_count]:
                 raise ValueError(f"Cannot predict: values are missing in {', '.join(incomplete)}")
             cells = Cells(np.stack(columns, axis=1).view(np.uint8))

@@ -56,6 +56,7 @@ def test_a_grown_forest_scores_and_saves_without_mllib_nodes(examples, tmp_path,
     with pytest.raises(FileExistsError):
         forest.save_model(model, path, overwrite=False)
 
+    monkeypatch.undo()
     saved = PipelineModel.load(path)
     assert [grove.getNumTrees for grove in forest.groves_of(saved)] == [10, 2]
     assert len(list((tmp_path / "model" / "stages").iterdir())) == len(saved.stages)
