@@ -2,20 +2,21 @@
 
 Examples are spread by ranges of their cells, so a task meets few of a tree's nodes, and sends only
 the filled bins of their histograms. These are grouped by tree to find the splits. The driver holds
-the trees and never an example.
+the trees and never an example. The lower levels of deep trees share one job; see ``branches``.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.forecasting import histograms
+from airloom.forecasting import branches, histograms
 from airloom.forecasting.histograms import BINS, Tree, best_splits
 from airloom.forecasting.splits import SEED
 from airloom.functions.measures import NOISE
@@ -25,6 +26,12 @@ from airloom.sinks.files import in_ranges
 NO_FOLD = -1
 _ROWS_PER_TASK = 2_000_000
 _BINS_PER_NUMBER = 62 // histograms.BIN_BITS
+# A branch starts below these levels, and only once it is small enough for the memory of a task.
+_TOP_LEVELS = 4
+DRAWS_PER_BRANCH = 2_000_000
+# With few levels left, or far more draws than histograms have slots, histograms send much less.
+_LEAST_BRANCH_LEVELS = 7
+_DRAWS_PER_SLOT = 8
 
 Forests = dict[int, list[Tree]]
 
@@ -68,8 +75,7 @@ def in_blocks(cells: DataFrame) -> DataFrame:
 
 def _candidates(number: int, depth: int, nodes: int, features: int) -> np.ndarray:
     """A random third of the features for each node on one level of a tree."""
-    shuffled = np.random.default_rng([SEED, number, depth]).random((nodes, features)).argsort()
-    return shuffled[:, : math.ceil(features / 3)].astype(np.uint16)
+    return histograms.draw_candidates([SEED, number, depth], nodes, features)
 
 
 def _leaves(first: int, counts: np.ndarray, sums: np.ndarray, candidates: np.ndarray) -> Tree:
@@ -101,12 +107,15 @@ def _shared(rows: DataFrame, forests: Forests) -> Iterator[Broadcast]:
         shared.destroy()
 
 
-def _level_splits(rows: DataFrame, forests: Forests, depth: int) -> list[tuple[int, int, bytes]]:
-    shapes = {
+def _shapes(forests: Forests) -> Forests:
+    return {
         fold: [tree._replace(counts=None, sums=None) for tree in trees]
         for fold, trees in forests.items()
     }
-    with _shared(rows, shapes) as shared:
+
+
+def _level_splits(rows: DataFrame, forests: Forests, depth: int) -> list[tuple[int, int, bytes]]:
+    with _shared(rows, _shapes(forests)) as shared:
         return (
             rows.mapInArrow(partial(histograms.histograms, shared, depth), histograms.HISTOGRAMS)
             .groupBy("fold", "tree")
@@ -115,6 +124,39 @@ def _level_splits(rows: DataFrame, forests: Forests, depth: int) -> list[tuple[i
         )
 
 
+def _branches_pay_off(forests: Forests, depth: int, max_depth: int) -> bool:
+    if depth < _TOP_LEVELS or max_depth - depth < _LEAST_BRANCH_LEVELS:
+        return False
+    return all(
+        tree.counts[tree.first_open :].max(initial=0) <= DRAWS_PER_BRANCH
+        and tree.counts[0] <= _DRAWS_PER_SLOT * 2**max_depth * tree.candidates.shape[1] * BINS
+        for trees in forests.values()
+        for tree in trees
+    )
+
+
+def _grow_branches(rows: DataFrame, forests: Forests, depths: range) -> None:
+    """Add all these levels to the trees, with one shuffle of the drawn cells by their open node."""
+    draws = sum(tree.counts[0] for trees in forests.values() for tree in trees)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(draws / DRAWS_PER_BRANCH / cores))
+    with _shared(rows, _shapes(forests)) as shared:
+        by_node = partial(histograms.per_tree, branches.cells_by_node, shared, depths.start)
+        grow = partial(branches.grow, SEED, depths, NOISE)
+        grown = (
+            rows.mapInArrow(by_node, branches.CELLS)
+            .repartition(tasks, "fold", "tree", "node")
+            .groupBy("fold", "tree", "node")
+            .applyInArrow(lambda parts: grow(parts), branches.SPLITS)
+            .collect()
+        )
+    for (fold, number, _), level in groupby(sorted(grown), lambda row: row[:3]):
+        splits = np.frombuffer(b"".join(row.splits for row in level), histograms.SPLIT)
+        chosen = np.flatnonzero(splits["gain"] >= NOISE)
+        undrawn = np.empty((2 * len(chosen), 0), np.uint16)
+        forests[fold][number] = _deepened(forests[fold][number], splits, chosen, undrawn)
+
+
 def grow_forests(
     rows: DataFrame,
     features: int,
@@ -131,6 +173,9 @@ def grow_forests(
     # A root that may not split still needs one pass to learn its mean.
     min_gain = NOISE if max_depth else math.inf
     for depth in range(max(max_depth, 1)):
+        if _branches_pay_off(forests, depth, max_depth):
+            _grow_branches(rows, forests, range(depth, max_depth))
+            break
         if not (level := _level_splits(rows, forests, depth)):
             break
         for fold, number, packed in level:

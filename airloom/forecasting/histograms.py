@@ -10,7 +10,7 @@ This module is sent to executors with the task, so it must not import the rest o
 import io
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, islice
 from typing import NamedTuple
@@ -214,6 +214,12 @@ def times_drawn(tree: int) -> np.ndarray:
     return np.random.default_rng(tree).permutation(poisson)
 
 
+def draw_candidates(seed: Sequence[int], nodes: int, features: int) -> np.ndarray:
+    """A random third of the features for each node."""
+    shuffled = np.random.default_rng(seed).random((nodes, features)).argsort()
+    return shuffled[:, : math.ceil(features / 3)].astype(np.uint16)
+
+
 def _terms(block: Block, rows: slice | np.ndarray, held_out: Sequence[int]) -> np.ndarray:
     """For each held-out fold, what one draw of these examples adds to a count and to a sum."""
     fold, label = block.fold[rows], block.label[rows]
@@ -283,10 +289,13 @@ def _histogram(
     return dict(zip(("slots", "counts", "sums"), map(b"".join, zip(*parts))))
 
 
-def histograms(
-    shared: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+def per_tree(
+    summarise: Callable[[Router, Cells, np.ndarray, np.ndarray], Iterable[dict]],
+    shared: Broadcast,
+    depth: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A partial histogram per block and tree, of the examples outside the tree's held-out fold."""
+    """Per block and tree, what ``summarise`` makes of the draws outside the held-out fold."""
     forests, routers = _forests(shared), {}
     groups = batched(range(max(map(len, forests.values()))), _TREES_AT_ONCE)
     draws = {numbers: np.stack([*map(times_drawn, numbers)], axis=1).T for numbers in groups}
@@ -299,38 +308,59 @@ def histograms(
             if len(tree.candidates)
         }
         for numbers in draws:
-            parts = []
             for number, totals in zip(numbers, _drawn_totals(block, draws[numbers], [*forests])):
-                for fold, learnt in zip(forests, totals):
-                    if router := routers.get((fold, number)):
-                        filled = _histogram(router, cells, *learnt)
-                        parts.append({"fold": fold, "tree": number, **filled})
-            if parts:
-                yield pa.RecordBatch.from_pylist(parts)
+                parts = [
+                    {"fold": fold, "tree": number, **part}
+                    for fold, learnt in zip(forests, totals)
+                    if (fold, number) in routers
+                    for part in summarise(routers[fold, number], cells, *learnt)
+                ]
+                if parts:
+                    yield pa.RecordBatch.from_pylist(parts)
 
 
-def best_splits(shared: Broadcast, parts: pa.Table) -> pa.Table:
-    """Add up one tree's partial histograms, and find each open node's greatest fall in variance."""
-    fold, number = parts["fold"][0].as_py(), parts["tree"][0].as_py()
-    candidates = _forests(shared)[fold][number].candidates
+def histograms(
+    shared: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A partial histogram per block and tree, of the examples outside the tree's held-out fold."""
+    return per_tree(lambda *drawn: [_histogram(*drawn)], shared, depth, batches)
 
-    def joined(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(parts[name].to_pylist()), dtype)
 
-    def both_sides(terms: np.ndarray) -> np.ndarray:
-        totals = np.bincount(slots, terms, candidates.size * BINS).reshape(-1, BINS)
-        left = totals.cumsum(axis=1, dtype=float)
-        return np.stack([left, left[:, -1:] - left]).reshape(2, len(candidates), -1)
+def splits_of(candidates: np.ndarray, slot_counts: np.ndarray, slot_sums: np.ndarray) -> np.ndarray:
+    """Each node's greatest fall in variance, from its totals per candidate feature and bin."""
 
-    slots = joined("slots", np.uint32)
-    counts, sums = both_sides(joined("counts", np.uint32)), both_sides(joined("sums", np.float64))
-    means, sizes = sums / np.maximum(counts, 1), np.maximum(counts.sum(axis=0), 1)
-    gains = counts[0] * counts[1] * ((means[0] - means[1]) / sizes) ** 2
+    def both_sides(totals: np.ndarray) -> list[np.ndarray]:
+        left = totals.reshape(-1, BINS).cumsum(axis=1, dtype=float)
+        return [side.reshape(len(candidates), -1) for side in (left, left[:, -1:] - left)]
+
+    counts, sums = both_sides(slot_counts), both_sides(slot_sums)
+    gains = sums[0] / np.maximum(counts[0], 1)
+    gains -= sums[1] / np.maximum(counts[1], 1)
+    gains /= np.maximum(counts[0][:, -1:], 1)
+    gains *= gains
+    gains *= counts[0] * counts[1]
     nodes, best = np.arange(len(candidates)), gains.argmax(axis=1)
     splits = np.empty(len(nodes), SPLIT)
     splits["feature"], splits["bin"] = candidates[nodes, best // BINS], best % BINS
-    splits["counts"], splits["sums"] = counts[:, nodes, best].T, sums[:, nodes, best].T
+    for name, sides in (("counts", counts), ("sums", sums)):
+        splits[name] = np.stack([side[nodes, best] for side in sides], axis=1)
     splits["gain"] = gains[nodes, best]
+    return splits
+
+
+def joined(parts: pa.Table, name: str, dtype: type) -> np.ndarray:
+    """The arrays that are packed in a binary column, end to end."""
+    return np.frombuffer(b"".join(part.as_buffer() for part in parts[name]), dtype)
+
+
+def best_splits(shared: Broadcast, parts: pa.Table) -> pa.Table:
+    """Add up one tree's partial histograms, and find the best split of each open node."""
+    fold, number = parts["fold"][0].as_py(), parts["tree"][0].as_py()
+    candidates = Tree(*shared.value[fold][number]).candidates
+    slots, size = joined(parts, "slots", np.uint32), candidates.size * BINS
+    counts = np.bincount(slots, joined(parts, "counts", np.uint32), size)
+    sums = np.bincount(slots, joined(parts, "sums", np.float64), size)
+    splits = splits_of(candidates, counts, sums)
     return pa.Table.from_pylist([{"fold": fold, "tree": number, "splits": splits.tobytes()}])
 
 

@@ -11,6 +11,7 @@ from airloom.operators.cleaning import Spread
 from airloom.operators.features import engineer_features
 from airloom.sinks.files import write_tables
 from airloom.sources.tables import read_large_table, read_table
+from airloom.storage import materialize
 
 _TREATMENTS = {"replace": Spread.replace, "clip": Spread.clip}
 
@@ -29,10 +30,12 @@ def run(
     Outliers are replaced by the mean or clipped to the three-sigma bounds. The lag follows one
     time order over all regions, unless it is asked for per region. Returns the stored features.
     """
+    rows = read_large_table(spark, readings, schemas.READINGS, input_format)
+    if input_format == "csv":
+        # Statistics, slices and averages each take a pass, and would parse the text again.
+        rows = materialize(rows, "readings")
     engineered = engineer_features(
-        read_large_table(spark, readings, schemas.READINGS, input_format),
-        _TREATMENTS[outliers],
-        lag_by=["region"] if lag_per_region else [],
+        rows, _TREATMENTS[outliers], lag_by=["region"] if lag_per_region else []
     )
     tables = {
         "features": engineered.features,

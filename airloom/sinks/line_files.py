@@ -5,10 +5,12 @@ import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +40,18 @@ def _padded(number: Column, largest: int) -> Column:
     return F.lpad(F.floor(number).cast("string"), len(str(largest)), "0")
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    """Each run of rows with one name, as that name and their lines."""
+    names = pc.run_end_encode(batch[0])
+    lines = np.split(batch[1].to_numpy(zero_copy_only=False), names.run_ends.to_numpy())
+    return zip(names.values.to_pylist(), lines)
+
+
 def _write_draft(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder, draft = Folder(uri), uuid.uuid4().hex
-    columns = ((column.to_numpy(zero_copy_only=False) for column in batch) for batch in batches)
-    rows = (row for both in columns for row in zip(*both))
-    for name, lines in groupby(rows, itemgetter(0)):
-        folder.write_lines(f"{draft}/{name}-{draft}.txt", map(itemgetter(1), lines))
+    for name, runs in groupby(chain.from_iterable(map(_runs, batches)), itemgetter(0)):
+        lines = chain.from_iterable(map(itemgetter(1), runs))
+        folder.write_lines(f"{draft}/{name}-{draft}.txt", lines)
     if folder.has(draft):
         yield pa.record_batch({"task": [TaskContext.get().partitionId()], "draft": [draft]})
 
@@ -86,8 +94,9 @@ def write_line_files(
     file_count = math.ceil(line_count / lines_per_file)
     tasks = max(1, min(cores, file_count), math.ceil(line_count / _LINES_PER_TASK))
 
-    line = F.concat_ws(",", utc_text("ts"), F.coalesce("region", F.lit("")), "metric", "value")
-    numbered = unpivot(in_order(stored, *READING_KEY, partitions=tasks)).select(
+    ordered = in_order(stored, *READING_KEY, partitions=tasks).withColumn("ts", utc_text("ts"))
+    line = F.concat_ws(",", "ts", F.coalesce("region", F.lit("")), "metric", "value")
+    numbered = unpivot(ordered).select(
         line.alias("line"),
         (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("line_no"),
     )

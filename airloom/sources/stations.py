@@ -62,7 +62,7 @@ def _layouts(station_lines: DataFrame, columns: dict[str, str]) -> DataFrame:
     return (
         station_lines.where(F.col("line_no") == 1)
         .select("file_id", names.alias("names"))
-        .select("file_id", F.struct(*positions).alias("layout"))
+        .select("file_id", parsed_once(layout=F.struct(*positions)))
         .where(F.least(*(f"layout.{field}" for field in columns)) > 0)
     )
 

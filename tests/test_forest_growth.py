@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.forecasting import forest, growth, histograms, tuning
+from airloom.forecasting import branches, forest, growth, histograms, tuning
 from airloom.forecasting.forest import ForestSize
 from airloom.forecasting.saved_trees import as_model
 from airloom.functions.statistics import rmse
@@ -200,3 +200,52 @@ def test_cells_travel_as_numbers_where_they_fit_and_keep_every_bin(spark, width,
     bins, _, labels, _ = single_rows(growth.in_blocks(cells))
     assert sorted(labels) == [*range(64)]
     assert bins.tolist() == ((labels[:, None] + np.arange(width)) % 32).tolist()
+
+
+@pytest.mark.parametrize("draws_per_branch", [2_000_000, 30_000])
+def test_the_lower_levels_of_deep_trees_share_one_pass(examples, draws_per_branch, monkeypatch):
+    passes = Mock(wraps=growth._level_splits)
+    monkeypatch.setattr(growth, "_level_splits", passes)
+    monkeypatch.setattr(growth, "DRAWS_PER_BRANCH", draws_per_branch)
+    dealt = examples.withColumn("fold", (F.col("id") % 3).cast("int"))
+    with forest.training_set(dealt, INPUTS, "label", "fold") as data:
+        forests = growth.grow_forests(data.rows, len(INPUTS), 2, 15, [0, 2])
+        bins, fold, labels, lots = single_rows(data.rows)
+    assert passes.call_count <= 8
+
+    for held_out, trees in forests.items():
+        for number, tree in enumerate(trees):
+            times = histograms.times_drawn(number)[lots] * (fold != held_out)
+            drawn = np.repeat(np.arange(len(lots)), times)
+            levels = [*tree.paths(bins, drawn, 16)]
+            assert (levels[14] != levels[15]).any() and (levels[15] == levels[16]).all()
+            assert np.bincount(levels[passes.call_count]).max() <= draws_per_branch
+            for nodes in levels:
+                met, counts = np.unique(nodes, return_counts=True)
+                assert tree.counts[met].tolist() == counts.tolist()
+                assert np.allclose(tree.sums[met], np.bincount(nodes, labels[drawn])[met])
+
+
+def test_every_node_of_a_branch_takes_the_best_split_of_its_rows():
+    draw = np.random.default_rng(3)
+    bins, labels = draw.integers(32, size=(60, 4), dtype=np.uint8), draw.random(60)
+    columns = {"bins": bins, "counts": np.ones(60, np.uint32), "sums": labels}
+    halves = ({name: one[at::2].tobytes() for name, one in columns.items()} for at in range(2))
+    parts = pa.Table.from_pylist([{"fold": 0, "tree": 1, "node": 2, **half} for half in halves])
+
+    def sides(rows: np.ndarray, feature: int, last: int) -> list[np.ndarray]:
+        return [rows[bins[rows, feature] <= last], rows[bins[rows, feature] > last]]
+
+    def squares(*split: object) -> float:
+        return sum(len(side) * labels[side].var() for side in sides(*split) if len(side))
+
+    level = [np.arange(60)]
+    for grown in branches.grow(7, range(4, 11), 1e-9, parts).to_pylist():
+        offered = histograms.draw_candidates([7, 1, grown["depth"], 2], len(level), 4)
+        splits, below = np.frombuffer(grown["splits"], histograms.SPLIT), []
+        for rows, features, split in zip(level, offered, splits, strict=True):
+            least = min(squares(rows, one, last) for one in features for last in range(32))
+            assert squares(rows, split["feature"], split["bin"]) == pytest.approx(least)
+            below += sides(rows, split["feature"], split["bin"]) if split["gain"] >= 1e-9 else []
+        level = below
+    assert grown["depth"] == 10
