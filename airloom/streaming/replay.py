@@ -10,6 +10,9 @@ from airloom.sinks.versioned import VersionedTable
 from airloom.storage import Files, scratch_folder
 from airloom.streaming.runtime import Stream
 
+# One task parses a whole row group, and a delivery often lies in just one or two files.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
+
 
 class FeedReplay:
     """Offers stored sensor lines as the stream ``lines``, one delivery after another."""
@@ -21,7 +24,7 @@ class FeedReplay:
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         self._files.make_folder(self._inbox)
         parts = sensor_lines.withColumn("part", F.col("delivery"))
-        parts.write.partitionBy("part").parquet(self._waiting)
+        parts.write.partitionBy("part").options(**_SMALL_ROW_GROUPS).parquet(self._waiting)
         reader = spark.readStream.schema(sensor_lines.schema)
         self.lines = reader.parquet(self._inbox, recursiveFileLookup=True)
 

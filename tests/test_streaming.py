@@ -24,7 +24,8 @@ from airloom.streaming.backlog import Backlog
 from airloom.streaming.handoff import RAW_LINES
 from airloom.streaming.ingest import ingest
 from airloom.streaming.late_lines import late_line_table
-from airloom.streaming.replay import FeedReplay, restore_files
+from airloom.streaming.replay import FeedReplay, replay, restore_files
+from airloom.streaming.runtime import append_to_files
 from tests.comparison import assert_matches_sql, assert_rows, at, rows_of
 from tests.folders import csv_records, deliver, forget_last_commit, part_files
 
@@ -286,3 +287,15 @@ def test_a_replay_with_restarts_tells_after_which_delivery_a_reading_showed(fram
     feed = FeedReplay(frame(lines, schemas.SENSOR_LINES))
     written = feed.run_with_restarts(ingest(feed.lines, str(output)))
     assert_rows(written.select("ts", "written_after"), [(at(0), 1), (at(1), 5)])
+
+
+def test_a_large_delivery_from_one_file_is_parsed_by_several_tasks(spark):
+    columns = ("id AS line_id", "1 AS delivery", "id AS file_no", "sha2(string(id), 512) AS line")
+    stored = spark.range(0, 120_000, 1, 1).selectExpr(*columns)
+
+    def note_tasks(lines, folder):
+        tasks = lines.selectExpr("line_id", "spark_partition_id() AS task")
+        return append_to_files(tasks, f"{folder}/tasks", f"{folder}/checkpoint")
+
+    sizes = dict(rows_of(replay(stored, note_tasks).groupBy("task").count())).values()
+    assert sum(sizes) == 120_000 and max(sizes) < 60_000
