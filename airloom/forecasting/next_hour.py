@@ -1,16 +1,18 @@
 """True forecasts: the next hour's PM2.5 from what is known in this hour."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.forecasting.forest import ForestSize, fit_forest, predict
+from airloom.forecasting.splits import SEED
 from airloom.functions import statistics
 from airloom.functions.clock import HOUR_MICROS, add_hours, hour_start, utc_hour
 from airloom.functions.measures import finite_measures
-from airloom.operators.series import in_following_row
 from airloom.schemas import MEASURES
 from airloom.session import run_together
 from airloom.sources.tables import small_table
@@ -19,6 +21,11 @@ from airloom.storage import materialize
 FEATURES = (*MEASURES, "hour")
 LABEL = "next_pm2_5"
 
+FEW_READINGS = 1_000_000
+CROWDED_SPAN = 2_000_000
+_HOURS_PER_SPAN = 48
+_READINGS_PER_TASK = 250_000
+_PROBE_SHARE = 0.001
 _WEEK_MICROS = 168 * HOUR_MICROS
 _BACKTEST = (
     "week_no int, train_count bigint, test_count bigint, "
@@ -26,25 +33,63 @@ _BACKTEST = (
 )
 
 
-def hourly_points(readings: DataFrame, *extra: Column) -> DataFrame:
+def hourly_points(readings: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """The mean measures of each region and clock hour in which all three were measured.
 
-    ``extra`` are further aggregates.
+    ``extra`` are further aggregates, and ``by`` further keys.
     """
     return (
         readings.withColumns(finite_measures())
-        .groupBy("region", hour_start("ts").alias("hour_start"))
+        .groupBy(*by, "region", hour_start("ts").alias("hour_start"))
         .agg(*(statistics.mean(F.col(measure)).alias(measure) for measure in MEASURES), *extra)
         .dropna(subset=MEASURES)
         .withColumn("hour", utc_hour("hour_start"))
     )
 
 
-def labelled_points(readings: DataFrame, *extra: Column) -> DataFrame:
-    """The points, labelled with the PM2.5 of the point at ``target_ts``, an hour later, if any."""
+def _span(ts: Column | str) -> Column:
+    return F.floor(F.unix_seconds(ts) / (_HOURS_PER_SPAN * 3600))
+
+
+def _has_crowded_span(readings: DataFrame) -> bool:
+    """Whether a region reports so densely that its hours must be summed up before a shuffle."""
+    probe = readings.select("region", "ts").sample(_PROBE_SHARE, SEED)
+    sizes = probe.groupBy("region", _span("ts")).count()
+    return not sizes.where(F.col("count") > CROWDED_SPAN * _PROBE_SHARE).isEmpty()
+
+
+def _in_spans(readings: DataFrame, count: int) -> DataFrame:
+    """Spread readings by region and ``_span`` of time. Each span also gets the hour after it.
+
+    ``_hash`` stands for both keys. Leading a sort, it spares most comparisons of region names.
+    """
+    own, earlier = _span("ts"), _span(add_hours("ts", -1))
+    spans = F.when(own != earlier, F.array(earlier, own)).otherwise(F.array(own))
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    return (
+        readings.withColumn("_span", F.explode(spans))
+        .withColumn("_hash", F.xxhash64("region", "_span"))
+        .repartition(cores * math.ceil(count / _READINGS_PER_TASK / cores), "_hash")
+    )
+
+
+def _labelled(readings: DataFrame, extra: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    hours = Window.partitionBy(*by, "region").orderBy("hour_start")
     target = add_hours("hour_start", 1)
-    label = F.when(in_following_row("hour_start") == target, in_following_row("pm2_5"))
-    return hourly_points(readings, *extra).withColumns({"target_ts": target, LABEL: label})
+    label = F.when(F.lead("hour_start").over(hours) == target, F.lead("pm2_5").over(hours))
+    return hourly_points(readings, *extra, by=by).withColumns({"target_ts": target, LABEL: label})
+
+
+def labelled_points(readings: DataFrame, *extra: Column) -> DataFrame:
+    """The points, labelled with the PM2.5 of the point at ``target_ts``, an hour later, if any.
+
+    In a large table, means and labels share one shuffle.
+    """
+    count = readings.count()
+    if count <= FEW_READINGS or _has_crowded_span(readings):
+        return _labelled(readings, extra)
+    points = _labelled(_in_spans(readings, count), extra, ("_hash", "_span"))
+    return points.where(F.col("_span").eqNullSafe(_span("hour_start"))).drop("_hash", "_span")
 
 
 def examples(readings: DataFrame, *extra: Column) -> DataFrame:
