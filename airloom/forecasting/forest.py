@@ -28,7 +28,7 @@ from airloom.forecasting.histograms import BINS
 from airloom.forecasting.saved_trees import Grove, StagesWriter
 from airloom.forecasting.splits import SEED
 from airloom.functions.measures import NOISE
-from airloom.session import run_together
+from airloom.session import run_together, session_settings
 from airloom.sources.tables import small_table
 from airloom.storage import cached
 
@@ -41,6 +41,9 @@ TREES_PER_GROVE = 10
 FEW_EXAMPLES = 100_000
 _ROWS_PER_TASK = (25_000, 2_000_000)
 _HEAP_BYTES_PER_NODE = 2_500
+# Below the greatest limit, Spark measures an Arrow batch anew after every row. Examples are narrow,
+# so the limit on rows bounds their batches.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 class ForestSize(NamedTuple):
@@ -151,10 +154,9 @@ def training_set(
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
     needed = examples.select(*features, label, *([fold] if fold else []))
     labels, folds = F.col(label).cast("double"), F.col(fold) if fold else F.lit(0)
-    tasks = task_count(total)
+    spark, tasks = examples.sparkSession, task_count(total)
     if total > FEW_EXAMPLES:
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = growth.task_count(total, tasks, cores)
+        tasks = growth.task_count(total, tasks, spark.sparkContext.defaultParallelism)
         cells = growth.in_cells(bins.transform(needed), bins.getOutputCols(), labels, folds, tasks)
         binned = growth.in_blocks(cells)
     else:
@@ -162,7 +164,8 @@ def training_set(
         labelled = vectors.select("features", labels.alias("label"), folds.alias("fold"))
         # Bins come marked as categories. Without that mark, trees respect their order.
         binned = labelled.withMetadata("features", {})
-    with cached(binned) as rows:
+    unset = {key: value for key, value in _BATCH_SETTINGS.items() if not spark.conf.get(key, None)}
+    with session_settings(spark, unset), cached(binned) as rows:
         yield TrainingSet(rows, total, label_range, bins, assembler)
 
 
