@@ -1,23 +1,33 @@
 """Write the dashboard's data set and the data behind its four charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.jobs.command import FileFormat, main
+from airloom.operators.buckets import BUCKET, in_bucket_order, in_buckets
 from airloom.operators.categories import category_shares, spikes, with_category
 from airloom.operators.charts import chart_series
 from airloom.operators.correlation import correlation_matrix
 from airloom.operators.predictions import with_prediction
 from airloom.session import run_together
-from airloom.sinks.files import in_order, write_table, write_tables
+from airloom.sinks.files import MAX_PLAIN_ROWS, in_order, write_table, write_tables
 from airloom.sources.forecasts import read_forecasts
 from airloom.sources.tables import read_features, read_table
 from airloom.storage import Files, materialize
 
 DASHBOARD = f"{schemas.FEATURES}, aqi_category string, pm2_5_pred double"
-# About as many rows as a spreadsheet opens. Larger tables are read by programs, which unpack gzip.
-MAX_PLAIN_ROWS = 1_000_000
+
+
+def _dashboard_rows(
+    features: DataFrame, forecasts: DataFrame | None = None, buckets: Sequence[str] = ()
+) -> DataFrame:
+    rows = with_category(features)
+    if forecasts is None:
+        return rows.withColumn("pm2_5_pred", F.lit(None).cast("double"))
+    return with_prediction(rows, forecasts, buckets)
 
 
 def export(
@@ -27,26 +37,31 @@ def export(
     file_format: FileFormat = "csv",
     max_plain_rows: int = MAX_PLAIN_ROWS,
 ) -> None:
-    """Write all outputs of ``run`` from frames. The join is computed once and feeds them all."""
-    rows = with_category(features)
-    if forecasts is None:
-        rows = rows.withColumn("pm2_5_pred", F.lit(None).cast("double"))
+    """Write all outputs of ``run`` from frames.
+
+    Large tables are stored once in ranges of time, where they are joined and sorted without a
+    shuffle. Otherwise the join is computed once and feeds all outputs.
+    """
+    is_large = features.count() > max_plain_rows
+    inputs = [features] if forecasts is None else [features, forecasts]
+    if is_large and (stored := in_buckets(inputs, schemas.READING_KEY)):
+        measured, rows = stored[0], _dashboard_rows(*stored, buckets=[BUCKET])
+        ordered = in_bucket_order(rows, schemas.READING_KEY)
     else:
-        rows = with_prediction(rows, forecasts)
-    rows = materialize(rows, "dashboard", "zstd")
-    compress = rows.count() > max_plain_rows
+        measured = rows = materialize(_dashboard_rows(*inputs), "dashboard", "zstd")
+        ordered = in_order(rows, *schemas.READING_KEY)
 
     tables = {
-        "dashboard_data": in_order(rows, *schemas.READING_KEY),
+        "dashboard_data": ordered,
         "series": chart_series(rows, actual="pm2_5", lagged="pm2_5_lag1", predicted="pm2_5_pred"),
-        "spikes": spikes(rows),
-        "category_shares": category_shares(rows),
-        "correlation_matrix": correlation_matrix(rows),
+        "spikes": spikes(measured),
+        "category_shares": category_shares(measured),
+        "correlation_matrix": correlation_matrix(measured),
     }
-    writes = [lambda: write_tables(tables, output, file_format, compress)]
+    writes = [lambda: write_tables(tables, output, file_format, is_large)]
     predictions = rows.select(*schemas.READING_KEY, "pm2_5", "pm2_5_pred")
     if forecasts is not None:
-        writes.append(lambda: write_table(predictions, f"{output}/predictions"))
+        writes.append(lambda: write_table(predictions, f"{output}/predictions", compress=is_large))
     elif Files(features.sparkSession, output).exists(f"{output}/predictions"):
         writes.append(lambda: write_table(predictions.limit(0), f"{output}/predictions"))
     run_together(features.sparkSession, writes)

@@ -12,7 +12,7 @@ from airloom.jobs.command import FileFormat, main
 from airloom.operators.predictions import error_metrics
 from airloom.schemas import READING_KEY
 from airloom.session import run_together
-from airloom.sinks.files import write_table, write_tables
+from airloom.sinks.files import MAX_PLAIN_ROWS, write_table, write_tables
 from airloom.sources.tables import read_features, read_table
 from airloom.storage import Files
 
@@ -27,6 +27,7 @@ def run(
     input_format: FileFormat = "csv",
     leak_free: bool = False,
     overwrite: bool = False,
+    max_plain_rows: int = MAX_PLAIN_ROWS,
     *,
     grid: Grid = Grid(),
 ) -> DataFrame:
@@ -35,6 +36,7 @@ def run(
     OUTPUT gets the model, and as CSV the test rows' predictions, their metrics (RMSE, R2) and the
     cross-validated grid. An existing model or predictions are an error unless overwritten. A
     leak-free model does without the rate of change, which is computed from the label.
+    With more than MAX_PLAIN_ROWS test rows, the predictions are compressed (.csv.gz).
 
     Returns all rows with is_test, the prediction of test rows, the chosen size and the metrics.
     """
@@ -54,7 +56,8 @@ def run(
 
     def write_predictions() -> None:
         scored = forest.predict(model, test).select(*labelled, "prediction")
-        write_table(scored, f"{output}/predictions", "csv", overwrite)
+        compress = test.count() > max_plain_rows
+        write_table(scored, f"{output}/predictions", "csv", overwrite, compress)
 
     save = partial(forest.save_model, model, f"{output}/model", overwrite)
     run_together(spark, [save, write_predictions])

@@ -14,7 +14,8 @@ def run(
 ) -> DataFrame:
     """Replace the Parquet table OUTPUT/predictions by each feature row's pm2_5 and pm2_5_pred."""
     scored = predict(load_model(model), read_features(spark, features, input_format), "pm2_5_pred")
-    return publish(scored.select(*READING_KEY, "pm2_5", "pm2_5_pred"), f"{output}/predictions")
+    predictions = scored.select(*READING_KEY, "pm2_5", "pm2_5_pred")
+    return publish(predictions, f"{output}/predictions", compress=True)
 
 
 if __name__ == "__main__":

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, buckets: Sequence[str] = ()
+) -> DataFrame:
     """An inner or left equi-join that returns the key columns once, as ``left`` has them.
 
     Spark broadcasts a side only if it is small enough. Otherwise both sides are shuffled for this
     join alone, which is the shape in which adaptive execution splits the partitions of hot keys.
+    Sides that are stored in the same ``buckets``, columns that are never null, need no shuffle.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    renamed = {key: f"_right_{key}" for key in (*keys, *buckets)}
+    condition = [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]
+    condition += [F.col(key) == F.col(renamed[key]) for key in buckets]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -27,24 +27,27 @@ def _finite_predictions(forecasts: DataFrame, *by: str) -> GroupedData:
     return _with_place(forecasts.where(is_finite(F.col("prediction")))).groupBy(*_KEY, *by)
 
 
-def _newest(forecasts: DataFrame) -> DataFrame:
+def _newest(forecasts: DataFrame, *by: str) -> DataFrame:
     """Per key, as ``pm2_5_pred``, the greatest finite prediction of the newest run."""
     newest = F.max(F.struct("run_id", "prediction"))["prediction"]
-    return _finite_predictions(forecasts).agg(newest.alias("pm2_5_pred"))
+    return _finite_predictions(forecasts, *by).agg(newest.alias("pm2_5_pred"))
 
 
 def _actuals(readings: DataFrame) -> DataFrame:
     return _with_place(pm25_values(readings)).groupBy(*_KEY).agg(F.max("pm2_5").alias("pm2_5"))
 
 
-def with_prediction(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
+def with_prediction(
+    rows: DataFrame, forecasts: DataFrame, buckets: Sequence[str] = ()
+) -> DataFrame:
     """Add ``pm2_5_pred``, null where there is none. No row is added or removed.
 
     ``rows`` may hold any number of copies of a key. This join is null-safe and so has a shuffle
     of its own on both sides, which is what lets Spark split the partition of such a key.
+    It has none if both sides are stored by the columns ``buckets``, which follow from the key.
     """
-    newest = _newest(forecasts).select("ts", "place.region", "pm2_5_pred")
-    return join_null_safe(rows, newest, READING_KEY, "left")
+    newest = _newest(forecasts, *buckets).select("ts", "place.region", *buckets, "pm2_5_pred")
+    return join_null_safe(rows, newest, READING_KEY, "left", buckets)
 
 
 def predictions_with_actuals(readings: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ class Slices:
 
     All columns ascend, nulls first. ``before`` and ``after`` are the numbers of neighbours that
     each row must be able to see. The cuts fit any frame that holds the same keys as ``rows``.
+    ``max_rows`` asks for slices of about that size where the session's would be larger.
 
     No cut falls between copies of a key. Where ``is_crowded`` says that there are too many of
     them, they should be combined or numbered before rows are sent to their slices.
@@ -75,6 +76,7 @@ class Slices:
         order: Sequence[str],
         before: int = 0,
         after: int = 0,
+        max_rows: float = math.inf,
     ):
         self._series, self._order = list(series), list(order)
         self._before, self._after = before, after
@@ -87,7 +89,7 @@ class Slices:
         self._key_type = keys.schema
 
         spark, row_count = rows.sparkSession, rows.count()
-        size = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+        size = min(int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE))), max_rows)
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / size))
         fewest, most = _KEYS_PER_SLICE
         affordable = min(max(fewest, SAMPLE_KEYS_AT_ONCE // wanted), most)
@@ -104,6 +106,10 @@ class Slices:
             previous = following
         self._starts = [cut.start for cut in self._cuts]
 
+    @property
+    def count(self) -> int:
+        return len(self._cuts) + 1
+
     @property
     def partition(self) -> WindowSpec:
         """An unordered window over the part of a series that lies in one slice."""
@@ -113,9 +119,13 @@ class Slices:
     def window(self) -> WindowSpec:
         return self.partition.orderBy(*self._order)
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice as SLICE, without moving the row."""
+        return self._assign(rows, F.array(_HOME)).drop(_HOME)
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Send each row to the task of its slice, whose number is added as SLICE."""
-        return self._send(self._locate(rows))
+        return self._send(self.locate(rows))
 
     def overlap(self, rows: DataFrame) -> DataFrame:
         """Distribute rows, and repeat those near a cut on its other side, with IS_OWN false."""
@@ -144,7 +154,7 @@ class Slices:
         """
         terms = {**earlier, **(later or {})}
         totals = (
-            self._locate(source)
+            self.locate(source)
             .where(self._touches_cut(group))
             .groupBy(SLICE, *group)
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
@@ -159,10 +169,7 @@ class Slices:
         return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in terms})
 
     def _send(self, located: DataFrame) -> DataFrame:
-        return located.repartitionById(len(self._cuts) + 1, F.col(SLICE))
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        return self._assign(rows, F.array(_HOME)).drop(_HOME)
+        return located.repartitionById(self.count, F.col(SLICE))
 
     def _assign(self, rows: DataFrame, slices: Column) -> DataFrame:
         """Find each row's home slice by a binary search in generated code, then emit ``slices``.

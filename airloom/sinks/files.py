@@ -11,6 +11,8 @@ from airloom.sources.tables import read_table, schema_of
 
 # A CSV file whose values may hold line breaks is read by one task, however large it is.
 ROWS_PER_CSV_FILE = 500_000
+# About as many rows as a spreadsheet opens. Larger tables are read by programs, which unpack gzip.
+MAX_PLAIN_ROWS = 1_000_000
 
 # Spark's defaults would trim the blanks of region names and cut times to milliseconds.
 WRITE_OPTIONS = {
@@ -25,8 +27,11 @@ WRITE_OPTIONS = {
         "maxRecordsPerFile": str(ROWS_PER_CSV_FILE),
     },
 }
-# Parquet is always compressed.
-_COMPRESSION_OPTIONS = {"csv": {"compression": "gzip", "zlib.compress.level": "THREE"}}
+# Parquet is always compressed, but less so by default.
+_COMPRESSION_OPTIONS = {
+    "csv": {"compression": "gzip", "zlib.compress.level": "FIVE"},
+    "parquet": {"compression": "zstd"},
+}
 
 
 def write_table(
@@ -43,9 +48,11 @@ def write_table(
     writer.mode("overwrite" if overwrite else "errorifexists").save(path)
 
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, file_format: str = "parquet", compress: bool = False
+) -> DataFrame:
     """Replace a folder by the rows, and return them as they were written."""
-    write_table(rows, path, file_format)
+    write_table(rows, path, file_format, compress=compress)
     return read_table(rows.sparkSession, path, schema_of(rows), file_format)
 
 

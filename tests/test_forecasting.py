@@ -33,6 +33,7 @@ from airloom.operators.features import engineer_features
 from airloom.plans import models
 from airloom.plans.cleaning import store_features
 from airloom.sources.feed import stream_lines
+from airloom.sources.forecasts import read_forecasts
 from airloom.sources.tables import load, read_features, table_path
 from airloom.streaming.scoring import DriftRule, ModelRefresh
 from tests import odd_tables
@@ -232,6 +233,16 @@ def test_training_saves_a_model_that_repeats_its_predictions(spark, feature_path
         forecast_training.run(spark, feature_path, output, "parquet", grid=grid)
 
 
+def test_many_held_out_predictions_are_compressed_and_still_read(spark, feature_path, tmp_path):
+    rows = forecast_training.run(
+        spark, feature_path, str(tmp_path), "parquet", max_plain_rows=9, grid=tuning.Grid([5], [2])
+    )
+    assert {path.suffix for path in (tmp_path / "predictions").glob("part-*")} == {".gz"}
+    forecasts = read_forecasts(spark, str(tmp_path / "predictions")).drop("run_id")
+    assert_rows(forecasts, rows_of(rows.where("is_test").select(*forecasts.columns)), tolerance=0)
+    assert rows.count() == len(HISTORY)
+
+
 def test_the_dashboard_takes_the_predictions_of_training_and_of_scoring(spark, tables):
     rows = records_of(models.prediction_handoff_job(spark, tables))
     training, scoring = (
