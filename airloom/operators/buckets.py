@@ -14,13 +14,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.operators.slicing import SLICE, Slices
+from airloom.operators.slicing import ROWS_PER_SLICE, ROWS_PER_SLICE_SETTING, SLICE, Slices
 from airloom.session import session_settings
-from airloom.storage import scratch_folder
+from airloom.storage import materialize, scratch_folder
 
 BUCKET = "_bucket"
+_TABLE = "_table"
+_TASK = "_task"
 # Of all tables together. One task sorts a bucket of each at the same time, and should not spill.
 ROWS_PER_BUCKET = 1_000_000
+_SAMPLED_KEYS_PER_BUCKET = 10_000
 _FILES_PER_TASK = 32
 
 _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(_FILES_PER_TASK)}
@@ -40,18 +43,24 @@ def in_buckets(tables: Sequence[DataFrame], order: Sequence[str]) -> list[DataFr
 
     Joins and groups among the results leave rows in their tasks if their keys include BUCKET.
     Returns None if copies of a key would crowd a bucket; only a shuffle can spread those.
+
+    Each table is read twice: for a sample of keys that decides the layout, and to store all rows.
     """
-    keys = reduce(DataFrame.union, (rows.select(*order) for rows in tables))
-    slices = Slices(keys, [], order, max_rows=ROWS_PER_BUCKET)
+    slice_size = int(tables[0].sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+    size = min(slice_size, ROWS_PER_BUCKET)
+    fraction = min(1.0, _SAMPLED_KEYS_PER_BUCKET / size)
+    keys = _sampled_keys(tables, order, fraction)
+    slices = Slices(keys, [], order, max_rows=size * fraction)
     if slices.is_crowded:
         return None
     bucket, reader = _bucket_of_slice(keys.sparkSession, slices.count), _reader(keys.sparkSession)
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        located = slices.distribute(rows) if _is_scattered(rows, slices) else slices.locate(rows)
+    def bucketed(number: int, rows: DataFrame) -> DataFrame:
+        is_scattered = _is_scattered(keys.where(F.col(_TABLE) == number), slices)
+        located = slices.distribute(rows) if is_scattered else slices.locate(rows)
         return _store(located.withColumn(BUCKET, bucket).drop(SLICE), slices.count, reader)
 
-    return [bucketed(rows) for rows in tables]
+    return [bucketed(number, rows) for number, rows in enumerate(tables)]
 
 
 def in_bucket_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -62,6 +71,17 @@ def in_bucket_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*order, BUCKET).drop(BUCKET)
 
 
+def _sampled_keys(tables: Sequence[DataFrame], order: Sequence[str], fraction: float) -> DataFrame:
+    """A stored sample of keys, each with the number of its table and of the task that read it."""
+    samples = (
+        rows.select(*order)
+        .sample(fraction=fraction, seed=0)
+        .withColumns({_TABLE: F.lit(number), _TASK: F.spark_partition_id()})
+        for number, rows in enumerate(tables)
+    )
+    return materialize(reduce(DataFrame.union, samples), "bucket-keys")
+
+
 def _bucket_of_slice(spark: SparkSession, count: int) -> Column:
     """Spark chooses a bucket by hash, so each slice takes a value that hashes to its own number."""
     tried = spark.range(64 * count).groupBy(F.pmod(F.hash("id"), F.lit(count))).agg(F.min("id"))
@@ -70,13 +90,12 @@ def _bucket_of_slice(spark: SparkSession, count: int) -> Column:
     return F.get(F.split(listed, ",").cast("array<bigint>"), F.col(SLICE))
 
 
-def _is_scattered(rows: DataFrame, slices: Slices) -> bool:
-    """Whether rows are so far from the order that each task would write many small files."""
+def _is_scattered(keys: DataFrame, slices: Slices) -> bool:
+    """Whether a table's keys are so far from the order that each task would write many files."""
     if slices.count <= _FILES_PER_TASK:
         return False
-    drawn = slices.locate(rows.sample(fraction=0.01, seed=0))
-    pairs = drawn.select(F.spark_partition_id().alias("task"), SLICE).distinct()
-    files, tasks = pairs.agg(F.count("*"), F.count_distinct("task")).first()
+    pairs = slices.locate(keys).select(_TASK, SLICE).distinct()
+    files, tasks = pairs.agg(F.count("*"), F.count_distinct(_TASK)).first()
     return files > _FILES_PER_TASK * tasks
 
 

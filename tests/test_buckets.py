@@ -13,7 +13,9 @@ from airloom.operators import buckets
 from airloom.schemas import READING_KEY
 from airloom.session import session_settings
 from airloom.sinks import files
+from tests.comparison import assert_rows, at, rows_of
 from tests.folders import part_files
+from tests.passes import counted
 
 ROW_COUNT = 12_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -95,6 +97,50 @@ def test_scattered_rows_make_one_file_for_each_bucket(features, monkeypatch):
     assert ordered.collect() == features.select(*READING_KEY).orderBy(*READING_KEY).collect()
 
 
+@pytest.mark.parametrize("rows_per_bucket", [buckets.ROWS_PER_BUCKET, 700])
+def test_tables_are_read_once_for_the_layout_and_once_to_be_stored(
+    features, forecasts, monkeypatch, rows_per_bucket
+):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", rows_per_bucket)
+    tables, rows_read = zip(counted(features), counted(forecasts))
+    assert buckets.in_buckets(tables, READING_KEY)
+    assert [count.value for count in rows_read] == [2 * ROW_COUNT, 2 * forecasts.count()]
+
+
+def test_one_sample_sizes_the_buckets_and_finds_the_scattered_table(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 2000)
+    monkeypatch.setattr(buckets, "_SAMPLED_KEYS_PER_BUCKET", 400)
+    shuffled, distribute = [], buckets.Slices.distribute
+
+    def note_and_distribute(slices, rows):
+        shuffled.append(rows.columns[-1])
+        return distribute(slices, rows)
+
+    monkeypatch.setattr(buckets.Slices, "distribute", note_and_distribute)
+    ids = spark.range(0, 40_000, 1, 4)
+    tables = [
+        ids.selectExpr("id AS step", "id AS ordered"),
+        ids.selectExpr("id * 7919 % 40000 AS step", "id AS scattered"),
+    ]
+    for stored in buckets.in_buckets(tables, ["step"]):
+        sizes = [size for _, size in stored.groupBy(buckets.BUCKET).count().collect()]
+        assert sum(sizes) == 40_000 and max(sizes) < 1500
+    assert shuffled == ["scattered"]
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [(None, None), (None, "Alder"), (at(0), None), (at(0), ""), *[(at(0), "Alder")] * 2]],
+    ids=["empty", "odd"],
+)
+def test_tables_too_small_to_be_sampled_keep_their_rows_and_order(frame, keys):
+    rows = [(*key, float(number), None, None) for number, key in enumerate(keys)]
+    (stored,) = buckets.in_buckets([frame(reversed(rows))], READING_KEY)
+    ordered = buckets.in_bucket_order(stored, READING_KEY)
+    assert_rows(ordered, rows)
+    assert [row[:2] for row in rows_of(ordered)] == keys
+
+
 def test_buckets_leave_the_session_as_it_was(spark, features):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
         settings, tables = spark.conf.getAll, spark.catalog.listTables()
