feed_drift_report: find the distances within small slices

Symptom: On large tables the report spilled to disk while it sorted its value counts.
Evidence: A task sorted up to 4 million counts, and all of them were shuffled and sorted again to meet their group's totals. On 3.0 million readings these two stages held 134 and 135 MB per task.
Fix: Sort 500,000 counts per task and take each group's size from the same window, so that a slice passes on one row per group.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1444 -> 1140 s, shuffle 3.11 -> 3.41 GB, spill 0.62 -> 0.00 GB, read 1.83 -> 1.82 GB, longest task 54 -> 8 s, peak JVM execution memory of a task 839 -> 252 MB; at 6 GB of input CPU 8286 -> 6482 s, shuffle 20.21 -> 22.30 GB, spill 8.34 -> 0.95 GB, read 14.03 -> 15.06 GB, longest task 133 -> 45 s, peak JVM execution memory of a task 2013 -> 1409 MB; with hot keys, at 1 GB of input CPU 1305 -> 1383 s, shuffle 2.84 -> 3.09 GB, spill 0.52 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 805 -> 252 MB.

@@ -1,6 +1,6 @@
 """How far live values have moved from the stored history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.measures import is_finite
@@ -10,6 +10,9 @@ from airloom.schemas import MEASURES
 from airloom.sources.tables import small_table
 from airloom.storage import materialize
 
+# One task sorts a slice, buffers its largest group for the window, and should not spill.
+COUNTS_PER_SLICE = 500_000
+
 _GROUP = ["scope", "region", "measure"]
 _SIDES = ("history", "feed")
 
@@ -46,6 +49,29 @@ def _totals(counts: DataFrame) -> DataFrame:
     )
 
 
+def _share(side: str) -> Column:
+    """The share of a side's values that are at or below the row's."""
+    earlier, running, here, later = (
+        F.col(f"{part}_{side}") for part in ("earlier", "running", "slice", "later")
+    )
+    return F.try_divide(earlier + running, earlier + here + later)
+
+
+def _distances(counts: DataFrame) -> DataFrame:
+    """Each group's widest gap between the sides. A slice passes on only one row per group."""
+    slices = Slices(counts, _GROUP, ["value"], max_rows=COUNTS_PER_SLICE)
+    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {f"running_{side}": F.sum(side).over(so_far) for side in _SIDES}
+    here = {f"slice_{side}": F.sum(side).over(whole) for side in _SIDES}
+    earlier = {f"earlier_{side}": F.col(side) for side in _SIDES}
+    later = {f"later_{side}": F.col(side) for side in _SIDES}
+    sums = slices.distribute(counts).withColumns(running | here)
+    sums = slices.with_outside_sums(sums, counts, _GROUP, earlier, later)
+    past, live = map(_share, _SIDES)
+    return sums.groupBy(*_GROUP).agg(F.max(F.abs(past - live)).alias("ks_distance"))
+
+
 def drift_report(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Per measure, over all regions and for each one in the feed: both sides' counts and means,
     and their exact Kolmogorov-Smirnov distance, which is null if a side has no values.
@@ -54,17 +80,4 @@ def drift_report(history: DataFrame, feed: DataFrame) -> DataFrame:
     neither a large region nor the overall row passes through one task.
     """
     counts = materialize(_value_counts(history, feed), "value-counts")
-    slices = Slices(counts, _GROUP, ["value"])
-    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = slices.distribute(counts).withColumns({s: F.sum(s).over(so_far) for s in _SIDES})
-    earlier = {f"earlier_{side}": F.col(side) for side in _SIDES}
-    running = slices.with_outside_sums(running, counts, _GROUP, earlier)
-
-    totals = materialize(_totals(counts), "totals")
-    past, live = (F.try_divide(F.col(s) + F.col(f"earlier_{s}"), f"{s}_count") for s in _SIDES)
-    return (
-        join_null_safe(running, totals, _GROUP, "inner")
-        .unionByName(totals, allowMissingColumns=True)
-        .groupBy(*totals.columns)
-        .agg(F.max(F.abs(past - live)).alias("ks_distance"))
-    )
+    return join_null_safe(_totals(counts), _distances(counts), _GROUP, "left")
