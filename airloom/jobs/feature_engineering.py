@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom import schemas
 from airloom.jobs.command import FileFormat, main
-from airloom.operators.averages import daily_averages, hourly_averages
+from airloom.operators.averages import (
+    daily_averages,
+    hourly_averages,
+    hourly_totals,
+    mean_of_totals,
+)
 from airloom.operators.cleaning import Spread
 from airloom.operators.features import engineer_features
 from airloom.sinks.files import write_tables
@@ -37,10 +42,11 @@ def run(
     engineered = engineer_features(
         rows, _TREATMENTS[outliers], lag_by=["region"] if lag_per_region else []
     )
+    totals = materialize(hourly_totals(engineered.cleaned), "hourly-totals")
     tables = {
         "features": engineered.features,
-        "daily_averages": daily_averages(engineered.cleaned),
-        "hourly_averages": hourly_averages(engineered.cleaned),
+        "daily_averages": daily_averages(totals, mean_of_totals),
+        "hourly_averages": hourly_averages(totals, mean_of_totals),
     }
     write_tables(tables, output, file_format)
     return read_table(spark, f"{output}/features", schemas.FEATURES, file_format)

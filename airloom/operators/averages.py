@@ -1,9 +1,11 @@
 """Averages, profiles and sketches. Each is one aggregation that combines before the shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.clock import utc_date, utc_hour
+from airloom.functions.clock import hour_start, utc_date, utc_hour
 from airloom.functions.measures import finite_measures, is_spike, two_decimals
 from airloom.operators.series import pm25_values
 from airloom.schemas import MEASURES
@@ -14,21 +16,36 @@ _PERCENTILE_ACCURACY = 1000
 # 2^14 registers give a standard error of 0.8 %.
 _SKETCH_BITS = 14
 
+Mean = Callable[[str], Column]
+
+
+def hourly_totals(cleaned: DataFrame) -> DataFrame:
+    """Each measure's sum and number of values in the hour from ``ts``, all regions together."""
+    return cleaned.groupBy(hour_start("ts").alias("ts")).agg(
+        *(F.sum(measure).alias(f"{measure}_sum") for measure in MEASURES),
+        *(F.count(measure).alias(f"{measure}_count") for measure in MEASURES),
+    )
+
+
+def mean_of_totals(measure: str) -> Column:
+    """The ``mean`` with which ``hourly_totals`` give the same averages as their readings."""
+    return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
+
 
-def rounded_means(prefix: str) -> list[Column]:
+def rounded_means(prefix: str, mean: Mean = F.avg) -> list[Column]:
     """The mean of each measure to two decimals, named ``{prefix}_{measure}``."""
-    return [two_decimals(F.avg(measure)).alias(f"{prefix}_{measure}") for measure in MEASURES]
+    return [two_decimals(mean(measure)).alias(f"{prefix}_{measure}") for measure in MEASURES]
 
 
-def daily_averages(cleaned: DataFrame) -> DataFrame:
+def daily_averages(cleaned: DataFrame, mean: Mean = F.avg) -> DataFrame:
     """The measures per date, all regions together."""
-    return cleaned.groupBy(utc_date("ts").alias("date")).agg(*rounded_means("avg"))
+    return cleaned.groupBy(utc_date("ts").alias("date")).agg(*rounded_means("avg", mean))
 
 
-def hourly_averages(cleaned: DataFrame) -> DataFrame:
+def hourly_averages(cleaned: DataFrame, mean: Mean = F.avg) -> DataFrame:
     """The measures per date and hour, all regions together."""
     hours = cleaned.groupBy(utc_date("ts").alias("date"), utc_hour("ts").alias("hour"))
-    return hours.agg(*rounded_means("hourly"))
+    return hours.agg(*rounded_means("hourly", mean))
 
 
 def hour_of_day_profile(readings: DataFrame) -> DataFrame:
