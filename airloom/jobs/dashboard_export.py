@@ -15,7 +15,7 @@ from airloom.operators.predictions import with_prediction
 from airloom.session import run_together
 from airloom.sinks.files import MAX_PLAIN_ROWS, in_order, write_table, write_tables
 from airloom.sources.forecasts import read_forecasts
-from airloom.sources.tables import read_features, read_table
+from airloom.sources.tables import read_features, read_table, schema_of, small_table
 from airloom.storage import Files, materialize
 
 DASHBOARD = f"{schemas.FEATURES}, aqi_category string, pm2_5_pred double"
@@ -30,6 +30,14 @@ def _dashboard_rows(
     return with_prediction(rows, forecasts, buckets)
 
 
+def _shares_and_size(features: DataFrame) -> tuple[DataFrame, int]:
+    """The finished category shares, which are four rows at most, and the number of feature rows."""
+    shares = category_shares(features)
+    categories = shares.collect()
+    finished = small_table(features.sparkSession, categories, schema_of(shares)).coalesce(1)
+    return finished, sum(category.reading_count for category in categories)
+
+
 def export(
     features: DataFrame,
     forecasts: DataFrame | None,
@@ -42,7 +50,8 @@ def export(
     Large tables are stored once in ranges of time, where they are joined and sorted without a
     shuffle. Otherwise the join is computed once and feeds all outputs.
     """
-    is_large = features.count() > max_plain_rows
+    shares, row_count = _shares_and_size(features)
+    is_large = row_count > max_plain_rows
     inputs = [features] if forecasts is None else [features, forecasts]
     if is_large and (stored := in_buckets(inputs, schemas.READING_KEY)):
         measured, rows = stored[0], _dashboard_rows(*stored, buckets=[BUCKET])
@@ -55,7 +64,7 @@ def export(
         "dashboard_data": ordered,
         "series": chart_series(rows, actual="pm2_5", lagged="pm2_5_lag1", predicted="pm2_5_pred"),
         "spikes": spikes(measured),
-        "category_shares": category_shares(measured),
+        "category_shares": shares,
         "correlation_matrix": correlation_matrix(measured),
     }
     writes = [lambda: write_tables(tables, output, file_format, is_large)]
