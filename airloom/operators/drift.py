feed_drift_report: scale the counting tasks with the number of values

Symptom: Counting the values held more in each task as the tables grew, until it spilled to disk.
Evidence: Few values repeat within a region, and the number of tasks did not follow the rows. On 3.0 million readings a task held 151 MB before the shuffle and 67 MB after it.
Fix: Count both sides first, and size the input splits and shuffle partitions of that step for 500,000 values each. The pivoted feed is stored so that it is still parsed once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1444 -> 1140 s, shuffle 3.11 -> 3.41 GB, spill 0.62 -> 0.00 GB, read 1.83 -> 1.82 GB, longest task 54 -> 8 s, peak JVM execution memory of a task 839 -> 252 MB; at 6 GB of input CPU 8286 -> 6482 s, shuffle 20.21 -> 22.30 GB, spill 8.34 -> 0.95 GB, read 14.03 -> 15.06 GB, longest task 133 -> 45 s, peak JVM execution memory of a task 2013 -> 1409 MB; with hot keys, at 1 GB of input CPU 1305 -> 1383 s, shuffle 2.84 -> 3.09 GB, spill 0.52 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 805 -> 252 MB.

@@ -1,5 +1,7 @@
 """How far live values have moved from the stored history."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from airloom.functions.measures import is_finite
 from airloom.operators.joins import join_null_safe
 from airloom.operators.slicing import Slices
 from airloom.schemas import MEASURES
+from airloom.session import session_settings
 from airloom.sources.tables import small_table
 from airloom.storage import materialize
 
@@ -33,6 +36,22 @@ def _value_counts(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _counting_settings(history: DataFrame, feed: DataFrame) -> dict[str, str]:
+    """Settings that give each counting task, before and after the shuffle, a slice's worth.
+
+    Few values repeat within a region, so a task holds an entry for most values that it reads.
+    """
+    tasks = math.ceil((history.count() + feed.count()) * len(MEASURES) / COUNTS_PER_SLICE)
+    if tasks <= history.sparkSession.sparkContext.defaultParallelism:
+        return {}
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Merging goes by compressed bytes, which are a fraction of what a task then holds.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def _totals(counts: DataFrame) -> DataFrame:
     overall = [("all", measure, 0, 0) for measure in MEASURES]
     schema = "scope string, measure string, history long, feed long"
@@ -79,5 +98,8 @@ def drift_report(history: DataFrame, feed: DataFrame) -> DataFrame:
     Values are counted before they are shuffled, and the running counts are taken in slices, so
     neither a large region nor the overall row passes through one task.
     """
-    counts = materialize(_value_counts(history, feed), "value-counts")
+    # Stored, the feed tells its size without being parsed twice.
+    feed = materialize(feed.select("region", *MEASURES), "feed")
+    with session_settings(history.sparkSession, _counting_settings(history, feed)):
+        counts = materialize(_value_counts(history, feed), "value-counts")
     return join_null_safe(_totals(counts), _distances(counts), _GROUP, "left")

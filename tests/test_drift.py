@@ -3,12 +3,14 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from airloom.operators import drift
 from airloom.operators.slicing import SLICE, Slices
 from airloom.plans import feed
+from airloom.storage import materialize
 from tests import odd_tables
-from tests.comparison import assert_matches_sql, at
+from tests.comparison import assert_matches_sql, assert_rows, at, rows_of
 
 
 @pytest.fixture
@@ -35,6 +37,27 @@ def test_no_task_sorts_much_more_than_a_slice_of_counts(readings, monkeypatch):
     assert sum(sizes) == 24_000 and max(sizes) < 1500
 
 
+def test_no_task_counts_much_more_than_a_slice_of_values(spark, readings, monkeypatch):
+    history, largest = materialize(readings, "history"), {}
+    expected, settings = rows_of(drift.drift_report(history, readings)), spark.conf.getAll
+
+    def largest_group(rows, key):
+        return rows.groupBy(key).count().agg(F.max("count")).first()[0]
+
+    def store_and_measure(rows, label):
+        stored = materialize(rows, label)
+        if label == "value-counts":
+            largest["read"] = 3 * largest_group(history, F.spark_partition_id())
+            largest["merged"] = largest_group(stored, F.input_file_name())
+        return stored
+
+    monkeypatch.setattr(drift, "materialize", store_and_measure)
+    monkeypatch.setattr(drift, "COUNTS_PER_SLICE", 1000)
+    assert_rows(drift.drift_report(history, readings), expected)
+    assert largest["read"] < 1500 and largest["merged"] < 1500
+    assert spark.conf.getAll == settings
+
+
 def test_running_counts_are_reduced_before_they_are_shuffled(readings, capsys):
     drift.drift_report(readings, readings).explain()
     above_window = capsys.readouterr().out.partition("+- Window")[0]
