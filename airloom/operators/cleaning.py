@@ -72,6 +72,14 @@ Treatment = Callable[[Spread, Column], Column]
 Aggregate = Callable[[Column], Column]
 
 
+class TableSpreads(dict[str, Spread]):
+    """Each measure's spread over a whole table, and the ``row_count`` seen in the same pass."""
+
+    def __init__(self, spreads: Spreads, row_count: int):
+        super().__init__(spreads)
+        self.row_count = row_count
+
+
 def _spread_aggregates(stddev: Aggregate, suffix: str) -> list[Column]:
     """One struct of mean and deviation for each measure."""
     return [
@@ -89,17 +97,18 @@ def _joined_spreads(suffix: str) -> Spreads:
     }
 
 
-def _table_spreads(rows: DataFrame, stddev: Aggregate) -> Spreads:
-    spreads = rows.agg(*_spread_aggregates(stddev, "spread")).first()
-    return {measure: Spread.fixed(*spread) for measure, spread in zip(MEASURES, spreads)}
+def _table_spreads(rows: DataFrame, stddev: Aggregate) -> TableSpreads:
+    row_count, *spreads = rows.agg(F.count("*"), *_spread_aggregates(stddev, "spread")).first()
+    fixed = {measure: Spread.fixed(*spread) for measure, spread in zip(MEASURES, spreads)}
+    return TableSpreads(fixed, row_count)
 
 
-def outlier_spreads(rows: DataFrame) -> Spreads:
+def outlier_spreads(rows: DataFrame) -> TableSpreads:
     """The spread of each measure after filling. Missing values must already be null."""
     return _table_spreads(rows, statistics.filled_stddev)
 
 
-def zscore_spreads(rows: DataFrame) -> Spreads:
+def zscore_spreads(rows: DataFrame) -> TableSpreads:
     """The spread of each measure's non-null values."""
     return _table_spreads(rows, statistics.sample_stddev)
 

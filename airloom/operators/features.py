@@ -56,7 +56,8 @@ def engineer_features(
     stored columns are shuffled; the others are computed afterwards.
     """
     rows = readings.select(*READING_KEY, *MEASURES).withColumns(finite_measures())
-    cleaned = cleaning.treated(cleaning.outlier_spreads(rows), treatment)
+    spreads = cleaning.outlier_spreads(rows)
+    cleaned = cleaning.treated(spreads, treatment)
     cleaned_rows = rows.withColumns(cleaned)
     scores = cleaning.zscores(cleaning.zscore_spreads(cleaned_rows))
     linked = with_neighbours(
@@ -65,6 +66,7 @@ def engineer_features(
         [name for name in rows.columns if name not in lag_by],
         lambda window: {"previous": F.lag(cleaned["pm2_5"]).over(window)},
         before=1,
+        row_count=spreads.row_count,
     )
     calendar = {"date": utc_date("ts"), "hour": utc_hour("ts")}
     derived = {**scores, **calendar, **lag_columns(F.col("previous"))}

@@ -64,6 +64,7 @@ class Slices:
     All columns ascend, nulls first. ``before`` and ``after`` are the numbers of neighbours that
     each row must be able to see. The cuts fit any frame that holds the same keys as ``rows``.
     ``max_rows`` asks for slices of about that size where the session's would be larger.
+    A known ``row_count`` saves counting the rows; it only sizes the slices and their sample.
 
     No cut falls between copies of a key. Where ``is_crowded`` says that there are too many of
     them, they should be combined or numbered before rows are sent to their slices.
@@ -77,6 +78,7 @@ class Slices:
         before: int = 0,
         after: int = 0,
         max_rows: float = math.inf,
+        row_count: int | None = None,
     ):
         self._series, self._order = list(series), list(order)
         self._before, self._after = before, after
@@ -88,7 +90,9 @@ class Slices:
         keys = rows.select(*self._key_parts.values())
         self._key_type = keys.schema
 
-        spark, row_count = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
+        if row_count is None:
+            row_count = rows.count()
         size = min(int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE))), max_rows)
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / size))
         fewest, most = _KEYS_PER_SLICE
@@ -225,15 +229,17 @@ def with_neighbours(
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     before: int = 0,
     after: int = 0,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
     ``columns`` is given the ordered window of a series. If copies of one key would crowd a slice,
-    rows are first numbered and stored, so that cuts can fall between the copies.
+    rows are first numbered and stored, so that cuts can fall between the copies. A known
+    ``row_count`` saves counting the rows.
     """
-    slices = Slices(rows, series, order, before, after)
+    slices = Slices(rows, series, order, before, after, row_count=row_count)
     if slices.is_crowded:
         rows = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
-        slices = Slices(rows, series, [*order, _COPY], before, after)
+        slices = Slices(rows, series, [*order, _COPY], before, after, row_count=row_count)
     windowed = slices.overlap(rows).withColumns(dict(columns(slices.window)))
     return windowed.where(IS_OWN).drop(SLICE, IS_OWN, _COPY)

@@ -4,9 +4,10 @@ import pytest
 
 from airloom.jobs import feature_engineering
 from airloom.operators import averages, cleaning
+from airloom.plans.cleaning import FEATURE_ROWS_SQL, feature_engineering_job
 from airloom.sources.tables import load, table_path
 from tests import odd_tables
-from tests.comparison import assert_rows, at, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, at, rows_of
 from tests.passes import counted
 
 # Hours of unequal size, a repeated row, absent keys and values, and the last instant before 1970.
@@ -20,6 +21,24 @@ UNEVEN = [
 ]
 
 
+def test_the_readings_are_not_read_just_to_be_counted(spark, odd_dir):
+    readings, rows_read = counted(load(spark, odd_dir, "readings"))
+    feature_engineering.engineer_features(readings).features.toArrow()
+    # For the outlier bounds, the scale of z-scores, the sample of keys, and the feature rows.
+    assert rows_read.value == 4 * len(odd_tables.READINGS)
+
+
+@pytest.mark.parametrize("rows", [UNEVEN, [(None,) * 5] * 2, []], ids=["odd", "null", "empty"])
+def test_the_statistics_count_every_row(frame, rows):
+    assert cleaning.outlier_spreads(frame(rows)).row_count == len(rows)
+
+
+def test_copies_and_absent_values_keep_their_features_across_slices(spark, tmp_path, thin_slices):
+    timed = [row for row in UNEVEN if row[0] is not None]
+    tables = odd_tables.write_tables(tmp_path, readings=timed * 40)
+    assert_matches_sql(feature_engineering_job(spark, tables), FEATURE_ROWS_SQL, tables)
+
+
 def test_both_averages_come_from_one_pass(spark, odd_dir, tmp_path, monkeypatch):
     readings, rows_read = counted(load(spark, odd_dir, "readings"))
     monkeypatch.setattr(feature_engineering, "read_large_table", lambda *_: readings)
